@@ -94,10 +94,12 @@ def load_register(
     spark: SparkSession,
     warehouse: Warehouse | None = None,
     run_time: datetime = DEFAULT_RUN_TIME,
+    source: Database | None = None,
     table: str = "demographics",
     key: str = "patient_key",
     connections: int = 8,
 ) -> DataFrame:
     """Copy the patient register from the database named in the session's settings into the raw layer."""
     warehouse = warehouse or Warehouse.scratch(spark)
-    return register.copy_register(Database.from_settings(spark), table, key, warehouse, run_time, connections)
+    source = source or Database.from_settings(spark)
+    return register.copy_register(source, table, key, warehouse, run_time, connections)

@@ -29,7 +29,8 @@ def standardized_profiles(labs: DataFrame, tests: Sequence[str]) -> tuple[DataFr
         F.count("*"), F.array(*map(F.avg, names)), F.array(*map(F.stddev_pop, names))
     ).first()
     scores = [
-        (F.col(name) - center) / spread if spread else F.lit(0.0) for name, center, spread in zip(names, centers, spreads)
+        F.coalesce(F.try_divide(F.col(name) - center, F.lit(spread)), F.lit(0.0))
+        for name, center, spread in zip(names, centers, spreads)
     ]
     return profiles.select("patient_id", F.array(*scores).alias("features")), count
 

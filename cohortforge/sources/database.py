@@ -28,9 +28,9 @@ class Database:
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
 
     @classmethod
-    def from_settings(cls, spark: SparkSession) -> Database:
-        """The source named by ``spark.cohortforge.source.url``, with ``.user`` and ``.password`` if set."""
-        url = spark.conf.get(f"{SETTING_PREFIX}url", None)
+    def from_settings(cls, spark: SparkSession, url: str | None = None) -> Database:
+        """The source at ``url`` or else ``spark.cohortforge.source.url``, with ``.user`` and ``.password`` if set."""
+        url = url or spark.conf.get(f"{SETTING_PREFIX}url", None)
         if not url:
             raise RuntimeError(f"Set {SETTING_PREFIX}url to the JDBC address of the source database.")
         credentials = {name: spark.conf.get(SETTING_PREFIX + name, None) for name in ("user", "password")}
