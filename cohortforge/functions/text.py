@@ -1,4 +1,8 @@
-"""Comparing and matching free text."""
+"""Comparing and matching free text.
+
+Testing for a Unicode word boundary is the slow part of a search, so the patterns built here test for it
+only where the first characters already fit.
+"""
 
 from __future__ import annotations
 
@@ -8,10 +12,16 @@ from collections.abc import Iterable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+LETTER = r"\p{L}"
 WORD_CHARACTER = r"[\p{L}\p{Nd}]"
 # Looking back two UTF-16 units also sees letters outside the basic plane.
 WORD_START = rf"(?<!{WORD_CHARACTER}{{1,2}})"
 WORD_END = rf"(?!{WORD_CHARACTER})"
+NO_MATCH = r"\A(?!)"
+
+_LAST_WHITE_SPACE = 0x3000
+_WHITE_SPACE = "".join(filter(str.isspace, map(chr, range(_LAST_WHITE_SPACE + 1))))
+_SCREENED_CHARACTERS = 3
 
 
 def folded(text: Column | str) -> Column:
@@ -24,15 +34,32 @@ def folded_set(texts: Column | str) -> Column:
     return F.sort_array(F.array_distinct(F.array_compact(F.transform(texts, lambda text: folded(text)))))
 
 
-def any_of(phrases: Iterable[str]) -> str:
-    """A pattern for any of the literal ``phrases`` that prefers the longest."""
+def word_beginning(start: str) -> str:
+    """A pattern for the literal ``start`` where no letter or digit precedes it."""
+    return rf"{re.escape(start)}(?<!{WORD_CHARACTER}{{1,2}}{re.escape(start)})"
+
+
+def whole_phrase(phrases: Iterable[str], adjoining: str = WORD_CHARACTER) -> str:
+    """A pattern for any of the literal ``phrases`` without an ``adjoining`` character; it prefers the longest."""
     longest_first = sorted(set(phrases), key=lambda phrase: (-len(phrase), phrase))
-    return f"(?:{'|'.join(map(re.escape, longest_first))})" if longest_first else "(?!)"
+    if not longest_first:
+        return NO_MATCH
+    by_place = zip(*(phrase[:_SCREENED_CHARACTERS] for phrase in longest_first))
+    screen = "".join(f"[{re.escape(''.join(sorted(set(characters))))}]" for characters in by_place)
+    choices = "|".join(map(re.escape, longest_first))
+    return f"(?={screen})(?<!{adjoining}{{1,2}})(?:{choices})(?!{adjoining})"
+
+
+def whole_phrase_in_any_case(phrase: Column) -> Column:
+    """A per-row pattern for the literal ``phrase`` as whole words. A null or empty phrase matches nothing."""
+    literal = F.regexp_replace(phrase, r"\p{Punct}", r"\\$0")
+    pattern = F.concat(F.lit("(?iu)(?="), literal, F.lit(f"){WORD_START}"), literal, F.lit(WORD_END))
+    return F.when(phrase != "", pattern).otherwise(NO_MATCH)
 
 
-def literal_pattern(text: Column) -> Column:
-    """A per-row pattern that matches ``text`` literally."""
-    return F.regexp_replace(text, r"\p{Punct}", r"\\$0")
+def first_match(text: Column | str, pattern: str) -> Column:
+    """The first non-empty match of ``pattern``, else null. ``regexp_substr`` would search twice."""
+    return F.get(F.array_remove(F.array(F.regexp_extract(text, pattern, 0)), ""), 0)
 
 
 def last_match(text: Column, pattern: str) -> Column:
@@ -42,7 +69,7 @@ def last_match(text: Column, pattern: str) -> Column:
 
 def strip_white_space(text: Column) -> Column:
     """``text`` without outer white space of any kind; ``trim`` removes only spaces."""
-    return F.regexp_replace(text, r"(?U)\A\s++|(?<!\s)\s++\z", "")
+    return F.btrim(text, F.lit(_WHITE_SPACE))
 
 
 def last_path_segment(path: Column | str) -> Column:

@@ -71,7 +71,6 @@ def flag_repeated(rows: DataFrame, key: str, flag: str) -> DataFrame:
     return join_lookup(rows, repeated, [key])
 
 
-def with_reasons(rows: DataFrame, failures: Mapping[str, Column]) -> DataFrame:
-    """Add ``reasons``, the names of the ``failures`` that hold for a row, and ``passed`` if none does."""
-    found = [F.when(failed, reason) for reason, failed in failures.items()]
-    return rows.withColumns({"reasons": F.array_compact(F.array(*found)), "passed": F.coalesce(*found).isNull()})
+def failed_checks(failures: Mapping[str, Column]) -> Column:
+    """The names of the ``failures`` that hold for a row, in order."""
+    return F.array_remove(F.array(*(F.when(failed, name).otherwise("") for name, failed in failures.items())), "")

@@ -2,7 +2,7 @@
 
 Training is counting and predicting is a join, so neither the vocabulary nor the number of labels has to
 fit one machine, and the result doesn't depend on how rows are partitioned. The model is a table of
-``phrase``, ``label`` and ``confidence`` that a person can read.
+``phrase``, ``label`` and ``confidence`` that a person can read; of two rules the greater ``rule_no`` wins.
 """
 
 from __future__ import annotations
@@ -12,13 +12,14 @@ from pyspark.sql import functions as F
 
 from cohortforge.operators.joins import join_lookup
 from cohortforge.operators.rows import compute_once
+from cohortforge.operators.sequences import number_rows
 
 MAX_PHRASE_WORDS = 3
 
 # Letters with the digits that follow them, so that a code such as T2N0M0 falls into its parts.
 _WORD = r"\p{L}++\p{Nd}*+|\p{Nd}++"
-# Every text has the empty phrase. Its rule, the most common label, applies when no other does.
-_ANY_TEXT = ""
+# Every text begins with this word. Its rule, the most common label, applies when no better one does.
+_ANY_TEXT = "<start>"
 
 
 def train(examples: DataFrame, text: str, label: str, min_examples: int = 2) -> DataFrame:
@@ -27,27 +28,43 @@ def train(examples: DataFrame, text: str, label: str, min_examples: int = 2) ->
     The confidence is the lower end of that share's Wilson interval at one standard error, so a phrase
     must be both pure and common to outrank others.
     """
-    counts = _phrases(examples, text, label).groupBy("phrase", F.col(label).alias("label")).count()
+    by_place = F.transform("_words", lambda _, place: _phrases_from(place))
+    counts = (
+        _with_words(examples, text)
+        .select(F.explode(F.array_distinct(F.flatten(by_place))).alias("phrase"), F.col(label).alias("label"))
+        .groupBy("phrase", "label")
+        .count()
+    )
     rules = counts.groupBy("phrase").agg(F.sum("count").alias("n"), F.max(F.struct("count", "label")).alias("top"))
     n, hits = F.col("n"), F.col("top.count")
     confidence = (hits + 0.5 - F.sqrt(hits * (1 - hits / n) + 0.25)) / (n + 1)
     kept = rules.where((n >= min_examples) | (F.col("phrase") == _ANY_TEXT))
-    return kept.select("phrase", "top.label", confidence.alias("confidence"))
+    rated = kept.select("phrase", "top.label", confidence.alias("confidence"))
+    return number_rows(rated, ["confidence", "phrase"], "rule_no").rows
 
 
-def predict(rows: DataFrame, key: str, text: str, rules: DataFrame) -> DataFrame:
-    """Per ``key``, the ``confidence``, ``label`` and ``phrase`` of the best rule; nothing without rules."""
-    matches = join_lookup(_phrases(rows, text, key), rules, ["phrase"], "inner")
-    return matches.groupBy(key).agg(F.max(F.struct("confidence", "label", "phrase")).alias("best")).select(key, "best.*")
+def predict(rows: DataFrame, text: str, rules: DataFrame) -> DataFrame:
+    """Replace ``text`` by the ``phrase``, ``label`` and ``confidence`` of its best rule; nulls without rules.
+
+    The other columns must tell the rows apart.
+    """
+    others = [column for column in rows.columns if column != text]
+    phrases = (
+        _with_words(rows, text)
+        .withColumn("_place", F.explode(F.sequence(F.lit(0), F.size("_words") - 1)))
+        .select(*others, F.explode(_phrases_from(F.col("_place"))).alias("phrase"))
+    )
+    matches = join_lookup(phrases, rules.select("phrase", "rule_no"), ["phrase"])
+    best = matches.groupBy(*others).agg(F.max("rule_no").alias("rule_no"))
+    return join_lookup(best, rules, ["rule_no"]).drop("rule_no")
 
 
-def _phrases(rows: DataFrame, text: str, keep: str) -> DataFrame:
-    """One row per distinct ``phrase`` of each text, with the column ``keep``."""
+def _with_words(rows: DataFrame, text: str) -> DataFrame:
     words = F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(_WORD), 0)
-    spaced = compute_once(rows, "_spaced", F.array_join(words, " "))
+    return compute_once(rows, "_words", F.concat(F.array(F.lit(_ANY_TEXT)), words))
 
-    def of_length(length: int) -> Column:
-        return F.regexp_extract_all("_spaced", F.lit(f"(?<![^ ])(?=([^ ]++(?: [^ ]++){{{length - 1}}}))[^ ]++"), 1)
 
-    phrases = F.concat(F.array(F.lit(_ANY_TEXT)), *map(of_length, range(1, MAX_PHRASE_WORDS + 1)))
-    return spaced.select(keep, F.explode(F.array_distinct(phrases)).alias("phrase"))
+def _phrases_from(place: Column) -> Column:
+    """The phrases of every length that start at ``place`` in ``_words``; the end of the text cuts them short."""
+    words = [F.get("_words", place + step) for step in range(MAX_PHRASE_WORDS)]
+    return F.array(*(F.concat_ws(" ", *words[:length]) for length in range(1, MAX_PHRASE_WORDS + 1)))

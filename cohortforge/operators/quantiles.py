@@ -11,18 +11,17 @@ from cohortforge.operators.joins import join_lookup
 
 
 def exact_percentiles(
-    rows: DataFrame, keys: Sequence[str], value: str, percents: Mapping[str, int], bucket_bits: int = 12
+    tally: DataFrame, keys: Sequence[str], value: str, percents: Mapping[str, int], bucket_bits: int = 12
 ) -> DataFrame:
     """Per group, a column for each entry of ``percents``: the value at position ceil(percent * n / 100).
 
-    ``value`` is an integer column; nulls are ignored. A histogram of buckets of ``2 ** bucket_bits``
-    values locates each position, and only the buckets that hold one are counted value by value.
+    ``tally`` has one row per group and non-null integer ``value``, with its ``count``. A histogram of buckets
+    of ``2 ** bucket_bits`` values locates each position, and only the buckets that hold one are sorted.
     """
-    bucketed = rows.where(F.col(value).isNotNull()).select(
-        *keys, value, F.shiftright(value, bucket_bits).alias("_bucket")
-    )
+    bucketed = tally.withColumn("_bucket", F.shiftright(value, bucket_bits))
     group = Window.partitionBy(*keys)
-    histogram = bucketed.groupBy(*keys, "_bucket").count().withColumns(
+    histogram = bucketed.groupBy(*keys, "_bucket").agg(F.sum("count").alias("count"))
+    histogram = histogram.withColumns(
         {"_total": F.sum("count").over(group), "_through": F.sum("count").over(group.orderBy("_bucket"))}
     )
     targets = (
@@ -31,11 +30,7 @@ def exact_percentiles(
         .where("_offset BETWEEN 1 AND count")
         .select(*keys, "_bucket", "_percent", "_offset")
     )
-    counted = (
-        join_lookup(bucketed, targets, [*keys, "_bucket"], "inner", match_nulls=True)
-        .groupBy(*keys, "_percent", "_offset", value)
-        .count()
-    )
+    counted = join_lookup(bucketed, targets, [*keys, "_bucket"], "inner", match_nulls=True)
     through = F.sum("count").over(Window.partitionBy(*keys, "_percent").orderBy(value))
     reached = counted.withColumn("_through", through).where("_through >= _offset")
     return reached.groupBy(*keys).agg(

@@ -41,8 +41,8 @@ class Dimension:
 
     def last_run(self) -> datetime | None:
         """The time of the last run merged; None for a new dimension."""
-        labels = self._latest.labels()
-        return datetime.strptime(labels[0], _RUN_LABEL) if labels else None
+        parts = self._latest.parts()
+        return datetime.strptime(parts[0].label, _RUN_LABEL) if parts else None
 
     def open_versions(self) -> DataFrame:
         return self._latest.read().where(F.col("valid_to").isNull())
@@ -50,7 +50,7 @@ class Dimension:
     def versions(self) -> DataFrame:
         if not self._history.exists():
             return self._latest.read()
-        moved = self._history.has(self._latest.labels()[0])
+        moved = self._history.has(self._latest.parts()[0].label)
         return self._history.read().unionByName(self.open_versions() if moved else self._latest.read())
 
     def merge(self, states: DataFrame, through: datetime) -> None:

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from itertools import accumulate
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from cohortforge.operators.skew import MIN_HOT_ROWS, hot_key_test
 from cohortforge.session import checkpoint
 
 
@@ -23,41 +25,52 @@ def number_episodes(days: DataFrame, keys: Sequence[str], day: str, max_gap_days
 
 
 def with_previous(
-    rows: DataFrame, keys: Sequence[str], order_by: Sequence[str], value: str, block: Column
+    rows: DataFrame, keys: Sequence[str], order_by: Sequence[str], value: str, min_hot_rows: int = MIN_HOT_ROWS
 ) -> DataFrame:
-    """Add ``previous``, the ``value`` of the key's preceding row, and ``is_last`` for its final row.
+    """The distinct ``rows`` with ``previous``, the non-null ``value`` of the key's preceding row, and ``is_last``.
 
-    A plain ``lag`` would sort all rows of a hot key in one task. Here ``block``, which must be non-null
-    and never fall along ``order_by``, cuts them into stretches that are sorted apart. Only the first
-    and last row of each stretch meet afterwards, to carry values across the cuts.
+    A window would sort all rows of a hot key in one task. So those are cut into sorted ranges, and only
+    the first and last row of each range meet afterwards, to carry values across the cuts.
     """
-    in_block = Window.partitionBy(*keys, "_block").orderBy(*order_by)
-    inside = rows.withColumn("_block", block).withColumns(
-        {
-            "previous": F.lag(value).over(in_block),
-            "_opens": F.lag(F.lit(False), default=True).over(in_block),
-            "_closes": F.lead(F.lit(False), default=True).over(in_block),
-        }
-    )
-    opens, closes = F.col("_opens"), F.col("_closes")
-    # Inner rows stay with their block, and the edge rows of a key form one more group.
-    across = Window.partitionBy(*keys, F.when(~opens & ~closes, F.col("_block"))).orderBy("_block", closes)
-    return inside.withColumns(
-        {
-            "previous": F.when(opens, F.lag(value).over(across)).otherwise(F.col("previous")),
-            "is_last": closes & F.lead("_block").over(across).isNull(),
-        }
-    ).drop("_block", "_opens", "_closes")
-
-
-def number_rows(rows: DataFrame, order_by: str, name: str) -> tuple[DataFrame, int]:
-    """Number all ``rows`` from 1 by a unique column, and count them, without sorting them in one task.
+    whole_key = Window.partitionBy(*keys).orderBy(*order_by)
+    is_hot = hot_key_test(rows, keys, min_hot_rows)
+    ordinary = rows if is_hot is None else rows.where(~is_hot)
+    # Partitioned by key first, so that one shuffle serves both steps.
+    result = _with_neighbors(ordinary.repartition(*keys).distinct(), value, whole_key)
+    if is_hot is None:
+        return result
+
+    in_range = Window.partitionBy(*keys, "_range").orderBy(*order_by)
+    ranges = _sorted_ranges(rows.where(is_hot).distinct(), [*keys, *order_by])
+    inside = _with_neighbors(ranges, value, in_range).drop("_range")
+    is_edge = F.isnull("previous") | F.col("is_last")
+    edges = _with_neighbors(inside.where(is_edge).withColumnRenamed("previous", "_inside"), value, whole_key)
+    edges = edges.withColumn("previous", F.coalesce("_inside", "previous")).drop("_inside")
+    return result.unionByName(inside.where(~is_edge)).unionByName(edges)
+
+
+def _with_neighbors(rows: DataFrame, value: str, in_order: WindowSpec) -> DataFrame:
+    return rows.withColumns({"previous": F.lag(value).over(in_order), "is_last": F.lead(value).over(in_order).isNull()})
+
+
+def _sorted_ranges(rows: DataFrame, order_by: Sequence[str]) -> DataFrame:
+    """Add ``_range``, which rises along ``order_by``. Its limits come from a sample, so the result is stored."""
+    return checkpoint(rows.repartitionByRange(*order_by).withColumn("_range", F.spark_partition_id()))
+
+
+class Numbered(NamedTuple):
+    rows: DataFrame
+    total: int
+
+
+def number_rows(rows: DataFrame, order_by: Sequence[str], name: str) -> Numbered:
+    """Number all ``rows`` from 1 in an order without ties, and count them, without sorting them in one task.
 
     Sorted ranges are numbered apart and shifted by the sizes of the ranges before them.
     """
-    ranges = checkpoint(rows.repartitionByRange(order_by).withColumn("_range", F.spark_partition_id()))
+    ranges = _sorted_ranges(rows, order_by)
     sizes = dict(ranges.groupBy("_range").count().collect())
     starts = list(accumulate((sizes.get(part, 0) for part in range(max(sizes, default=0) + 1)), initial=0))
-    place = F.row_number().over(Window.partitionBy("_range").orderBy(order_by))
+    place = F.row_number().over(Window.partitionBy("_range").orderBy(*order_by))
     numbered = ranges.withColumn(name, F.get(F.lit(starts).cast("array<bigint>"), "_range") + place)
-    return numbered.drop("_range"), starts[-1]
+    return Numbered(numbered.drop("_range"), starts[-1])

@@ -61,22 +61,30 @@ def join_nearest(
     return joined.withColumn("nearby", match).select(*rows.columns, "nearby.*")
 
 
-def join_within_days(
-    anchors: DataFrame, day: str, events: DataFrame, event_day: str, keys: Sequence[str], before: int, after: int
+def summarize_within_days(
+    anchors: DataFrame,
+    day: str,
+    events: DataFrame,
+    event_day: str,
+    keys: Sequence[str],
+    figures: Sequence[Column],
+    before: int,
+    after: int,
 ) -> DataFrame:
-    """Left-join each anchor to its key's events from ``before`` days before to ``after`` days after it.
+    """Per anchor, aggregate ``figures`` over its key's events from ``before`` days before to ``after`` after.
 
-    The calendar is cut into blocks as long as that span, so an event meets the anchors of two blocks
-    and not all of its key. ``anchors`` has one row per key and day, which bounds an event's matches.
+    The calendar is cut into blocks as long as that span, so an anchor meets the events of two blocks
+    and not all of its key. ``anchors`` has one row per key and day, which bounds an event's matches. A
+    block without a match gives a row of nulls, which ``figures`` must ignore.
     """
     span = before + after + 1
 
     def block(date: str, shift: int = 0) -> Column:
         return F.floor((F.unix_date(date) + shift) / span)
 
-    reach = events.withColumn("_block", F.explode(F.sequence(block(event_day, -after), block(event_day, before))))
+    reach = anchors.withColumn("_block", F.explode(F.sequence(block(day, -before), block(day, after))))
     renamed = {key: f"_event_{key}" for key in (*keys, "_block")}
     condition = [F.col(key) == F.col(other) for key, other in renamed.items()]
     condition.append(F.datediff(event_day, day).between(-before, after))
-    joined = anchors.withColumn("_block", block(day)).join(reach.withColumnsRenamed(renamed), condition, "left")
-    return joined.drop("_block", *renamed.values())
+    placed = events.withColumn("_block", block(event_day)).withColumnsRenamed(renamed)
+    return reach.join(placed, condition, "left").groupBy(*keys, day).agg(*figures)

@@ -13,7 +13,7 @@ from collections import defaultdict
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortforge.functions.text import WORD_CHARACTER, WORD_END, WORD_START, any_of
+from cohortforge.functions.text import WORD_CHARACTER, WORD_END, WORD_START, first_match, whole_phrase
 from cohortforge.operators.joins import join_lookup
 
 MAX_PATTERN_TERMS = 500
@@ -23,6 +23,8 @@ _TOKEN = rf"(?>{WORD_CHARACTER}++|(?s:.))"
 
 
 class Dictionary:
+    """The distinct non-empty ``terms``, ready for searching. At most ``max_pattern_terms`` are fetched."""
+
     def __init__(self, terms: DataFrame, max_pattern_terms: int = MAX_PATTERN_TERMS):
         distinct = terms.select("term").where(F.col("term") != "").distinct()
         self._terms = distinct.withColumn("tokens", F.regexp_count("term", F.lit(_TOKEN)))
@@ -40,15 +42,15 @@ class Dictionary:
         by_length = defaultdict(list)
         for term, tokens in self._listed:
             by_length[tokens].append(term)
-        patterns = [f"{WORD_START}(?=({any_of(terms)}){WORD_END})" for terms in by_length.values() or [()]]
+        patterns = [f"(?=({whole_phrase(terms)}))" for terms in by_length.values() or [()]]
         found = F.concat(*(F.regexp_extract_all(text, F.lit(pattern), 1) for pattern in patterns))
         return rows.select(*others, F.explode(F.array_distinct(found)).alias("term"))
 
     def with_first(self, rows: DataFrame, text: str, name: str) -> DataFrame:
         """Add ``name``: the term that starts earliest in ``text``, the longest of several; else null."""
         if self._listed is not None:
-            pattern = WORD_START + any_of(row.term for row in self._listed) + WORD_END
-            return rows.withColumn(name, F.regexp_substr(text, F.lit(pattern)))
+            pattern = whole_phrase(row.term for row in self._listed)
+            return rows.withColumn(name, first_match(text, pattern))
         keyed = rows.withColumn("_digest", F.unhex(F.sha2(text, 256)))
         candidates = keyed.select("_digest", F.explode(self._phrases_by_length(text)).alias("_phrases")).select(
             "_digest", F.posexplode("_phrases").alias("_place", "term")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from cohortforge.operators.joins import join_lookup, with_keys_of
 from cohortforge.operators.latest import greatest_per_key
-from cohortforge.sources.warehouse import Table
+from cohortforge.sources.warehouse import Part, Table
 
 
 @dataclass(frozen=True)
@@ -28,14 +28,11 @@ class KeyedTable:
     def read(self) -> DataFrame:
         parts = self.table.parts()
         oldest = self.table.read(parts[:1])
-        if len(parts) == 1:
-            return oldest
-        changes = self.table.read(parts[1:])
-        if len(parts) > 2:
-            # Part folders are numbered, so the greatest path is the newest.
-            located = changes.withColumn("_path", F.col("_metadata.file_path"))
-            changes = greatest_per_key(located, self.keys, ["_path"]).drop("_path")
-        return self._overlay(oldest, changes)
+        return self._overlay(oldest, self._newest(parts[1:])) if len(parts) > 1 else oldest
+
+    def rows_for(self, batch: DataFrame) -> DataFrame:
+        """The stored rows of the non-null keys in ``batch``. The others are dropped before any grouping."""
+        return self._newest(self.table.parts(), batch)
 
     def upsert(self, rows: DataFrame, label: str) -> None:
         """Store ``rows``, one per key, in place of those with the same keys. Done once per ``label``."""
@@ -49,9 +46,18 @@ class KeyedTable:
         if self.table.has(label):
             return
         if self.table.exists():
-            batch = batch.unionByName(with_keys_of(self.read(), batch, self.keys))
+            batch = batch.unionByName(self.rows_for(batch))
         self.upsert(combine(batch), label)
 
+    def _newest(self, parts: Sequence[Part], batch: DataFrame | None = None) -> DataFrame:
+        # Part folders are numbered, so the greatest path is the newest.
+        rows = self.table.read(parts).withColumn("_path", F.col("_metadata.file_path"))
+        if batch is not None:
+            rows = with_keys_of(rows, batch, self.keys)
+        if len(parts) > 1:
+            rows = greatest_per_key(rows, self.keys, ["_path"])
+        return rows.drop("_path")
+
     def _overlay(self, older: DataFrame, newer: DataFrame) -> DataFrame:
         untouched = join_lookup(older, newer.select(*self.keys), self.keys, "left_anti", match_nulls=True)
         return untouched.unionByName(newer)

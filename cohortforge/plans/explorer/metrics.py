@@ -29,7 +29,7 @@ def per_selection(rows: DataFrame, selections: Selections) -> DataFrame:
 def stage_list(mart: DataFrame) -> DataFrame:
     """The stages to offer in a filter, exactly as written, with their ``list_position``."""
     stages = where_present(mart, "ajcc_stage").select("ajcc_stage").distinct()
-    numbered, _ = number_rows(stages, "ajcc_stage", "list_position")
+    numbered = number_rows(stages, ["ajcc_stage"], "list_position").rows
     return numbered.withColumn("list_position", F.col("list_position").cast("int"))
 
 

@@ -1,4 +1,8 @@
-"""Entry points of the explorer's queries."""
+"""Entry points of the explorer's queries.
+
+Where the data folder is a warehouse with a built cohort mart, they read that table. Otherwise they derive
+its rows from the extractions.
+"""
 
 from __future__ import annotations
 
@@ -8,8 +12,9 @@ from cohortforge.functions.stages import ADVANCED_STAGES, EARLY_STAGES
 from cohortforge.operators.rows import where_present
 from cohortforge.plans.explorer import metrics, sketches
 from cohortforge.plans.explorer.metrics import Selections
+from cohortforge.plans.marts.build import COHORT_MART
 from cohortforge.plans.marts.facts import mart_rows
-from cohortforge.sources.inputs import read_table, read_tables
+from cohortforge.sources.inputs import read_table
 from cohortforge.sources.warehouse import Warehouse
 
 COUNT_CUBE = "marts.explorer_count_cube"
@@ -22,19 +27,19 @@ ESTIMATE_SELECTIONS: Selections = {**CHART_SELECTIONS, "early": EARLY_STAGES}
 
 def explorer_stage_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the stages that the stage filter offers, in order."""
-    return metrics.stage_list(_uncoded_mart(spark, data_dir))
+    return metrics.stage_list(_mart(spark, data_dir, coded=False))
 
 
 def explorer_headline(spark: SparkSession, data_dir: str, selections: Selections = HEADLINE_SELECTIONS) -> DataFrame:
     """Count the patients, primary sites and stages of each stage selection."""
-    return metrics.headline(_uncoded_mart(spark, data_dir), selections)
+    return metrics.headline(_mart(spark, data_dir, coded=False), selections)
 
 
 def explorer_patients_by_stage(
     spark: SparkSession, data_dir: str, selections: Selections = CHART_SELECTIONS
 ) -> DataFrame:
     """Count the patients who have ever had each selected stage."""
-    return metrics.patients_by_stage(_uncoded_mart(spark, data_dir), selections)
+    return metrics.patients_by_stage(_mart(spark, data_dir, coded=False), selections)
 
 
 def explorer_top_treatments(
@@ -62,15 +67,15 @@ def approx_cohort_patients(
     selections: Selections = ESTIMATE_SELECTIONS,
 ) -> DataFrame:
     """Store a patient sketch per site and stage, and estimate each selection's patients from them."""
-    summaries = sketches.patient_sketches(_uncoded_mart(spark, data_dir))
+    summaries = sketches.patient_sketches(where_present(read_table(spark, data_dir, "note_extractions"), "patient_id"))
     stored = (warehouse or Warehouse.scratch(spark)).replace(PATIENT_SKETCHES, summaries)
     return sketches.estimate_patients(stored, selections)
 
 
-def _mart(spark: SparkSession, data_dir: str) -> DataFrame:
-    return mart_rows(*read_tables(spark, data_dir, "note_extractions", "site_codes"))
-
-
-def _uncoded_mart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The crosswalk only repeats rows, so distinct counts can do without it."""
-    return where_present(read_table(spark, data_dir, "note_extractions"), "patient_id")
+def _mart(spark: SparkSession, data_dir: str, coded: bool = True) -> DataFrame:
+    """Coding only adds a column and repeats rows, so distinct counts can do without it."""
+    stored = Warehouse(spark, data_dir).table(COHORT_MART)
+    if stored.exists():
+        return stored.read()
+    extractions = where_present(read_table(spark, data_dir, "note_extractions"), "patient_id")
+    return mart_rows(extractions, read_table(spark, data_dir, "site_codes")) if coded else extractions

@@ -15,8 +15,9 @@ from cohortforge.plans.explorer.metrics import Selections, per_selection
 _REGISTER_BITS = 14
 
 
-def patient_sketches(mart: DataFrame) -> DataFrame:
-    return mart.groupBy(F.lower(F.trim("primary_site")).alias("site_text"), "ajcc_stage").agg(
+def patient_sketches(extractions: DataFrame) -> DataFrame:
+    """Per site and stage: the exact number of ``extractions`` and a ``sketch`` of their patients."""
+    return extractions.groupBy(F.lower(F.trim("primary_site")).alias("site_text"), "ajcc_stage").agg(
         F.count("*").alias("extractions"),
         F.hll_sketch_agg(F.xxhash64("patient_id"), _REGISTER_BITS).alias("sketch"),
     )

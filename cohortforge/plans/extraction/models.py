@@ -1,25 +1,30 @@
-"""Putting notes to a language model from inside Spark tasks."""
+"""Putting notes to a language model from inside Spark tasks.
+
+Calls are slow and paid for. So equal prompts are sent once, every reply is kept in a table, and a prompt
+that the same model has answered before is never sent again.
+"""
 
 from __future__ import annotations
 
 import pkgutil
-import re
 import time
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
-from typing import Protocol
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortforge.functions.casts import strict_number
-from cohortforge.functions.text import WORD_END, WORD_START, any_of, strip_white_space
-from cohortforge.plans.extraction import rules
+from cohortforge.functions.text import strip_white_space
+from cohortforge.operators.joins import join_lookup
 from cohortforge.plans.extraction.replies import DISEASE_FIELDS, with_reply_fields, without_code_fences
+from cohortforge.plans.extraction.rules import Extractor
+from cohortforge.sources.warehouse import Warehouse
 
 CLIENT_SETTING = "spark.cohortforge.model.client"
+COMPLETIONS = "raw.model_completions"
 
 # The abstraction prompt. The recorded replies answer exactly this wording.
 ABSTRACTION_PROMPT = (
@@ -30,145 +35,121 @@ ABSTRACTION_PROMPT = (
 QUESTION_PROMPT = "Quote the part of the clinical note that answers the question, or nothing. Question: {} Note:"
 SENTIMENT_PROMPT = "Rate the tone of the clinical note from -1 (bad) to 1 (good). Return only the number. Note:"
 
-
-def prompt_for(note: Column, instruction: str = ABSTRACTION_PROMPT) -> Column:
-    """The instruction followed by the whole note; null for a note without text."""
-    return F.concat(F.lit(f"{instruction}\n\n"), note)
-
-
-class NoteModel(Protocol):
-    """What the jobs ask of a model. Each method maps a column of note texts to a column of results."""
-
-    name: str
-
-    def abstract(self, note: Column) -> Column:
-        """The reply to the abstraction prompt."""
-
-    def answer(self, note: Column, question: str) -> Column:
-        """The part of the note that answers ``question``; null if none does."""
-
-    def sentiment(self, note: Column) -> Column:
-        """The tone of the note, from -1 to 1."""
+# A thread-safe function from prompt to reply.
+Client = Callable[[str], str]
 
 
 @dataclass(frozen=True)
-class HostedModel:
+class LanguageModel:
     """A model behind a client of yours.
 
-    ``connect`` runs once per task and returns a thread-safe function from prompt to reply. A call is
-    tried ``attempts`` times with doubling pauses and then gives null, so that one note can't stop the
-    job. If ``max_failures`` notes in a row fail, the service is at fault and the task fails.
+    ``connect`` runs once in each of ``tasks`` tasks, by default one per core, and each task keeps
+    ``calls_per_task`` calls open. A call is tried ``attempts`` times with doubling pauses and then gives
+    null, so that one note can't stop the job. If ``max_failures`` prompts in a row fail, the service is
+    at fault and the task fails.
     """
 
     name: str
-    connect: Callable[[], Callable[[str], str]]
+    connect: Callable[[], Client]
+    tasks: int | None = None
     calls_per_task: int = 4
     attempts: int = 3
     first_pause_seconds: float = 1.0
     max_failures: int = 20
 
-    def abstract(self, note: Column) -> Column:
-        return self._complete(prompt_for(note))
-
-    def answer(self, note: Column, question: str) -> Column:
-        reply = self._complete(prompt_for(note, QUESTION_PROMPT.format(question)))
-        return _read_reply(reply, lambda text: F.nullif(text, F.lit("")))
-
-    def sentiment(self, note: Column) -> Column:
-        reply = self._complete(prompt_for(note, SENTIMENT_PROMPT))
-        return _read_reply(reply, lambda text: F.when(strict_number(text).between(-1, 1), strict_number(text)))
-
-    def _complete(self, prompt: Column) -> Column:
-        def complete(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-            call, failures = self.connect(), 0
-            pool = ThreadPoolExecutor(self.calls_per_task)
-            try:
-                for prompts in batches:
-                    replies = []
-                    for reply in pool.map(lambda text: self._call_patiently(call, text), prompts):
-                        failures = failures + 1 if isinstance(reply, Exception) else 0
-                        if failures >= self.max_failures:
-                            raise RuntimeError(f"{self.name} failed on {failures} notes in a row") from reply
-                        replies.append(None if failures else reply)
-                    yield pd.Series(replies, dtype=object)
-            finally:
-                pool.shutdown(cancel_futures=True)
-
-        # Spark may evaluate a deterministic expression several times, and every call is paid for.
-        return F.pandas_udf(complete, "string").asNondeterministic()(prompt)
-
-    def _call_patiently(self, call: Callable[[str], str], prompt: str | None) -> str | Exception | None:
-        if prompt is None:
-            return None
-        for attempt in range(1, self.attempts + 1):
-            try:
-                return call(prompt)
-            except Exception as error:
-                if attempt == self.attempts:
-                    return error
-                time.sleep(self.first_pause_seconds * 2 ** (attempt - 1))
-        return None
-
-
-def _read_reply(reply: Column, read: Callable[[Column], Column]) -> Column:
-    """Apply ``read`` to the trimmed reply, which it may use several times without another call."""
-    return F.transform(F.array(strip_white_space(reply)), read)[0]
-
-
-class OfflineModel:
-    """Patterns that answer in a model's place where none is configured, so that the jobs can be tried out."""
-
-    name = "offline-patterns"
-
-    _ORGANS = (
-        "bladder", "breast", "colon", "kidney", "liver", "lung", "ovary", "pancreas", "prostate", "skin",
-        "stomach", "thyroid",
+    @classmethod
+    def from_settings(cls, spark: SparkSession) -> LanguageModel:
+        """The model whose ``connect`` function the session names as ``module:function``."""
+        client = spark.conf.get(CLIENT_SETTING, None)
+        if not client:
+            raise RuntimeError(f"Set {CLIENT_SETTING} to the function that connects to your model.")
+        return cls(client, pkgutil.resolve_name(client))
+
+    def complete(self, prompts: DataFrame) -> DataFrame:
+        """Replace the column ``prompt`` by the model's ``reply``."""
+
+        def ask(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+            return self._ask_in_task(batches)
+
+        # Spark may evaluate a deterministic expression several times.
+        reply = F.pandas_udf(ask, "string").asNondeterministic()("prompt")
+        tasks = self.tasks or prompts.sparkSession.sparkContext.defaultParallelism
+        return prompts.repartition(tasks).withColumn("reply", reply).drop("prompt")
+
+    def _ask_in_task(self, batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        client, failures = self.connect(), 0
+        pool = ThreadPoolExecutor(self.calls_per_task)
+        try:
+            for prompts in batches:
+                replies = []
+                for outcome in pool.map(lambda prompt: self._ask_patiently(client, prompt), prompts):
+                    failures = failures + 1 if isinstance(outcome, Exception) else 0
+                    if failures >= self.max_failures:
+                        raise RuntimeError(f"{self.name} failed on {failures} prompts in a row") from outcome
+                    replies.append(None if failures else outcome)
+                yield pd.Series(replies, dtype=object)
+        finally:
+            pool.shutdown(cancel_futures=True)
+
+    def _ask_patiently(self, client: Client, prompt: str, attempt: int = 1) -> str | Exception:
+        try:
+            return client(prompt)
+        except Exception as error:
+            if attempt >= self.attempts:
+                return error
+        time.sleep(self.first_pause_seconds * 2 ** (attempt - 1))
+        return self._ask_patiently(client, prompt, attempt + 1)
+
+
+def prompt_for(instruction: str = ABSTRACTION_PROMPT) -> Column:
+    """The instruction followed by the whole ``note_text``; null for a note without text."""
+    return F.concat(F.lit(f"{instruction}\n\n"), "note_text")
+
+
+def with_replies(
+    notes: DataFrame, instructions: Mapping[str, str], model: LanguageModel, warehouse: Warehouse
+) -> DataFrame:
+    """Add a column per entry of ``instructions`` with the model's reply to it.
+
+    The reply is null for a note without text, and where the call failed; the next run tries those again.
+    """
+    completions = warehouse.table(COMPLETIONS)
+
+    def prompt_id(prompt: Column) -> Column:
+        return F.unhex(F.sha2(F.concat(F.lit(f"{model.name}\n"), prompt), 256))
+
+    prompts = notes.select(F.explode(F.array(*map(prompt_for, instructions.values()))).alias("prompt"))
+    pending = prompts.dropna().distinct().withColumn("prompt_id", prompt_id(F.col("prompt")))
+    if completions.exists():
+        pending = pending.join(completions.read(), "prompt_id", "left_anti")
+    completions.append(model.complete(pending).dropna().withColumn("model_name", F.lit(model.name)))
+
+    for name, instruction in instructions.items():
+        replies = completions.read().select("prompt_id", F.col("reply").alias(name))
+        asked = notes.withColumn("prompt_id", prompt_id(prompt_for(instruction)))
+        notes = join_lookup(asked, replies, ["prompt_id"]).drop("prompt_id")
+    return notes
+
+
+def answers(notes: DataFrame, question: str, model: LanguageModel, warehouse: Warehouse) -> DataFrame:
+    """Per note, the model's ``answer`` to ``question`` and its rating of the tone; null where it gave none."""
+    instructions = {"answer": QUESTION_PROMPT.format(question), "tone": SENTIMENT_PROMPT}
+    tone = strict_number(strip_white_space(F.col("tone")))
+    return with_replies(notes, instructions, model, warehouse).select(
+        "note_id",
+        F.lit(question).alias("question"),
+        F.nullif(strip_white_space(F.col("answer")), F.lit("")).alias("answer"),
+        F.when(tone.between(-1, 1), tone).alias("note_sentiment"),
+        F.lit(model.name).alias("model_name"),
     )
-    _SITE = rf"{WORD_START}(?:left |right )?{any_of(_ORGANS)}{WORD_END}"
-    _HISTOLOGY = rf"{WORD_START}(?:adenocarcinoma|[\p{{L}}-]++ (?:carcinoma|sarcoma|neoplasm|tumor)){WORD_END}"
-    _TREATMENTS = r"(?i)(?:started on|plan lists|going ahead with|current course:) ([^.\n]+)"
-    _BIOMARKER = rf"{WORD_START}\p{{Lu}}{{2}}\S*+ (?:positive|negative|amplified|altered|mutant)"
-    _FUNCTION_WORDS = frozenset("a an are did does for has how in is of the there to was what when which who".split())
-
-    def abstract(self, note: Column) -> Column:
-        lower = F.lower(note)
-        document = F.struct(
-            F.regexp_substr(lower, F.lit(self._SITE)).alias("primary_site"),
-            F.regexp_substr(lower, F.lit(self._HISTOLOGY)).alias("histology"),
-            rules.stated_tnm(lower).alias("tnm_stage"),
-            rules.stated_stage(lower).alias("ajcc_stage"),
-            F.array_remove(F.split(F.regexp_extract(note, self._TREATMENTS, 1), ", | and "), "").alias("treatments"),
-            F.regexp_extract_all(note, F.lit(self._BIOMARKER), 0).alias("biomarkers"),
-        )
-        return F.when(note.isNotNull(), F.to_json(document))
-
-    def answer(self, note: Column, question: str) -> Column:
-        """The last sentence with the most of the question's words; those late in the question weigh more."""
-        words = [word for word in re.findall(r"\w+", question.lower()) if word not in self._FUNCTION_WORDS]
-
-        def scored(sentence: Column, place: Column) -> Column:
-            hits = [sentence.rlike(f"(?iu){WORD_START}{any_of([word])}{WORD_END}").cast("int") for word in words]
-            score = sum((hit * (len(words) + rank) for rank, hit in enumerate(hits)), F.lit(0))
-            return F.struct(score.alias("score"), place.alias("place"), sentence.alias("sentence"))
-
-        best = F.array_max(F.filter(F.transform(F.split(note, r"(?<=[.!?])\s+"), scored), lambda s: s["score"] > 0))
-        return best["sentence"]
-
-    def sentiment(self, note: Column) -> Column:
-        return rules.tone(rules.count_words(note, rules.POSITIVE_WORDS), rules.count_words(note, rules.NEGATIVE_WORDS))
-
-
-def configured_model(spark: SparkSession) -> NoteModel:
-    """The hosted model whose ``connect`` function the session names as ``module:function``, if it names one."""
-    client = spark.conf.get(CLIENT_SETTING, None)
-    return HostedModel(client, pkgutil.resolve_name(client)) if client else OfflineModel()
-
-
-def model_extractor(model: NoteModel) -> rules.Extractor:
+
+
+def model_extractor(model: LanguageModel, warehouse: Warehouse) -> Extractor:
     """An extractor that asks ``model``, for use wherever the rules are."""
 
     def extract(notes: DataFrame) -> DataFrame:
-        answered = notes.withColumn("_reply", without_code_fences(model.abstract(F.col("note_text"))))
-        return with_reply_fields(answered, "_reply").select(*notes.columns, *DISEASE_FIELDS)
+        answered = with_replies(notes, {"_reply": ABSTRACTION_PROMPT}, model, warehouse)
+        cleaned = answered.withColumn("_reply", without_code_fences(F.col("_reply")))
+        return with_reply_fields(cleaned, "_reply").select(*notes.columns, *DISEASE_FIELDS)
 
     return extract

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from cohortforge.plans import DEFAULT_RUN_TIME
 from cohortforge.plans.extraction import evaluation, models, replies, rules
-from cohortforge.sources.inputs import read_table, read_tables
+from cohortforge.sources.inputs import is_delivered, read_table, read_tables, read_texts
 from cohortforge.sources.warehouse import Warehouse
 
 NOTE_ANSWERS = "staging.note_answers"
@@ -19,7 +19,7 @@ NOTE_ANSWERS = "staging.note_answers"
 def build_extraction_prompts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the abstraction prompt of every note, with its length, for sending to a model in bulk."""
     notes = read_table(spark, data_dir, "raw_clinical_notes")
-    prompts = notes.select("note_id", "patient_id", models.prompt_for(F.col("note_text")).alias("prompt"))
+    prompts = notes.select("note_id", "patient_id", models.prompt_for().alias("prompt"))
     return prompts.withColumn("prompt_chars", F.length("prompt"))
 
 
@@ -28,16 +28,17 @@ def extract_notes_with_model(
     data_dir: str,
     warehouse: Warehouse | None = None,
     run_time: datetime = DEFAULT_RUN_TIME,
-    model: models.NoteModel | None = None,
+    model: models.LanguageModel | None = None,
 ) -> DataFrame:
     """Have a language model abstract every note and replace the extraction table with its answers.
 
-    The default is the session's :func:`~models.configured_model`; ``model_name`` says which answered.
+    The default ``model`` is the one named in the session's settings.
     """
-    model = model or models.configured_model(spark)
+    warehouse = warehouse or Warehouse.scratch(spark)
+    model = model or models.LanguageModel.from_settings(spark)
     notes = read_table(spark, data_dir, "raw_clinical_notes")
-    extracted = replies.to_extractions(notes.withColumn("reply_text", model.abstract(F.col("note_text"))), run_time)
-    stored = (warehouse or Warehouse.scratch(spark)).replace(replies.EXTRACTIONS, extracted)
+    answered = models.with_replies(notes, {"reply_text": models.ABSTRACTION_PROMPT}, model, warehouse)
+    stored = warehouse.replace(replies.EXTRACTIONS, replies.to_extractions(answered, run_time))
     return stored.drop("parsed", "extracted_at").withColumn("model_name", F.lit(model.name))
 
 
@@ -46,21 +47,13 @@ def ask_notes_with_model(
     data_dir: str,
     warehouse: Warehouse | None = None,
     question: str = "What is the cancer stage?",
-    model: models.NoteModel | None = None,
+    model: models.LanguageModel | None = None,
 ) -> DataFrame:
-    """Have a language model answer one question about every note and rate its tone.
-
-    The answers are stored, so reading them again costs no further calls.
-    """
-    model = model or models.configured_model(spark)
-    answers = read_table(spark, data_dir, "raw_clinical_notes").select(
-        "note_id",
-        F.lit(question).alias("question"),
-        model.answer(F.col("note_text"), question).alias("answer"),
-        model.sentiment(F.col("note_text")).alias("note_sentiment"),
-        F.lit(model.name).alias("model_name"),
-    )
-    return (warehouse or Warehouse.scratch(spark)).replace(NOTE_ANSWERS, answers)
+    """Have a language model answer one question about every note and rate its tone, and store both."""
+    warehouse = warehouse or Warehouse.scratch(spark)
+    model = model or models.LanguageModel.from_settings(spark)
+    answers = models.answers(read_table(spark, data_dir, "raw_clinical_notes"), question, model, warehouse)
+    return warehouse.replace(NOTE_ANSWERS, answers)
 
 
 def refresh_note_extractions(
@@ -74,7 +67,7 @@ def refresh_note_extractions(
 
 def parse_model_replies(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Type every recorded reply exactly as the model wrote it; fenced or wordy replies stay unparsed."""
-    typed = replies.with_reply_fields(read_table(spark, data_dir, "model_replies"), "reply_text")
+    typed = replies.with_reply_fields(read_texts(spark, data_dir, "model_replies"), "reply_text")
     return (warehouse or Warehouse.scratch(spark)).replace(replies.PARSED_REPLIES, typed).drop("reply_text", "parsed")
 
 
@@ -83,21 +76,22 @@ def extract_new_notes_only(
 ) -> DataFrame:
     """Extend the extraction table by the notes it lacks, and return the rows added."""
     warehouse = warehouse or Warehouse.scratch(spark)
-    earlier, notes, recorded = read_tables(spark, data_dir, "note_extractions", "raw_clinical_notes", "model_replies")
-    replies.adopt_extractions(earlier, warehouse)
-    increment = replies.extract_new(notes, recorded, warehouse, run_time)
-    return increment.appended.select("note_id", "patient_id", "is_parsed", *replies.DISEASE_FIELDS)
+    if is_delivered(spark, data_dir, "note_extractions"):
+        replies.adopt_extractions(read_table(spark, data_dir, "note_extractions"), warehouse)
+    notes, recorded = read_tables(spark, data_dir, "raw_clinical_notes", "model_replies")
+    appended = replies.extract_new(notes, recorded, warehouse, run_time)
+    return appended.select("note_id", "patient_id", "is_parsed", *replies.DISEASE_FIELDS)
 
 
 def extract_fields_by_rules(spark: SparkSession, data_dir: str, extractor: rules.Extractor | None = None) -> DataFrame:
     """Read site, stage and TNM from every note by fixed rules, or by another ``extractor`` such as a model."""
     extractor = extractor or rules.rule_extractor(read_table(spark, data_dir, "site_codes"))
-    return rules.extract_fields(read_table(spark, data_dir, "raw_clinical_notes"), extractor)
+    return rules.extract_fields(read_texts(spark, data_dir, "raw_clinical_notes"), extractor)
 
 
 def answer_stage_question(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quote the stage that each note states last, with its place in the text."""
-    return rules.stage_answers(read_table(spark, data_dir, "raw_clinical_notes"))
+    return rules.stage_answers(read_texts(spark, data_dir, "raw_clinical_notes"))
 
 
 def preview_stage_answers(spark: SparkSession, data_dir: str, rows: int = 5) -> DataFrame:
@@ -113,12 +107,13 @@ def score_note_sentiment(
     negative: Sequence[str] = rules.NEGATIVE_WORDS,
 ) -> DataFrame:
     """Rate the tone of every note from -1 to 1 by two word lists."""
-    return rules.sentiment_scores(read_table(spark, data_dir, "raw_clinical_notes"), positive, negative)
+    return rules.sentiment_scores(read_texts(spark, data_dir, "raw_clinical_notes"), positive, negative)
 
 
 def find_treatment_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Search the notes for every treatment ever extracted, to show what single extractions missed."""
-    return rules.treatment_mentions(*read_tables(spark, data_dir, "raw_clinical_notes", "note_extractions"))
+    notes = read_texts(spark, data_dir, "raw_clinical_notes")
+    return rules.treatment_mentions(notes, read_table(spark, data_dir, "note_extractions"))
 
 
 def score_extractions_against_gold(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import logging
-from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -15,11 +13,13 @@ from cohortforge.functions.times import wall_clock
 from cohortforge.operators.joins import join_lookup
 from cohortforge.operators.latest import greatest_per_key
 from cohortforge.operators.rows import compute_once, where_present
+from cohortforge.schemas import STORED_AS
 from cohortforge.session import cached
 from cohortforge.sources.warehouse import Warehouse
 
-EXTRACTIONS = "staging.note_extractions"
+EXTRACTIONS = STORED_AS["note_extractions"]
 PARSED_REPLIES = "staging.parsed_replies"
+NEW_NOTES_REPORT = "audit.new_notes"
 
 # The keys that the abstraction prompt asks for.
 SCALAR_KEYS = ("primary_site", "histology", "ajcc_stage", "tnm_stage")
@@ -27,8 +27,6 @@ LIST_KEYS = ("treatments", "biomarkers")
 # The fields that describe a patient's disease. Histology is kept only in the parsed document.
 DISEASE_FIELDS = ("primary_site", "ajcc_stage", "tnm_stage")
 
-log = logging.getLogger(__name__)
-
 
 def latest_replies(replies: DataFrame) -> DataFrame:
     """The reply that counts for each note: its latest, and of simultaneous ones the greatest text."""
@@ -79,29 +77,19 @@ def adopt_extractions(extractions: DataFrame, warehouse: Warehouse) -> None:
         table.append(extractions.withColumns(unknown), "history")
 
 
-@dataclass(frozen=True)
-class Increment:
-    """The rows that a run ``appended``, and how many new notes still wait for a reply."""
-
-    appended: DataFrame
-    pending_notes: int
-
-
-def extract_new(notes: DataFrame, replies: DataFrame, warehouse: Warehouse, run_time: datetime) -> Increment:
-    """Append the notes that the extraction table lacks and that have a reply.
+def extract_new(notes: DataFrame, replies: DataFrame, warehouse: Warehouse, run_time: datetime) -> DataFrame:
+    """Append and return the notes that the extraction table lacks; report those still waiting for a reply.
 
     The table itself records which notes are finished, so neither a rerun nor a restart repeats one.
     """
     table = warehouse.table(EXTRACTIONS)
-    identified = where_present(notes, "note_id").select("note_id", "patient_id")
-    new = join_lookup(identified, table.read().select("note_id").distinct(), ["note_id"], "left_anti").distinct()
+    new = where_present(notes, "note_id").select("note_id", "patient_id")
+    if table.exists():
+        new = join_lookup(new, table.read().select("note_id").distinct(), ["note_id"], "left_anti")
     has_reply = F.col("replied_at").isNotNull()
-    with cached(join_lookup(new, latest_replies(replies), ["note_id"])) as candidates:
-        waiting = F.count_distinct(F.when(~has_reply, F.col("note_id")))
-        answered, pending = candidates.agg(F.count_if(has_reply), waiting).first()
-        log.info("%s new extractions; %s notes still wait for a reply", answered, pending)
-        rows = to_extractions(candidates.where(has_reply), run_time)
-        if not answered:
-            return Increment(rows.limit(0), pending)
-        table.append(rows, f"new-notes-{run_time:%Y%m%dT%H%M%S}-{len(table.parts())}")
-    return Increment(table.read(table.parts()[-1:]), pending)
+    with cached(join_lookup(new.distinct(), latest_replies(replies), ["note_id"])) as candidates:
+        table.append(to_extractions(candidates.where(has_reply), run_time))
+        pending = F.count_distinct(F.when(~has_reply, F.col("note_id")))
+        counts = candidates.agg(F.count_if(has_reply).alias("appended_rows"), pending.alias("pending_notes"))
+        warehouse.report(NEW_NOTES_REPORT, counts.first().asDict())
+    return table.read_last_write()

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortforge.functions.stages import STAGES
-from cohortforge.functions.text import WORD_END, WORD_START, any_of, folded, last_match
+from cohortforge.functions.text import LETTER, WORD_END, folded, first_match, last_match, whole_phrase, word_beginning
 from cohortforge.operators.rows import compute_once, where_present
 from cohortforge.operators.terms import Dictionary
 from cohortforge.plans.extraction.replies import DISEASE_FIELDS
@@ -19,19 +19,19 @@ Extractor = Callable[[DataFrame], DataFrame]
 POSITIVE_WORDS = ("improved", "comfortable", "stable", "tolerating", "better", "resolved", "good")
 NEGATIVE_WORDS = ("fatigue", "worse", "worsening", "pain", "nausea", "weak", "fever")
 
-_MENTION_LEAD = rf"{WORD_START}(?:stage|stg):? +"
+_MENTION_LEAD = f"{word_beginning('st')}(?:age|g):? +"
 _MENTION_VALUE = rf"(?:IV|I{{1,3}}|[1-4])[ABC]?{WORD_END}"
 
 
 def stated_stage(lower_text: Column) -> Column:
     """The last accepted stage that follows the word 'stage'; later statements supersede earlier ones."""
-    stages = any_of(stage.lower() for stage in STAGES)
-    return F.upper(last_match(lower_text, rf"{WORD_START}stage:? +({stages}){WORD_END}"))
+    stages = "|".join(STAGES).lower()
+    return F.upper(last_match(lower_text, f"{word_beginning('stage')}:? +({stages}){WORD_END}"))
 
 
 def stated_tnm(lower_text: Column) -> Column:
     """The first TNM classification, written as in ``T2aN0M0``."""
-    return F.translate(F.regexp_substr(lower_text, F.lit("t[0-4][a-c]? ?n[0-3] ?m[01]")), "tnm ", "TNM")
+    return F.translate(first_match(lower_text, "t[0-4][a-c]? ?n[0-3] ?m[01]"), "tnm ", "TNM")
 
 
 def rule_extractor(site_codes: DataFrame) -> Extractor:
@@ -69,29 +69,23 @@ def stage_answers(notes: DataFrame) -> DataFrame:
     )
 
 
-def count_words(text: Column, words: Sequence[str]) -> Column:
-    """How many runs of letters in ``text`` equal one of the lower-case ``words`` once lower-cased."""
-    pattern = rf"(?iu)(?<!\p{{L}}{{1,2}}){any_of(word for word in words if word.isalpha())}(?!\p{{L}})"
-    # Ignoring case accepts a few letters that lower-casing doesn't, so each hit is confirmed.
-    hits = F.filter(F.regexp_extract_all(text, F.lit(pattern), 0), lambda hit: F.lower(hit).isin(*words))
-    return F.array_size(hits)
-
+def sentiment_scores(notes: DataFrame, positive: Sequence[str], negative: Sequence[str]) -> DataFrame:
+    """Per note: how many of its words are in each lower-case list, and its tone from -1 to 1.
 
-def tone(positive: Column, negative: Column) -> Column:
-    """From -1 (only negative words) to 1 (only positive ones); 0 without either."""
-    return (positive - negative) / F.greatest(positive + negative, F.lit(1))
+    The tone is 0 without any listed word, and null without text.
+    """
+    listed = whole_phrase((word for word in (*positive, *negative) if word.isalpha()), adjoining=LETTER)
+    found = compute_once(notes, "found", F.regexp_extract_all("note_text", F.lit(f"(?iu){listed}"), 0))
 
+    def count(words: Sequence[str]) -> Column:
+        return F.array_size(F.filter("found", lambda word: F.lower(word).isin(list(words))))
 
-def sentiment_scores(notes: DataFrame, positive: Sequence[str], negative: Sequence[str]) -> DataFrame:
-    """Per note: its counts of listed words and its tone, which is null for a note without text."""
-    text = F.col("note_text")
-    counted = notes.select(
-        "note_id",
-        count_words(text, positive).alias("positive_words"),
-        count_words(text, negative).alias("negative_words"),
+    good, bad = F.col("positive_words"), F.col("negative_words")
+    return (
+        found.select("note_id", count(positive).alias("positive_words"), count(negative).alias("negative_words"))
+        .withColumn("note_sentiment", (good - bad) / F.greatest(good + bad, F.lit(1)))
+        .fillna(0, ["positive_words", "negative_words"])
     )
-    scored = counted.withColumn("note_sentiment", tone(F.col("positive_words"), F.col("negative_words")))
-    return scored.fillna(0, ["positive_words", "negative_words"])
 
 
 def treatment_mentions(notes: DataFrame, extractions: DataFrame) -> DataFrame:

@@ -1,40 +1,40 @@
-"""Quality gates. Every incoming row ends up in the table of passed rows or in the quarantine."""
+"""Quality gates.
+
+Every incoming row ends up in ``staging.<subject>_passed`` or, with its ``reasons``, in
+``quarantine.<subject>``. ``audit.<subject>_gate`` reports how many rows failed each check.
+"""
 
 from __future__ import annotations
 
-import logging
-from collections.abc import Mapping
-from dataclasses import dataclass
+from collections.abc import Iterable
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortforge.functions.stages import STAGES
-from cohortforge.operators.checks import flag_repeated, with_reasons
+from cohortforge.operators.checks import failed_checks, flag_repeated
 from cohortforge.operators.joins import join_lookup
 from cohortforge.sources.warehouse import Warehouse
 
-log = logging.getLogger(__name__)
-
 
-@dataclass(frozen=True)
-class GateResult:
-    """The two stored tables, and how many rows failed each check."""
+class GateResult(NamedTuple):
+    """The two stored tables."""
 
     passed: DataFrame
     quarantined: DataFrame
-    failures: dict[str, int]
 
 
 def gate_extractions(extractions: DataFrame, warehouse: Warehouse) -> GateResult:
-    """Apply the marts' data tests row by row, so that the rows that pass would pass those too."""
+    """Apply the marts' data tests row by row, before the marts are built."""
     checks = {
         "null_note_id": F.isnull("note_id"),
         "repeated_note_id": F.col("_repeated"),
         "null_patient_id": F.isnull("patient_id"),
         "bad_stage": ~F.col("ajcc_stage").isin(*STAGES),
     }
-    checked = with_reasons(flag_repeated(extractions, "note_id", "_repeated"), checks).drop("_repeated")
+    flagged = flag_repeated(extractions, "note_id", "_repeated")
+    checked = flagged.select(*extractions.columns, failed_checks(checks).alias("reasons"))
     return _store(checked, checks, warehouse, "note_extractions")
 
 
@@ -48,19 +48,15 @@ def gate_labs(labs: DataFrame, demographics: DataFrame, warehouse: Warehouse) ->
         "null_collected_at": F.isnull("collected_at"),
         "collected_after_load": F.col("collected_at") > F.col("_loaded_at"),
     }
-    register = demographics.select("patient_id", F.lit(True).alias("_registered"))
-    checked = with_reasons(join_lookup(labs, register, ["patient_id"]), checks).drop("_registered")
+    flagged = join_lookup(labs, demographics.select("patient_id", F.lit(True).alias("_registered")), ["patient_id"])
+    checked = flagged.select(*labs.columns, failed_checks(checks).alias("reasons"))
     return _store(checked, checks, warehouse, "lab_results")
 
 
-def _store(checked: DataFrame, checks: Mapping[str, Column], warehouse: Warehouse, subject: str) -> GateResult:
-    counts = Observation()
-    per_check = [F.count_if(F.array_contains("reasons", reason)).alias(reason) for reason in checks]
-    passed, quarantined = warehouse.replace_all(
-        {
-            f"staging.{subject}_passed": checked.where("passed").drop("reasons", "passed"),
-            f"quarantine.{subject}": checked.where("NOT passed").drop("passed").observe(counts, *per_check),
-        }
+def _store(checked: DataFrame, reasons: Iterable[str], warehouse: Warehouse, subject: str) -> GateResult:
+    passed, quarantined = warehouse.replace_split(
+        checked, F.size("reasons") == 0, f"staging.{subject}_passed", f"quarantine.{subject}"
     )
-    log.info("Rows of %s that failed each check: %s", subject, counts.get)
-    return GateResult(passed, quarantined, counts.get)
+    counts = quarantined.agg(*(F.count_if(F.array_contains("reasons", reason)).alias(reason) for reason in reasons))
+    warehouse.report(f"audit.{subject}_gate", counts.first().asDict())
+    return GateResult(passed, quarantined)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortforge.functions.text import WORD_END, WORD_START, literal_pattern
+from cohortforge.functions.text import whole_phrase_in_any_case
 from cohortforge.operators.joins import join_lookup
 
 NOTES = "release.clinical_notes"
@@ -14,11 +14,11 @@ REGISTER = "release.demographics"
 # The oldest patients are few and easy to recognize, so they share this decade.
 EARLIEST_DECADE = 1930
 
+# An address is tried only where a mailbox name starts; at every letter it would take quadratic time.
 _MAILBOX = "[A-Za-z0-9._%+-]"
-# Placeholders and what they replace, in the order applied. An address is tried only where a mailbox
-# name starts; trying it at every letter would take quadratic time on a long word.
-MASKS = {
-    "[EMAIL]": rf"(?:\G|(?<!{_MAILBOX})){_MAILBOX}++@[A-Za-z0-9.-]+\.[A-Za-z]{{2,}}",
+_EMAIL = rf"(?:\G|(?<!{_MAILBOX})){_MAILBOX}++@[A-Za-z0-9.-]+\.[A-Za-z]{{2,}}"
+# Placeholders for numbers and what they replace, in the order applied.
+_NUMBER_MASKS = {
     "[PHONE]": r"\(?[0-9]{3}\)?[ .-][0-9]{3}[.-][0-9]{4}",
     "[DATE]": r"[0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]{2}/[0-9]{2}/[0-9]{4}",
     "[ID]": r"P[0-9]{9}",
@@ -33,22 +33,16 @@ def patient_token(salt: str) -> Column:
 def mask_notes(notes: DataFrame, demographics: DataFrame, salt: str) -> DataFrame:
     """Notes with a token for the patient, only the year, and contacts, dates, ids and own names masked."""
     text = F.col("note_text")
-    for placeholder, pattern in MASKS.items():
+    text = F.when(text.contains("@"), F.regexp_replace(text, _EMAIL, "[EMAIL]")).otherwise(text)
+    for placeholder, pattern in _NUMBER_MASKS.items():
         text = F.regexp_replace(text, pattern, placeholder)
     for name in _NAME_COLUMNS:
-        text = F.regexp_replace(text, _name_pattern(name), F.lit("[NAME]"))
+        text = F.regexp_replace(text, whole_phrase_in_any_case(F.trim(name)), F.lit("[NAME]"))
     return join_lookup(notes, demographics.select("patient_id", *_NAME_COLUMNS), ["patient_id"]).select(
         "note_id", patient_token(salt), F.year("note_date").alias("note_year"), text.alias("masked_text")
     )
 
 
-def _name_pattern(column: str) -> Column:
-    """A pattern for the name as a whole word in any case. Without a name, one that never matches."""
-    name = F.trim(column)
-    whole_word = F.concat(F.lit(f"(?iu){WORD_START}"), literal_pattern(name), F.lit(WORD_END))
-    return F.when(name != "", whole_word).otherwise(r"\A(?!)")
-
-
 def generalize_register(demographics: DataFrame, salt: str, min_group_size: int) -> DataFrame:
     """The register without direct identifiers, flagging those whom few others resemble."""
     decade = (F.floor(F.year("birth_date") / 10) * 10).cast("int")

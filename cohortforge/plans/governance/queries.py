@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cohortforge.plans.governance import audits, gates, identity, privacy
 from cohortforge.plans.ingest.pathology import identified_reports
-from cohortforge.sources.inputs import read_table, read_tables
+from cohortforge.sources.inputs import read_table, read_tables, read_texts
 from cohortforge.sources.warehouse import Warehouse
 
 # Anyone who knows the salt can recompute the tokens, so a real release passes a secret one.
@@ -18,7 +18,7 @@ def gate_extraction_quality(spark: SparkSession, data_dir: str, warehouse: Wareh
     """Sort extractions into passed and quarantined rows, and return every row's verdict."""
     extractions = read_table(spark, data_dir, "note_extractions")
     result = gates.gate_extractions(extractions, warehouse or Warehouse.scratch(spark))
-    verdicts = result.quarantined.unionByName(result.passed.withColumn("reasons", F.array()))
+    verdicts = result.quarantined.unionByName(result.passed)
     passed = F.size("reasons") == 0
     return verdicts.select("note_id", "patient_id", "ajcc_stage", "extracted_at", "reasons", passed.alias("passed"))
 
@@ -66,7 +66,7 @@ def patient_source_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
         "in_notes": read_table(spark, data_dir, "raw_clinical_notes"),
         "in_mart": read_table(spark, data_dir, "note_extractions"),
         "in_labs": read_table(spark, data_dir, "raw_lab_results"),
-        "in_pathology": identified_reports(read_table(spark, data_dir, "raw_pathology_json")),
+        "in_pathology": identified_reports(read_texts(spark, data_dir, "raw_pathology_json")),
     }
     return audits.source_coverage(sources, weighed="in_labs", weight="lab_rows")
 

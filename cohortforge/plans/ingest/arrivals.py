@@ -36,27 +36,18 @@ def with_name_check(rows: DataFrame, path: str) -> DataFrame:
     )
 
 
-def name_alerts(rows: DataFrame) -> DataFrame:
-    """One alert for each badly named file that ``rows`` come from."""
-    rejected = rows.where(~is_well_named("file_path")).select("file_path", "arrived_at").distinct()
-    return with_name_check(rejected, "file_path").select("file_path", "arrived_at", "alert")
+def name_alerts(files: DataFrame) -> DataFrame:
+    """One alert for each badly named file."""
+    return with_name_check(files, "file_path").where("NOT accepted").select("file_path", "arrived_at", "alert")
 
 
 def gate_files(files: DataFrame, warehouse: Warehouse) -> DataFrame:
     """List well-named files for loading and raise an alert for each other, once. No file is opened."""
-
-    def outputs(new: DataFrame) -> dict[str, DataFrame]:
-        return {ACCEPTED: new.where(is_well_named("file_path")), ALERTS: name_alerts(new)}
-
-    load_once(files.select("file_path", "arrived_at"), warehouse, LEDGER, outputs)
+    outputs = {ACCEPTED: lambda new: new.where(is_well_named("file_path")), ALERTS: name_alerts}
+    load_once(files, files.select("file_path", "arrived_at"), outputs, warehouse, LEDGER)
     return with_name_check(files, "file_path").select("file_path", "file_name", "size_bytes", "accepted", "alert")
 
 
-def only_accepted(rows: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """The files, or the records of files, that :func:`gate_files` has let through."""
-    return rows.join(warehouse.read(ACCEPTED), "file_path", "left_semi")
-
-
 def notices(events: DataFrame) -> DataFrame:
     """One row per ``object_key`` that a message announces. Payloads of any other shape give none."""
     records = elements(parse_document(F.col("payload")), "$.Records")

@@ -2,20 +2,23 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortforge.functions.casts import strict_timestamp
 from cohortforge.operators.rows import where_present
-from cohortforge.schemas import LAB_CSV, LAB_CSV_AS_TEXT
+from cohortforge.schemas import LAB_CSV, LAB_CSV_AS_TEXT, STORED_AS
 from cohortforge.sources.csv_records import bad_records, good_records
-from cohortforge.sources.files import load_once
+from cohortforge.sources.files import Outputs, load_once
 from cohortforge.sources.warehouse import Warehouse
 
 STREAM_FOLDER = "lab_results/"
 BATCH_FOLDER = "lab_batch/"
 
-LANDING = "raw.lab_results"
+LANDING = STORED_AS["raw_lab_results"]
 REJECTS = "quarantine.lab_records"
 LEDGER = "audit.lab_files_loaded"
 
@@ -26,24 +29,24 @@ CURATED = "staging.lab_results_curated"
 BAD_TIMES = "quarantine.lab_collection_times"
 
 
-def in_folder(rows: DataFrame, folder: str) -> DataFrame:
-    return rows.where(F.col("file_path").startswith(folder))
+def in_folders(rows: DataFrame, *folders: str) -> DataFrame:
+    """The files, or the records of files, that lie in or below one of ``folders``."""
+    return rows.where(reduce(or_, (F.col("file_path").startswith(folder) for folder in folders)))
 
 
-def landing_outputs(records: DataFrame, ingest_path: str) -> dict[str, DataFrame]:
+def landing_outputs(ingest_path: str) -> Outputs:
     """What typed lab records add to the landing table, with their lineage, and to the quarantine."""
-    landed = good_records(records).select(
-        *LAB_CSV,
+    lineage = [
         F.col("file_path").alias("_file"),
         F.col("arrived_at").alias("_loaded_at"),
         F.lit(ingest_path).alias("_ingest_path"),
-    )
-    return {LANDING: landed, REJECTS: bad_records(records)}
+    ]
+    return {LANDING: lambda records: good_records(records).select(*LAB_CSV, *lineage), REJECTS: bad_records}
 
 
-def land_batch(records: DataFrame, warehouse: Warehouse) -> None:
+def land_batch(files: DataFrame, records: DataFrame, warehouse: Warehouse) -> None:
     """The scheduled way into the landing table."""
-    load_once(records, warehouse, LEDGER, lambda new: landing_outputs(new, "batch"))
+    load_once(files, records, landing_outputs("batch"), warehouse, LEDGER)
 
 
 def path_summary(landed: DataFrame) -> DataFrame:
@@ -63,14 +66,13 @@ def path_summary(landed: DataFrame) -> DataFrame:
     return volumes.join(ids, keys, "left").fillna(0)
 
 
-def land_as_text(records: DataFrame, warehouse: Warehouse) -> None:
-    """Land records without typing them, so that a bad collection time can still be repaired."""
-
-    def outputs(new: DataFrame) -> dict[str, DataFrame]:
-        landed = good_records(new).select(*LAB_CSV_AS_TEXT, F.col("file_path").alias("_file"))
-        return {TEXT_LANDING: landed, TEXT_REJECTS: bad_records(new)}
-
-    load_once(records, warehouse, TEXT_LEDGER, outputs)
+def land_as_text(files: DataFrame, records: DataFrame, warehouse: Warehouse) -> None:
+    """Land the records of new files without typing them, so that a bad collection time can still be repaired."""
+    outputs = {
+        TEXT_LANDING: lambda new: good_records(new).select(*LAB_CSV_AS_TEXT, F.col("file_path").alias("_file")),
+        TEXT_REJECTS: bad_records,
+    }
+    load_once(files, records, outputs, warehouse, TEXT_LEDGER)
 
 
 def curate(warehouse: Warehouse) -> DataFrame:

@@ -9,12 +9,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortforge.functions.times import wall_clock
-from cohortforge.schemas import NOTE_CSV
+from cohortforge.schemas import NOTE_CSV, STORED_AS
 from cohortforge.sources.csv_records import bad_records, good_records, load_report
 from cohortforge.sources.files import load_once
 from cohortforge.sources.warehouse import Warehouse
 
-NOTES = "raw.clinical_notes"
+NOTES = STORED_AS["raw_clinical_notes"]
 REJECTS = "quarantine.note_records"
 REPORT = "audit.note_load_report"
 LEDGER = "audit.note_files_loaded"
@@ -22,18 +22,17 @@ LEDGER = "audit.note_files_loaded"
 log = logging.getLogger(__name__)
 
 
-def load_notes(records: DataFrame, warehouse: Warehouse, run_time: datetime, run_id: str | None = None) -> None:
+def load_notes(
+    files: DataFrame, records: DataFrame, warehouse: Warehouse, run_time: datetime, run_id: str | None = None
+) -> None:
     """Append the good records of new files to the notes table, quarantine the rest and report per file."""
-
-    def outputs(new: DataFrame) -> dict[str, DataFrame]:
-        audit = [wall_clock(run_time).alias("_loaded_at"), F.lit(run_id).cast("string").alias("_run_id")]
-        return {
-            NOTES: good_records(new).select(*NOTE_CSV, *audit),
-            REJECTS: bad_records(new),
-            REPORT: load_report(new),
-        }
-
-    load_once(records, warehouse, LEDGER, outputs)
+    audit = [wall_clock(run_time).alias("_loaded_at"), F.lit(run_id).cast("string").alias("_run_id")]
+    outputs = {
+        NOTES: lambda new: good_records(new).select(*NOTE_CSV, *audit),
+        REJECTS: bad_records,
+        REPORT: lambda new: load_report(warehouse.table(LEDGER).read_last_write(), new),
+    }
+    load_once(files, records, outputs, warehouse, LEDGER)
     if log.isEnabledFor(logging.INFO):
         totals = warehouse.read(REPORT).agg(F.count("*"), F.sum("rows_loaded"), F.sum("errors_seen"))
         log.info("%s note files so far: %s rows loaded, %s errors seen", *totals.first())

@@ -11,12 +11,13 @@ from cohortforge.functions.casts import strict_date
 from cohortforge.functions.documents import is_object, json_type, members, parse_document, string_at, text_fields
 from cohortforge.functions.times import wall_clock
 from cohortforge.operators.rows import compute_once, where_present
+from cohortforge.schemas import STORED_AS
 from cohortforge.session import cached, checkpoint_and_measure
 from cohortforge.sources.files import load_once
 from cohortforge.sources.json_files import split_json
 from cohortforge.sources.warehouse import Warehouse
 
-LANDING = "raw.pathology_json"
+LANDING = STORED_AS["raw_pathology_json"]
 UNREADABLE = "quarantine.pathology_files"
 LEDGER = "audit.pathology_files_loaded"
 STAGING = "staging.pathology"
@@ -28,15 +29,18 @@ MODELLED_KEYS = ("report_id", "patient_id", "specimen", "diagnosis", "grade", "c
 
 def land_reports(files: DataFrame, warehouse: Warehouse, run_time: datetime, pattern: str = FILE_PATTERN) -> None:
     """Append the elements of the new files whose path matches ``pattern``; list those that aren't JSON."""
-
-    def outputs(new: DataFrame) -> dict[str, DataFrame]:
-        lineage = [F.col("file_path").alias("_file"), wall_clock(run_time).alias("_loaded_at"), "element_no"]
-        return {
-            LANDING: where_present(new, "element_no").select(F.col("element_json").alias("report_json"), *lineage),
-            UNREADABLE: new.where("NOT is_valid").select("file_path"),
-        }
-
-    load_once(split_json(files.where(F.col("file_path").rlike(pattern))), warehouse, LEDGER, outputs)
+    landed = [
+        F.col("element_json").alias("report_json"),
+        F.col("file_path").alias("_file"),
+        wall_clock(run_time).alias("_loaded_at"),
+        "element_no",
+    ]
+    outputs = {
+        LANDING: lambda new: where_present(new, "element_no").select(*landed),
+        UNREADABLE: lambda new: new.where("NOT is_valid").select("file_path", "arrived_at"),
+    }
+    matching = files.where(F.col("file_path").rlike(pattern))
+    load_once(matching, split_json(matching), outputs, warehouse, LEDGER)
 
 
 def adopt_landed_reports(landed: DataFrame, warehouse: Warehouse) -> None:

@@ -5,13 +5,12 @@ from __future__ import annotations
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from cohortforge.plans import DEFAULT_RUN_TIME
 from cohortforge.plans.ingest import arrivals, labs, notes, pathology, register
 from cohortforge.schemas import LAB_CSV_AS_TEXT, NOTE_CSV
 from cohortforge.sources.database import Database
-from cohortforge.sources.inputs import read_csv_records, read_files, read_table
+from cohortforge.sources.inputs import is_delivered, list_files, read_csv_records, read_files, read_texts
 from cohortforge.sources.warehouse import Warehouse
 
 
@@ -24,16 +23,21 @@ def load_note_files(
 ) -> DataFrame:
     """Load new note exports, skipping bad records, and return the raw notes table."""
     warehouse = warehouse or Warehouse.scratch(spark)
-    notes.load_notes(read_csv_records(spark, data_dir, "note_files", NOTE_CSV), warehouse, run_time, run_id)
+    records = read_csv_records(spark, data_dir, "note_files", NOTE_CSV)
+    notes.load_notes(list_files(spark, data_dir, "note_files"), records, warehouse, run_time, run_id)
     return warehouse.read(notes.NOTES)
 
 
 def note_load_report(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, run_time: datetime = DEFAULT_RUN_TIME
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: Warehouse | None = None,
+    run_time: datetime = DEFAULT_RUN_TIME,
+    run_id: str = "run-1",
 ) -> DataFrame:
     """Load new note exports and return, per file, the records read, loaded and rejected."""
     warehouse = warehouse or Warehouse.scratch(spark)
-    notes.load_notes(read_csv_records(spark, data_dir, "note_files", NOTE_CSV), warehouse, run_time)
+    load_note_files(spark, data_dir, warehouse, run_time, run_id)
     return warehouse.read(notes.REPORT)
 
 
@@ -51,14 +55,15 @@ def pathology_files_to_staging(
 ) -> DataFrame:
     """Add new pathology files to the reports landed so far and rebuild the typed pathology table."""
     warehouse = warehouse or Warehouse.scratch(spark)
-    pathology.adopt_landed_reports(read_table(spark, data_dir, "raw_pathology_json"), warehouse)
+    if is_delivered(spark, data_dir, "raw_pathology_json"):
+        pathology.adopt_landed_reports(read_texts(spark, data_dir, "raw_pathology_json"), warehouse)
     pathology.land_reports(read_files(spark, data_dir, "pathology_files"), warehouse, run_time)
     return pathology.stage_reports(warehouse)
 
 
 def pathology_key_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which keys and value types landed pathology reports have, to notice changes at the source."""
-    return pathology.key_drift(read_table(spark, data_dir, "raw_pathology_json"))
+    return pathology.key_drift(read_texts(spark, data_dir, "raw_pathology_json"))
 
 
 def curate_batch_lab_files(
@@ -69,25 +74,24 @@ def curate_batch_lab_files(
     With ``gated``, only files that pass :func:`gate_lab_files_by_name` are loaded.
     """
     warehouse = warehouse or Warehouse.scratch(spark)
-    records = labs.in_folder(read_csv_records(spark, data_dir, "lab_files", LAB_CSV_AS_TEXT), labs.BATCH_FOLDER)
+    files = list_files(spark, data_dir, "lab_files")
     if gated:
         gate_lab_files_by_name(spark, data_dir, warehouse)
-        records = arrivals.only_accepted(records, warehouse)
-    labs.land_as_text(records, warehouse)
+        files = warehouse.read(arrivals.ACCEPTED)
+    records = read_csv_records(spark, data_dir, "lab_files", LAB_CSV_AS_TEXT)
+    labs.land_as_text(labs.in_folders(files, labs.BATCH_FOLDER), labs.in_folders(records, labs.BATCH_FOLDER), warehouse)
     return labs.curate(warehouse)
 
 
 def gate_lab_files_by_name(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Check the name of every file in the lab landing folders; pass the good ones and alert on the rest."""
-    path = F.col("file_path")
-    files = read_files(spark, data_dir, "lab_files")
-    landing = files.where(path.startswith(labs.STREAM_FOLDER) | path.startswith(labs.BATCH_FOLDER))
+    landing = labs.in_folders(list_files(spark, data_dir, "lab_files"), labs.STREAM_FOLDER, labs.BATCH_FOLDER)
     return arrivals.gate_files(landing, warehouse or Warehouse.scratch(spark))
 
 
 def reconcile_file_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare arrival notices with the stored lab files, to find files that nothing would ingest."""
-    return arrivals.reconcile(read_table(spark, data_dir, "arrival_events"), read_files(spark, data_dir, "lab_files"))
+    return arrivals.reconcile(read_texts(spark, data_dir, "arrival_events"), list_files(spark, data_dir, "lab_files"))
 
 
 def load_register(

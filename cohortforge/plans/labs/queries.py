@@ -20,13 +20,15 @@ DEFAULT_CUTOVER = datetime(2025, 7, 1)
 def merge_lab_results_once(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, cutover: datetime = DEFAULT_CUTOVER
 ) -> DataFrame:
-    """Stage exactly one row per lab result, its first delivery, in two merges divided at ``cutover``."""
+    """Stage exactly one row per lab result, its first delivery.
+
+    Rows landed before ``cutover`` are merged first; ``inserted_now`` marks the results that came after.
+    """
     warehouse = warehouse or Warehouse.scratch(spark)
-    batches = _batches(read_table(spark, data_dir, "raw_lab_results"), cutover)
-    for label, batch in batches.items():
-        staging.merge_unique(batch, warehouse, label)
-    inserted_now = F.col("_batch") == list(batches)[-1]
-    return warehouse.read(staging.UNIQUE).withColumn("inserted_now", inserted_now).drop("_batch")
+    table, rejects = warehouse.table(staging.UNIQUE), warehouse.table(staging.UNIQUE_REJECTS)
+    landed = read_table(spark, data_dir, "raw_lab_results")
+    staging.merge_new_rows(landed, [cutover], staging.merge_unique, table, rejects)
+    return table.read().withColumn("inserted_now", F.col("_loaded_at") >= wall_clock(cutover)).drop("_loaded_at")
 
 
 def upsert_lab_corrections(
@@ -34,9 +36,10 @@ def upsert_lab_corrections(
 ) -> DataFrame:
     """Keep each lab result's latest delivery and flag corrections, in two upserts divided at ``cutover``."""
     warehouse = warehouse or Warehouse.scratch(spark)
-    for label, batch in _batches(read_table(spark, data_dir, "raw_lab_results"), cutover).items():
-        staging.merge_corrections(batch, warehouse, label)
-    return staging.corrected_results(warehouse).read()
+    table, rejects = warehouse.table(staging.CORRECTED), warehouse.table(staging.CORRECTED_REJECTS)
+    landed = read_table(spark, data_dir, "raw_lab_results")
+    staging.merge_new_rows(landed, [cutover], staging.merge_corrections, table, rejects)
+    return staging.by_result(table).read()
 
 
 def lab_counts_by_substring(spark: SparkSession, data_dir: str, fragment: str = "psa") -> DataFrame:
@@ -60,6 +63,14 @@ def profile_clustering_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return tuning.key_profiles(*read_tables(spark, data_dir, "raw_lab_results", "demographics"))
 
 
+def compare_lab_layouts(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, test_name: str = "PSA"
+) -> DataFrame:
+    """Store the lab table in several layouts and report how much of each a lookup of one test must read."""
+    landed = read_table(spark, data_dir, "raw_lab_results")
+    return tuning.compare_layouts(landed, warehouse or Warehouse.scratch(spark), test_name)
+
+
 def lab_arrival_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report per month how many seconds lab results take from collection to landing."""
     return statistics.arrival_lag(read_table(spark, data_dir, "raw_lab_results"))
@@ -83,10 +94,3 @@ def lab_trends(spark: SparkSession, data_dir: str, min_days: int = 3) -> DataFra
 def latest_lab_panel(spark: SparkSession, data_dir: str, tests: Sequence[str] = statistics.PANEL_TESTS) -> DataFrame:
     """Give one wide row per patient with the latest numeric value of each key test."""
     return statistics.latest_panel(read_table(spark, data_dir, "raw_lab_results"), tests)
-
-
-def _batches(landed: DataFrame, cutover: datetime) -> dict[str, DataFrame]:
-    """The rows landed before ``cutover`` and those since, by the label of their merge."""
-    earlier = F.col("_loaded_at") < wall_clock(cutover)
-    stamp = f"{cutover:%Y%m%dT%H%M%S}"
-    return {f"before-{stamp}": landed.where(earlier), f"since-{stamp}": landed.where(~earlier)}

@@ -2,17 +2,20 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+from datetime import datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortforge.functions.casts import strict_number
-from cohortforge.functions.times import clock_interval_end
+from cohortforge.functions.times import clock_interval_end, wall_clock
 from cohortforge.operators.joins import join_lookup, with_keys_of
 from cohortforge.operators.latest import least_per_key
 from cohortforge.operators.rows import where_present
 from cohortforge.operators.upsert import KeyedTable
 from cohortforge.session import run_together
-from cohortforge.sources.warehouse import Warehouse
+from cohortforge.sources.warehouse import Table, Warehouse
 
 STAGED = "staging.lab_results"
 UNIQUE = "staging.lab_results_unique"
@@ -24,6 +27,8 @@ MERGE_MINUTES = 5
 
 # The order of the deliveries of one result.
 _DELIVERY_ORDER = ("_loaded_at", "collected_at", "patient_id", "test_name", "test_value")
+# A batch is named for the load time of its last row.
+_BATCH_LABEL = "through-%Y%m%dT%H%M%S.%f"
 
 
 def staged_labs(landed: DataFrame) -> DataFrame:
@@ -69,10 +74,42 @@ def _of_first_merge(rows: DataFrame, first_merges: DataFrame) -> DataFrame:
     return joined.where("first_merge IS NULL OR first_merge = merged_at").drop("first_merge")
 
 
-def merge_unique(batch: DataFrame, warehouse: Warehouse, label: str) -> None:
+def merge_new_rows(
+    landed: DataFrame,
+    cuts: Sequence[datetime],
+    merge: Callable[[DataFrame, Table, str], None],
+    table: Table,
+    rejects: Table,
+) -> None:
+    """Apply ``merge`` to the rows landed since the table's last batch, starting a new batch at each cut.
+
+    Rows without a result id go to ``rejects``. Each of the two tables records how far it has got, so
+    neither a rerun, a stop nor other cuts bring a row twice. A load must land whole, and in time order.
+    """
+    loaded_at = F.col("_loaded_at")
+    before_cuts = [F.max(F.when(loaded_at < wall_clock(cut), loaded_at)) for cut in cuts]
+    batch_ends = sorted(set(landed.agg(*before_cuts, F.max(loaded_at)).first()) - {None}) or [datetime(1970, 1, 1)]
+
+    def catch_up(rows: DataFrame, target: Table, write: Callable[[DataFrame, str], None]) -> None:
+        for end in batch_ends:
+            batch = rows.where(loaded_at <= wall_clock(end))
+            if target.exists():
+                reached = datetime.strptime(target.parts()[-1].label, _BATCH_LABEL)
+                if end <= reached:
+                    continue
+                batch = batch.where(loaded_at > wall_clock(reached))
+            write(batch, end.strftime(_BATCH_LABEL))
+
+    run_together(
+        landed.sparkSession,
+        lambda: catch_up(where_present(landed, "result_id"), table, lambda batch, label: merge(batch, table, label)),
+        lambda: catch_up(landed.where(F.isnull("result_id")), rejects, rejects.append),
+    )
+
+
+def merge_unique(batch: DataFrame, table: Table, label: str) -> None:
     """Insert the first delivery of each result id that the table lacks, so that ids stay unique."""
-    table = warehouse.table(UNIQUE)
-    rows = where_present(batch, "result_id").select("result_id", *_DELIVERY_ORDER)
+    rows = batch.select("result_id", *_DELIVERY_ORDER)
     if table.exists():
         known = with_keys_of(table.read().select("result_id"), rows, ["result_id"])
         rows = join_lookup(rows, known, ["result_id"], "left_anti")
@@ -82,18 +119,18 @@ def merge_unique(batch: DataFrame, warehouse: Warehouse, label: str) -> None:
         "test_name",
         strict_number(F.col("test_value")).alias("test_value_num"),
         "collected_at",
-        F.lit(label).alias("_batch"),
+        "_loaded_at",
     )
-    warehouse.append_all({UNIQUE: inserts, UNIQUE_REJECTS: batch.where(F.isnull("result_id"))}, label)
+    table.append(inserts, label)
 
 
-def corrected_results(warehouse: Warehouse) -> KeyedTable:
-    return KeyedTable(warehouse.table(CORRECTED), ["result_id"])
+def by_result(table: Table) -> KeyedTable:
+    return KeyedTable(table, ["result_id"])
 
 
-def merge_corrections(batch: DataFrame, warehouse: Warehouse, label: str) -> None:
+def merge_corrections(batch: DataFrame, table: Table, label: str) -> None:
     """Upsert each result's latest delivery, with how often it came and whether its value ever changed."""
-    deliveries = where_present(batch, "result_id").select(
+    deliveries = batch.select(
         "result_id",
         "patient_id",
         "test_name",
@@ -104,11 +141,7 @@ def merge_corrections(batch: DataFrame, warehouse: Warehouse, label: str) -> Non
         F.col("_loaded_at").alias("first_loaded_at"),
         F.col("_loaded_at").alias("last_loaded_at"),
     )
-    run_together(
-        warehouse.spark,
-        lambda: corrected_results(warehouse).merge(deliveries, _fold_deliveries, label),
-        lambda: warehouse.table(CORRECTED_REJECTS).append(batch.where(F.isnull("result_id")), label),
-    )
+    by_result(table).merge(deliveries, _fold_deliveries, label)
 
 
 def _fold_deliveries(rows: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortforge.functions.casts import strict_number
@@ -13,6 +13,7 @@ from cohortforge.functions.times import DAYS_PER_YEAR, SECONDS_PER_DAY, wall_clo
 from cohortforge.operators.outliers import clip_outliers
 from cohortforge.operators.quantiles import exact_percentiles
 from cohortforge.operators.rows import compute_once, where_present
+from cohortforge.session import checkpoint
 
 PANEL_TESTS = ("PSA", "Hemoglobin", "Platelets", "Creatinine", "Albumin", "LDH")
 
@@ -31,17 +32,22 @@ def numeric_labs(labs: DataFrame, *required: str) -> DataFrame:
 def arrival_lag(labs: DataFrame) -> DataFrame:
     """Per month of loading: undated, early and late rows, and the exact median and 95th percentile lag."""
     lag = F.col("lag")
-    rows = labs.select(
+    lags = labs.groupBy(
         F.trunc(F.to_date("_loaded_at"), "month").alias("load_month"),
         whole_seconds_between(F.col("collected_at"), F.col("_loaded_at")).alias("lag"),
     )
-    counts = rows.groupBy("load_month").agg(
-        F.count("*").alias("landed_rows"),
-        F.count_if(lag.isNull()).alias("undated_rows"),
-        F.count_if(lag < 0).alias("early_rows"),
-        F.count_if(lag > SECONDS_PER_DAY).alias("late_rows"),
+    tally = checkpoint(lags.count())
+
+    def rows_where(condition: Column) -> Column:
+        return F.sum(F.when(condition, F.col("count")).otherwise(0))
+
+    counts = tally.groupBy("load_month").agg(
+        F.sum("count").alias("landed_rows"),
+        rows_where(lag.isNull()).alias("undated_rows"),
+        rows_where(lag < 0).alias("early_rows"),
+        rows_where(lag > SECONDS_PER_DAY).alias("late_rows"),
     )
-    percentiles = exact_percentiles(rows.where(lag >= 0), ["load_month"], "lag", {"median_lag": 50, "p95_lag": 95})
+    percentiles = exact_percentiles(tally.where(lag >= 0), ["load_month"], "lag", {"median_lag": 50, "p95_lag": 95})
     return counts.join(percentiles, "load_month", "left")
 
 

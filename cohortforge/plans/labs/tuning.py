@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cohortforge.operators.layout import cluster_by, file_ranges
 from cohortforge.operators.rows import where_present
+from cohortforge.sources.warehouse import Warehouse
 
 CLUSTERED = "staging.lab_results_clustered"
 
@@ -13,6 +17,11 @@ CLUSTERED = "staging.lab_results_clustered"
 _REGISTER_BITS = 14
 _ITEMS_TRACKED = 1000
 
+# The layouts that are tried: load order, as the table lands, and two clustering keys.
+LAYOUT_KEYS = ("_loaded_at", "patient_id", "test_name")
+_MIN_FILES = 16
+_ROWS_PER_FILE = 8_000_000
+
 
 def lab_counts(labs: DataFrame, patients: DataFrame, wanted: Column) -> DataFrame:
     """The ``wanted`` labs of each patient who occurs in ``patients``, most first."""
@@ -21,6 +30,21 @@ def lab_counts(labs: DataFrame, patients: DataFrame, wanted: Column) -> DataFram
     return known.orderBy(F.desc("lab_count"))
 
 
+def compare_layouts(labs: DataFrame, warehouse: Warehouse, test_name: str) -> DataFrame:
+    """Per clustering key: the files, rows and bytes stored, and those that a lookup of ``test_name`` can't skip."""
+    files = max(_MIN_FILES, labs.count() // _ROWS_PER_FILE)
+    trials = {f"trials.labs_by_{key.strip('_')}": cluster_by(labs, [key], files) for key in LAYOUT_KEYS}
+    is_read = F.lit(test_name).between(F.col("low"), F.col("high"))
+    figures = [F.count("*").alias("files"), F.count_if(is_read).alias("files_read")]
+    for unit in ("rows", "bytes"):
+        figures += [F.sum(unit).alias(f"total_{unit}"), F.sum(F.when(is_read, F.col(unit))).alias(f"{unit}_read")]
+    reports = [
+        file_ranges(stored, "test_name").agg(F.lit(key).alias("clustered_by"), *figures)
+        for key, stored in zip(LAYOUT_KEYS, warehouse.replace_all(trials))
+    ]
+    return reduce(DataFrame.union, reports).fillna(0)
+
+
 def key_profiles(labs: DataFrame, demographics: DataFrame) -> DataFrame:
     """Cardinality and skew of the candidate clustering keys.
 

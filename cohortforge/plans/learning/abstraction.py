@@ -2,46 +2,38 @@
 
 from __future__ import annotations
 
-import logging
-from dataclasses import dataclass
-
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortforge.operators import decision_list
 from cohortforge.operators.rows import where_present
 from cohortforge.plans.learning.labels import is_held_out
+from cohortforge.session import checkpoint_and_measure
 from cohortforge.sources.warehouse import Warehouse
 
-log = logging.getLogger(__name__)
-
-
-@dataclass(frozen=True)
-class LearnedField:
-    """``accuracy`` is measured on the labelled held-out notes; None if there are none."""
-
-    predictions: DataFrame
-    accuracy: float | None
+# A phrase needs one in this many training notes to become a rule, so the model doesn't grow with the data.
+_NOTES_PER_EXAMPLE = 5000
+_MIN_EXAMPLES = 2
 
 
-def model_table(field: str) -> str:
-    return f"models.{field}_rules"
-
-
-def learn_field(notes: DataFrame, labels: DataFrame, warehouse: Warehouse, field: str) -> LearnedField:
+def learn_field(notes: DataFrame, labels: DataFrame, warehouse: Warehouse, field: str) -> DataFrame:
     """Train on the labelled notes that aren't held out, save the model, and predict every note from that copy.
 
-    The predictions have the columns ``note_id``, ``held_out``, ``gold``, ``label`` and ``confidence``.
+    The model is the table ``models.<field>_rules``, and ``audit.<field>_model`` reports its accuracy on the
+    held-out notes. The predictions have ``note_id``, ``held_out``, ``gold``, ``label`` and ``confidence``.
     """
     texts = where_present(notes, "note_id").groupBy("note_id").agg(F.max("note_text").alias("note_text"))
     labelled = texts.join(labels, "note_id", "left").withColumn("held_out", is_held_out())
-    examples = where_present(labelled, "gold").where("NOT held_out")
-    rules = warehouse.replace(model_table(field), decision_list.train(examples, "note_text", "gold"))
+    is_example = F.isnotnull("gold") & ~F.col("held_out")
+    labelled, examples = checkpoint_and_measure(labelled, F.count_if(is_example))
+
+    min_examples = max(_MIN_EXAMPLES, examples // _NOTES_PER_EXAMPLE)
+    trained = decision_list.train(labelled.where(is_example), "note_text", "gold", min_examples)
+    rules = warehouse.replace(f"models.{field}_rules", trained)
 
-    predicted = labelled.join(decision_list.predict(texts, "note_id", "note_text", rules), "note_id", "left")
-    quality = Observation()
+    predicted = decision_list.predict(labelled, "note_text", rules)
+    stored = warehouse.replace(f"staging.learned_{field}", predicted)
     is_right = F.when(F.col("held_out"), (F.col("gold") == F.col("label")).cast("int"))
-    rows = predicted.select("note_id", "held_out", "gold", "label", "confidence")
-    stored = warehouse.replace(f"staging.learned_{field}", rows.observe(quality, F.avg(is_right).alias("accuracy")))
-    log.info("Held-out accuracy for %s: %s", field, quality.get["accuracy"])
-    return LearnedField(stored, quality.get["accuracy"])
+    quality = stored.agg(F.count(is_right).alias("held_out_notes"), F.avg(is_right).alias("held_out_accuracy"))
+    warehouse.report(f"audit.{field}_model", {"training_notes": examples, **quality.first().asDict()})
+    return stored.select("note_id", "held_out", "gold", "label", "confidence")

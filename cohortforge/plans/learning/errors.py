@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-import logging
-from dataclasses import dataclass
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,27 +12,21 @@ from cohortforge.operators.rows import where_present
 from cohortforge.plans.extraction.rules import stage_mentions, stated_tnm
 from cohortforge.plans.learning.labels import agreed_labels, is_held_out
 from cohortforge.session import checkpoint
+from cohortforge.sources.warehouse import Warehouse
+
+REPORT = "audit.extraction_error_model"
 
 ROMAN_NUMERALS = {"1": "I", "2": "II", "3": "III", "4": "IV"}
 
 # A pattern's error rate is pulled toward the overall rate as if by this many further examples.
 _SMOOTHING = 2
 
-log = logging.getLogger(__name__)
-
-
-@dataclass(frozen=True)
-class ErrorRanking:
-    """``auc`` is the area under the ROC curve on held-out rows; None unless they have both outcomes."""
-
-    risks: DataFrame
-    auc: float | None
-
 
-def rank_errors(extractions: DataFrame, notes: DataFrame, gold: DataFrame) -> ErrorRanking:
+def rank_errors(extractions: DataFrame, notes: DataFrame, gold: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Give each note's extracted stage the error rate of the training rows with the same evidence.
 
     There are fewer than a hundred evidence patterns, so a few hundred labels are enough to learn from.
+    The area under the ROC curve on held-out rows is reported; it is null unless they have both outcomes.
     """
     labelled = join_lookup(_with_evidence(extractions, notes), agreed_labels(gold, F.col("ajcc_stage")), ["note_id"])
     is_wrong = F.when(F.isnotnull("gold"), ~F.col("ajcc_stage").eqNullSafe(F.col("gold")))
@@ -49,10 +40,10 @@ def rank_errors(extractions: DataFrame, notes: DataFrame, gold: DataFrame) -> Er
     overall = (sum(cell.wrong for cell in training) + 1) / (sum(cell.rows for cell in training) + 2)
     rates = {cell.pattern: (cell.wrong + _SMOOTHING * overall) / (cell.rows + _SMOOTHING) for cell in training}
     auc = area_under_curve([(rates.get(c.pattern, overall), c.wrong, c.rows - c.wrong) for c in cells if c.held_out])
-    log.info("Held-out area under the curve for extraction errors: %s", auc)
+    warehouse.report(REPORT, {"training_rows": sum(cell.rows for cell in training), "held_out_auc": auc})
 
     risk = F.coalesce(*(F.when(F.col("pattern") == pattern, rate) for pattern, rate in rates.items()), F.lit(overall))
-    return ErrorRanking(rows.withColumn("risk", risk).drop("pattern"), auc)
+    return rows.withColumn("risk", risk).drop("pattern")
 
 
 def area_under_curve(cells: list[tuple[float, int, int]]) -> float | None:

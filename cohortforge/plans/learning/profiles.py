@@ -3,17 +3,21 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.ml.clustering import KMeans
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortforge.plans.labs.statistics import numeric_labs
-from cohortforge.session import checkpoint
+from cohortforge.session import checkpoint, run_together
 
 PROFILE_TESTS = ("Hemoglobin", "Platelets", "Leukocytes", "Creatinine", "Albumin", "LDH")
 
+_MIN_TASKS = 8
 _PATIENTS_PER_TASK = 250_000
+# One start of k-means can end in a poor local optimum, so the best of several is kept.
+_STARTS = 3
 _MAX_ITERATIONS = 100
 # Sums differ in their last digits with the order of rows; this many decimals are the same in every run.
 _STABLE_DECIMALS = 10
@@ -41,9 +45,15 @@ def cluster_patients(labs: DataFrame, tests: Sequence[str], clusters: int, seed:
     if not count:
         return profiles.select("patient_id", F.lit(0).alias("cluster_id"), F.lit(0.0).alias("squared_distance"))
     # The starting centers are drawn by position, so a layout that depends only on the data makes runs agree.
-    laid_out = profiles.repartition(count // _PATIENTS_PER_TASK + 1, "patient_id").sortWithinPartitions("patient_id")
-    model = KMeans(k=clusters, seed=seed, maxIter=_MAX_ITERATIONS, predictionCol="cluster_id").fit(laid_out)
-    assigned = model.transform(profiles)
+    tasks = max(_MIN_TASKS, count // _PATIENTS_PER_TASK)
+    laid_out = checkpoint(profiles.repartition(tasks, "patient_id").sortWithinPartitions("patient_id"))
+    starts = [
+        KMeans(k=clusters, seed=seed + start, maxIter=_MAX_ITERATIONS, predictionCol="cluster_id")
+        for start in range(_STARTS)
+    ]
+    models = run_together(labs.sparkSession, *(partial(start.fit, laid_out) for start in starts))
+    best = min(models, key=lambda model: round(model.summary.trainingCost / count, _STABLE_DECIMALS))
+    assigned = best.transform(laid_out)
 
     coordinates = [F.col("features")[place] for place in range(len(tests))]
     means = dict(assigned.groupBy("cluster_id").agg(F.array(*map(F.avg, coordinates))).collect())

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from cohortforge.functions.stages import STAGES
 from cohortforge.functions.text import folded
 from cohortforge.plans.learning import abstraction, errors, labels, profiles
-from cohortforge.sources.inputs import read_table, read_tables
+from cohortforge.sources.inputs import read_table, read_tables, read_texts
 from cohortforge.sources.warehouse import Warehouse
 
 
@@ -19,7 +19,7 @@ def learn_primary_site(spark: SparkSession, data_dir: str, warehouse: Warehouse
     notes, gold = read_tables(spark, data_dir, "raw_clinical_notes", "gold_labels")
     sites = labels.agreed_labels(gold, folded("primary_site"))
     learned = abstraction.learn_field(notes, sites, warehouse or Warehouse.scratch(spark), "primary_site")
-    return learned.predictions.withColumnsRenamed({"gold": "gold_site", "label": "predicted_site"}).drop("confidence")
+    return learned.withColumnsRenamed({"gold": "gold_site", "label": "predicted_site"}).drop("confidence")
 
 
 def learn_ajcc_stage(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
@@ -27,12 +27,14 @@ def learn_ajcc_stage(spark: SparkSession, data_dir: str, warehouse: Warehouse |
     notes, gold = read_tables(spark, data_dir, "raw_clinical_notes", "gold_labels")
     stages = labels.agreed_labels(gold, F.when(F.col("ajcc_stage").isin(*STAGES), F.col("ajcc_stage")))
     learned = abstraction.learn_field(notes, stages, warehouse or Warehouse.scratch(spark), "ajcc_stage")
-    return learned.predictions.withColumnsRenamed({"gold": "gold_stage", "label": "predicted_stage"})
+    return learned.withColumnsRenamed({"gold": "gold_stage", "label": "predicted_stage"})
 
 
-def learn_extraction_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+def learn_extraction_errors(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Give every extracted stage its risk of being wrong, so that the likeliest errors are checked first."""
-    return errors.rank_errors(*read_tables(spark, data_dir, "note_extractions", "raw_clinical_notes", "gold_labels")).risks
+    extractions, gold = read_tables(spark, data_dir, "note_extractions", "gold_labels")
+    notes = read_texts(spark, data_dir, "raw_clinical_notes")
+    return errors.rank_errors(extractions, notes, gold, warehouse or Warehouse.scratch(spark))
 
 
 def cluster_lab_profiles(

@@ -10,12 +10,12 @@ from pyspark.sql import DataFrame
 
 from cohortforge.functions.stages import STAGES
 from cohortforge.operators.checks import accepted_values, check_report, not_null, unique
-from cohortforge.plans.extraction import replies
 from cohortforge.plans.marts import facts, patients
+from cohortforge.schemas import STORED_AS
 from cohortforge.session import run_together
 from cohortforge.sources.warehouse import Warehouse
 
-CROSSWALK = "raw.site_codes"
+CROSSWALK = STORED_AS["site_codes"]
 STAGING_VIEW = "stg_note_extractions"
 DIAGNOSES = "marts.fct_diagnoses"
 ENCOUNTERS = "marts.fct_encounter"
@@ -78,14 +78,11 @@ def build_mart(extractions: DataFrame, seed: DataFrame, warehouse: Warehouse) ->
     return warehouse.replace(COHORT_MART, facts.cohort_mart(open_versions, diagnosis_fact))
 
 
-def rebuild_from_notes(
-    notes: DataFrame, recorded_replies: DataFrame, seed: DataFrame, warehouse: Warehouse, run_time: datetime
-) -> DataTestOutcome:
-    """Extract all notes anew, merge that run into the dimension, replace the facts and the mart, and test.
+def rebuild_all(extractions: DataFrame, seed: DataFrame, warehouse: Warehouse, run_time: datetime) -> DataTestOutcome:
+    """Merge a run's ``extractions`` into the dimension, replace both facts and the mart, and test them.
 
     Every step replaces a table or is done once per ``run_time``, so a stopped run is simply repeated.
     """
-    extractions = replies.refresh(notes, recorded_replies, warehouse, run_time)
     diagnosis_fact, open_versions = _build_foundations(extractions, seed, warehouse, run_time)
     mart, _ = warehouse.replace_all(
         {

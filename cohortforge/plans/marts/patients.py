@@ -81,7 +81,8 @@ def cohort_by_run(extractions: DataFrame) -> DataFrame:
     changes = where_present(moves, "run_at").groupBy("ajcc_stage", "run_at").agg(
         *(F.count_if(F.col("kind") == kind).alias(kind) for kind in ("new", "restaged", "left"))
     )
-    runs, run_count = number_rows(extractions.select(F.col("extracted_at").alias("run_at")).distinct(), "run_at", "run_no")
+    run_times = extractions.select(F.col("extracted_at").alias("run_at")).distinct()
+    runs, run_count = number_rows(run_times, ["run_at"], "run_no")
     in_order = Window.partitionBy("ajcc_stage").orderBy("run_no")
     levels = changes.join(runs, "run_at").select(
         "ajcc_stage",

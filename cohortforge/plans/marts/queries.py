@@ -7,14 +7,17 @@ With ``strict``, a failed data test raises :class:`~cohortforge.plans.marts.buil
 from __future__ import annotations
 
 from datetime import datetime, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortforge.plans import DEFAULT_RUN_TIME
+from cohortforge.plans.extraction import replies
 from cohortforge.plans.labs.staging import staged_labs
 from cohortforge.plans.marts import build, facts, patients
 from cohortforge.schemas import SOURCE_TABLES
-from cohortforge.sources.inputs import read_table, read_tables
+from cohortforge.session import run_together
+from cohortforge.sources.inputs import is_delivered, read_table, read_tables
 from cohortforge.sources.seeds import read_seed
 from cohortforge.sources.warehouse import Warehouse
 
@@ -90,16 +93,20 @@ def run_notes_to_cohort_mart(
 ) -> DataFrame:
     """Run everything from the notes to the tested cohort mart, and return the mart.
 
-    The dimension first catches up with the earlier extractions. Without ``run_time``, the new run is
-    dated a day after the last of them.
+    If the data folder has earlier extractions, the dimension first catches up with them. Without
+    ``run_time``, the new run is dated a day after the last of those.
     """
     warehouse = warehouse or Warehouse.scratch(spark)
-    earlier, notes, recorded = read_tables(spark, data_dir, "note_extractions", "raw_clinical_notes", "model_replies")
-    last_run = patients.latest_run(earlier)
-    if last_run:
-        patients.snapshot(earlier, warehouse, last_run)
-    run_time = run_time or (last_run + timedelta(days=1) if last_run else DEFAULT_RUN_TIME)
-    outcome = build.rebuild_from_notes(notes, recorded, _crosswalk(spark, data_dir, seed_file), warehouse, run_time)
+    notes, recorded = read_tables(spark, data_dir, "raw_clinical_notes", "model_replies")
+    catching_up = []
+    if is_delivered(spark, data_dir, "note_extractions"):
+        earlier = read_table(spark, data_dir, "note_extractions")
+        if last_run := patients.latest_run(earlier):
+            catching_up.append(partial(patients.snapshot, earlier, warehouse, last_run))
+            run_time = run_time or last_run + timedelta(days=1)
+    run_time = run_time or DEFAULT_RUN_TIME
+    fresh, *_ = run_together(spark, partial(replies.refresh, notes, recorded, warehouse, run_time), *catching_up)
+    outcome = build.rebuild_all(fresh, _crosswalk(spark, data_dir, seed_file), warehouse, run_time)
     if strict:
         outcome.raise_on_failure()
     return warehouse.read(build.COHORT_MART)

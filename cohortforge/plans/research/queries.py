@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cohortforge.plans.ingest.pathology import dated_reports
 from cohortforge.plans.marts.facts import mart_rows
 from cohortforge.plans.research import cohorts, course, outcomes, patterns, timeline
-from cohortforge.sources.inputs import read_table, read_tables
+from cohortforge.sources.inputs import read_table, read_tables, read_texts
 from cohortforge.sources.warehouse import Warehouse
 
 SCREENING = "study.screening"
@@ -53,14 +53,15 @@ def labs_before_each_visit(spark: SparkSession, data_dir: str, days: int = 30) -
 
 def pathology_site_concordance(spark: SparkSession, data_dir: str, max_days: int = 90) -> DataFrame:
     """Check each pathology specimen against the site in its patient's nearest note."""
-    reports = dated_reports(read_table(spark, data_dir, "raw_pathology_json"))
+    reports = dated_reports(read_texts(spark, data_dir, "raw_pathology_json"))
     return timeline.site_concordance(reports, _dated(spark, data_dir), max_days)
 
 
 def patient_timeline(spark: SparkSession, data_dir: str, max_gap_days: int = 60) -> DataFrame:
     """Merge notes, labs and pathology into a row per patient and day; a longer gap starts a new episode."""
-    notes, labs, landed = read_tables(spark, data_dir, "raw_clinical_notes", "raw_lab_results", "raw_pathology_json")
-    return timeline.daily_timeline(notes, labs, dated_reports(landed), max_gap_days)
+    notes, labs = read_tables(spark, data_dir, "raw_clinical_notes", "raw_lab_results")
+    reports = dated_reports(read_texts(spark, data_dir, "raw_pathology_json"))
+    return timeline.daily_timeline(notes, labs, reports, max_gap_days)
 
 
 def registry_case_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,7 +94,9 @@ def select_study_cohort(
     return screened
 
 
-def study_attrition(spark: SparkSession, data_dir: str, criteria: cohorts.StudyCriteria = DEFAULT_CRITERIA) -> DataFrame:
+def study_attrition(
+    spark: SparkSession, data_dir: str, criteria: cohorts.StudyCriteria = DEFAULT_CRITERIA
+) -> DataFrame:
     """Count the patients left after each study criterion, to try criteria out without storing a cohort."""
     return cohorts.attrition(_screened(spark, data_dir, criteria))
 
@@ -111,7 +114,9 @@ def biomarker_rates_by_site(spark: SparkSession, data_dir: str) -> DataFrame:
     return patterns.biomarker_rates(mart_rows(*read_tables(spark, data_dir, "note_extractions", "site_codes")))
 
 
-def frequent_regimens(spark: SparkSession, data_dir: str, min_support: float = 0.01, min_patients: int = 2) -> DataFrame:
+def frequent_regimens(
+    spark: SparkSession, data_dir: str, min_support: float = 0.01, min_patients: int = 2
+) -> DataFrame:
     """Find the combinations of treatments, of any size, that many patients receive together."""
     return patterns.regimens(read_table(spark, data_dir, "note_extractions"), min_support, min_patients)
 

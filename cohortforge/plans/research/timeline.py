@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from cohortforge.functions.text import folded
 from cohortforge.operators.rows import where_present
 from cohortforge.operators.sequences import number_episodes
-from cohortforge.operators.temporal import join_as_of, join_nearest, join_within_days
+from cohortforge.operators.temporal import join_as_of, join_nearest, summarize_within_days
 
 
 def labs_with_stage(labs: DataFrame, staged: DataFrame) -> DataFrame:
@@ -30,15 +30,12 @@ def labs_before_visits(notes: DataFrame, labs: DataFrame, days: int) -> DataFram
         .groupBy("patient_id", "test_name", F.to_date("collected_at").alias("lab_date"))
         .agg(F.count_distinct("collected_at").alias("labs"), F.max("collected_at").alias("collected_at"))
     )
-    return (
-        join_within_days(visits, "note_date", daily, "lab_date", ["patient_id"], before=days, after=0)
-        .groupBy(*visit)
-        .agg(
-            F.coalesce(F.sum("labs"), F.lit(0)).alias("labs"),
-            F.count_distinct("test_name").alias("tests"),
-            F.max("collected_at").alias("last_collected_at"),
-        )
-    )
+    figures = [
+        F.coalesce(F.sum("labs"), F.lit(0)).alias("labs"),
+        F.count_distinct("test_name").alias("tests"),
+        F.max("collected_at").alias("last_collected_at"),
+    ]
+    return summarize_within_days(visits, "note_date", daily, "lab_date", ["patient_id"], figures, before=days, after=0)
 
 
 def site_concordance(reports: DataFrame, dated: DataFrame, max_days: int) -> DataFrame:

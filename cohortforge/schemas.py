@@ -30,6 +30,16 @@ SOURCE_TABLES = {
     "site_codes": "site_label string, icdo3_code string",
 }
 
+# The warehouse tables that stand for source tables once the library's own jobs have filled them.
+STORED_AS = {
+    "raw_lab_results": "raw.lab_results",
+    "raw_clinical_notes": "raw.clinical_notes",
+    "raw_pathology_json": "raw.pathology_json",
+    "note_extractions": "staging.note_extractions",
+    "demographics": "raw.demographics",
+    "site_codes": "raw.site_codes",
+}
+
 # CSV layouts: field names and types in file order. Header words are ignored.
 NOTE_CSV = {"note_id": "string", "patient_id": "string", "note_date": "date", "note_text": "string"}
 

@@ -17,6 +17,16 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # Split a hot join key even where the next step then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Join by hashing instead of sorting where every partition of one side is measured to be this small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # Keep this many sketches per task in memory before resorting to a sort of their input.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "2048",
+    # Write passed and quarantined rows side by side instead of sorting them apart first.
+    "spark.sql.maxConcurrentOutputFileWriters": "4",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Every stream runs in a session of its own; with one class loader they share compiled code.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # A JSON object that repeats a key is still valid; its last value counts.
     "spark.sql.variant.allowDuplicateKeys": "true",
     # Recording the Python call site of every column expression slows plan building severalfold.

@@ -2,21 +2,22 @@
 
 Files have one header line and optional double quotes. Fields are taken by position, empty and
 ``NULL`` fields are null, and nothing is trimmed. Both readers return *records*: ``file_path``,
-``arrived_at``, the ``record`` as text, the typed fields of the layout, and a ``reject_reason`` that is
-null for a good record. Both work on streams too.
+``arrived_at`` and the typed fields of the layout. A bad record also has a ``reject_reason`` and its text
+in ``record``. Both readers work on streams too.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortforge.functions.casts import strict_date, strict_timestamp
 from cohortforge.operators.rows import compute_once
-from cohortforge.sources.files import file_lineage
+from cohortforge.sources.files import file_lineage, file_reader
 
+# Field names and types, in file order.
 Layout = Mapping[str, str]
 
 _CASTS = {"date": strict_date, "timestamp_ntz": strict_timestamp}
@@ -28,11 +29,13 @@ _RECORD_PIECE = r'(?:[^"\r\n]++|"[^"]*+"|"|\r(?!\n))'
 _FIELD = r'(?:[^",]++|"[^"]*+"|")*+'
 
 
-def scan_csv(spark: SparkSession, folder: str, layout: Layout, *, stream: bool = False) -> DataFrame:
+def scan_csv(
+    spark: SparkSession, folder: str, layout: Layout, required: Sequence[str] = (), *, stream: bool = False
+) -> DataFrame:
     """The records of the CSV files in ``folder`` and below. Files may be of any size."""
-    reader = spark.readStream if stream else spark.read
     lines = (
-        reader.schema(f"{_as_text(layout)}, _malformed string")
+        file_reader(spark, stream)
+        .schema(f"{_as_text(layout)}, _malformed string")
         .options(header=True, multiLine=True, recursiveFileLookup=True, **_DIALECT)
         .options(mode="PERMISSIVE", columnNameOfCorruptRecord="_malformed")
         .csv(folder)
@@ -40,25 +43,22 @@ def scan_csv(spark: SparkSession, folder: str, layout: Layout, *, stream: bool =
     )
     # The reader notices a wrong field count only while no field is pruned from the scan.
     lines = compute_once(lines, "_fields", F.when(F.isnull("_malformed"), F.struct(*layout)))
-    record = F.coalesce("_malformed", F.to_csv("_fields", _DIALECT))
-    return _typed(lines.withColumn("record", record), layout)
+    return _typed(lines, F.coalesce("_malformed", F.to_csv("_fields", _DIALECT)), layout, required)
 
 
-def split_csv(files: DataFrame, layout: Layout) -> DataFrame:
-    """The records of CSV files that are held as rows, in ``file_text``.
-
-    A file without records gives one row whose ``record`` is null, so that reports can list it.
-    """
-    body = F.regexp_replace("file_text", rf"\A{_RECORD_PIECE}*+", "")
-    texts = F.regexp_extract_all(body, F.lit(f"{_RECORD_PIECE}++"), 0)
-    records = files.select("file_path", "arrived_at", F.explode_outer(texts).alias("record"))
-    complete = F.col("record").rlike(rf"\A{_FIELD}(?:,{_FIELD}){{{len(layout) - 1}}}\z")
-    fields = F.when(complete, F.from_csv("record", _as_text(layout), _DIALECT))
-    return _typed(compute_once(records, "_fields", fields), layout)
+def split_csv(files: DataFrame, layout: Layout, required: Sequence[str] = ()) -> DataFrame:
+    """The records of CSV files that are held as rows, in ``file_text``."""
+    # The first match is the header line, even an empty one.
+    texts = F.regexp_extract_all("file_text", F.lit(rf"\A{_RECORD_PIECE}*+|{_RECORD_PIECE}++"), 0)
+    lines = files.select("file_path", "arrived_at", F.posexplode(texts).alias("_line_no", "_text")).where("_line_no > 0")
+    text = F.col("_text")
+    complete = text.rlike(rf"\A{_FIELD}(?:,{_FIELD}){{{len(layout) - 1}}}\z")
+    lines = compute_once(lines, "_fields", F.when(complete, F.from_csv(text, _as_text(layout), _DIALECT)))
+    return _typed(lines, text, layout, required)
 
 
 def good_records(records: DataFrame) -> DataFrame:
-    return records.where(F.col("record").isNotNull() & F.col("reject_reason").isNull())
+    return records.where(F.col("reject_reason").isNull())
 
 
 def bad_records(records: DataFrame) -> DataFrame:
@@ -67,11 +67,13 @@ def bad_records(records: DataFrame) -> DataFrame:
     return rejected.select("file_path", "arrived_at", "record", "reject_reason")
 
 
-def load_report(records: DataFrame) -> DataFrame:
-    """Per file: records read, rows loaded, errors seen, and ``loaded``, ``partial`` or ``failed``."""
-    parsed, errors = F.count("record"), F.count("reject_reason")
+def load_report(files: DataFrame, records: DataFrame) -> DataFrame:
+    """Per file, even an empty one: records read, rows loaded, errors seen, and a ``status``."""
+    verdicts = records.select("file_path", F.isnotnull("reject_reason").alias("is_bad"))
+    with_empty_files = verdicts.unionByName(files.select("file_path"), allowMissingColumns=True)
+    parsed, errors = F.count("is_bad"), F.count_if("is_bad")
     status = F.when(errors == 0, "loaded").when(errors == parsed, "failed").otherwise("partial")
-    return records.groupBy("file_path").agg(
+    return with_empty_files.groupBy("file_path").agg(
         parsed.alias("rows_parsed"),
         (parsed - errors).alias("rows_loaded"),
         errors.alias("errors_seen"),
@@ -83,15 +85,18 @@ def _as_text(layout: Layout) -> str:
     return ", ".join(f"{name} string" for name in layout)
 
 
-def _typed(records: DataFrame, layout: Layout) -> DataFrame:
+def _typed(lines: DataFrame, record: Column, layout: Layout, required: Sequence[str]) -> DataFrame:
     """Cast the struct ``_fields``, which is null where the field count is wrong."""
-    reason = F.when(F.col("record").isNotNull() & F.col("_fields").isNull(), "wrong_field_count")
-    fields = []
+    reason = F.when(F.col("_fields").isNull(), "wrong_field_count")
+    fields = {}
     for name, kind in layout.items():
         raw = F.col("_fields")[name]
-        value = text = F.when(~raw.isin(*_NULL_TOKENS), raw)
+        fields[name] = text = F.when(~raw.isin(*_NULL_TOKENS), raw)
+        if name in required:
+            reason = reason.when(text.isNull(), f"null_{name}")
         if kind != "string":
-            value = _CASTS[kind](text)
-            reason = reason.when(text.isNotNull() & value.isNull(), f"bad_{name}")
-        fields.append(value.alias(name))
-    return records.select("file_path", "arrived_at", "record", *fields, reason.alias("reject_reason"))
+            fields[name] = _CASTS[kind](text)
+            reason = reason.when(text.isNotNull() & F.isnull(name), f"bad_{name}")
+    checked = lines.withColumns(fields).withColumn("reject_reason", reason)
+    rejected_text = F.when(F.isnotnull("reject_reason"), record)
+    return checked.select("file_path", "arrived_at", *layout, "reject_reason", rejected_text.alias("record"))

@@ -4,12 +4,27 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
+from cohortforge.functions.times import wall_clock
 from cohortforge.session import cached
 from cohortforge.sources import hadoop
-from cohortforge.sources.warehouse import Warehouse
+from cohortforge.sources.warehouse import Table, Warehouse
+
+BATCH_BYTES_SETTING = "spark.cohortforge.stream.maxBytesPerTrigger"
+
+# By table name, what that table gets from the rows of a load.
+Outputs = Mapping[str, Callable[[DataFrame], DataFrame]]
+
+
+def file_reader(spark: SparkSession, stream: bool) -> DataFrameReader | DataStreamReader:
+    """A batch or stream reader. A stream takes its whole backlog at once unless the session sets a limit."""
+    if not stream:
+        return spark.read
+    limit = spark.conf.get(BATCH_BYTES_SETTING, None)
+    return spark.readStream.option("maxBytesPerTrigger", limit) if limit else spark.readStream
 
 
 def file_lineage(spark: SparkSession, folder: str) -> list[Column]:
@@ -29,9 +44,9 @@ def scan_files(spark: SparkSession, folder: str, *, stream: bool = False) -> Dat
 
     Files are opened only if ``file_text`` is used. Spark skips empty files and hidden names.
     """
-    reader = spark.readStream if stream else spark.read
     files = (
-        reader.format("binaryFile")
+        file_reader(spark, stream)
+        .format("binaryFile")
         .schema("path string, modificationTime timestamp, length long, content binary")
         .load(folder, recursiveFileLookup=True)
     )
@@ -42,23 +57,32 @@ def scan_files(spark: SparkSession, folder: str, *, stream: bool = False) -> Dat
     )
 
 
-def load_once(
-    rows: DataFrame, warehouse: Warehouse, ledger_name: str, outputs: Callable[[DataFrame], Mapping[str, DataFrame]]
-) -> None:
-    """Append ``outputs(rows)``, by table name, for the ``rows`` whose ``file_path`` is not loaded yet.
+def load_once(files: DataFrame, rows: DataFrame, outputs: Outputs, warehouse: Warehouse, ledger_name: str) -> None:
+    """Append to the ``outputs`` the ``rows`` of those ``files`` that the ledger doesn't list yet.
 
     The files of a load are entered in the ledger before anything else is written. A load that stopped
     after that is finished first, with exactly its own files, so that files which have arrived since
     are neither lost nor loaded twice.
     """
     ledger = warehouse.table(ledger_name)
-    labels = ledger.labels()
-    if labels:
-        last_load = rows.join(ledger.read(ledger.parts()[-1:]), "file_path", "left_semi")
-        warehouse.append_all(outputs(last_load), labels[-1])
-        rows = rows.join(ledger.read(), "file_path", "left_anti")
-    with cached(rows):
-        if not labels or not rows.isEmpty():
-            label = f"load-{len(labels) + 1}"
-            ledger.append(rows.select("file_path").distinct(), label)
-            warehouse.append_all(outputs(rows), label)
+    new_files = files.select("file_path", "arrived_at")
+    if ledger.exists():
+        _finish_last_load(rows, outputs, warehouse, ledger)
+        new_files = new_files.join(ledger.read(), "file_path", "left_anti")
+        if new_files.isEmpty():
+            return
+    ledger.append(new_files, f"load-{len(ledger.parts()) + 1}")
+    _finish_last_load(rows, outputs, warehouse, ledger)
+
+
+def _finish_last_load(rows: DataFrame, outputs: Outputs, warehouse: Warehouse, ledger: Table) -> None:
+    *earlier_loads, load = ledger.parts()
+    if all(warehouse.table(name).has(load.label) for name in outputs):
+        return
+    files = ledger.read([load])
+    if earlier_loads:
+        # This filter reaches the scan, so files from before the load aren't opened again.
+        first_arrival = files.agg(F.min("arrived_at")).first()[0]
+        rows = rows.where(F.col("arrived_at") >= wall_clock(first_arrival))
+    with cached(rows.join(files, "file_path", "left_semi")) as loaded:
+        warehouse.append_all({name: output(loaded) for name, output in outputs.items()}, load.label)

@@ -2,19 +2,21 @@
 
 from __future__ import annotations
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
-def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
-
-
 def exists(spark: SparkSession, path: str) -> bool:
     file_system, location = _locate(spark, path)
     return file_system.exists(location)
 
 
+def size_bytes(spark: SparkSession, path: str) -> int:
+    """The size of a file, or of all files in a folder and below."""
+    file_system, location = _locate(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
 def absolute_path(spark: SparkSession, path: str) -> str:
     """``path`` from the root of its file system, without scheme and host."""
     file_system, location = _locate(spark, path)
@@ -34,3 +36,8 @@ def publish(spark: SparkSession, draft: str, destination: str) -> None:
     file_system.mkdirs(target.getParent())
     if file_system.exists(target) or not file_system.rename(source, target):
         raise OSError(f"Could not publish {destination}; is another job writing this table?")
+
+
+def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

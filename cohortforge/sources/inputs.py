@@ -1,45 +1,84 @@
 """The inputs of a data folder.
 
-A table ``name`` is the Parquet file or folder ``<data_dir>/<name>.parquet``. A collection of source
-files is either a folder ``<data_dir>/<name>/`` or, to spare the store millions of small objects, an
-archive table with one row per file.
+A table ``name`` is the Parquet file or folder ``<data_dir>/<name>.parquet``. Without one, the data folder
+is taken for a warehouse and the table is the one that the loads have built there, so jobs that share one
+folder as data folder and warehouse feed each other.
+
+A collection of source files is either a folder ``<data_dir>/<name>/`` or, to spare the store millions of
+small objects, an archive table with one row per file.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortforge.schemas import SOURCE_TABLES
+from cohortforge.schemas import SOURCE_TABLES, STORED_AS
 from cohortforge.sources import hadoop
 from cohortforge.sources.csv_records import Layout, scan_csv, split_csv
-from cohortforge.sources.files import scan_files
+from cohortforge.sources.files import file_reader, scan_files
+from cohortforge.sources.warehouse import Warehouse
+
+_MIN_BYTES_PER_TASK = 128 * 1024
+_ROW_GROUP_BYTES = 128 * 1024 * 1024
+
+
+def is_delivered(spark: SparkSession, data_dir: str, name: str) -> bool:
+    """Whether the data folder holds the table as Parquet made elsewhere."""
+    return hadoop.exists(spark, f"{data_dir}/{name}.parquet")
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str, *, stream: bool = False) -> DataFrame:
     """A source table, or with ``stream`` the rows of each of its Parquet files as that file appears."""
-    if stream:
+    reader = file_reader(spark, stream).schema(SOURCE_TABLES[name])
+    if name not in STORED_AS or is_delivered(spark, data_dir, name):
         # A stream takes only folders and patterns; the braces make a pattern that fits one file too.
-        return spark.readStream.schema(SOURCE_TABLES[name]).parquet(f"{data_dir}/{{{name}.parquet}}")
-    return spark.read.schema(SOURCE_TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
+        return reader.parquet(f"{data_dir}/{{{name}.parquet}}" if stream else f"{data_dir}/{name}.parquet")
+    stored = Warehouse(spark, data_dir).table(STORED_AS[name])
+    if not stored.exists():
+        raise FileNotFoundError(f"{data_dir} has neither {name}.parquet nor the table {STORED_AS[name]}.")
+    return reader.parquet(stored.part_pattern) if stream else reader.parquet(*(part.path for part in stored.parts()))
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
     return [read_table(spark, data_dir, name) for name in names]
 
 
-def read_files(spark: SparkSession, data_dir: str, name: str, *, stream: bool = False) -> DataFrame:
-    """One row per file of a collection: ``file_path``, ``arrived_at``, ``size_bytes``, ``file_text``."""
+def read_texts(spark: SparkSession, data_dir: str, name: str, *, stream: bool = False) -> DataFrame:
+    """A source table whose texts are to be parsed or searched, which costs far more than reading them.
+
+    Parquet splits only between row groups, so a table too small to have one for every core is dealt
+    out first. A larger one is worked on where it lies.
+    """
+    rows = read_table(spark, data_dir, name, stream=stream)
+    if not is_delivered(spark, data_dir, name):
+        return rows
+    size, cores = hadoop.size_bytes(spark, f"{data_dir}/{name}.parquet"), spark.sparkContext.defaultParallelism
+    tasks = min(cores, size // _MIN_BYTES_PER_TASK)
+    return rows.repartition(tasks) if tasks > size // _ROW_GROUP_BYTES + 1 else rows
+
+
+def list_files(spark: SparkSession, data_dir: str, name: str, *, stream: bool = False) -> DataFrame:
+    """One row per file of a collection: ``file_path``, ``arrived_at`` and ``size_bytes``."""
     if hadoop.exists(spark, f"{data_dir}/{name}"):
-        return scan_files(spark, f"{data_dir}/{name}", stream=stream)
+        return scan_files(spark, f"{data_dir}/{name}", stream=stream).drop("file_text")
     archive = read_table(spark, data_dir, name, stream=stream)
-    return archive.withColumn("size_bytes", F.octet_length("file_text").cast("bigint"))
+    return archive.select("file_path", "arrived_at", F.octet_length("file_text").cast("bigint").alias("size_bytes"))
+
+
+def read_files(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """One row per file of a collection: ``file_path``, ``arrived_at`` and the whole ``file_text``."""
+    if hadoop.exists(spark, f"{data_dir}/{name}"):
+        return scan_files(spark, f"{data_dir}/{name}").drop("size_bytes")
+    return read_texts(spark, data_dir, name)
 
 
 def read_csv_records(
-    spark: SparkSession, data_dir: str, name: str, layout: Layout, *, stream: bool = False
+    spark: SparkSession, data_dir: str, name: str, layout: Layout, required: Sequence[str] = (), *, stream: bool = False
 ) -> DataFrame:
-    """The records of a collection of CSV files; see :mod:`cohortforge.sources.csv_records`."""
+    """The records of a collection of CSV files. Those with a null in a ``required`` field are bad too."""
     if hadoop.exists(spark, f"{data_dir}/{name}"):
-        return scan_csv(spark, f"{data_dir}/{name}", layout, stream=stream)
-    return split_csv(read_table(spark, data_dir, name, stream=stream), layout)
+        return scan_csv(spark, f"{data_dir}/{name}", layout, required, stream=stream)
+    return split_csv(read_texts(spark, data_dir, name, stream=stream), layout, required)

@@ -21,10 +21,11 @@ def split_json(files: DataFrame) -> DataFrame:
     values = F.when(is_array, elements(document)).otherwise(F.array(document))
     texts = F.when(is_array, F.from_json("file_text", "array<string>")).otherwise(F.array("file_text"))
     pairs = F.when(document.isNotNull(), F.arrays_zip(values.alias("value"), texts.alias("text")))
-    split = parsed.select("file_path", document.isNotNull().alias("is_valid"), pairs.alias("pairs")).select(
-        "file_path", "is_valid", F.posexplode_outer("pairs").alias("element_no", "pair")
+    of_file = ["file_path", "arrived_at", "is_valid"]
+    split = parsed.withColumns({"is_valid": document.isNotNull(), "pairs": pairs}).select(
+        *of_file, F.posexplode_outer("pairs").alias("element_no", "pair")
     )
     element = F.col("pair.value")
     # Objects keep the key order and the numbers of the source, which a VARIANT would normalize.
     element_json = F.when(is_object(element), F.col("pair.text")).otherwise(F.to_json(element))
-    return split.select("file_path", "is_valid", "element_no", element_json.alias("element_json"))
+    return split.select(*of_file, "element_no", element_json.alias("element_json"))

@@ -1,26 +1,42 @@
 """Parquet tables that a job can write again after a stop without doubling or losing rows.
 
-A table is a folder of ``<version>/<number>-<label>/`` Parquet folders. Spark writes each under a
-hidden name and it is renamed when complete, so readers never see half a write. The label names the
-load or micro-batch, and a label that the table already has is not written again. Replacing a table
-starts a new version. Nothing is deleted: expiring old versions is left to the storage's retention rule.
+A table is a folder with one Parquet folder per write, ``<number>-add-<label>`` for an append and
+``<number>-all-<label>`` for a replacement. Spark writes it under a hidden name and it is renamed when
+complete, so readers never see half a write. The label names the load or micro-batch, and a label that
+the table already has is not written again. Nothing is ever deleted; see :meth:`Table.superseded`.
 """
 
 from __future__ import annotations
 
+import logging
 import re
 import uuid
 from collections.abc import Mapping, Sequence
 from functools import partial
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from cohortforge.operators.rows import literal_rows
 from cohortforge.session import run_together, shared_folder
 from cohortforge.sources import hadoop
 
+_APPEND, _REPLACE = "add", "all"
 _DIGITS = 8
 
+log = logging.getLogger(__name__)
+
+
+class Part(NamedTuple):
+    """One completed write."""
+
+    number: int
+    kind: str
+    label: str
+    path: str
+
 
 class Table:
     """One table. Appends with different labels may run at once; a replacement needs the table alone."""
@@ -30,67 +46,72 @@ class Table:
         self.path = path
         self._schema: StructType | None = None
 
-    def parts(self) -> list[str]:
-        """The folders that hold the table's rows, oldest first."""
-        version = self._version_path(self._version())
-        return [f"{version}/{name}" for name in hadoop.matching_names(self.spark, f"{version}/[0-9]*")]
+    @property
+    def part_pattern(self) -> str:
+        """A glob for all completed writes. As the path of a Parquet stream, it is the table's change feed."""
+        return f"{self.path}/[0-9]*"
 
-    def labels(self) -> list[str]:
-        """The labels of :meth:`parts`."""
-        return [part.rsplit("/", 1)[1][_DIGITS + 1 :] for part in self.parts()]
+    def parts(self) -> list[Part]:
+        """The writes that hold the table's rows, oldest first: its last replacement and the appends since."""
+        writes = self._writes()
+        start = max((place for place, part in enumerate(writes) if part.kind == _REPLACE), default=0)
+        return writes[start:]
+
+    def superseded(self) -> list[Part]:
+        """The earlier writes. A retention rule may expire their files; their folders record the labels."""
+        return self._writes()[: -len(self.parts())]
 
     def exists(self) -> bool:
-        return bool(self.parts())
+        return bool(self._writes())
 
     def has(self, label: str) -> bool:
-        """Whether a write with this label has completed, in this version or an earlier one."""
+        """Whether a write with this label has completed, even if it was superseded since."""
         if not re.fullmatch(r"[A-Za-z0-9_.-]+", label):
             raise ValueError(f"A label may hold only letters, digits, '_', '.' and '-': {label!r}")
-        return bool(hadoop.matching_names(self.spark, f"{self.path}/v*/{'?' * _DIGITS}-{label}"))
+        return bool(hadoop.matching_names(self.spark, f"{self.path}/{'[0-9]' * _DIGITS}-???-{label}"))
 
-    def read(self, parts: Sequence[str] | None = None) -> DataFrame:
+    def read(self, parts: Sequence[Part] | None = None) -> DataFrame:
         """The rows as they are now, or those of some ``parts``. Later writes don't change the result."""
         parts = self.parts() if parts is None else parts
         if not parts:
             raise FileNotFoundError(f"Nothing has been written to {self.path} yet.")
         reader = self.spark.read.schema(self._schema) if self._schema else self.spark.read
-        return reader.parquet(*parts)
+        return reader.parquet(*(part.path for part in parts))
 
-    def stream(self) -> DataFrame:
-        """The change feed of an existing append-only table: every appended row, once."""
-        reader = self.spark.readStream.schema(self.read().schema)
-        return reader.parquet(f"{self._version_path(self._version())}/*")
+    def read_last_write(self) -> DataFrame:
+        return self.read(self.parts()[-1:])
 
-    def append(self, rows: DataFrame, label: str) -> None:
+    def append(self, rows: DataFrame, label: str | None = None) -> None:
         """Add ``rows``, unless ``label`` was written before."""
-        if self.has(label):
-            return
-        draft = self._draft_path()
-        self._write(rows, draft)
-        name = f"{len(self.parts()):0{_DIGITS}}-{label}"
-        hadoop.publish(self.spark, draft, f"{self._version_path(self._version())}/{name}")
+        self._write(rows, _APPEND, label)
 
     def replace(self, rows: DataFrame, label: str | None = None) -> DataFrame:
         """Make ``rows`` the whole table, unless ``label`` was written before, and read the table."""
-        if label is None or not self.has(label):
-            draft = self._draft_path()
-            self._write(rows, f"{draft}/{0:0{_DIGITS}}-{label or 'all'}")
-            hadoop.publish(self.spark, draft, self._version_path(self._version() + 1))
+        self._write(rows, _REPLACE, label)
         return self.read()
 
-    def _write(self, rows: DataFrame, folder: str) -> None:
-        rows.write.parquet(folder)
-        self._schema = rows.schema
+    def replace_with_draft(self, draft: str, schema: StructType) -> DataFrame:
+        """Make a Parquet folder that the job has just written the whole table, and read the table."""
+        self._publish(draft, schema, _REPLACE, None)
+        return self.read()
 
-    def _draft_path(self) -> str:
-        return f"{self.path}/_draft-{uuid.uuid4().hex}"
+    def _write(self, rows: DataFrame, kind: str, label: str | None) -> None:
+        if label is None or not self.has(label):
+            draft = _draft_in(self.path)
+            rows.write.parquet(draft)
+            self._publish(draft, rows.schema, kind, label)
 
-    def _version(self) -> int:
-        versions = hadoop.matching_names(self.spark, f"{self.path}/v[0-9]*")
-        return int(versions[-1][1:]) if versions else 0
+    def _publish(self, draft: str, schema: StructType, kind: str, label: str | None) -> None:
+        number = max((part.number for part in self._writes()), default=0) + 1
+        hadoop.publish(self.spark, draft, f"{self.path}/{number:0{_DIGITS}}-{kind}-{label or uuid.uuid4().hex}")
+        self._schema = schema
 
-    def _version_path(self, version: int) -> str:
-        return f"{self.path}/v{version:0{_DIGITS}}"
+    def _writes(self) -> list[Part]:
+        writes = []
+        for name in hadoop.matching_names(self.spark, self.part_pattern):
+            number, kind, label = name.split("-", 2)
+            writes.append(Part(int(number), kind, label, f"{self.path}/{name}"))
+        return writes
 
 
 class Warehouse:
@@ -126,3 +147,27 @@ class Warehouse:
     def replace_all(self, outputs: Mapping[str, DataFrame]) -> list[DataFrame]:
         """Replace several tables and read them, in the order given."""
         return run_together(self.spark, *(partial(self.replace, name, rows) for name, rows in outputs.items()))
+
+    def replace_split(self, rows: DataFrame, condition: Column, if_true: str, otherwise: str) -> list[DataFrame]:
+        """Divide ``rows`` between two tables while computing them only once, and read both."""
+        draft = _draft_in(self.path(if_true))
+        routed = rows.withColumn("_table", F.when(condition, if_true).otherwise(otherwise))
+        routed.write.partitionBy("_table").parquet(draft)
+
+        def publish(name: str) -> DataFrame:
+            folder = f"{draft}/_table={name}"
+            if hadoop.exists(self.spark, folder):
+                return self.table(name).replace_with_draft(folder, rows.schema)
+            return self.replace(name, self.spark.createDataFrame([], rows.schema))
+
+        return [publish(if_true), publish(otherwise)]
+
+    def report(self, name: str, figures: Mapping[str, float | None]) -> None:
+        """Log a job's few ``figures`` and keep them in the table ``name``, as rows of ``figure`` and ``value``."""
+        log.info("%s: %s", name, dict(figures))
+        lines = literal_rows(self.spark, [{"figure": figure, "value": value} for figure, value in figures.items()])
+        self.replace(name, lines.withColumn("value", F.col("value").cast("double")))
+
+
+def _draft_in(folder: str) -> str:
+    return f"{folder}/_draft-{uuid.uuid4().hex}"

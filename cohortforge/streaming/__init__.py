@@ -1,7 +1,6 @@
 """The continuous jobs.
 
-Each ``start_*`` function returns a running Structured Streaming query. With ``every``, such as
-``"5 minutes"``, it runs until stopped; without, it ends once it has caught up. Its progress is kept in
-the warehouse, and every write carries the label of its micro-batch, so a restart neither loses nor
-repeats rows.
+Each is a :class:`~cohortforge.streaming.runner.Stream`: a streaming DataFrame and what to do with its
+micro-batches. Its progress is kept in the warehouse, and every write carries the label of its
+micro-batch, so a restart neither loses nor repeats rows.
 """

@@ -8,15 +8,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from cohortforge.operators.joins import with_keys_of
 from cohortforge.operators.rows import where_present
-from cohortforge.operators.temporal import join_within_days
+from cohortforge.operators.temporal import summarize_within_days
 from cohortforge.operators.upsert import KeyedTable
 from cohortforge.plans.ingest.pathology import dated_reports
 from cohortforge.sources.warehouse import Warehouse
-from cohortforge.streaming.runner import start_stream
+from cohortforge.streaming.runner import Stream
 
 EVENTS = "staging.followup_events"
 FOLLOWUPS = "marts.pathology_followup"
@@ -28,25 +27,22 @@ def followups(warehouse: Warehouse) -> KeyedTable:
     return KeyedTable(warehouse.table(FOLLOWUPS), _SPECIMEN)
 
 
-def start_followups(
-    landed_reports: DataFrame, notes: DataFrame, warehouse: Warehouse, every: str | None = None, days: int = 30
-) -> StreamingQuery:
+def followup_updates(landed_reports: DataFrame, notes: DataFrame, warehouse: Warehouse, days: int) -> Stream:
     """Keep, per specimen, the number of notes dated up to ``days`` after it and the first of them."""
     seen = warehouse.table(EVENTS)
 
     def update(batch: DataFrame, label: str) -> None:
         seen.append(batch, label)
-        parts = seen.parts()
-        events = seen.read(parts)
-        if len(parts) > 1:
-            events = with_keys_of(events, seen.read(parts[-1:]), ["patient_id"])
+        events = seen.read()
+        if len(seen.parts()) > 1:
+            events = with_keys_of(events, seen.read_last_write(), ["patient_id"])
         followups(warehouse).upsert(_summarize(events, days), label)
 
     # An event without a note id is a specimen.
     specimens = dated_reports(landed_reports).select("patient_id", F.col("collected_at").alias("event_date"))
     dated_notes = notes.select("patient_id", F.col("note_date").alias("event_date"), "note_id").dropna()
     both = specimens.unionByName(dated_notes, allowMissingColumns=True)
-    return start_stream(both, warehouse, "pathology_followup", update, every)
+    return Stream("pathology_followup", both, update, warehouse)
 
 
 def _summarize(events: DataFrame, days: int) -> DataFrame:
@@ -54,7 +50,8 @@ def _summarize(events: DataFrame, days: int) -> DataFrame:
     specimens = events.where(F.isnull("note_id")).select("patient_id", F.col("event_date").alias("collected_at"))
     # A note with several dates counts on its first date from the specimen on. So each date reaches back
     # only to the one before it, and notes can be summed per day before they meet the specimens.
-    gap = F.datediff("event_date", F.lag("event_date").over(Window.partitionBy("patient_id", "note_id").orderBy("event_date")))
+    dates_of_note = Window.partitionBy("patient_id", "note_id").orderBy("event_date")
+    gap = F.datediff("event_date", F.lag("event_date").over(dates_of_note))
     note_days = (
         where_present(events, "note_id")
         .withColumn("reach", F.least(gap - 1, F.lit(days)))
@@ -63,12 +60,11 @@ def _summarize(events: DataFrame, days: int) -> DataFrame:
     )
     delay = F.datediff("event_date", "collected_at")
     first = F.when(delay.isNotNull(), F.struct(delay.alias("days_to_note"), "first_note_id"))
-    return (
-        join_within_days(specimens, "collected_at", note_days, "event_date", ["patient_id"], before=0, after=days)
-        .groupBy(*_SPECIMEN)
-        .agg(
-            F.sum(F.when(delay <= F.col("reach"), F.col("notes")).otherwise(0)).alias("followup_notes"),
-            F.min(first).alias("first"),
-        )
-        .select(*_SPECIMEN, "followup_notes", "first.first_note_id", "first.days_to_note")
+    figures = [
+        F.sum(F.when(delay <= F.col("reach"), F.col("notes")).otherwise(0)).alias("followup_notes"),
+        F.min(first).alias("first"),
+    ]
+    summaries = summarize_within_days(
+        specimens, "collected_at", note_days, "event_date", ["patient_id"], figures, before=0, after=days
     )
+    return summaries.select(*_SPECIMEN, "followup_notes", "first.first_note_id", "first.days_to_note")

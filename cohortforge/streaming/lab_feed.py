@@ -1,52 +1,63 @@
-"""The lab feed: files land as they arrive, and landed rows are merged into staging."""
+"""The lab feed: files land as they arrive, their names are checked, and landed rows are merged into staging."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from cohortforge.plans.ingest import arrivals, labs
 from cohortforge.plans.labs.staging import merge_intervals
+from cohortforge.schemas import SOURCE_TABLES
 from cohortforge.session import cached
+from cohortforge.sources.files import file_reader
 from cohortforge.sources.warehouse import Warehouse
-from cohortforge.streaming.runner import start_stream
+from cohortforge.streaming.runner import Stream
 
-LANDING_ALERTS = "audit.landed_file_alerts"
+FILE_ALERTS = "audit.arriving_file_alerts"
 NOTICE_CHECKS = "audit.notice_checks"
 NOTICE_ALERTS = "audit.notice_alerts"
 
 
-def start_landing(
-    records: DataFrame, warehouse: Warehouse, every: str | None = None, enforce_names: bool = False
-) -> StreamingQuery:
+def landing(records: DataFrame, warehouse: Warehouse, enforce_names: bool = False) -> Stream:
     """Append the good records of each arriving file to the landing table and quarantine the bad ones.
 
-    A badly named file raises an alert. It is loaded all the same, unless ``enforce_names`` is set.
+    A badly named file is loaded all the same, unless ``enforce_names`` is set.
     """
+    outputs = labs.landing_outputs("stream")
 
     def land(batch: DataFrame, label: str) -> None:
         with cached(batch):
-            loaded = batch.where(arrivals.is_well_named("file_path")) if enforce_names else batch
-            outputs = {**labs.landing_outputs(loaded, "stream"), LANDING_ALERTS: arrivals.name_alerts(batch)}
-            warehouse.append_all(outputs, label)
+            warehouse.append_all({name: output(batch) for name, output in outputs.items()}, label)
 
-    return start_stream(records, warehouse, "lab_landing", land, every)
+    admitted = records.where(arrivals.is_well_named("file_path")) if enforce_names else records
+    return Stream("lab_landing", admitted, land, warehouse)
 
 
-def start_merging(landed: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
+def newly_landed(warehouse: Warehouse) -> DataFrame:
+    """The rows of the landing table as a stream, whichever path brings them."""
+    reader = file_reader(warehouse.spark, stream=True).schema(SOURCE_TABLES["raw_lab_results"])
+    return reader.parquet(warehouse.table(labs.LANDING).part_pattern)
+
+
+def merging(landed: DataFrame, warehouse: Warehouse) -> Stream:
     """Merge newly landed rows into staging, inserting only unseen result ids. Idle triggers do no work."""
-    rows = landed.drop("_file", "_ingest_path")
-    return start_stream(rows, warehouse, "lab_merge", lambda batch, label: merge_intervals(batch, warehouse, label), every)
+
+    def merge(batch: DataFrame, label: str) -> None:
+        merge_intervals(batch, warehouse, label)
+
+    return Stream("lab_merge", landed.drop("_file"), merge, warehouse)
+
+
+def file_name_checks(files: DataFrame, warehouse: Warehouse) -> Stream:
+    """Raise an alert for each arriving file with a bad name, even if it holds no records."""
+    return Stream("file_name_checks", arrivals.name_alerts(files), warehouse.table(FILE_ALERTS).append, warehouse)
 
 
-def start_name_checks(events: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
+def notice_checks(events: DataFrame, warehouse: Warehouse) -> Stream:
     """Check the name in every arrival notice; log each verdict and raise an alert for each rejection."""
 
     def record(batch: DataFrame, label: str) -> None:
         with cached(batch):
-            alerts = batch.where(~F.col("accepted")).drop("accepted")
+            alerts = batch.where("NOT accepted").drop("accepted")
             warehouse.append_all({NOTICE_CHECKS: batch, NOTICE_ALERTS: alerts}, label)
 
-    checked = arrivals.with_name_check(arrivals.notices(events), "object_key")
-    return start_stream(checked, warehouse, "name_checks", record, every)
+    return Stream("notice_checks", arrivals.with_name_check(arrivals.notices(events), "object_key"), record, warehouse)

@@ -6,17 +6,15 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from cohortforge.functions.casts import strict_number
-from cohortforge.operators.joins import with_keys_of
 from cohortforge.operators.rows import where_present
 from cohortforge.operators.sequences import with_previous
 from cohortforge.operators.upsert import KeyedTable
 from cohortforge.plans.labs.statistics import numeric_labs
 from cohortforge.session import cached
 from cohortforge.sources.warehouse import Warehouse
-from cohortforge.streaming.runner import start_stream
+from cohortforge.streaming.runner import Stream
 
 DAILY_STATS = "marts.daily_lab_stats"
 DELTA_ALERTS = "audit.lab_delta_alerts"
@@ -32,7 +30,7 @@ def daily_stats(warehouse: Warehouse) -> KeyedTable:
     return KeyedTable(warehouse.table(DAILY_STATS), ["collection_date", "test_name"])
 
 
-def start_daily_stats(landed: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
+def daily_stats_updates(landed: DataFrame, warehouse: Warehouse) -> Stream:
     """Keep counts and value ranges per day of collection and test.
 
     Results come weeks late and must still count, so there is no watermark. The state stays small: one
@@ -60,16 +58,15 @@ def start_daily_stats(landed: DataFrame, warehouse: Warehouse, every: str | None
         else:
             stats.upsert(changed, label)
 
-    return start_stream(totals, warehouse, "daily_lab_stats", store, every, output_mode="update")
+    return Stream("daily_lab_stats", totals, store, warehouse, output_mode="update")
 
 
-def start_delta_alerts(
-    landed: DataFrame, warehouse: Warehouse, every: str | None = None, factor: float = 2.0
-) -> StreamingQuery:
+def delta_alerts(landed: DataFrame, warehouse: Warehouse, factor: float) -> Stream:
     """Alert when a patient's positive value differs by ``factor`` or more from the one received before it.
 
     The last value of each patient and test is kept in a table rather than in per-key stream state,
-    which would put all rows of a busy key, such as the control specimens', through one task.
+    which would put all rows of a busy key, such as the control specimens', through one task. Rows with
+    the same load time are put in order only if they land together, as those of one file do.
     """
     last_values = KeyedTable(warehouse.table(LAST_VALUES), _SERIES)
     value, previous = F.col("value"), F.col("previous")
@@ -78,13 +75,11 @@ def start_delta_alerts(
     def compare(batch: DataFrame, label: str) -> None:
         if last_values.table.has(label):
             return
-        # A copy of the row before it can't raise an alert.
-        rows = batch.distinct().withColumn("is_new", F.lit(True))
+        rows = batch.withColumn("is_new", F.lit(True))
         if last_values.table.exists():
-            carried = with_keys_of(last_values.read(), batch, _SERIES)
-            rows = rows.unionByName(carried.withColumn("is_new", F.lit(False)))
-        block = F.struct("is_new", F.to_date("_loaded_at").alias("load_date"))
-        ordered = with_previous(rows, _SERIES, _RECEIPT_ORDER, "value", block)
+            rows = rows.unionByName(last_values.rows_for(batch).withColumn("is_new", F.lit(False)))
+        # Exact copies are dropped here; a copy of the row before it can't raise an alert.
+        ordered = with_previous(rows, _SERIES, ["is_new", *_RECEIPT_ORDER], "value")
         with cached(ordered.where(is_alert | F.col("is_last"))) as findings:
             alerts = findings.where(is_alert).select(
                 *_SERIES, "collected_at", "_loaded_at", value.alias("current_value"), previous.alias("previous_value")
@@ -94,4 +89,4 @@ def start_delta_alerts(
             last_values.upsert(findings.where("is_last").select(*batch.columns), label)
 
     results = numeric_labs(landed, *_SERIES, "collected_at").where(value > 0).select(*_SERIES, *_RECEIPT_ORDER)
-    return start_stream(results, warehouse, "lab_delta_alerts", compare, every)
+    return Stream("lab_delta_alerts", results, compare, warehouse)

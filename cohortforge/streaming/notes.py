@@ -4,9 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
-from cohortforge.operators.joins import with_keys_of
 from cohortforge.operators.latest import greatest_per_key
 from cohortforge.operators.upsert import KeyedTable
 from cohortforge.plans.extraction.rules import Extractor
@@ -14,7 +12,7 @@ from cohortforge.plans.marts.patients import PRECEDENCE, current_patients
 from cohortforge.session import cached, run_together
 from cohortforge.sources.csv_records import bad_records, good_records
 from cohortforge.sources.warehouse import Warehouse
-from cohortforge.streaming.runner import start_stream
+from cohortforge.streaming.runner import Stream
 
 EXTRACTIONS = "staging.streamed_extractions"
 REJECTS = "quarantine.streamed_note_records"
@@ -29,9 +27,7 @@ def streamed_extractions(warehouse: Warehouse) -> KeyedTable:
     return KeyedTable(warehouse.table(EXTRACTIONS), ["note_id"])
 
 
-def start_extracting(
-    records: DataFrame, extractor: Extractor, warehouse: Warehouse, every: str | None = None
-) -> StreamingQuery:
+def extracting(records: DataFrame, extractor: Extractor, warehouse: Warehouse) -> Stream:
     """Extract the notes of each arriving file and upsert them; a later delivery replaces an earlier one."""
 
     def extract(batch: DataFrame, label: str) -> None:
@@ -46,16 +42,14 @@ def start_extracting(
                     lambda: warehouse.table(REJECTS).append(bad_records(batch), label),
                 )
 
-    no_id = F.when(F.isnotnull("record") & F.isnull("note_id"), "null_note_id")
-    checked = records.withColumn("reject_reason", F.coalesce("reject_reason", no_id))
-    return start_stream(checked, warehouse, "note_extraction", extract, every)
+    return Stream("note_extraction", records, extract, warehouse)
 
 
 def _latest_deliveries(notes: DataFrame) -> DataFrame:
     return greatest_per_key(notes, ["note_id"], _DELIVERY_ORDER)
 
 
-def start_stage_counts(extractions: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
+def stage_count_updates(extractions: DataFrame, warehouse: Warehouse) -> Stream:
     """Keep the number of patients per current stage.
 
     Only the patients of a batch are looked at: each leaves the count of their old stage and joins that
@@ -70,7 +64,7 @@ def start_stage_counts(extractions: DataFrame, warehouse: Warehouse, every: str
     def restage(batch: DataFrame, label: str) -> None:
         if patients.table.has(label):
             return
-        before = with_keys_of(patients.read(), batch, patients.keys) if patients.table.exists() else batch.limit(0)
+        before = patients.rows_for(batch) if patients.table.exists() else batch.limit(0)
         with cached(current_patients(batch.unionByName(before))) as after:
             moves = tally(after, 1).union(tally(before, -1))
             if counts.exists():
@@ -81,4 +75,4 @@ def start_stage_counts(extractions: DataFrame, warehouse: Warehouse, every: str
             )
             patients.upsert(after, label)
 
-    return start_stream(extractions.select("patient_id", *PRECEDENCE), warehouse, "stage_counts", restage, every)
+    return Stream("stage_counts", extractions.select("patient_id", *PRECEDENCE), restage, warehouse)

@@ -14,22 +14,20 @@ from cohortforge.plans.ingest import labs
 from cohortforge.plans.labs import staging
 from cohortforge.schemas import LAB_CSV, NOTE_CSV
 from cohortforge.session import run_together
-from cohortforge.sources.inputs import read_csv_records, read_table
+from cohortforge.sources.inputs import is_delivered, list_files, read_csv_records, read_table, read_texts
 from cohortforge.sources.warehouse import Warehouse
 from cohortforge.streaming import followup, lab_feed, lab_monitors, notes
-from cohortforge.streaming.runner import await_all
+from cohortforge.streaming.runner import Stream, run_side_by_side
+
+_HISTORY = "history"
 
 
 def stream_land_lab_files(
-    spark: SparkSession,
-    data_dir: str,
-    warehouse: Warehouse | None = None,
-    every: str | None = None,
-    enforce_names: bool = False,
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, every: str | None = None
 ) -> DataFrame:
-    """Land each arriving lab file exactly once, and return the landing table."""
+    """Land each arriving lab file exactly once, whatever its name, and return the landing table."""
     warehouse = warehouse or Warehouse.scratch(spark)
-    await_all(lab_feed.start_landing(_arriving_lab_records(spark, data_dir), warehouse, every, enforce_names))
+    _lab_landing(spark, data_dir, warehouse).run(every)
     return warehouse.read(labs.LANDING).drop("_ingest_path")
 
 
@@ -38,41 +36,46 @@ def stream_merge_lab_results(
 ) -> DataFrame:
     """Merge landed lab rows into staging by five-minute intervals, skipping result ids already there."""
     warehouse = warehouse or Warehouse.scratch(spark)
-    await_all(lab_feed.start_merging(_landing_labs(spark, data_dir), warehouse, every))
+    lab_feed.merging(read_table(spark, data_dir, "raw_lab_results", stream=True), warehouse).run(every)
     return warehouse.read(staging.STAGED)
 
 
 def stream_lab_files_to_staging(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, every: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: Warehouse | None = None,
+    every: str | None = None,
+    enforce_names: bool = False,
 ) -> DataFrame:
-    """Run the lab feed from arriving files to staging, on top of the results landed before.
+    """Run the lab feed from arriving files to staging, and return the staged rows that came from the files.
 
-    Returns the staged rows that came from the files.
+    Results that were landed before the feed began, in ``raw_lab_results.parquet``, are staged first. A
+    badly named file raises an alert; with ``enforce_names`` it isn't loaded either.
     """
     warehouse = warehouse or Warehouse.scratch(spark)
-    records = _arriving_lab_records(spark, data_dir)
-    run_together(
-        spark,
-        lambda: staging.merge_intervals(read_table(spark, data_dir, "raw_lab_results"), warehouse, "history"),
-        lambda: await_all(lab_feed.start_landing(records, warehouse)),
-    )
-    stages = [lab_feed.start_merging(warehouse.table(labs.LANDING).stream(), warehouse, every)]
+    files = labs.in_folders(list_files(spark, data_dir, "lab_files", stream=True), labs.STREAM_FOLDER)
+    intake = [_lab_landing(spark, data_dir, warehouse, enforce_names), lab_feed.file_name_checks(files, warehouse)]
+    merging = lab_feed.merging(lab_feed.newly_landed(warehouse), warehouse)
+
+    def stage_history() -> None:
+        if is_delivered(spark, data_dir, "raw_lab_results"):
+            staging.merge_intervals(read_table(spark, data_dir, "raw_lab_results"), warehouse, _HISTORY)
+
+    run_together(spark, stage_history, lambda: run_side_by_side(*intake))
     if every:
-        stages.append(lab_feed.start_landing(records, warehouse, every))
-    await_all(*stages)
+        run_side_by_side(*intake, merging, every=every)
+    else:
+        merging.run()
     staged = warehouse.table(staging.STAGED)
-    return staged.read(staged.parts()[1:])
+    return staged.read([part for part in staged.parts() if part.label != _HISTORY])
 
 
 def land_labs_by_both_paths(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Fill one landing table from the stream and from the scheduled load, and summarize what each brought."""
     warehouse = warehouse or Warehouse.scratch(spark)
-    scheduled = labs.in_folder(read_csv_records(spark, data_dir, "lab_files", LAB_CSV), labs.BATCH_FOLDER)
-    run_together(
-        spark,
-        lambda: await_all(lab_feed.start_landing(_arriving_lab_records(spark, data_dir), warehouse)),
-        lambda: labs.land_batch(scheduled, warehouse),
-    )
+    files = labs.in_folders(list_files(spark, data_dir, "lab_files"), labs.BATCH_FOLDER)
+    records = labs.in_folders(read_csv_records(spark, data_dir, "lab_files", LAB_CSV), labs.BATCH_FOLDER)
+    run_together(spark, _lab_landing(spark, data_dir, warehouse).run, lambda: labs.land_batch(files, records, warehouse))
     return labs.path_summary(warehouse.read(labs.LANDING))
 
 
@@ -81,7 +84,7 @@ def stream_file_name_alerts(
 ) -> DataFrame:
     """Check the name of every announced file, raise alerts for bad ones, and return all verdicts."""
     warehouse = warehouse or Warehouse.scratch(spark)
-    await_all(lab_feed.start_name_checks(read_table(spark, data_dir, "arrival_events", stream=True), warehouse, every))
+    lab_feed.notice_checks(read_table(spark, data_dir, "arrival_events", stream=True), warehouse).run(every)
     return warehouse.read(lab_feed.NOTICE_CHECKS)
 
 
@@ -90,16 +93,20 @@ def stream_daily_lab_stats(
 ) -> DataFrame:
     """Keep statistics per test and day of collection up to date, however late rows land."""
     warehouse = warehouse or Warehouse.scratch(spark)
-    await_all(lab_monitors.start_daily_stats(_landing_labs(spark, data_dir), warehouse, every))
+    lab_monitors.daily_stats_updates(read_table(spark, data_dir, "raw_lab_results", stream=True), warehouse).run(every)
     return lab_monitors.daily_stats(warehouse).read()
 
 
 def stream_lab_delta_alerts(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, every: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: Warehouse | None = None,
+    every: str | None = None,
+    factor: float = 2.0,
 ) -> DataFrame:
     """Alert when a patient's result at least doubles or halves against the one received before."""
     warehouse = warehouse or Warehouse.scratch(spark)
-    await_all(lab_monitors.start_delta_alerts(_landing_labs(spark, data_dir), warehouse, every))
+    lab_monitors.delta_alerts(read_table(spark, data_dir, "raw_lab_results", stream=True), warehouse, factor).run(every)
     return warehouse.read(lab_monitors.DELTA_ALERTS)
 
 
@@ -113,9 +120,10 @@ def stream_note_files_to_extractions(
     """Abstract the notes of each arriving file, by rules unless given an ``extractor``; one row per note."""
     warehouse = warehouse or Warehouse.scratch(spark)
     extractor = extractor or rule_extractor(read_table(spark, data_dir, "site_codes"))
-    records = read_csv_records(spark, data_dir, "note_files", NOTE_CSV, stream=True)
-    await_all(notes.start_extracting(records, extractor, warehouse, every))
-    return notes.streamed_extractions(warehouse).read().select("note_id", "patient_id", "note_date", *DISEASE_FIELDS, "_file")
+    records = read_csv_records(spark, data_dir, "note_files", NOTE_CSV, required=["note_id"], stream=True)
+    notes.extracting(records, extractor, warehouse).run(every)
+    extractions = notes.streamed_extractions(warehouse).read()
+    return extractions.select("note_id", "patient_id", "note_date", *DISEASE_FIELDS, "_file")
 
 
 def stream_current_stage_counts(
@@ -123,7 +131,7 @@ def stream_current_stage_counts(
 ) -> DataFrame:
     """Keep the number of patients per current stage as extractions arrive."""
     warehouse = warehouse or Warehouse.scratch(spark)
-    await_all(notes.start_stage_counts(read_table(spark, data_dir, "note_extractions", stream=True), warehouse, every))
+    notes.stage_count_updates(read_table(spark, data_dir, "note_extractions", stream=True), warehouse).run(every)
     return warehouse.read(notes.STAGE_COUNTS)
 
 
@@ -132,15 +140,12 @@ def stream_pathology_followup(
 ) -> DataFrame:
     """Keep track of which pathology specimens a clinical note has followed within ``days``."""
     warehouse = warehouse or Warehouse.scratch(spark)
-    reports = read_table(spark, data_dir, "raw_pathology_json", stream=True)
+    reports = read_texts(spark, data_dir, "raw_pathology_json", stream=True)
     clinical_notes = read_table(spark, data_dir, "raw_clinical_notes", stream=True)
-    await_all(followup.start_followups(reports, clinical_notes, warehouse, every, days))
+    followup.followup_updates(reports, clinical_notes, warehouse, days).run(every)
     return followup.followups(warehouse).read()
 
 
-def _arriving_lab_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    return labs.in_folder(read_csv_records(spark, data_dir, "lab_files", LAB_CSV, stream=True), labs.STREAM_FOLDER)
-
-
-def _landing_labs(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "raw_lab_results", stream=True)
+def _lab_landing(spark: SparkSession, data_dir: str, warehouse: Warehouse, enforce_names: bool = False) -> Stream:
+    records = read_csv_records(spark, data_dir, "lab_files", LAB_CSV, stream=True)
+    return lab_feed.landing(labs.in_folders(records, labs.STREAM_FOLDER), warehouse, enforce_names)

@@ -1,40 +1,59 @@
-"""Running a stream into warehouse tables."""
+"""Running Structured Streaming queries into warehouse tables."""
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from contextlib import ExitStack
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from cohortforge.sources import hadoop
 from cohortforge.sources.warehouse import Warehouse
 
 
-def start_stream(
-    rows: DataFrame,
-    warehouse: Warehouse,
-    name: str,
-    write: Callable[[DataFrame, str], None],
-    every: str | None,
-    output_mode: str = "append",
-) -> StreamingQuery:
-    """Call ``write(batch, label)`` for each micro-batch. A batch that is replayed gets the same label."""
-    trigger = {"processingTime": every} if every else {"availableNow": True}
-    return (
-        rows.writeStream.foreachBatch(lambda batch, batch_id: write(batch, f"{name}-{batch_id}"))
-        .outputMode(output_mode)
-        .option("checkpointLocation", warehouse.path(f"_progress.{name}"))
-        .trigger(**trigger)
-        .start()
-    )
-
-
-def await_all(*streams: StreamingQuery) -> None:
-    """Wait until the streams have ended. If one fails, or the wait is interrupted, stop them all."""
-    try:
-        running = streams
-        while running:
-            running = [stream for stream in running if not stream.awaitTermination(timeout=1)]
-    finally:
+@dataclass(frozen=True)
+class Stream:
+    """Calls ``write(batch, label)`` for each micro-batch of ``rows``. A replayed batch gets the same label."""
+
+    name: str
+    rows: DataFrame
+    write: Callable[[DataFrame, str], None]
+    warehouse: Warehouse
+    output_mode: str = "append"
+
+    @property
+    def progress_folder(self) -> str:
+        return self.warehouse.path(f"_progress.{self.name}")
+
+    def start(self, every: str | None = None) -> StreamingQuery:
+        """Look for new input at an interval such as ``"5 minutes"``, or without one only once."""
+        trigger = {"processingTime": every} if every else {"availableNow": True}
+        return (
+            self.rows.writeStream.foreachBatch(lambda batch, batch_id: self.write(batch, f"{self.name}-{batch_id}"))
+            .outputMode(self.output_mode)
+            .option("checkpointLocation", self.progress_folder)
+            .trigger(**trigger)
+            .start()
+        )
+
+    def run(self, every: str | None = None) -> None:
+        """Catch up with the input, or with ``every`` go on until interrupted."""
+        run_side_by_side(self, every=every)
+
+
+def run_side_by_side(*streams: Stream, every: str | None = None) -> None:
+    """Run ``streams`` until all have ended. If one fails, or the wait is interrupted, all are stopped."""
+    with ExitStack() as on_exit:
+        running = []
         for stream in streams:
-            stream.stop()
+            running.append(stream.start(every))
+            on_exit.callback(running[-1].stop)
+        while running:
+            running = [query for query in running if not query.awaitTermination(timeout=1)]
+    for stream in streams:
+        spark = stream.warehouse.spark
+        if not hadoop.matching_names(spark, f"{stream.progress_folder}/offsets/[0-9]*"):
+            # Nothing has arrived yet. An empty batch creates the tables, so that they can be read.
+            stream.write(spark.createDataFrame([], stream.rows.schema), f"{stream.name}-empty")
