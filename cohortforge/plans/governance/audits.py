@@ -1,14 +1,14 @@
-"""Where the sources disagree with each other or with the crosswalk."""
+"""Whether the sources are up to date, and where they disagree with each other or with the crosswalk."""
 
 from __future__ import annotations
 
 from collections.abc import Mapping
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cohortforge.operators.rows import where_present
+from cohortforge.operators.rows import literal_rows, where_present
 from cohortforge.operators.similarity import nearest_spelling
 
 
@@ -27,6 +27,27 @@ def source_coverage(sources: Mapping[str, DataFrame], weighed: str, weight: str)
     return patients.groupBy(*sources).agg(F.count("*").alias("patients"), F.sum(weight).alias(weight))
 
 
+def freshness(arrivals: Mapping[str, DataFrame]) -> DataFrame:
+    """Per feed, given as the single column of its rows' arrival times: volume, last arrival and longest silence.
+
+    A feed that has delivered nothing is listed too. Rows are counted per day first, which bounds the window.
+    """
+    tagged = [times.toDF("arrival").withColumn("feed", F.lit(name)) for name, times in arrivals.items()]
+    days = reduce(DataFrame.union, tagged).groupBy("feed", F.to_date("arrival").alias("day")).agg(
+        F.count("*").alias("rows"), F.max("arrival").alias("last_arrival")
+    )
+    silence = F.datediff("day", F.lag("day").over(Window.partitionBy("feed").orderBy("day"))) - 1
+    figures = days.withColumn("silence", silence).groupBy("feed").agg(
+        F.sum("rows").alias("total_rows"),
+        F.count("*").alias("active_days"),
+        F.max("silence").alias("longest_silence_days"),
+        F.max("last_arrival").alias("last_arrival"),
+        F.max_by("rows", "day").alias("rows_on_last_day"),
+    )
+    feeds = literal_rows(figures.sparkSession, [{"feed": name} for name in arrivals])
+    return feeds.join(figures, "feed", "left").fillna(0)
+
+
 def unmapped_sites(extractions: DataFrame, site_codes: DataFrame, max_edits: int) -> DataFrame:
     """The sites without a crosswalk label, how much they are used, and the label that each may misspell."""
     labels = site_codes.select(F.lower("site_label").alias("suggested_label"))

@@ -13,6 +13,16 @@ from cohortforge.sources.warehouse import Warehouse
 # Anyone who knows the salt can recompute the tokens, so a real release passes a secret one.
 DEFAULT_SALT = "study-1:"
 
+# The tables that are fed regularly, and the column that says when a row came.
+FEED_TIMES = {
+    "raw_lab_results": "_loaded_at",
+    "raw_clinical_notes": "_loaded_at",
+    "raw_pathology_json": "_loaded_at",
+    "arrival_events": "received_at",
+    "model_replies": "replied_at",
+    "note_extractions": "extracted_at",
+}
+
 
 def gate_extraction_quality(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Sort extractions into passed and quarantined rows, and return every row's verdict."""
@@ -71,6 +81,11 @@ def patient_source_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.source_coverage(sources, weighed="in_labs", weight="lab_rows")
 
 
+def feed_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how much each feed has delivered, when it last did and its longest silence, to notice a stalled one."""
+    return audits.freshness({name: read_table(spark, data_dir, name).select(time) for name, time in FEED_TIMES.items()})
+
+
 def unmapped_site_labels(spark: SparkSession, data_dir: str, max_edits: int = 2) -> DataFrame:
     """List the extracted sites that the crosswalk lacks, as a work list for whoever keeps it."""
     return audits.unmapped_sites(*read_tables(spark, data_dir, "note_extractions", "site_codes"), max_edits)

@@ -2,20 +2,25 @@
 
 from __future__ import annotations
 
+import itertools
 import math
 import os
+import re
 import uuid
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from datetime import UTC
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from cohortforge.plain_sql import statement
 from cohortforge.schemas import SOURCE_TABLES
+from cohortforge.sources import hadoop
 
 ARROW_TYPES = {
     "string": pa.string(),
@@ -64,6 +69,67 @@ def add_files(data_dir: str | Path, name: str, files: Iterable[Mapping]) -> None
         os.utime(path, (arrival, arrival))
 
 
+def number(text: str | None) -> float | None:
+    """A lab value as a number, if it is a plain finite one."""
+    if text is None or not re.fullmatch(r" *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *", text, re.ASCII):
+        return None
+    return float(text) if math.isfinite(float(text)) else None
+
+
+@contextmanager
+def settings(spark: SparkSession, changed: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for a while."""
+    before = {name: spark.conf.get(name, None) for name in changed}
+    for name, value in changed.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
+def run_with_crashes(job: Callable[[], DataFrame], restarts: int | None = None) -> DataFrame | None:
+    """Stop ``job`` right after its first write to each table, and start it again until it gets through.
+
+    After ``restarts`` restarts, if given, it is left as it stopped.
+    """
+    publish, written, stopped = hadoop.publish, set(), False
+
+    def publish_and_stop(spark: SparkSession, draft: str, destination: str) -> None:
+        nonlocal stopped
+        if stopped:
+            raise InterruptedError("stopped by the test")
+        table = Path(destination).parent
+        stopped = table not in written
+        written.add(table)
+        publish(spark, draft, destination)
+        if stopped:
+            raise InterruptedError("stopped by the test")
+
+    with patch.object(hadoop, "publish", publish_and_stop):
+        for attempt in itertools.count() if restarts is None else range(restarts + 1):
+            stopped = False
+            try:
+                result = job()
+            except Exception:
+                if not stopped:
+                    raise
+            else:
+                assert attempt, "The job wrote nothing."
+                return result
+    return None
+
+
+def executed_plan(result: DataFrame) -> str:
+    """Run ``result`` and return its final physical plan."""
+    result.collect()
+    return result._jdf.queryExecution().executedPlan().toString()
+
+
 def run_sql(data_dir: str | Path, sql: str) -> list[tuple]:
     """Run DuckDB SQL over the source tables that ``data_dir`` has."""
     with duckdb.connect() as connection:
