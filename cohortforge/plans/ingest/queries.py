@@ -67,15 +67,15 @@ def pathology_key_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def curate_batch_lab_files(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, gated: bool = False
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, enforce_names: bool = False
 ) -> DataFrame:
     """Land the scheduled lab files as text, then type their collection times into the curated table.
 
-    With ``gated``, only files that pass :func:`gate_lab_files_by_name` are loaded.
+    With ``enforce_names``, only files that pass :func:`gate_lab_files_by_name` are loaded.
     """
     warehouse = warehouse or Warehouse.scratch(spark)
     files = list_files(spark, data_dir, "lab_files")
-    if gated:
+    if enforce_names:
         gate_lab_files_by_name(spark, data_dir, warehouse)
         files = warehouse.read(arrivals.ACCEPTED)
     records = read_csv_records(spark, data_dir, "lab_files", LAB_CSV_AS_TEXT)

@@ -23,40 +23,50 @@ _MAX_ITERATIONS = 100
 _STABLE_DECIMALS = 10
 
 
-def standardized_profiles(labs: DataFrame, tests: Sequence[str]) -> tuple[DataFrame, int]:
-    """The patients who have all ``tests``, with their mean log values as z-scores in ``features``, and their count."""
-    values = numeric_labs(labs.where(F.col("test_name").isin(*tests)), "patient_id").where("value > 0")
-    names = [f"test_{place}" for place in range(len(tests))]
-    means = [F.round(F.avg(F.when(F.col("test_name") == test, F.log("value"))), _STABLE_DECIMALS) for test in tests]
-    profiles = checkpoint(values.groupBy("patient_id").agg(*means).toDF("patient_id", *names).dropna())
+def cluster_patients(labs: DataFrame, tests: Sequence[str], clusters: int, seed: int) -> DataFrame:
+    """The ``cluster_id`` of each patient who has all ``tests``, and their ``squared_distance`` to its mean.
+
+    A patient's coordinates are their mean log values of the tests, standardized over all these patients.
+    """
+    profiles = checkpoint(_log_profiles(labs, tests))
+    names = profiles.columns[1:]
     count, centers, spreads = profiles.agg(
         F.count("*"), F.array(*map(F.avg, names)), F.array(*map(F.stddev_pop, names))
     ).first()
+    # MLlib takes only arrays that cannot hold nulls.
     scores = [
-        F.coalesce(F.try_divide(F.col(name) - center, F.lit(spread)), F.lit(0.0))
+        F.coalesce((F.col(name) - center) / spread, F.lit(0.0))
         for name, center, spread in zip(names, centers, spreads)
+        if round(spread or 0, _STABLE_DECIMALS)
     ]
-    return profiles.select("patient_id", F.array(*scores).alias("features")), count
+    if not scores:
+        return profiles.select("patient_id", F.lit(0).alias("cluster_id"), F.lit(0.0).alias("squared_distance"))
+    assigned = _best_k_means(profiles.select("patient_id", F.array(*scores).alias("features")), count, clusters, seed)
 
+    coordinates = [F.col("features")[place] for place in range(len(scores))]
+    means = dict(assigned.groupBy("cluster_id").agg(F.array(*map(F.avg, coordinates))).collect())
+    mean = F.coalesce(*(F.when(F.col("cluster_id") == cluster, F.lit(center)) for cluster, center in means.items()))
+    distance = sum((coordinate - F.col("mean")[place]) ** 2 for place, coordinate in enumerate(coordinates))
+    return assigned.withColumn("mean", mean).select("patient_id", "cluster_id", distance.alias("squared_distance"))
 
-def cluster_patients(labs: DataFrame, tests: Sequence[str], clusters: int, seed: int) -> DataFrame:
-    """Each profiled patient's k-means ``cluster_id``, and their ``squared_distance`` to that cluster's mean."""
-    profiles, count = standardized_profiles(labs, tests)
-    if not count:
-        return profiles.select("patient_id", F.lit(0).alias("cluster_id"), F.lit(0.0).alias("squared_distance"))
+
+def _log_profiles(labs: DataFrame, tests: Sequence[str]) -> DataFrame:
+    values = numeric_labs(labs.where(F.col("test_name").isin(*tests)), "patient_id").where("value > 0")
+    means = [
+        F.round(F.avg(F.when(F.col("test_name") == test, F.log("value"))), _STABLE_DECIMALS).alias(f"test_{place}")
+        for place, test in enumerate(tests)
+    ]
+    return values.groupBy("patient_id").agg(*means).dropna()
+
+
+def _best_k_means(points: DataFrame, count: int, clusters: int, seed: int) -> DataFrame:
     # The starting centers are drawn by position, so a layout that depends only on the data makes runs agree.
     tasks = max(_MIN_TASKS, count // _PATIENTS_PER_TASK)
-    laid_out = checkpoint(profiles.repartition(tasks, "patient_id").sortWithinPartitions("patient_id"))
+    laid_out = checkpoint(points.repartition(tasks, "patient_id").sortWithinPartitions("patient_id"))
     starts = [
         KMeans(k=clusters, seed=seed + start, maxIter=_MAX_ITERATIONS, predictionCol="cluster_id")
         for start in range(_STARTS)
     ]
-    models = run_together(labs.sparkSession, *(partial(start.fit, laid_out) for start in starts))
+    models = run_together(points.sparkSession, *(partial(start.fit, laid_out) for start in starts))
     best = min(models, key=lambda model: round(model.summary.trainingCost / count, _STABLE_DECIMALS))
-    assigned = best.transform(laid_out)
-
-    coordinates = [F.col("features")[place] for place in range(len(tests))]
-    means = dict(assigned.groupBy("cluster_id").agg(F.array(*map(F.avg, coordinates))).collect())
-    mean = F.coalesce(*(F.when(F.col("cluster_id") == cluster, F.lit(center)) for cluster, center in means.items()))
-    distance = sum((coordinate - F.col("mean")[place]) ** 2 for place, coordinate in enumerate(coordinates))
-    return assigned.withColumn("mean", mean).select("patient_id", "cluster_id", distance.alias("squared_distance"))
+    return best.transform(laid_out)

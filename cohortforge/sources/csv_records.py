@@ -36,11 +36,14 @@ def scan_csv(
     lines = (
         file_reader(spark, stream)
         .schema(f"{_as_text(layout)}, _malformed string")
-        .options(header=True, multiLine=True, recursiveFileLookup=True, **_DIALECT)
+        .options(header=True, multiLine=True, lineSep="\n", recursiveFileLookup=True, **_DIALECT)
         .options(mode="PERMISSIVE", columnNameOfCorruptRecord="_malformed")
         .csv(folder)
         .select(*file_lineage(spark, folder), *layout, "_malformed")
     )
+    # Left to detect CRLF itself, the reader would also rewrite it inside quoted texts.
+    line_ends = {name: F.regexp_replace(name, r"\r\z", "") for name in (list(layout)[-1], "_malformed")}
+    lines = lines.withColumns(line_ends).where("_malformed IS DISTINCT FROM ''")
     # The reader notices a wrong field count only while no field is pruned from the scan.
     lines = compute_once(lines, "_fields", F.when(F.isnull("_malformed"), F.struct(*layout)))
     return _typed(lines, F.coalesce("_malformed", F.to_csv("_fields", _DIALECT)), layout, required)
@@ -50,7 +53,7 @@ def split_csv(files: DataFrame, layout: Layout, required: Sequence[str] = ()) ->
     """The records of CSV files that are held as rows, in ``file_text``."""
     # The first match is the header line, even an empty one.
     texts = F.regexp_extract_all("file_text", F.lit(rf"\A{_RECORD_PIECE}*+|{_RECORD_PIECE}++"), 0)
-    lines = files.select("file_path", "arrived_at", F.posexplode(texts).alias("_line_no", "_text")).where("_line_no > 0")
+    lines = files.select("file_path", "arrived_at", F.posexplode(texts).alias("_line", "_text")).where("_line > 0")
     text = F.col("_text")
     complete = text.rlike(rf"\A{_FIELD}(?:,{_FIELD}){{{len(layout) - 1}}}\z")
     lines = compute_once(lines, "_fields", F.when(complete, F.from_csv(text, _as_text(layout), _DIALECT)))

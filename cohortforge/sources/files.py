@@ -23,8 +23,10 @@ def file_reader(spark: SparkSession, stream: bool) -> DataFrameReader | DataStre
     """A batch or stream reader. A stream takes its whole backlog at once unless the session sets a limit."""
     if not stream:
         return spark.read
+    # By default, a file dated a week before the newest one would be skipped without a word.
+    reader = spark.readStream.option("maxFileAge", "36500d")
     limit = spark.conf.get(BATCH_BYTES_SETTING, None)
-    return spark.readStream.option("maxBytesPerTrigger", limit) if limit else spark.readStream
+    return reader.option("maxBytesPerTrigger", limit) if limit else reader
 
 
 def file_lineage(spark: SparkSession, folder: str) -> list[Column]:

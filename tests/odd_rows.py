@@ -126,6 +126,7 @@ _LAB_FILES = {
     "lab_results/header only.csv": LAB_HEADER,
     "lab_results/lab_results_99999999_empty.csv": "",
     "lab_batch/lab_results_20260120_odd.csv": LAB_HEADER + 'F1,PA,"two\nlines",1,\nF7,PA,PSA,1,soon\n#,a\\,c,d,NULL',
+    "lab_batch/LAB_RESULTS_20260120_odd.csv": LAB_HEADER + "F9,PA,PSA,1,\n",
     "lab_results_elsewhere/lab_results_20260120_odd.csv": LAB_HEADER + "F8,PA,PSA,1,\n",
 }
 
