@@ -7,6 +7,7 @@ from datetime import datetime
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+EPOCH = datetime(1970, 1, 1)
 SECONDS_PER_DAY = 86_400
 DAYS_PER_YEAR = 365.25
 

@@ -36,7 +36,7 @@ def extract_notes_with_model(
     """
     warehouse = warehouse or Warehouse.scratch(spark)
     model = model or models.LanguageModel.from_settings(spark)
-    notes = read_table(spark, data_dir, "raw_clinical_notes")
+    notes = read_texts(spark, data_dir, "raw_clinical_notes")
     answered = models.with_replies(notes, {"reply_text": models.ABSTRACTION_PROMPT}, model, warehouse)
     stored = warehouse.replace(replies.EXTRACTIONS, replies.to_extractions(answered, run_time))
     return stored.drop("parsed", "extracted_at").withColumn("model_name", F.lit(model.name))
@@ -60,7 +60,7 @@ def refresh_note_extractions(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, run_time: datetime = DEFAULT_RUN_TIME
 ) -> DataFrame:
     """Rebuild the extraction table from each note's latest recorded reply, cleaned of code fences."""
-    notes, recorded = read_tables(spark, data_dir, "raw_clinical_notes", "model_replies")
+    notes, recorded = read_texts(spark, data_dir, "raw_clinical_notes"), read_table(spark, data_dir, "model_replies")
     stored = replies.refresh(notes, recorded, warehouse or Warehouse.scratch(spark), run_time)
     return stored.drop("parsed", "extracted_at")
 

@@ -43,7 +43,8 @@ def deidentify_notes(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, salt: str = DEFAULT_SALT
 ) -> DataFrame:
     """Release the notes with identifiers masked and a salted token in place of the patient id."""
-    masked = privacy.mask_notes(*read_tables(spark, data_dir, "raw_clinical_notes", "demographics"), salt)
+    notes = read_texts(spark, data_dir, "raw_clinical_notes")
+    masked = privacy.mask_notes(notes, read_table(spark, data_dir, "demographics"), salt)
     return (warehouse or Warehouse.scratch(spark)).replace(privacy.NOTES, masked)
 
 

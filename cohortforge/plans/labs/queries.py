@@ -25,9 +25,8 @@ def merge_lab_results_once(
     Rows landed before ``cutover`` are merged first; ``inserted_now`` marks the results that came after.
     """
     warehouse = warehouse or Warehouse.scratch(spark)
-    table, rejects = warehouse.table(staging.UNIQUE), warehouse.table(staging.UNIQUE_REJECTS)
     landed = read_table(spark, data_dir, "raw_lab_results")
-    staging.merge_new_rows(landed, [cutover], staging.merge_unique, table, rejects)
+    table = staging.merge_new_rows(landed, cutover, staging.merge_unique, warehouse, staging.UNIQUE)
     return table.read().withColumn("inserted_now", F.col("_loaded_at") >= wall_clock(cutover)).drop("_loaded_at")
 
 
@@ -36,9 +35,8 @@ def upsert_lab_corrections(
 ) -> DataFrame:
     """Keep each lab result's latest delivery and flag corrections, in two upserts divided at ``cutover``."""
     warehouse = warehouse or Warehouse.scratch(spark)
-    table, rejects = warehouse.table(staging.CORRECTED), warehouse.table(staging.CORRECTED_REJECTS)
     landed = read_table(spark, data_dir, "raw_lab_results")
-    staging.merge_new_rows(landed, [cutover], staging.merge_corrections, table, rejects)
+    table = staging.merge_new_rows(landed, cutover, staging.merge_corrections, warehouse, staging.CORRECTED)
     return staging.by_result(table).read()
 
 

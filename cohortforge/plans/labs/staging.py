@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -15,20 +15,19 @@ from cohortforge.operators.latest import least_per_key
 from cohortforge.operators.rows import where_present
 from cohortforge.operators.upsert import KeyedTable
 from cohortforge.session import run_together
+from cohortforge.sources.files import file_time, process_new_files
 from cohortforge.sources.warehouse import Table, Warehouse
 
 STAGED = "staging.lab_results"
-UNIQUE = "staging.lab_results_unique"
-UNIQUE_REJECTS = "quarantine.lab_results_unique"
-CORRECTED = "staging.lab_results_corrected"
-CORRECTED_REJECTS = "quarantine.lab_results_corrected"
+UNIQUE = "lab_results_unique"
+CORRECTED = "lab_results_corrected"
 
+# The label of the results that were staged before the feed began.
+HISTORY = "history"
 MERGE_MINUTES = 5
 
 # The order of the deliveries of one result.
 _DELIVERY_ORDER = ("_loaded_at", "collected_at", "patient_id", "test_name", "test_value")
-# A batch is named for the load time of its last row.
-_BATCH_LABEL = "through-%Y%m%dT%H%M%S.%f"
 
 
 def staged_labs(landed: DataFrame) -> DataFrame:
@@ -57,14 +56,18 @@ def staged_labs(landed: DataFrame) -> DataFrame:
 def merge_intervals(landed: DataFrame, warehouse: Warehouse, label: str) -> None:
     """Insert newly ``landed`` rows into the staging table by the rule of :func:`staged_labs`.
 
-    An interval may be split over two calls: its later rows still join those already staged.
+    An interval may be split over two calls: its later rows still join those already staged. The
+    intervals of the ``HISTORY`` are closed.
     """
     staging = warehouse.table(STAGED)
     if staging.has(label):
         return
-    rows = staged_labs(landed)
-    if staging.exists():
-        known = with_keys_of(staging.read().select("result_id", "merged_at"), landed, ["result_id"])
+    rows, parts = staged_labs(landed), staging.parts()
+    if history := [part for part in parts if part.label == HISTORY]:
+        known = with_keys_of(staging.read(history), landed, ["result_id"])
+        rows = join_lookup(rows, known.select("result_id").distinct(), ["result_id"], "left_anti")
+    if merges := [part for part in parts if part.label != HISTORY]:
+        known = with_keys_of(staging.read(merges), landed, ["result_id"])
         rows = _of_first_merge(rows, known.groupBy("result_id").agg(F.min("merged_at").alias("first_merge")))
     staging.append(rows, label)
 
@@ -76,39 +79,41 @@ def _of_first_merge(rows: DataFrame, first_merges: DataFrame) -> DataFrame:
 
 def merge_new_rows(
     landed: DataFrame,
-    cuts: Sequence[datetime],
+    cutover: datetime,
     merge: Callable[[DataFrame, Table, str], None],
-    table: Table,
-    rejects: Table,
-) -> None:
-    """Apply ``merge`` to the rows landed since the table's last batch, starting a new batch at each cut.
+    warehouse: Warehouse,
+    name: str,
+) -> Table:
+    """Merge into ``staging.<name>`` the rows of the Parquet files of ``landed`` that it hasn't had yet.
 
-    Rows without a result id go to ``rejects``. Each of the two tables records how far it has got, so
-    neither a rerun, a stop nor other cuts bring a row twice. A load must land whole, and in time order.
+    They are merged in two batches: those loaded before ``cutover``, then the others. Rows without a
+    result id go to ``quarantine.<name>``.
     """
-    loaded_at = F.col("_loaded_at")
-    before_cuts = [F.max(F.when(loaded_at < wall_clock(cut), loaded_at)) for cut in cuts]
-    batch_ends = sorted(set(landed.agg(*before_cuts, F.max(loaded_at)).first()) - {None}) or [datetime(1970, 1, 1)]
-
-    def catch_up(rows: DataFrame, target: Table, write: Callable[[DataFrame, str], None]) -> None:
-        for end in batch_ends:
-            batch = rows.where(loaded_at <= wall_clock(end))
-            if target.exists():
-                reached = datetime.strptime(target.parts()[-1].label, _BATCH_LABEL)
-                if end <= reached:
-                    continue
-                batch = batch.where(loaded_at > wall_clock(reached))
-            write(batch, end.strftime(_BATCH_LABEL))
-
-    run_together(
-        landed.sparkSession,
-        lambda: catch_up(where_present(landed, "result_id"), table, lambda batch, label: merge(batch, table, label)),
-        lambda: catch_up(landed.where(F.isnull("result_id")), rejects, rejects.append),
-    )
+    table = warehouse.table(f"staging.{name}")
+    is_early = F.col("_loaded_at") < wall_clock(cutover)
+
+    def merge_in_turn(rows: DataFrame, label: str) -> None:
+        merge(rows.where(is_early), table, f"{label}-early")
+        merge(rows.where(~is_early), table, f"{label}-late")
+
+    def write(rows: DataFrame, label: str) -> None:
+        rejected = rows.where(F.isnull("result_id")).select(*landed.columns)
+        run_together(
+            warehouse.spark,
+            lambda: merge_in_turn(where_present(rows, "result_id"), label),
+            lambda: warehouse.table(f"quarantine.{name}").append(rejected, label),
+        )
+
+    traced = landed.withColumns({"file_path": F.col("_metadata.file_path"), "arrived_at": file_time()})
+    files = traced.select("file_path", "arrived_at").distinct()
+    process_new_files(files, traced, warehouse.table(f"audit.{name}_files"), write)
+    return table
 
 
 def merge_unique(batch: DataFrame, table: Table, label: str) -> None:
     """Insert the first delivery of each result id that the table lacks, so that ids stay unique."""
+    if table.has(label):
+        return
     rows = batch.select("result_id", *_DELIVERY_ORDER)
     if table.exists():
         known = with_keys_of(table.read().select("result_id"), rows, ["result_id"])

@@ -11,7 +11,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cohortforge.functions.times import wall_clock
+from cohortforge.functions.times import EPOCH, wall_clock
 from cohortforge.operators.latest import greatest_per_key
 from cohortforge.operators.rows import where_present
 from cohortforge.operators.scd2 import Dimension, to_versions
@@ -63,7 +63,7 @@ def snapshot(extractions: DataFrame, warehouse: Warehouse, through: datetime | N
     dimension = patient_dimension(warehouse)
     states = states_by_run(extractions, since=dimension.last_run())
     versions = states.select("patient_id", *DISEASE_FIELDS, F.col("valid_from").alias("loaded_at"), "valid_from")
-    dimension.merge(versions, through or latest_run(extractions) or datetime(1970, 1, 1))
+    dimension.merge(versions, through or latest_run(extractions) or EPOCH)
     return dimension
 
 

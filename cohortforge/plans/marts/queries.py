@@ -17,7 +17,7 @@ from cohortforge.plans.labs.staging import staged_labs
 from cohortforge.plans.marts import build, facts, patients
 from cohortforge.schemas import SOURCE_TABLES
 from cohortforge.session import run_together
-from cohortforge.sources.inputs import is_delivered, read_table, read_tables
+from cohortforge.sources.inputs import is_delivered, read_table, read_tables, read_texts
 from cohortforge.sources.seeds import read_seed
 from cohortforge.sources.warehouse import Warehouse
 
@@ -97,7 +97,7 @@ def run_notes_to_cohort_mart(
     ``run_time``, the new run is dated a day after the last of those.
     """
     warehouse = warehouse or Warehouse.scratch(spark)
-    notes, recorded = read_tables(spark, data_dir, "raw_clinical_notes", "model_replies")
+    notes, recorded = read_texts(spark, data_dir, "raw_clinical_notes"), read_table(spark, data_dir, "model_replies")
     catching_up = []
     if is_delivered(spark, data_dir, "note_extractions"):
         earlier = read_table(spark, data_dir, "note_extractions")

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from cohortforge.functions.times import wall_clock
+from cohortforge.functions.times import EPOCH, wall_clock
 from cohortforge.session import cached
 from cohortforge.sources import hadoop
 from cohortforge.sources.warehouse import Table, Warehouse
@@ -30,15 +31,17 @@ def file_reader(spark: SparkSession, stream: bool) -> DataFrameReader | DataStre
 
 
 def file_lineage(spark: SparkSession, folder: str) -> list[Column]:
-    """``file_path`` below ``folder`` and ``arrived_at`` (UTC) of the file that a scanned row came from."""
+    """``file_path`` below ``folder`` and ``arrived_at`` of the file that a scanned row came from."""
     uri_path = F.regexp_replace("_metadata.file_path", r"\A[^/]*(?://[^/]*)?", "")
     path = F.url_decode(F.replace(uri_path, F.lit("+"), F.lit("%2B")))
     start = len(hadoop.absolute_path(spark, folder).rstrip("/")) + 2
-    modified = F.col("_metadata.file_modification_time").cast("timestamp_ntz")
-    return [
-        F.substr(path, F.lit(start)).alias("file_path"),
-        F.convert_timezone(None, F.lit("UTC"), modified).alias("arrived_at"),
-    ]
+    return [F.substr(path, F.lit(start)).alias("file_path"), file_time().alias("arrived_at")]
+
+
+def file_time() -> Column:
+    """When the file that a scanned row came from was last changed, in UTC."""
+    modified = F.unix_micros("_metadata.file_modification_time")
+    return F.timestamp_add("MICROSECOND", modified, wall_clock(EPOCH))
 
 
 def scan_files(spark: SparkSession, folder: str, *, stream: bool = False) -> DataFrame:
@@ -60,31 +63,40 @@ def scan_files(spark: SparkSession, folder: str, *, stream: bool = False) -> Dat
 
 
 def load_once(files: DataFrame, rows: DataFrame, outputs: Outputs, warehouse: Warehouse, ledger_name: str) -> None:
-    """Append to the ``outputs`` the ``rows`` of those ``files`` that the ledger doesn't list yet.
+    """Append to the ``outputs`` the ``rows`` of those ``files`` that the ledger doesn't list yet."""
+    process_new_files(files, rows, warehouse.table(ledger_name), partial(append_outputs, outputs, warehouse))
+
+
+def append_outputs(outputs: Outputs, warehouse: Warehouse, rows: DataFrame, label: str) -> None:
+    """Compute ``rows`` once and append to each of the ``outputs`` that doesn't have ``label`` yet."""
+    with cached(rows):
+        warehouse.append_all({name: output(rows) for name, output in outputs.items()}, label)
+
+
+def process_new_files(
+    files: DataFrame, rows: DataFrame, ledger: Table, write: Callable[[DataFrame, str], None]
+) -> None:
+    """Call ``write(rows, label)`` for the ``files`` that ``ledger`` lacks; it must do each label only once.
 
-    The files of a load are entered in the ledger before anything else is written. A load that stopped
-    after that is finished first, with exactly its own files, so that files which have arrived since
-    are neither lost nor loaded twice.
+    Both DataFrames have ``file_path`` and ``arrived_at``. The files of a load are entered in the ledger
+    before anything else is written. A load that stopped after that is finished first, with exactly its
+    own files, so that files which have arrived since are neither lost nor loaded twice.
     """
-    ledger = warehouse.table(ledger_name)
     new_files = files.select("file_path", "arrived_at")
     if ledger.exists():
-        _finish_last_load(rows, outputs, warehouse, ledger)
+        write(*_last_load(rows, ledger))
         new_files = new_files.join(ledger.read(), "file_path", "left_anti")
         if new_files.isEmpty():
             return
     ledger.append(new_files, f"load-{len(ledger.parts()) + 1}")
-    _finish_last_load(rows, outputs, warehouse, ledger)
+    write(*_last_load(rows, ledger))
 
 
-def _finish_last_load(rows: DataFrame, outputs: Outputs, warehouse: Warehouse, ledger: Table) -> None:
+def _last_load(rows: DataFrame, ledger: Table) -> tuple[DataFrame, str]:
     *earlier_loads, load = ledger.parts()
-    if all(warehouse.table(name).has(load.label) for name in outputs):
-        return
     files = ledger.read([load])
     if earlier_loads:
         # This filter reaches the scan, so files from before the load aren't opened again.
         first_arrival = files.agg(F.min("arrived_at")).first()[0]
         rows = rows.where(F.col("arrived_at") >= wall_clock(first_arrival))
-    with cached(rows.join(files, "file_path", "left_semi")) as loaded:
-        warehouse.append_all({name: output(loaded) for name, output in outputs.items()}, load.label)
+    return rows.join(files, "file_path", "left_semi"), load.label

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from py4j.java_gateway import JavaObject
+from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -24,9 +24,14 @@ def absolute_path(spark: SparkSession, path: str) -> str:
 
 
 def matching_names(spark: SparkSession, pattern: str) -> list[str]:
-    """The sorted names of the entries that match a glob ``pattern``."""
+    """The sorted names, free of commas, of the entries of one folder that match a glob ``pattern``."""
     file_system, location = _locate(spark, pattern)
-    return sorted(entry.getPath().getName() for entry in file_system.globStatus(location) or ())
+    paths = _java(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(file_system.globStatus(location))
+    if not paths:
+        return []
+    # Fetched as one text, since each entry would otherwise take a round trip to the JVM.
+    listing = _java(spark, "org.apache.commons.lang3.ArrayUtils").toString(paths)
+    return sorted(listing[1:-1].replace(f"{paths[0].getParent()}/", "").split(","))
 
 
 def publish(spark: SparkSession, draft: str, destination: str) -> None:
@@ -38,6 +43,10 @@ def publish(spark: SparkSession, draft: str, destination: str) -> None:
         raise OSError(f"Could not publish {destination}; is another job writing this table?")
 
 
+def _java(spark: SparkSession, class_name: str) -> JavaClass:
+    return getattr(spark._jvm, class_name)
+
+
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
-    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    location = _java(spark, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 
 from cohortforge.plans.ingest import arrivals, labs
 from cohortforge.plans.labs.staging import merge_intervals
 from cohortforge.schemas import SOURCE_TABLES
-from cohortforge.session import cached
-from cohortforge.sources.files import file_reader
+from cohortforge.sources.files import append_outputs, file_reader
 from cohortforge.sources.warehouse import Warehouse
 from cohortforge.streaming.runner import Stream
 
@@ -22,14 +23,8 @@ def landing(records: DataFrame, warehouse: Warehouse, enforce_names: bool = Fals
 
     A badly named file is loaded all the same, unless ``enforce_names`` is set.
     """
-    outputs = labs.landing_outputs("stream")
-
-    def land(batch: DataFrame, label: str) -> None:
-        with cached(batch):
-            warehouse.append_all({name: output(batch) for name, output in outputs.items()}, label)
-
     admitted = records.where(arrivals.is_well_named("file_path")) if enforce_names else records
-    return Stream("lab_landing", admitted, land, warehouse)
+    return Stream("lab_landing", admitted, partial(append_outputs, labs.landing_outputs("stream"), warehouse), warehouse)
 
 
 def newly_landed(warehouse: Warehouse) -> DataFrame:
@@ -54,10 +49,6 @@ def file_name_checks(files: DataFrame, warehouse: Warehouse) -> Stream:
 
 def notice_checks(events: DataFrame, warehouse: Warehouse) -> Stream:
     """Check the name in every arrival notice; log each verdict and raise an alert for each rejection."""
-
-    def record(batch: DataFrame, label: str) -> None:
-        with cached(batch):
-            alerts = batch.where("NOT accepted").drop("accepted")
-            warehouse.append_all({NOTICE_CHECKS: batch, NOTICE_ALERTS: alerts}, label)
-
-    return Stream("notice_checks", arrivals.with_name_check(arrivals.notices(events), "object_key"), record, warehouse)
+    checked = arrivals.with_name_check(arrivals.notices(events), "object_key")
+    outputs = {NOTICE_CHECKS: lambda batch: batch, NOTICE_ALERTS: lambda batch: batch.where("NOT accepted")}
+    return Stream("notice_checks", checked, partial(append_outputs, outputs, warehouse), warehouse)

@@ -19,8 +19,6 @@ from cohortforge.sources.warehouse import Warehouse
 from cohortforge.streaming import followup, lab_feed, lab_monitors, notes
 from cohortforge.streaming.runner import Stream, run_side_by_side
 
-_HISTORY = "history"
-
 
 def stream_land_lab_files(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, every: str | None = None
@@ -59,7 +57,7 @@ def stream_lab_files_to_staging(
 
     def stage_history() -> None:
         if is_delivered(spark, data_dir, "raw_lab_results"):
-            staging.merge_intervals(read_table(spark, data_dir, "raw_lab_results"), warehouse, _HISTORY)
+            staging.merge_intervals(read_table(spark, data_dir, "raw_lab_results"), warehouse, staging.HISTORY)
 
     run_together(spark, stage_history, lambda: run_side_by_side(*intake))
     if every:
@@ -67,7 +65,7 @@ def stream_lab_files_to_staging(
     else:
         merging.run()
     staged = warehouse.table(staging.STAGED)
-    return staged.read([part for part in staged.parts() if part.label != _HISTORY])
+    return staged.read([part for part in staged.parts() if part.label != staging.HISTORY])
 
 
 def land_labs_by_both_paths(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
