@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortforge.operators.joins import join_lookup
-from cohortforge.session import checkpoint_and_measure
+from cohortforge.session import scratch_table, store_and_measure
 
 
 def follow_pointers(nodes: DataFrame) -> DataFrame:
@@ -27,7 +27,7 @@ def follow_pointers(nodes: DataFrame) -> DataFrame:
         F.col("pointer").alias("least"),
     )
     while True:
-        walks, unfinished = checkpoint_and_measure(_double(walks), F.count_if(F.col("status").isNull()))
+        walks, unfinished = store_and_measure(_double(walks), F.count_if(F.col("status").isNull()), scratch_table)
         if not unfinished:
             break
     roots = nodes.where(F.col("pointer").isNull()).select("node", "node", F.lit(0), F.lit("resolved"))
@@ -64,7 +64,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         F.greatest("a", "b").alias("high"), F.least("a", "b").alias("low")
     )
     while True:
-        edges, moved = checkpoint_and_measure(_small_star(_large_star(edges)), F.count_if("moved"))
+        edges, moved = store_and_measure(_small_star(_large_star(edges)), F.count_if("moved"), scratch_table)
         if not moved:
             return edges.select(F.col("high").alias("node"), F.col("low").alias("component"))
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortforge.operators.joins import join_lookup
-from cohortforge.session import checkpoint_and_measure
+from cohortforge.session import store_and_measure
 
 
 def frequent_itemsets(baskets: DataFrame, min_owners: int) -> DataFrame:
@@ -30,7 +30,7 @@ def frequent_itemsets(baskets: DataFrame, min_owners: int) -> DataFrame:
             F.slice("items", F.col("place") + 2, F.size("items")).alias("items"),
         )
         counted = candidates.groupBy("itemset").agg(F.count_distinct("owner").alias("owners"))
-        frequent, found = checkpoint_and_measure(counted.where(F.col("owners") >= min_owners), F.count("*"))
+        frequent, found = store_and_measure(counted.where(F.col("owners") >= min_owners), F.count("*"))
         levels.append(frequent)
         # A frequent set of k + 1 items has k + 1 frequent subsets of k items.
         if found <= len(levels):

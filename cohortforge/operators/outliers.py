@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortforge.operators.joins import join_lookup
-from cohortforge.session import checkpoint_and_measure
+from cohortforge.session import scratch_table, store_and_measure
 
 _OUTCOME = "seen bigint, kept_count bigint, low double, high double, mean double, settled boolean"
 
@@ -37,12 +37,15 @@ def clip_outliers(rows: DataFrame, key: str, value: str, deviations: float, reso
         )
         clip = partial(_clip_histogram, key=key, deviations=deviations)
         outcome = histogram.groupBy(key).applyInArrow(lambda buckets: clip(buckets), schema)
-        outcome, unsettled = checkpoint_and_measure(outcome, F.count_if(~F.col("settled")))
+        outcome, unsettled = store_and_measure(outcome, F.count_if(~F.col("settled")))
         passes.append(outcome)
         if not unsettled:
             break
         limits = outcome.where("NOT settled").select(key, "low", "high")
         pending = join_lookup(source, limits, [key], "inner", match_nulls=True).where("value BETWEEN low AND high")
+        if len(passes) == 1:
+            # Further passes need only these numbers, and not whatever it took to get them.
+            source = pending = scratch_table(pending.select(key, "value"))
     final = [F.max_by(name, "settled").alias(name) for name in ("kept_count", "low", "high", "mean")]
     return reduce(DataFrame.union, passes).groupBy(key).agg(F.max("seen").alias("value_count"), *final)
 

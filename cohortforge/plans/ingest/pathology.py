@@ -12,7 +12,7 @@ from cohortforge.functions.documents import is_object, json_type, members, parse
 from cohortforge.functions.times import wall_clock
 from cohortforge.operators.rows import compute_once, where_present
 from cohortforge.schemas import STORED_AS
-from cohortforge.session import cached, checkpoint_and_measure
+from cohortforge.session import cached, store_and_measure
 from cohortforge.sources.files import load_once
 from cohortforge.sources.json_files import split_json
 from cohortforge.sources.warehouse import Warehouse
@@ -109,7 +109,7 @@ def key_drift(landed: DataFrame) -> DataFrame:
             F.max("_loaded_at").alias("last_seen"),
         )
     )
-    keys, total = checkpoint_and_measure(keys, F.sum("objects"))
+    keys, total = store_and_measure(keys, F.sum("objects"))
     return where_present(keys, "json_key").select(
         "json_key",
         "json_type",

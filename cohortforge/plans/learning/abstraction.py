@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cohortforge.operators import decision_list
 from cohortforge.operators.rows import where_present
 from cohortforge.plans.learning.labels import is_held_out
-from cohortforge.session import checkpoint_and_measure
+from cohortforge.session import store_and_measure
 from cohortforge.sources.warehouse import Warehouse
 
 # A phrase needs one in this many training notes to become a rule, so the model doesn't grow with the data.
@@ -25,7 +25,7 @@ def learn_field(notes: DataFrame, labels: DataFrame, warehouse: Warehouse, field
     texts = where_present(notes, "note_id").groupBy("note_id").agg(F.max("note_text").alias("note_text"))
     labelled = texts.join(labels, "note_id", "left").withColumn("held_out", is_held_out())
     is_example = F.isnotnull("gold") & ~F.col("held_out")
-    labelled, examples = checkpoint_and_measure(labelled, F.count_if(is_example))
+    labelled, examples = store_and_measure(labelled, F.count_if(is_example))
 
     min_examples = max(_MIN_EXAMPLES, examples // _NOTES_PER_EXAMPLE)
     trained = decision_list.train(labelled.where(is_example), "note_text", "gold", min_examples)

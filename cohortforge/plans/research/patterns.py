@@ -12,7 +12,7 @@ from cohortforge.functions.text import folded_set
 from cohortforge.operators.itemsets import frequent_itemsets
 from cohortforge.operators.joins import join_lookup
 from cohortforge.operators.rows import where_present
-from cohortforge.session import checkpoint, checkpoint_and_measure
+from cohortforge.session import checkpoint, store_and_measure
 
 
 def biomarker_rates(mart: DataFrame) -> DataFrame:
@@ -27,7 +27,7 @@ def biomarker_rates(mart: DataFrame) -> DataFrame:
         .groupBy(code, biomarker)
         .agg(F.count_distinct("patient_id").alias("patients"))
     )
-    counts, everyone = checkpoint_and_measure(counts, F.max("patients"))
+    counts, everyone = store_and_measure(counts, F.max("patients"))
     sites = counts.where(F.isnull(biomarker)).select(code, F.col("patients").alias("site_patients"))
     markers = counts.where(F.isnull(code)).select(biomarker, (F.col("patients") / F.lit(everyone)).alias("overall"))
     rate = F.col("patients") / F.col("site_patients")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+import uuid
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -64,10 +65,24 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def checkpoint_and_measure(rows: DataFrame, measure: Column) -> tuple[DataFrame, Any]:
-    """Checkpoint ``rows`` and evaluate the aggregate ``measure`` in the same pass."""
+def scratch_table(rows: DataFrame) -> DataFrame:
+    """Like :func:`checkpoint`, but as Parquet, which gives the planner the true size of ``rows``.
+
+    Loops that join their own result need this. A checkpoint keeps the estimate, which every join
+    multiplies, until after a dozen passes planning stalls on numbers with millions of digits.
+    """
+    spark = rows.sparkSession
+    path = f"{shared_folder(spark)}/table-{uuid.uuid4().hex}"
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+def store_and_measure(
+    rows: DataFrame, measure: Column, store: Callable[[DataFrame], DataFrame] = checkpoint
+) -> tuple[DataFrame, Any]:
+    """Store ``rows`` in the shared folder and evaluate the aggregate ``measure`` in the same pass."""
     observation = Observation()
-    stored = checkpoint(rows.observe(observation, measure.alias("measure")))
+    stored = store(rows.observe(observation, measure.alias("measure")))
     return stored, observation.get["measure"]
 
 

@@ -68,6 +68,11 @@ def test_components_of_a_long_path_a_hub_and_random_links(spark, rng):
     assert_same_rows(result, [(node, min(members)) for node, members in components.items() if node != min(members)])
 
 
+def test_a_path_that_takes_many_passes_is_still_planned_quickly(spark):
+    links = spark.range(20_000).selectExpr("xxhash64(id) AS a", "xxhash64(id + 1) AS b")
+    assert_same_rows(graph.connected_components(links).groupBy("component").count().select("count"), [(20_000,)])
+
+
 def test_itemsets_count_owners_and_need_one_basket(spark, rng):
     baskets = [(rng.randrange(25), sorted(rng.sample("abcdefgh", rng.randint(1, 6)))) for _ in range(70)]
     owners = defaultdict(set)
