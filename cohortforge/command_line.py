@@ -59,6 +59,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """A parser with one subcommand per job."""
     parser = argparse.ArgumentParser(prog="cohortforge", description="The jobs of a clinical cohort warehouse.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
     for name, job in JOBS.items():

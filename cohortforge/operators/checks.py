@@ -24,6 +24,7 @@ class Check:
 
 
 def not_null(column: str) -> Check:
+    """Fails the rows with a null."""
     return Check(column, "not_null", F.col(column).isNull())
 
 

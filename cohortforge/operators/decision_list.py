@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortforge.operators.joins import join_lookup
+from cohortforge.operators.joins import broadcast_if_small, join_lookup
 from cohortforge.operators.rows import compute_once
 from cohortforge.operators.sequences import number_rows
 
@@ -48,6 +48,7 @@ def predict(rows: DataFrame, text: str, rules: DataFrame) -> DataFrame:
 
     The other columns must tell the rows apart.
     """
+    rules = broadcast_if_small(rules)
     others = [column for column in rows.columns if column != text]
     phrases = (
         _with_words(rows, text)

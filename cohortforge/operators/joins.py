@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortforge.operators.rows import where_present
@@ -30,6 +30,12 @@ def join_lookup(
     return rows.join(lookup.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
 
 
+def broadcast_if_small(lookup: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+    """Measure a stored ``lookup`` of scalar columns, and mark it for broadcasting if it fits ``max_bytes``."""
+    size = lookup.agg(_hashed_bytes(lookup.columns)).first()[0]
+    return F.broadcast(lookup) if size <= max_bytes else lookup
+
+
 def with_keys_of(
     stored: DataFrame, batch: DataFrame, keys: Sequence[str], max_broadcast_bytes: int = MAX_BROADCAST_BYTES
 ) -> DataFrame:
@@ -38,10 +44,14 @@ def with_keys_of(
     The batch's key range reaches the Parquet scan. If its keys fit ``max_broadcast_bytes`` they are
     broadcast, so the stored table is filtered in place; a larger batch is joined by a shuffle.
     """
-    key_bytes = F.octet_length(F.concat_ws("", *keys)) + _BYTES_PER_HASHED_ROW
-    low, high, size = batch.agg(F.min(keys[0]), F.max(keys[0]), F.sum(key_bytes)).first()
+    low, high, size = batch.agg(F.min(keys[0]), F.max(keys[0]), _hashed_bytes(keys)).first()
     wanted = where_present(batch.select(*keys), *keys).distinct()
-    if (size or 0) <= max_broadcast_bytes:
+    if size <= max_broadcast_bytes:
         wanted = F.broadcast(wanted)
     in_range = stored.where(F.col(keys[0]).between(F.lit(low), F.lit(high)))
     return join_lookup(in_range, wanted, keys, "left_semi")
+
+
+def _hashed_bytes(columns: Sequence[str]) -> Column:
+    """About how much memory ``columns`` of all rows take in a join's hash table."""
+    return F.coalesce(F.sum(F.octet_length(F.concat_ws("", *columns)) + _BYTES_PER_HASHED_ROW), F.lit(0))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 from datetime import datetime
 
@@ -13,6 +14,8 @@ from cohortforge.sources.warehouse import Warehouse
 
 _RUN_LABEL = "run-%Y%m%dT%H%M%S.%f"
 
+log = logging.getLogger(__name__)
+
 
 def to_versions(states: DataFrame, keys: Sequence[str], tracked: Sequence[str]) -> DataFrame:
     """Turn ``states``, at most one per key and ``valid_from``, into versions with a ``valid_to``.
@@ -62,6 +65,7 @@ class Dimension:
         states = states.where(F.col("valid_from") <= wall_clock(through))
         if last_run is not None:
             if through <= last_run:
+                log.info("%s already has the runs up to %s and stays as it is.", self._latest.path, through)
                 return
             closed = self._latest.read().where(F.col("valid_to").isNotNull())
             self._history.append(closed, last_run.strftime(_RUN_LABEL))

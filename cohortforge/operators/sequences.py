@@ -27,18 +27,16 @@ def number_episodes(days: DataFrame, keys: Sequence[str], day: str, max_gap_days
 def with_previous(
     rows: DataFrame, keys: Sequence[str], order_by: Sequence[str], value: str, min_hot_rows: int = MIN_HOT_ROWS
 ) -> DataFrame:
-    """The distinct ``rows`` with ``previous``, the non-null ``value`` of the key's preceding row, and ``is_last``.
+    """Add ``previous``, the non-null ``value`` of the key's preceding row, and ``is_last`` for its final row.
 
     A window would sort all rows of a hot key in one task. So those are cut into sorted ranges, and only
-    the first and last row of each range meet afterwards, to carry values across the cuts.
+    the first and last row of each range meet afterwards, to carry values across the cuts. Exact copies
+    cannot be cut apart, so a hot key keeps only one of each.
     """
     whole_key = Window.partitionBy(*keys).orderBy(*order_by)
     is_hot = hot_key_test(rows, keys, min_hot_rows)
-    ordinary = rows if is_hot is None else rows.where(~is_hot)
-    # Partitioned by key first, so that one shuffle serves both steps.
-    result = _with_neighbors(ordinary.repartition(*keys).distinct(), value, whole_key)
     if is_hot is None:
-        return result
+        return _with_neighbors(rows, value, whole_key)
 
     in_range = Window.partitionBy(*keys, "_range").orderBy(*order_by)
     ranges = _sorted_ranges(rows.where(is_hot).distinct(), [*keys, *order_by])
@@ -46,7 +44,8 @@ def with_previous(
     is_edge = F.isnull("previous") | F.col("is_last")
     edges = _with_neighbors(inside.where(is_edge).withColumnRenamed("previous", "_inside"), value, whole_key)
     edges = edges.withColumn("previous", F.coalesce("_inside", "previous")).drop("_inside")
-    return result.unionByName(inside.where(~is_edge)).unionByName(edges)
+    ordinary = _with_neighbors(rows.where(~is_hot), value, whole_key)
+    return ordinary.unionByName(inside.where(~is_edge)).unionByName(edges)
 
 
 def _with_neighbors(rows: DataFrame, value: str, in_order: WindowSpec) -> DataFrame:
@@ -59,18 +58,22 @@ def _sorted_ranges(rows: DataFrame, order_by: Sequence[str]) -> DataFrame:
 
 
 class Numbered(NamedTuple):
+    """The numbered ``rows`` and the greatest number given."""
+
     rows: DataFrame
     total: int
 
 
-def number_rows(rows: DataFrame, order_by: Sequence[str], name: str) -> Numbered:
-    """Number all ``rows`` from 1 in an order without ties, and count them, without sorting them in one task.
+def number_rows(rows: DataFrame, order_by: Sequence[str], name: str, weight: str | None = None) -> Numbered:
+    """Number all ``rows`` from 1 in an order without ties, without sorting them in one task.
 
-    Sorted ranges are numbered apart and shifted by the sizes of the ranges before them.
+    Sorted ranges are numbered apart and shifted by the sizes of the ranges before them. With ``weight``,
+    a row stands for that many and gets the number of the last of them.
     """
+    size = F.sum(weight or F.lit(1))
     ranges = _sorted_ranges(rows, order_by)
-    sizes = dict(ranges.groupBy("_range").count().collect())
+    sizes = dict(ranges.groupBy("_range").agg(size).collect())
     starts = list(accumulate((sizes.get(part, 0) for part in range(max(sizes, default=0) + 1)), initial=0))
-    place = F.row_number().over(Window.partitionBy("_range").orderBy(*order_by))
+    place = size.over(Window.partitionBy("_range").orderBy(*order_by))
     numbered = ranges.withColumn(name, F.get(F.lit(starts).cast("array<bigint>"), "_range") + place)
     return Numbered(numbered.drop("_range"), starts[-1])

@@ -14,7 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortforge.functions.text import WORD_CHARACTER, WORD_END, WORD_START, first_match, whole_phrase
-from cohortforge.operators.joins import join_lookup
+from cohortforge.operators.joins import broadcast_if_small, join_lookup
+from cohortforge.session import checkpoint
 
 MAX_PATTERN_TERMS = 500
 
@@ -30,6 +31,10 @@ class Dictionary:
         self._terms = distinct.withColumn("tokens", F.regexp_count("term", F.lit(_TOKEN)))
         listed = self._terms.limit(max_pattern_terms + 1).collect()
         self._listed = listed if len(listed) <= max_pattern_terms else None
+        if self._listed is None:
+            stored = checkpoint(self._terms)
+            self._lengths = [row.tokens for row in stored.select("tokens").distinct().collect()]
+            self._terms = broadcast_if_small(stored)
 
     def find_all(self, rows: DataFrame, text: str) -> DataFrame:
         """Each row once per distinct ``term`` in its ``text``, without the text."""
@@ -64,6 +69,5 @@ class Dictionary:
 
     def _phrases_by_length(self, text: str) -> Column:
         """Per term length, the phrase at each place where a term could start; empty where none fits."""
-        lengths = [row.tokens for row in self._terms.select("tokens").distinct().collect()]
-        patterns = [f"{WORD_START}(?:(?=({_TOKEN}{{{length}}}){WORD_END})|)" for length in lengths]
+        patterns = [f"{WORD_START}(?:(?=({_TOKEN}{{{length}}}){WORD_END})|)" for length in self._lengths]
         return F.array(*(F.regexp_extract_all(text, F.lit(pattern), 1) for pattern in patterns))

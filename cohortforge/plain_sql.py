@@ -11,6 +11,7 @@ from pathlib import Path
 
 
 def statement_files() -> dict[str, Path]:
+    """The files of all statements, by name."""
     return {path.stem: path for path in sorted(Path(__file__).parent.glob("**/sql/*.sql"))}
 
 

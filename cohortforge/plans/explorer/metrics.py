@@ -50,6 +50,7 @@ def headline(mart: DataFrame, selections: Selections) -> DataFrame:
 
 
 def patients_by_stage(mart: DataFrame, selections: Selections) -> DataFrame:
+    """Per selection and selected stage, the distinct patients with any diagnosis of that stage."""
     counts = mart.groupBy("ajcc_stage").agg(F.count_distinct("patient_id").alias("patients"))
     return per_selection(counts, selections).select("selection", "ajcc_stage", "patients")
 

@@ -1,8 +1,4 @@
-"""Entry points of the explorer's queries.
-
-Where the data folder is a warehouse with a built cohort mart, they read that table. Otherwise they derive
-its rows from the extractions.
-"""
+"""Entry points of the explorer's queries."""
 
 from __future__ import annotations
 
@@ -10,10 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cohortforge.functions.stages import ADVANCED_STAGES, EARLY_STAGES
 from cohortforge.operators.rows import where_present
+from cohortforge.plans.derived import read_mart
 from cohortforge.plans.explorer import metrics, sketches
 from cohortforge.plans.explorer.metrics import Selections
-from cohortforge.plans.marts.build import COHORT_MART
-from cohortforge.plans.marts.facts import mart_rows
 from cohortforge.sources.inputs import read_table
 from cohortforge.sources.warehouse import Warehouse
 
@@ -27,36 +22,36 @@ ESTIMATE_SELECTIONS: Selections = {**CHART_SELECTIONS, "early": EARLY_STAGES}
 
 def explorer_stage_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the stages that the stage filter offers, in order."""
-    return metrics.stage_list(_mart(spark, data_dir, coded=False))
+    return metrics.stage_list(read_mart(spark, data_dir, coded=False))
 
 
 def explorer_headline(spark: SparkSession, data_dir: str, selections: Selections = HEADLINE_SELECTIONS) -> DataFrame:
     """Count the patients, primary sites and stages of each stage selection."""
-    return metrics.headline(_mart(spark, data_dir, coded=False), selections)
+    return metrics.headline(read_mart(spark, data_dir, coded=False), selections)
 
 
 def explorer_patients_by_stage(
     spark: SparkSession, data_dir: str, selections: Selections = CHART_SELECTIONS
 ) -> DataFrame:
     """Count the patients who have ever had each selected stage."""
-    return metrics.patients_by_stage(_mart(spark, data_dir, coded=False), selections)
+    return metrics.patients_by_stage(read_mart(spark, data_dir, coded=False), selections)
 
 
 def explorer_top_treatments(
     spark: SparkSession, data_dir: str, selections: Selections = CHART_SELECTIONS, top: int = 15
 ) -> DataFrame:
     """Rank the most frequent treatments of each stage selection."""
-    return metrics.top_treatments(_mart(spark, data_dir), selections, top)
+    return metrics.top_treatments(read_mart(spark, data_dir), selections, top)
 
 
 def explorer_fill_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report how much of the whole mart has a primary site and a stage."""
-    return metrics.fill_rates(_mart(spark, data_dir))
+    return metrics.fill_rates(read_mart(spark, data_dir))
 
 
 def explorer_count_cube(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Store exact patient counts for every combination of site code, stage and sex, with subtotals."""
-    cube = metrics.count_cube(_mart(spark, data_dir), read_table(spark, data_dir, "demographics"))
+    cube = metrics.count_cube(read_mart(spark, data_dir), read_table(spark, data_dir, "demographics"))
     return (warehouse or Warehouse.scratch(spark)).replace(COUNT_CUBE, cube)
 
 
@@ -65,17 +60,14 @@ def approx_cohort_patients(
     data_dir: str,
     warehouse: Warehouse | None = None,
     selections: Selections = ESTIMATE_SELECTIONS,
+    reuse: bool = False,
 ) -> DataFrame:
-    """Store a patient sketch per site and stage, and estimate each selection's patients from them."""
-    summaries = sketches.patient_sketches(where_present(read_table(spark, data_dir, "note_extractions"), "patient_id"))
-    stored = (warehouse or Warehouse.scratch(spark)).replace(PATIENT_SKETCHES, summaries)
-    return sketches.estimate_patients(stored, selections)
-
-
-def _mart(spark: SparkSession, data_dir: str, coded: bool = True) -> DataFrame:
-    """Coding only adds a column and repeats rows, so distinct counts can do without it."""
-    stored = Warehouse(spark, data_dir).table(COHORT_MART)
-    if stored.exists():
-        return stored.read()
-    extractions = where_present(read_table(spark, data_dir, "note_extractions"), "patient_id")
-    return mart_rows(extractions, read_table(spark, data_dir, "site_codes")) if coded else extractions
+    """Store a patient sketch per site and stage, and estimate each selection's patients from them.
+
+    With ``reuse``, the sketches that an earlier run stored answer, and no extraction is read.
+    """
+    warehouse = warehouse or Warehouse.scratch(spark)
+    if not reuse:
+        extractions = where_present(read_table(spark, data_dir, "note_extractions"), "patient_id")
+        warehouse.replace(PATIENT_SKETCHES, sketches.patient_sketches(extractions))
+    return sketches.estimate_patients(warehouse.read(PATIENT_SKETCHES), selections)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -9,12 +11,8 @@ from cohortforge.functions.stages import STAGES
 from cohortforge.functions.text import folded
 from cohortforge.operators.joins import join_lookup
 from cohortforge.operators.rows import literal_rows, where_present
-from cohortforge.plans.extraction.replies import (
-    DISEASE_FIELDS,
-    latest_replies,
-    with_reply_fields,
-    without_code_fences,
-)
+from cohortforge.plans.extraction.replies import DISEASE_FIELDS, reply_fields_by_note
+from cohortforge.plans.extraction.rules import Extractor
 
 
 def score(extractions: DataFrame, gold: DataFrame) -> DataFrame:
@@ -23,7 +21,7 @@ def score(extractions: DataFrame, gold: DataFrame) -> DataFrame:
     A fact is a note's value in a field. Notes with conflicting rows have several, and nulls give none.
     """
     gold = where_present(gold, "note_id")
-    predicted = join_lookup(extractions, gold.select("note_id").distinct(), ["note_id"], "left_semi")
+    predicted = _labelled(extractions, gold)
     facts = _side_by_side(gold, predicted, "is_gold").unpivot(["note_id", "is_gold"], None, "field", "value")
     counts = (
         where_present(facts, "value")
@@ -47,6 +45,19 @@ def score(extractions: DataFrame, gold: DataFrame) -> DataFrame:
     return lines.join(counts, "field_name", "left").fillna(0).withColumns(scores)
 
 
+def compare_methods(
+    extractions: DataFrame, notes: DataFrame, replies: DataFrame, by_rules: Extractor, gold: DataFrame
+) -> DataFrame:
+    """The :func:`score` of each ``method``: the stored extractions, the recorded replies and the rules.
+
+    Only labelled notes are parsed and searched, since no other note affects a score.
+    """
+    labelled = _labelled(notes, gold)
+    methods = {"stored": extractions, "replies": reply_fields_by_note(labelled, replies), "rules": by_rules(labelled)}
+    scores = [score(found, gold).select(F.lit(method).alias("method"), "*") for method, found in methods.items()]
+    return reduce(DataFrame.union, scores)
+
+
 def stage_confusion(extractions: DataFrame, gold: DataFrame) -> DataFrame:
     """How often each labelled stage was extracted as which, and that count's share of the labelled stage."""
 
@@ -62,10 +73,7 @@ def stage_confusion(extractions: DataFrame, gold: DataFrame) -> DataFrame:
 
 def refresh_changes(extractions: DataFrame, notes: DataFrame, replies: DataFrame) -> DataFrame:
     """The fields of already extracted notes that a refresh from ``replies`` would gain, lose or change."""
-    answered = where_present(notes, "note_id").select("note_id").distinct().join(
-        latest_replies(replies), "note_id", "left"
-    )
-    fresh = with_reply_fields(answered.withColumn("raw_json", without_code_fences(F.col("reply_text"))), "raw_json")
+    fresh = reply_fields_by_note(notes, replies)
     is_old = F.col("is_old")
 
     def comparison(field: str) -> Column:
@@ -87,6 +95,10 @@ def refresh_changes(extractions: DataFrame, notes: DataFrame, replies: DataFrame
     )
 
 
+def _labelled(rows: DataFrame, gold: DataFrame) -> DataFrame:
+    return join_lookup(rows, gold.select("note_id").distinct(), ["note_id"], "left_semi")
+
+
 def _side_by_side(first: DataFrame, second: DataFrame, is_first: str) -> DataFrame:
     """The folded disease fields of both tables, with a flag for the rows of the first."""
     fields = ["note_id", *(folded(field).alias(field) for field in DISEASE_FIELDS)]

@@ -83,10 +83,20 @@ def extract_new_notes_only(
     return appended.select("note_id", "patient_id", "is_parsed", *replies.DISEASE_FIELDS)
 
 
-def extract_fields_by_rules(spark: SparkSession, data_dir: str, extractor: rules.Extractor | None = None) -> DataFrame:
-    """Read site, stage and TNM from every note by fixed rules, or by another ``extractor`` such as a model."""
+def extract_fields_by_rules(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: Warehouse | None = None,
+    run_time: datetime = DEFAULT_RUN_TIME,
+    extractor: rules.Extractor | None = None,
+) -> DataFrame:
+    """Read site, stage and TNM from every note by fixed rules, or by another ``extractor`` such as a model.
+
+    Given a ``warehouse``, the result replaces its extraction table, so that marts can be built without a model.
+    """
     extractor = extractor or rules.rule_extractor(read_table(spark, data_dir, "site_codes"))
-    return rules.extract_fields(read_texts(spark, data_dir, "raw_clinical_notes"), extractor)
+    fields = rules.extract_fields(read_texts(spark, data_dir, "raw_clinical_notes"), extractor)
+    return replies.replace_with_fields(fields, warehouse, run_time) if warehouse else fields
 
 
 def answer_stage_question(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -121,6 +131,13 @@ def score_extractions_against_gold(spark: SparkSession, data_dir: str) -> DataFr
     return evaluation.score(*read_tables(spark, data_dir, "note_extractions", "gold_labels"))
 
 
+def compare_extraction_methods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score stored extractions, recorded replies and the rules on the same labels, to choose among them."""
+    tables = read_tables(spark, data_dir, "note_extractions", "raw_clinical_notes", "model_replies")
+    by_rules = rules.rule_extractor(read_table(spark, data_dir, "site_codes"))
+    return evaluation.compare_methods(*tables, by_rules, read_table(spark, data_dir, "gold_labels"))
+
+
 def gold_stage_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tabulate labelled against extracted stages, to see which get mixed up."""
     return evaluation.stage_confusion(*read_tables(spark, data_dir, "note_extractions", "gold_labels"))

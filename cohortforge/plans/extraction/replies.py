@@ -49,6 +49,13 @@ def with_reply_fields(rows: DataFrame, text: str) -> DataFrame:
     return compute_once(parsed, "_fields", fields).select(*parsed.columns, "_fields.*")
 
 
+def reply_fields_by_note(notes: DataFrame, replies: DataFrame) -> DataFrame:
+    """Per distinct note id, the fields that a refresh from the recorded ``replies`` would give it."""
+    note_ids = where_present(notes, "note_id").select("note_id").distinct()
+    answered = note_ids.join(latest_replies(replies), "note_id", "left")
+    return with_reply_fields(answered.withColumn("raw_json", without_code_fences(F.col("reply_text"))), "raw_json")
+
+
 def to_extractions(answered: DataFrame, run_time: datetime) -> DataFrame:
     """Rows of the extraction table for notes with their ``reply_text``. Absent lists become empty."""
     cleaned = answered.select("note_id", "patient_id", without_code_fences(F.col("reply_text")).alias("raw_json"))
@@ -68,13 +75,24 @@ def refresh(notes: DataFrame, replies: DataFrame, warehouse: Warehouse, run_time
     return warehouse.replace(EXTRACTIONS, to_extractions(answered, run_time))
 
 
+def without_replies(extractions: DataFrame) -> DataFrame:
+    """Extractions that have no kept reply, such as earlier or rule-made ones, as rows of the extraction table."""
+    reply_columns = {"raw_json": "string", "parsed": "variant", "is_parsed": "boolean"}
+    return extractions.withColumns({name: F.lit(None).cast(kind) for name, kind in reply_columns.items()})
+
+
 def adopt_extractions(extractions: DataFrame, warehouse: Warehouse) -> None:
-    """Start a missing extraction table from earlier extractions, whose replies weren't kept."""
+    """Start a missing extraction table from earlier extractions."""
     table = warehouse.table(EXTRACTIONS)
     if not table.exists():
-        reply_columns = {"raw_json": "string", "parsed": "variant", "is_parsed": "boolean"}
-        unknown = {name: F.lit(None).cast(kind) for name, kind in reply_columns.items()}
-        table.append(extractions.withColumns(unknown), "history")
+        table.append(without_replies(extractions), "history")
+
+
+def replace_with_fields(fields: DataFrame, warehouse: Warehouse, run_time: datetime) -> DataFrame:
+    """Replace the extraction table with the disease ``fields`` of notes, which list no treatments or biomarkers."""
+    lists = dict.fromkeys(LIST_KEYS, F.array().cast("array<string>"))
+    extractions = fields.withColumns({**lists, "extracted_at": wall_clock(run_time)})
+    return warehouse.replace(EXTRACTIONS, without_replies(extractions)).select(*fields.columns)
 
 
 def extract_new(notes: DataFrame, replies: DataFrame, warehouse: Warehouse, run_time: datetime) -> DataFrame:

@@ -1,7 +1,8 @@
 WITH sides AS (
     SELECT true AS is_gold, note_id, primary_site, ajcc_stage, tnm_stage FROM gold_labels WHERE note_id IS NOT NULL
     UNION ALL
-    SELECT false, note_id, primary_site, ajcc_stage, tnm_stage FROM note_extractions SEMI JOIN gold_labels USING (note_id)
+    SELECT false, note_id, primary_site, ajcc_stage, tnm_stage
+    FROM note_extractions SEMI JOIN gold_labels USING (note_id)
 ), facts AS (
     SELECT field, bool_or(is_gold) AS labelled, bool_or(NOT is_gold) AS predicted
     FROM sides UNPIVOT (value FOR field IN (primary_site, ajcc_stage, tnm_stage))

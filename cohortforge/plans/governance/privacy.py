@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortforge.functions.text import whole_phrase_in_any_case
+from cohortforge.functions.text import folded, whole_phrase_in_any_case
 from cohortforge.operators.joins import join_lookup
+from cohortforge.operators.rows import compute_once
+from cohortforge.operators.terms import Dictionary
 
 NOTES = "release.clinical_notes"
 REGISTER = "release.demographics"
@@ -27,6 +29,7 @@ _NAME_COLUMNS = ("given_name", "family_name")
 
 
 def patient_token(salt: str) -> Column:
+    """The salted hash that stands for ``patient_id`` in released tables."""
     return F.sha2(F.concat(F.lit(salt), "patient_id"), 256).alias("patient_token")
 
 
@@ -43,6 +46,18 @@ def mask_notes(notes: DataFrame, demographics: DataFrame, salt: str) -> DataFram
     )
 
 
+def names_left(masked: DataFrame, demographics: DataFrame) -> DataFrame:
+    """The masked notes that still hold a given or family name of the register, with how many different ones.
+
+    Masking knows only the name of a note's own patient, so it misses relatives and misfiled notes. The
+    names themselves are not returned.
+    """
+    names = demographics.select(F.explode(F.array(*map(folded, _NAME_COLUMNS))).alias("term"))
+    texts = compute_once(masked, "text", F.lower("masked_text")).select("note_id", "text")
+    found = Dictionary(names).find_all(texts, "text")
+    return found.groupBy("note_id").agg(F.count_distinct("term").alias("names_left"))
+
+
 def generalize_register(demographics: DataFrame, salt: str, min_group_size: int) -> DataFrame:
     """The register without direct identifiers, flagging those whom few others resemble."""
     decade = (F.floor(F.year("birth_date") / 10) * 10).cast("int")

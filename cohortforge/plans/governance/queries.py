@@ -48,6 +48,12 @@ def deidentify_notes(
     return (warehouse or Warehouse.scratch(spark)).replace(privacy.NOTES, masked)
 
 
+def audit_masked_notes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the notes that would still name a registered person after masking, to hold them back from a release."""
+    notes, register = read_texts(spark, data_dir, "raw_clinical_notes"), read_table(spark, data_dir, "demographics")
+    return privacy.names_left(privacy.mask_notes(notes, register, DEFAULT_SALT), register)
+
+
 def deidentify_demographics(
     spark: SparkSession,
     data_dir: str,

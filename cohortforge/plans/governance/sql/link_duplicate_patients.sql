@@ -5,7 +5,8 @@ WITH RECURSIVE details AS (
            nullif(lower(trim(family_name, ' ')), '') AS family_name
     FROM demographics
 ), one_way (a, b) AS (
-    SELECT one.patient_id, other.patient_id FROM details AS one JOIN details AS other ON one.merged_into = other.patient_id
+    SELECT one.patient_id, other.patient_id
+    FROM details AS one JOIN details AS other ON one.merged_into = other.patient_id
     UNION
     SELECT one.patient_id, other.patient_id
     FROM details AS one JOIN details AS other USING (born)

@@ -22,6 +22,7 @@ ALERT_TEXT = "Rejected file with bad name: %s. Expected lab_results_YYYYMMDD_<id
 
 
 def is_well_named(path: str) -> Column:
+    """Whether the last segment of the column ``path`` follows the naming rule."""
     return last_path_segment(path).rlike(rf"\A{FILE_NAME_PATTERN}\z")
 
 

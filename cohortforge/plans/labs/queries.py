@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from cohortforge.functions.times import wall_clock
 from cohortforge.operators.layout import cluster_by
+from cohortforge.plans.derived import read_staged_labs
 from cohortforge.plans.labs import staging, statistics, tuning
 from cohortforge.sources.inputs import read_table, read_tables
 from cohortforge.sources.warehouse import Warehouse
@@ -42,18 +43,22 @@ def upsert_lab_corrections(
 
 def lab_counts_by_substring(spark: SparkSession, data_dir: str, fragment: str = "psa") -> DataFrame:
     """Count each known patient's staged labs whose name contains ``fragment``; this reads every file."""
-    landed, extractions = read_tables(spark, data_dir, "raw_lab_results", "note_extractions")
-    return tuning.lab_counts(staging.staged_labs(landed), extractions, F.lower("test_name").contains(fragment.lower()))
+    named = read_staged_labs(spark, data_dir).where(F.lower("test_name").contains(fragment.lower()))
+    return tuning.lab_counts(named, read_table(spark, data_dir, "note_extractions"))
 
 
 def lab_counts_on_clustered_table(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, test_name: str = "PSA"
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, test_name: str = "PSA", reuse: bool = False
 ) -> DataFrame:
-    """Store the staged labs clustered by test, and count each known patient's labs of exactly one name."""
-    landed, extractions = read_tables(spark, data_dir, "raw_lab_results", "note_extractions")
-    clustered = cluster_by(staging.staged_labs(landed), ["test_name"])
-    stored = (warehouse or Warehouse.scratch(spark)).replace(tuning.CLUSTERED, clustered)
-    return tuning.lab_counts(stored, extractions, F.col("test_name") == test_name)
+    """Store the staged labs clustered by test, and count each known patient's labs of exactly one name.
+
+    With ``reuse``, the clustered table that an earlier run stored answers.
+    """
+    warehouse = warehouse or Warehouse.scratch(spark)
+    if not reuse:
+        warehouse.replace(tuning.CLUSTERED, cluster_by(read_staged_labs(spark, data_dir), ["test_name"]))
+    named = warehouse.read(tuning.CLUSTERED).where(F.col("test_name") == test_name)
+    return tuning.lab_counts(named, read_table(spark, data_dir, "note_extractions"))
 
 
 def profile_clustering_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,12 +66,9 @@ def profile_clustering_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return tuning.key_profiles(*read_tables(spark, data_dir, "raw_lab_results", "demographics"))
 
 
-def compare_lab_layouts(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, test_name: str = "PSA"
-) -> DataFrame:
-    """Store the lab table in several layouts and report how much of each a lookup of one test must read."""
-    landed = read_table(spark, data_dir, "raw_lab_results")
-    return tuning.compare_layouts(landed, warehouse or Warehouse.scratch(spark), test_name)
+def compare_lab_layouts(spark: SparkSession, data_dir: str, test_name: str = "PSA", files: int = 16) -> DataFrame:
+    """Work out for several layouts of the lab table how many files a lookup of one test would have to read."""
+    return tuning.compare_layouts(read_table(spark, data_dir, "raw_lab_results"), test_name, files)
 
 
 def lab_arrival_lag(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,9 +86,9 @@ def derive_lab_normal_ranges(spark: SparkSession, data_dir: str, deviations: flo
     return statistics.usual_ranges(read_table(spark, data_dir, "raw_lab_results"), deviations)
 
 
-def lab_trends(spark: SparkSession, data_dir: str, min_days: int = 3) -> DataFrame:
+def lab_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure the yearly change of each patient's values of each test, such as a rising tumor marker."""
-    return statistics.trends(read_table(spark, data_dir, "raw_lab_results"), min_days)
+    return statistics.trends(read_table(spark, data_dir, "raw_lab_results"))
 
 
 def latest_lab_panel(spark: SparkSession, data_dir: str, tests: Sequence[str] = statistics.PANEL_TESTS) -> DataFrame:

@@ -1,0 +1,14 @@
+WITH layouts (clustered_by, value, test_name) AS (
+    SELECT '_loaded_at', _loaded_at::varchar, test_name FROM raw_lab_results
+    UNION ALL SELECT 'patient_id', patient_id, test_name FROM raw_lab_results
+    UNION ALL SELECT 'test_name', test_name, test_name FROM raw_lab_results
+), placed AS (
+    SELECT clustered_by,
+           (row_number() OVER (layout ORDER BY value NULLS FIRST) - 1) * 16 // count(*) OVER layout AS file_no,
+           min(test_name) OVER same_value AS low, max(test_name) OVER same_value AS high
+    FROM layouts
+    WINDOW layout AS (PARTITION BY clustered_by), same_value AS (PARTITION BY clustered_by, value)
+), files AS (
+    SELECT clustered_by, 'PSA' BETWEEN min(low) AND max(high) AS is_read FROM placed GROUP BY clustered_by, file_no
+)
+SELECT clustered_by, count(*) AS files, count(*) FILTER (is_read) AS files_read FROM files GROUP BY clustered_by

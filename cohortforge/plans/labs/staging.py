@@ -114,11 +114,10 @@ def merge_unique(batch: DataFrame, table: Table, label: str) -> None:
     """Insert the first delivery of each result id that the table lacks, so that ids stay unique."""
     if table.has(label):
         return
-    rows = batch.select("result_id", *_DELIVERY_ORDER)
+    firsts = least_per_key(batch.select("result_id", *_DELIVERY_ORDER), ["result_id"], _DELIVERY_ORDER)
     if table.exists():
-        known = with_keys_of(table.read().select("result_id"), rows, ["result_id"])
-        rows = join_lookup(rows, known, ["result_id"], "left_anti")
-    inserts = least_per_key(rows, ["result_id"], _DELIVERY_ORDER).select(
+        firsts = firsts.join(with_keys_of(table.read(), batch, ["result_id"]), "result_id", "left_anti")
+    inserts = firsts.select(
         "result_id",
         "patient_id",
         "test_name",
@@ -130,6 +129,7 @@ def merge_unique(batch: DataFrame, table: Table, label: str) -> None:
 
 
 def by_result(table: Table) -> KeyedTable:
+    """``table`` seen as one row per result id."""
     return KeyedTable(table, ["result_id"])
 
 

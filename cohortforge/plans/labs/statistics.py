@@ -69,26 +69,37 @@ def usual_ranges(labs: DataFrame, deviations: float) -> DataFrame:
     return clipped.withColumnsRenamed({name: f"{name}_value" for name in ("low", "high", "mean")})
 
 
-def trends(labs: DataFrame, min_days: int) -> DataFrame:
-    """The least-squares slope of each patient's distinct measurements of a test, if taken on enough days."""
+def trends(labs: DataFrame) -> DataFrame:
+    """The least-squares slope of each patient's distinct measurements of a test, if taken on three days or more."""
     series = ["patient_id", "test_name"]
     measurements = numeric_labs(labs, *series, "collected_at").select(*series, "collected_at", "value").distinct()
     elapsed = (F.col("collected_at") - wall_clock(_TIME_ORIGIN)).cast("decimal(18, 6)").cast("double")
     return (
-        measurements.groupBy(*series)
+        measurements.withColumns({"day": F.unix_date(F.to_date("collected_at")), "elapsed": elapsed})
+        .groupBy(*series)
         .agg(
-            F.count_distinct(F.to_date("collected_at")).alias("days"),
+            _has_three_values(F.col("day")).alias("enough_days"),
             F.count("*").alias("measurements"),
             F.min("collected_at").alias("first_at"),
             F.max("collected_at").alias("last_at"),
             F.avg("value").alias("mean_value"),
-            (F.regr_slope("value", elapsed) * (SECONDS_PER_DAY * DAYS_PER_YEAR)).alias("slope_per_year"),
+            (F.regr_slope("value", "elapsed") * (SECONDS_PER_DAY * DAYS_PER_YEAR)).alias("slope_per_year"),
         )
-        .where(F.col("days") >= min_days)
-        .drop("days")
+        .where("enough_days")
+        .drop("enough_days")
     )
 
 
+def _has_three_values(number: Column) -> Column:
+    """Whether a group has three distinct integers, without the extra shuffle of ``count_distinct``.
+
+    It has if one lies strictly between the least and the greatest: the sum of (x - low)(high - x) is above 0.
+    """
+    x = number.cast("decimal(10, 0)")
+    low, high = F.min(x), F.max(x)
+    return (low + high) * F.sum(x) - F.sum(x * x) - F.count(x) * low * high > 0
+
+
 def latest_panel(labs: DataFrame, tests: Sequence[str]) -> DataFrame:
     """One row per patient with a column per test. Of results collected together, a correction wins."""
     used = numeric_labs(labs.where(F.col("test_name").isin(*tests)), "patient_id", "collected_at")

@@ -15,6 +15,7 @@ HELD_OUT_ENDINGS = ("0", "5")
 
 
 def is_held_out() -> Column:
+    """Whether ``note_id`` belongs to the notes that are kept for measuring."""
     return F.substring("note_id", -1, 1).isin(*HELD_OUT_ENDINGS)
 
 

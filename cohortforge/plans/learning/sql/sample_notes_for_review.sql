@@ -1,6 +1,7 @@
 WITH candidates AS (
     SELECT note_id,
-           coalesce(arg_max(ajcc_stage, list_position(['I', 'II', 'IIA', 'IIB', 'III', 'IIIA', 'IIIB', 'IV'], ajcc_stage)),
+           coalesce(arg_max(ajcc_stage,
+                            list_position(['I', 'II', 'IIA', 'IIB', 'III', 'IIIA', 'IIIB', 'IV'], ajcc_stage)),
                     'other') AS stratum
     FROM note_extractions ANTI JOIN gold_labels USING (note_id)
     WHERE note_id IS NOT NULL

@@ -49,11 +49,6 @@ def cohort_mart(open_versions: DataFrame, diagnosis_fact: DataFrame) -> DataFram
     return rows.select("patient_id", *CLINICAL_COLUMNS, "patient_version_from")
 
 
-def mart_rows(extractions: DataFrame, site_codes: DataFrame) -> DataFrame:
-    """The rows of the cohort mart without its version column, for readers that need no dimension."""
-    return where_present(diagnoses(extractions, site_codes), "patient_id")
-
-
 def with_lab_counts(mart: DataFrame, labs: DataFrame) -> DataFrame:
     """Add each patient's ``lab_count``. Labs are counted first, so they never multiply mart rows."""
     counts = labs.groupBy("patient_id").agg(F.count("*").alias("lab_count"))

@@ -48,10 +48,12 @@ def states_by_run(extractions: DataFrame, since: datetime | None = None) -> Data
 
 
 def patient_dimension(warehouse: Warehouse) -> Dimension:
+    """The stored dimension; a change of a patient's site, stage or TNM opens a version."""
     return Dimension(warehouse, DIMENSION, ["patient_id"], DISEASE_FIELDS)
 
 
 def latest_run(extractions: DataFrame) -> datetime | None:
+    """The time of the newest extraction run; None without extractions."""
     return extractions.agg(F.max("extracted_at")).first()[0]
 
 

@@ -11,13 +11,14 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cohortforge.operators.rows import where_present
 from cohortforge.plans import DEFAULT_RUN_TIME
+from cohortforge.plans.derived import read_diagnoses, read_mart, read_staged_labs
 from cohortforge.plans.extraction import replies
-from cohortforge.plans.labs.staging import staged_labs
 from cohortforge.plans.marts import build, facts, patients
 from cohortforge.schemas import SOURCE_TABLES
 from cohortforge.session import run_together
-from cohortforge.sources.inputs import is_delivered, read_table, read_tables, read_texts
+from cohortforge.sources.inputs import is_delivered, read_table, read_texts
 from cohortforge.sources.seeds import read_seed
 from cohortforge.sources.warehouse import Warehouse
 
@@ -63,11 +64,10 @@ def build_cohort_mart(
 
 def cohort_mart_with_lab_counts(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Build the variant of the cohort mart that carries each patient's number of staged lab results."""
-    extractions, site_codes, landed = read_tables(spark, data_dir, "note_extractions", "site_codes", "raw_lab_results")
-    mart = facts.mart_rows(extractions, site_codes).select(
+    mart = where_present(read_diagnoses(spark, data_dir), "patient_id").select(
         "patient_id", "diagnosis_id", "primary_site_code", "ajcc_stage"
     )
-    counted = facts.with_lab_counts(mart, staged_labs(landed))
+    counted = facts.with_lab_counts(mart, read_staged_labs(spark, data_dir))
     return (warehouse or Warehouse.scratch(spark)).replace(build.COHORT_MART_WITH_LABS, counted)
 
 
@@ -75,9 +75,8 @@ def check_cohort_marts(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, strict: bool = False
 ) -> DataFrame:
     """Run the five data tests on the diagnosis fact and the cohort mart, and report each."""
-    tables = read_tables(spark, data_dir, "note_extractions", "site_codes")
     warehouse = warehouse or Warehouse.scratch(spark)
-    outcome = build.run_data_tests(facts.diagnoses(*tables), facts.mart_rows(*tables), warehouse)
+    outcome = build.run_data_tests(read_diagnoses(spark, data_dir), read_mart(spark, data_dir), warehouse)
     if strict:
         outcome.raise_on_failure()
     return outcome.report

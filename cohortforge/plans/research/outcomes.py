@@ -57,6 +57,7 @@ def follow_up(staged: DataFrame, demographics: DataFrame, until: date) -> DataFr
 
 
 def survival_curves(followed: DataFrame) -> DataFrame:
+    """A Kaplan-Meier curve per first stage, with a row for each day on which some follow-up ends."""
     return kaplan_meier(followed, "first_stage").withColumnRenamed("duration", "day_no")
 
 

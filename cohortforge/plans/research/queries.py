@@ -6,8 +6,8 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cohortforge.plans.derived import read_mart
 from cohortforge.plans.ingest.pathology import dated_reports
-from cohortforge.plans.marts.facts import mart_rows
 from cohortforge.plans.research import cohorts, course, outcomes, patterns, timeline
 from cohortforge.sources.inputs import read_table, read_tables, read_texts
 from cohortforge.sources.warehouse import Warehouse
@@ -111,7 +111,7 @@ def match_control_patients(
 
 def biomarker_rates_by_site(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare how common each biomarker finding is at each site with the whole cohort."""
-    return patterns.biomarker_rates(mart_rows(*read_tables(spark, data_dir, "note_extractions", "site_codes")))
+    return patterns.biomarker_rates(read_mart(spark, data_dir))
 
 
 def frequent_regimens(
@@ -131,4 +131,5 @@ def _followed(spark: SparkSession, data_dir: str, until: date) -> DataFrame:
 
 
 def _screened(spark: SparkSession, data_dir: str, criteria: cohorts.StudyCriteria) -> DataFrame:
-    return cohorts.screen(*read_tables(spark, data_dir, "note_extractions", "raw_lab_results", "demographics"), criteria)
+    tables = read_tables(spark, data_dir, "note_extractions", "raw_lab_results", "demographics")
+    return cohorts.screen(*tables, criteria)

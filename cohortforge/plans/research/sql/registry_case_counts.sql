@@ -5,7 +5,8 @@ WITH cases AS (
     GROUP BY ALL
 )
 SELECT diagnosis_year, organ_code, if(upper(sex) IN ('F', 'M'), upper(sex), 'U') AS sex,
-       if(diagnosis_year - year(birth_date) BETWEEN 0 AND 110, (diagnosis_year - year(birth_date)) // 10 * 10, NULL)::int
+       if(diagnosis_year - year(birth_date) BETWEEN 0 AND 110,
+          (diagnosis_year - year(birth_date)) // 10 * 10, NULL)::int
            AS age_band,
        count(*) AS cases
 FROM cases LEFT JOIN demographics USING (patient_id)

@@ -1,5 +1,6 @@
 WITH days AS (
-    SELECT *, coalesce(note_date - lag(note_date) OVER (PARTITION BY patient_id, treatment ORDER BY note_date) > 120, true)
+    SELECT *, lag(note_date) OVER (PARTITION BY patient_id, treatment ORDER BY note_date) AS date_before,
+           coalesce(note_date - date_before > 120, true)
               AS starts
     FROM (SELECT DISTINCT patient_id, note_date, lower(trim(unnest(treatments), ' ')) AS treatment
           FROM ${dated_extractions})

@@ -61,6 +61,7 @@ def split_csv(files: DataFrame, layout: Layout, required: Sequence[str] = ()) ->
 
 
 def good_records(records: DataFrame) -> DataFrame:
+    """The records to load."""
     return records.where(F.col("reject_reason").isNull())
 
 

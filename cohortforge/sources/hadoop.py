@@ -7,6 +7,7 @@ from pyspark.sql import SparkSession
 
 
 def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``."""
     file_system, location = _locate(spark, path)
     return file_system.exists(location)
 
@@ -29,7 +30,7 @@ def matching_names(spark: SparkSession, pattern: str) -> list[str]:
     paths = _java(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(file_system.globStatus(location))
     if not paths:
         return []
-    # Fetched as one text, since each entry would otherwise take a round trip to the JVM.
+    # Fetched as one text, since each entry would otherwise take a call into the JVM.
     listing = _java(spark, "org.apache.commons.lang3.ArrayUtils").toString(paths)
     return sorted(listing[1:-1].replace(f"{paths[0].getParent()}/", "").split(","))
 

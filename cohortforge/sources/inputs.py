@@ -43,6 +43,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str, *, stream: bool =
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
+    """Several source tables, in the order named."""
     return [read_table(spark, data_dir, name) for name in names]
 
 

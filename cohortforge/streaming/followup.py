@@ -24,6 +24,7 @@ _SPECIMEN = ("patient_id", "collected_at")
 
 
 def followups(warehouse: Warehouse) -> KeyedTable:
+    """The stored follow-ups, one row per specimen."""
     return KeyedTable(warehouse.table(FOLLOWUPS), _SPECIMEN)
 
 

@@ -24,7 +24,8 @@ def landing(records: DataFrame, warehouse: Warehouse, enforce_names: bool = Fals
     A badly named file is loaded all the same, unless ``enforce_names`` is set.
     """
     admitted = records.where(arrivals.is_well_named("file_path")) if enforce_names else records
-    return Stream("lab_landing", admitted, partial(append_outputs, labs.landing_outputs("stream"), warehouse), warehouse)
+    land = partial(append_outputs, labs.landing_outputs("stream"), warehouse)
+    return Stream("lab_landing", admitted, land, warehouse)
 
 
 def newly_landed(warehouse: Warehouse) -> DataFrame:

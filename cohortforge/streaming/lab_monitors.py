@@ -27,6 +27,7 @@ _RECEIPT_ORDER = ("_loaded_at", "collected_at", "value")
 
 
 def daily_stats(warehouse: Warehouse) -> KeyedTable:
+    """The stored statistics, one row per day and test."""
     return KeyedTable(warehouse.table(DAILY_STATS), ["collection_date", "test_name"])
 
 
@@ -78,7 +79,7 @@ def delta_alerts(landed: DataFrame, warehouse: Warehouse, factor: float) -> Stre
         rows = batch.withColumn("is_new", F.lit(True))
         if last_values.table.exists():
             rows = rows.unionByName(last_values.rows_for(batch).withColumn("is_new", F.lit(False)))
-        # Exact copies are dropped here; a copy of the row before it can't raise an alert.
+        # Exact copies may be dropped here; a copy of the row before it can't raise an alert.
         ordered = with_previous(rows, _SERIES, ["is_new", *_RECEIPT_ORDER], "value")
         with cached(ordered.where(is_alert | F.col("is_last"))) as findings:
             alerts = findings.where(is_alert).select(

@@ -24,6 +24,7 @@ _DELIVERY_ORDER = ("arrived_at", "_file", "note_date", "patient_id")
 
 
 def streamed_extractions(warehouse: Warehouse) -> KeyedTable:
+    """The stored extractions, one row per note."""
     return KeyedTable(warehouse.table(EXTRACTIONS), ["note_id"])
 
 

@@ -73,7 +73,8 @@ def land_labs_by_both_paths(spark: SparkSession, data_dir: str, warehouse: Wareh
     warehouse = warehouse or Warehouse.scratch(spark)
     files = labs.in_folders(list_files(spark, data_dir, "lab_files"), labs.BATCH_FOLDER)
     records = labs.in_folders(read_csv_records(spark, data_dir, "lab_files", LAB_CSV), labs.BATCH_FOLDER)
-    run_together(spark, _lab_landing(spark, data_dir, warehouse).run, lambda: labs.land_batch(files, records, warehouse))
+    stream = _lab_landing(spark, data_dir, warehouse)
+    run_together(spark, stream.run, lambda: labs.land_batch(files, records, warehouse))
     return labs.path_summary(warehouse.read(labs.LANDING))
 
 

@@ -56,7 +56,10 @@ def add_rows(data_dir: str | Path, name: str, rows: Iterable[Mapping | Sequence]
     records = [row if isinstance(row, Mapping) else dict(zip(schema.names, row)) for row in rows]
     folder = Path(data_dir, f"{name}.parquet")
     folder.mkdir(parents=True, exist_ok=True)
-    pq.write_table(pa.Table.from_pylist(records, schema), folder / f"{uuid.uuid4().hex}.parquet")
+    # Hidden while it is written, so that a running stream never sees half a file.
+    draft = folder / "_draft"
+    pq.write_table(pa.Table.from_pylist(records, schema), draft)
+    draft.rename(folder / f"{uuid.uuid4().hex}.parquet")
 
 
 def add_files(data_dir: str | Path, name: str, files: Iterable[Mapping]) -> None:

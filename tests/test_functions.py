@@ -22,8 +22,8 @@ def check(spark):
 
 def test_only_plain_finite_numbers_are_numbers(check):
     accepted = {"4.2": 4.2, "+.8": 0.8, "7.": 7.0, "-1e3": -1000.0, " 5.1  ": 5.1, "1.2E+1": 12.0, "007": 7.0}
-    rejected = ["3+", "2d", "1f", "NaN", "Infinity", "1e999", "1,250", "1_000", "0x1p1", ".", "1e", "1\n", "٣", "", None]
-    check(casts.strict_number, accepted | dict.fromkeys(rejected))
+    rejected = ["3+", "2d", "1f", "NaN", "Infinity", "1e999", "1,250", "1_000", "0x1p1", ".", "1e", "1\n", "٣", ""]
+    check(casts.strict_number, accepted | dict.fromkeys([*rejected, None]))
 
 
 def test_only_real_iso_dates_are_dates(check):

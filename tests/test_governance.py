@@ -11,7 +11,7 @@ from cohortforge.plans.governance import privacy, queries
 from cohortforge.plans.ingest.arrivals import FILE_NAME_PATTERN
 from cohortforge.sources.inputs import read_table
 from tests import brute_force
-from tests.support import assert_matches_sql, assert_same_rows, table_rows
+from tests.support import add_rows, assert_matches_sql, assert_same_rows, table_rows
 
 PATTERNS = {
     "[EMAIL]": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9.-]+\.[A-Za-z]{2,}",
@@ -44,6 +44,19 @@ def test_notes_are_masked_as_by_plain_patterns(spark, odd_dir, warehouse):
     assert_same_rows(warehouse.read(privacy.NOTES), expected)
 
 
+def test_names_that_masking_misses_are_found(spark, data_dir):
+    # These people and notes are made up for the test.
+    add_rows(data_dir, "demographics", [("K1", 1, "Ann", "Van Åsen "), ("K2", 2, "Bo", None), ("K3", 3, "", "Li")])
+    notes = [
+        ("own name", "K1", None, "Ann van Åsen has a liver lesion."),
+        ("relative", "K1", None, "Ann came with BO Li; Bo took notes."),
+        ("misfiled", None, None, "Re: VAN ÅSEN"),
+        ("no text", "K2", None, None),
+    ]
+    add_rows(data_dir, "raw_clinical_notes", notes * 2)
+    assert_same_rows(queries.audit_masked_notes(spark, data_dir), [("relative", 2), ("misfiled", 1)])
+
+
 @pytest.mark.parametrize(
     ("job", "source", "subject"),
     [

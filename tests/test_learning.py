@@ -54,7 +54,8 @@ def test_without_training_notes_nothing_is_predicted(spark, data_dir):
     add_rows(data_dir, "raw_clinical_notes", [{"note_id": "N1", "note_text": "stage I"}, {"note_id": "N5"}])
     add_rows(data_dir, "note_extractions", [{"note_id": "N5"}])
     add_rows(data_dir, "gold_labels", [{"note_id": "N5", "ajcc_stage": "I"}])
-    assert_same_rows(queries.learn_ajcc_stage(spark, data_dir), [("N1", False, *[None] * 3), ("N5", True, "I", None, None)])
+    unpredicted = [("N1", False, None, None, None), ("N5", True, "I", None, None)]
+    assert_same_rows(queries.learn_ajcc_stage(spark, data_dir), unpredicted)
     assert_same_rows(queries.learn_extraction_errors(spark, data_dir), [("N5", None, True, True, 0.5)])
 
 
@@ -83,11 +84,13 @@ def test_clusters_are_tight_and_repeatable(spark):
 
 
 def test_fewer_distinct_profiles_than_clusters(spark, data_dir):
-    labs = [{"patient_id": patient, "test_name": test, "test_value": "0.3"} for patient in "ab" for test in PROFILE_TESTS]
+    labs = [{"patient_id": who, "test_name": test, "test_value": "0.3"} for who in "ab" for test in PROFILE_TESTS]
     add_rows(data_dir, "raw_lab_results", labs)
     assert_same_rows(queries.cluster_lab_profiles(spark, data_dir), [("a", 0, 0.0), ("b", 0, 0.0)])
 
 
-@pytest.mark.parametrize("job", [queries.learn_primary_site, queries.learn_extraction_errors, queries.cluster_lab_profiles])
+@pytest.mark.parametrize(
+    "job", [queries.learn_primary_site, queries.learn_extraction_errors, queries.cluster_lab_profiles]
+)
 def test_empty_tables(spark, empty_dir, job):
     assert job(spark, empty_dir).collect() == []

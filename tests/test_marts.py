@@ -39,14 +39,15 @@ def home(spark, tmp_path_factory):
     """One folder that is both data folder and warehouse, after a run in January and one in March."""
     folder = tmp_path_factory.mktemp("home")
     warehouse = Warehouse(spark, str(folder))
-    (folder / "seed.csv").write_text(SEED)
+    seed = folder / "seed.csv"
+    seed.write_text(SEED)
     for run_time, notes in ((JANUARY, NOTES[:4]), (MARCH, NOTES[4:])):
-        lines = [f'{note},{patient},{run_time:%Y-%m-%d},"{site}, stage {stage}"' for note, patient, site, stage, *_ in notes]
-        arrive(warehouse, "note_files", f"{run_time:%m}.csv", "\n".join(["header", *lines]))
-        keys = ("primary_site", "ajcc_stage", "tnm_stage", "treatments")
-        add_rows(folder, "model_replies", [(note[0], run_time, json.dumps(dict(zip(keys, note[2:])))) for note in notes])
+        for note_id, patient_id, *fields in notes:
+            arrive(warehouse, "note_files", f"{note_id}.csv", f"header\n{note_id},{patient_id},{run_time.date()},text")
+            reply = dict(zip(("primary_site", "ajcc_stage", "tnm_stage", "treatments"), fields))
+            add_rows(folder, "model_replies", [(note_id, run_time, json.dumps(reply))])
         ingest.load_note_files(spark, warehouse.root, warehouse, run_time)
-        marts.run_notes_to_cohort_mart(spark, warehouse.root, warehouse, run_time, str(folder / "seed.csv"), strict=True)
+        marts.run_notes_to_cohort_mart(spark, warehouse.root, warehouse, run_time, str(seed), strict=True)
     return warehouse
 
 
@@ -118,7 +119,16 @@ def test_failing_data_tests_all_run_before_the_caller_is_told(spark, odd_dir, wa
 
 def test_the_extractions_are_offered_as_a_view(spark, odd_dir, warehouse):
     marts.build_fct_diagnoses(spark, odd_dir, warehouse)
-    assert_same_rows(spark.table(build.STAGING_VIEW), read_table(spark, odd_dir, "note_extractions").drop("extracted_at"))
+    extractions = read_table(spark, odd_dir, "note_extractions")
+    assert_same_rows(spark.table(build.STAGING_VIEW), extractions.drop("extracted_at"))
+
+
+def test_a_mart_can_be_built_from_the_rules_alone(spark, warehouse):
+    add_rows(warehouse.root, "site_codes", [("Ovary", "Q39.0")])
+    add_rows(warehouse.root, "raw_clinical_notes", [("A1", "K1", None, "Ovary, stage IIB, T2 N0 M0.")])
+    extraction.extract_fields_by_rules(spark, warehouse.root, warehouse, MARCH)
+    mart = marts.build_cohort_mart(spark, warehouse.root, warehouse)
+    assert_same_rows(mart, [("K1", "ovary", "Q39.0", "IIB", "T2N0M0", [], [], MARCH)])
 
 
 def test_fill_rates_round_halves_up(spark, data_dir):

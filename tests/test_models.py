@@ -97,7 +97,8 @@ def test_answers_and_ratings_are_checked(spark, data_dir):
         return answer if "Which {side}?" in instruction else rating
 
     add_notes(data_dir, a=" left\n|-0.5\n", b=" |7", c="right|rather good", d=None)
-    result = queries.ask_notes_with_model(spark, data_dir, question="Which {side}?", model=LanguageModel("m", lambda: client))
+    model = LanguageModel("m", lambda: client)
+    result = queries.ask_notes_with_model(spark, data_dir, question="Which {side}?", model=model)
     expected = [("a", "left", -0.5), ("b", None, None), ("c", "right", None), ("d", None, None)]
     assert_same_rows(result.select("note_id", "answer", "note_sentiment"), expected)
 
@@ -106,7 +107,8 @@ def test_a_model_can_replace_the_rules(spark, data_dir, warehouse):
     add_notes(data_dir, a="lung", b=None)
     add_rows(data_dir, "site_codes", [("lung", "Q11.0")])
     extractor = models.model_extractor(LanguageModel("m", connect_to_echo), warehouse)
-    by_rules, by_model = (queries.extract_fields_by_rules(spark, data_dir, choice) for choice in (None, extractor))
+    by_rules = queries.extract_fields_by_rules(spark, data_dir)
+    by_model = queries.extract_fields_by_rules(spark, data_dir, extractor=extractor)
     assert by_model.dtypes == by_rules.dtypes
     assert_same_rows(by_model, by_rules)
 

@@ -42,7 +42,8 @@ def test_lookups_match_null_keys_only_on_request(spark):
 
 
 def test_leading_rows_treat_nulls_as_documented(spark):
-    rows = spark.createDataFrame([(1, None, "z"), (1, "b", None), (1, "b", "a"), (2, None, None)], "k int, x string, y string")
+    values = [(1, None, "z"), (1, "b", None), (1, "b", "a"), (2, None, None)]
+    rows = spark.createDataFrame(values, "k int, x string, y string")
     assert_same_rows(latest.greatest_per_key(rows, ["k"], ["x", "y"]), [(1, "b", "a"), (2, None, None)])
     assert_same_rows(latest.least_per_key(rows, ["k"], ["x", "y"]), [(1, "b", "a"), (2, None, None)])
 
@@ -101,9 +102,11 @@ def test_outlier_removal_is_exact_however_coarse_its_histogram(spark, rng, resol
 
 
 def test_percentiles_are_exact(spark, rng):
-    groups = {key: sorted(rng.randrange(-50, 200) for _ in range(size)) for key, size in (("a", 1), ("b", 20), (None, 333))}
+    sizes = {"a": 1, "b": 20, None: 333}
+    groups = {key: sorted(rng.randrange(-50, 200) for _ in range(size)) for key, size in sizes.items()}
     rows = spark.createDataFrame([(key, x) for key, values in groups.items() for x in values], "key string, x bigint")
-    result = exact_percentiles(rows.groupBy("key", "x").count(), ["key"], "x", {"a": 1, "b": 50, "c": 95}, bucket_bits=3)
+    tally = rows.groupBy("key", "x").count()
+    result = exact_percentiles(tally, ["key"], "x", {"a": 1, "b": 50, "c": 95}, bucket_bits=3)
     expected = [(key, *(x[math.ceil(p * len(x) / 100) - 1] for p in (1, 50, 95))) for key, x in groups.items()]
     assert_same_rows(result, expected)
 
@@ -114,13 +117,15 @@ def test_only_keys_with_many_rows_and_a_large_share_are_hot(spark):
     assert_same_rows(rows.where(hot_key_test(rows, ["key"], min_rows=10)).distinct(), [(0,)])
 
 
-@pytest.mark.parametrize("min_hot_rows", [1, 10**6], ids=["hot keys", "no hot keys"])
-def test_previous_values_carry_across_the_ranges_of_a_hot_key(spark, rng, min_hot_rows):
+@pytest.mark.parametrize(("min_hot_rows", "hot_keys"), [(1, (0, 1)), (10**6, ())])
+def test_previous_values_carry_across_the_ranges_of_a_hot_key(spark, rng, min_hot_rows, hot_keys):
     rows = [(rng.choice([0, 1, rng.randrange(2, 90)]), rng.randrange(60), rng.randrange(3)) for _ in range(600)]
+    hot = {row for row in rows if row[0] in hot_keys}
     expected = []
-    for _, members in groupby(sorted(set(rows)), key=lambda row: row[0]):
-        series = list(members)
-        expected += [(*row, before and before[2], row == series[-1]) for before, row in pairwise([None, *series])]
+    for _, members in groupby(sorted([*hot, *(row for row in rows if row not in hot)]), key=lambda row: row[0]):
+        series = [None, *members, None]
+        for before, row, after in zip(series, series[1:], series[2:]):
+            expected.append((*row, before and before[2], after is None))
     with settings(spark, MANY_PARTITIONS):
         table = spark.createDataFrame(rows, "key int, time int, x int")
         assert_same_rows(sequences.with_previous(table, ["key"], ["time", "x"], "x", min_hot_rows), expected)
@@ -159,8 +164,9 @@ class TestJoinsByDate:
 
     @pytest.mark.parametrize(("before", "after"), [(10, 0), (0, 10), (3, 5), (0, 0)])
     def test_within_days(self, before, after):
+        anchors, figures = self.row_table.distinct(), [F.count("event_day")]
         result = temporal.summarize_within_days(
-            self.row_table.distinct(), "day", self.event_table, "event_day", ["key"], [F.count("event_day")], before, after
+            anchors, "day", self.event_table, "event_day", ["key"], figures, before, after
         )
         assert_same_rows(result, [(*row, len(self.event_days(*row, before, after))) for row in set(self.rows)])
 
@@ -179,7 +185,8 @@ def test_dictionaries_of_any_size_find_the_same_terms(spark, rng, max_pattern_te
     characters = "ab1é𝒜  -.\n😀"
     terms = {"".join(rng.choices(characters, k=rng.randint(1, 4))) for _ in range(120)}
     texts = list(enumerate(["".join(rng.choices(characters, k=rng.randrange(25))) for _ in range(200)] + [None]))
-    dictionary = Dictionary(spark.createDataFrame([(term,) for term in (*terms, "", None)], "term string"), max_pattern_terms)
+    term_table = spark.createDataFrame([(term,) for term in (*terms, "", None)], "term string")
+    dictionary = Dictionary(term_table, max_pattern_terms)
     table = spark.createDataFrame(texts, "id int, text string")
 
     def occurrences(text):

@@ -6,8 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from cohortforge.jobs import JOBS
-from cohortforge.operators.joins import join_lookup, with_keys_of
+from cohortforge.operators.joins import broadcast_if_small, join_lookup, with_keys_of
 from cohortforge.operators.layout import cluster_by, file_ranges
+from cohortforge.sources.inputs import read_table
 from tests.support import assert_matches_sql, assert_same_rows, executed_plan, sample_dir, settings
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -33,11 +34,12 @@ def test_a_hot_key_is_split_even_between_two_aggregations(spark, skewed, how):
 
 
 @pytest.mark.parametrize(("limit", "broadcast"), [(10_000, True), (10, False)])
-def test_batch_keys_are_broadcast_only_below_their_limit(spark, limit, broadcast):
+def test_lookups_are_broadcast_only_below_their_limit(spark, limit, broadcast):
     with settings(spark, NO_BROADCASTS):
-        found = with_keys_of(spark.range(100), spark.range(90, 120, 5), ["id"], max_broadcast_bytes=limit)
-        assert ("BroadcastExchange" in executed_plan(found)) == broadcast
-        assert_same_rows(found, [(90,), (95,)])
+        large, small = spark.range(100), spark.range(90, 120, 5)
+        for found in (with_keys_of(large, small, ["id"], limit), large.join(broadcast_if_small(small, limit), "id")):
+            assert ("BroadcastExchange" in executed_plan(found)) == broadcast
+            assert_same_rows(found, [(90,), (95,)])
 
 
 @pytest.mark.parametrize("name", ["build_cohort_mart", "labs_with_stage_at_collection", "link_duplicate_patients"])
@@ -71,11 +73,14 @@ def test_clustering_spreads_a_hot_value_over_files(skewed, warehouse):
     assert largest < total / 6
 
 
-def test_only_clustering_by_test_lets_a_lookup_skip_files(spark):
-    layouts = {row.clustered_by: row for row in JOBS["compare_lab_layouts"](spark, sample_dir("sf0.01")).collect()}
-    assert len({row.total_rows for row in layouts.values()}) == 1
-    assert layouts["_loaded_at"].files_read == layouts["patient_id"].files_read == 16
-    assert 1 <= layouts["test_name"].files_read <= 3
+def test_a_lookup_skips_most_files_of_a_clustered_table_as_predicted(spark, warehouse):
+    folder = sample_dir("sf0.01")
+    predicted = {key: files_read for key, _, files_read in JOBS["compare_lab_layouts"](spark, folder).collect()}
+    assert predicted["_loaded_at"] == predicted["patient_id"] == 16
+    stored = warehouse.replace("staging.t", cluster_by(read_table(spark, folder, "raw_lab_results"), ["test_name"], 16))
+    files_read = file_ranges(stored, "test_name").where("'PSA' BETWEEN low AND high").count()
+    assert 1 <= files_read <= 3
+    assert files_read == pytest.approx(predicted["test_name"], abs=1)
 
 
 def test_lab_counts_come_largest_first(spark, odd_dir):

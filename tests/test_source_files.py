@@ -34,8 +34,8 @@ def test_written_fields_come_back_unchanged(spark, data_dir, store):
     for number in range(40):
         rows = [["".join(rng.choices(pieces, k=rng.randrange(4))) for _ in range(3)] for _ in range(25)]
         text = io.StringIO()
-        dialect = {"lineterminator": rng.choice(["\n", "\r\n"]), "quoting": rng.choice([csv.QUOTE_ALL, csv.QUOTE_MINIMAL])}
-        csv.writer(text, **dialect).writerows([["x", "y", "z"], *rows])
+        line_end, quoting = rng.choice(["\n", "\r\n"]), rng.choice([csv.QUOTE_ALL, csv.QUOTE_MINIMAL])
+        csv.writer(text, lineterminator=line_end, quoting=quoting).writerows([["x", "y", "z"], *rows])
         files.append(file(f"{number}.csv", text.getvalue()))
         expected += [[None if field in ("", "NULL") else field for field in row] for row in rows]
     store(data_dir, "note_files", files)

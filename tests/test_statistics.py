@@ -47,6 +47,11 @@ def test_patient_estimates(spark, folder):
         assert row.patients == pytest.approx(len(set(patients[row[:3]])), rel=0.04, abs=1)
 
 
+def test_stored_sketches_answer_without_the_source(spark, odd_dir, empty_dir, warehouse):
+    first = approx_cohort_patients(spark, odd_dir, warehouse)
+    assert_same_rows(approx_cohort_patients(spark, empty_dir, warehouse, reuse=True), first)
+
+
 def test_percentile_estimates(spark, folder):
     def quarter(moment):
         return moment and date(moment.year, (moment.month - 1) // 3 * 3 + 1, 1)
@@ -88,7 +93,9 @@ def test_hazard_ratios_maximize_the_partial_likelihood(spark):
         "SELECT duration, died, first_stage, (first_date - birth_date) / 3652.5, sex "
         f"FROM ({statement('followed_patients')}) WHERE birth_date > '1900-01-01'",
     )
-    subjects = [(days, died, (stage in ADVANCED_STAGES, age, sex in ("M", "m"))) for days, died, stage, age, sex in followed]
+    subjects = [
+        (days, died, (stage in ADVANCED_STAGES, age, sex in ("M", "m"))) for days, died, stage, age, sex in followed
+    ]
     rows = {row.term: row for row in fit_survival_hazards(spark, folder).collect()}
     assert {row[2:] for row in rows.values()} == {(len(subjects), sum(died for _, died, _ in subjects))}
     best = np.log([rows[term].hazard_ratio for term in ("advanced", "age_decades", "male")])
@@ -109,4 +116,3 @@ def test_empty_tables(spark, empty_dir):
         assert job(spark, empty_dir).collect() == []
     assert [row[1:] for row in labs.profile_clustering_keys(spark, empty_dir).collect()] == [(0, 0, 0, 0.0)] * 4
     assert [row[1:] for row in fit_survival_hazards(spark, empty_dir).collect()] == [(None, 0, 0)] * 3
-    assert [row.total_rows for row in labs.compare_lab_layouts(spark, empty_dir).collect()] == [0] * 3

@@ -48,7 +48,9 @@ def test_labels_cannot_reach_outside_their_table(spark, warehouse):
         warehouse.table("raw.t").append(spark.range(1), "../other")
 
 
-@pytest.mark.parametrize(("condition", "chosen"), [("nullif(id, 0) < 3", [1, 2]), ("id < 9", [0, 1, 2, 3]), ("id < 0", [])])
+@pytest.mark.parametrize(
+    ("condition", "chosen"), [("nullif(id, 0) < 3", [1, 2]), ("id < 9", [0, 1, 2, 3]), ("id < 0", [])]
+)
 def test_a_split_puts_every_row_in_one_table(spark, warehouse, condition, chosen):
     first, second = warehouse.replace_split(spark.range(4), F.expr(condition), "staging.t", "quarantine.t")
     assert ids(first) == chosen
