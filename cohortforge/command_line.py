@@ -29,15 +29,24 @@ _OPTION_FORMS: dict[Any, dict[str, Any]] = {
     date: {"type": date.fromisoformat},
     datetime: {"type": datetime.fromisoformat},
     Sequence[str]: {"nargs": "+"},
-    Selections: {"type": json.loads, "help": 'as JSON, such as {"late": ["III", "IV"], "all": null}'},
-    Warehouse: {"help": "the folder of the stored tables; without it, a new one under spark.checkpoint.dir"},
+    Selections: {"type": json.loads},
+    Warehouse: {},
+}
+_OPTION_HELP = {
+    "data_dir": "the folder of the source tables and files",
+    "warehouse": "the folder of the stored tables; without it, a new one under spark.checkpoint.dir",
+    "run_time": "the time that the run is recorded with (default: now, in UTC)",
+    "every": 'stay on and look for new input at this interval, such as "5 minutes"',
+    "selections": 'stage selections as JSON, such as {"late": ["III", "IV"], "all": null}',
+    "seed_file": "a CSV file of site labels and their codes",
+    "strict": "fail if a data test fails",
 }
 
 log = logging.getLogger(__name__)
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
-    """Run one job and show or save its result. The exit status is 1 if a strict data test fails."""
+    """Run one job and show or save its result. The exit status is 1 after failed data tests, 2 without input."""
     options = vars(build_parser().parse_args(arguments))
     job, output, rows_shown = JOBS[options.pop("job")], options.pop("output"), options.pop("show")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
@@ -51,6 +60,9 @@ def main(arguments: Sequence[str] | None = None) -> int:
     except DataTestError as error:
         log.error("Data tests failed: %s", error)
         return 1
+    except FileNotFoundError as error:
+        log.error("%s", error)
+        return 2
     if output:
         result.write.parquet(output)
     else:
@@ -78,9 +90,11 @@ def _add_job_options(command: argparse.ArgumentParser, job: Callable) -> None:
         if kind not in _OPTION_FORMS:
             continue
         if name == "run_time":
-            usage = {"default": datetime.now(UTC).replace(tzinfo=None), "help": "default: now, in UTC"}
+            usage = {"default": datetime.now(UTC).replace(tzinfo=None)}
         elif parameter.default is parameter.empty:
             usage = {"required": True}
         else:
-            usage = {"default": parameter.default, "help": "default: %(default)s"}
+            usage = {"default": parameter.default, "help": "default: %(default)s" if parameter.default else None}
+        if name in _OPTION_HELP:
+            usage["help"] = _OPTION_HELP[name]
         command.add_argument(f"--{name.replace('_', '-')}", **(usage | _OPTION_FORMS[kind]))

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortforge.operators.rows import where_present
+from cohortforge.session import store_and_measure
 
 MAX_BROADCAST_BYTES = 64 * 1024 * 1024
 _BYTES_PER_HASHED_ROW = 48
@@ -31,8 +32,11 @@ def join_lookup(
 
 
 def broadcast_if_small(lookup: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
-    """Measure a stored ``lookup`` of scalar columns, and mark it for broadcasting if it fits ``max_bytes``."""
-    size = lookup.agg(_hashed_bytes(lookup.columns)).first()[0]
+    """Checkpoint a ``lookup`` of scalar columns, and mark it for broadcasting if it turns out to fit ``max_bytes``.
+
+    Adaptive execution would find that out too, but only after shuffling the large side of the join.
+    """
+    lookup, size = store_and_measure(lookup, _hashed_bytes(lookup.columns))
     return F.broadcast(lookup) if size <= max_bytes else lookup
 
 

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from cohortforge.functions.text import WORD_CHARACTER, WORD_END, WORD_START, first_match, whole_phrase
 from cohortforge.operators.joins import broadcast_if_small, join_lookup
-from cohortforge.session import checkpoint
 
 MAX_PATTERN_TERMS = 500
 
@@ -32,9 +31,8 @@ class Dictionary:
         listed = self._terms.limit(max_pattern_terms + 1).collect()
         self._listed = listed if len(listed) <= max_pattern_terms else None
         if self._listed is None:
-            stored = checkpoint(self._terms)
-            self._lengths = [row.tokens for row in stored.select("tokens").distinct().collect()]
-            self._terms = broadcast_if_small(stored)
+            self._terms = broadcast_if_small(self._terms)
+            self._lengths = [row.tokens for row in self._terms.select("tokens").distinct().collect()]
 
     def find_all(self, rows: DataFrame, text: str) -> DataFrame:
         """Each row once per distinct ``term`` in its ``text``, without the text."""

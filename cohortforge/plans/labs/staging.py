@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from cohortforge.functions.casts import strict_number
 from cohortforge.functions.times import clock_interval_end, wall_clock
-from cohortforge.operators.joins import join_lookup, with_keys_of
+from cohortforge.operators.joins import broadcast_if_small, join_lookup, with_keys_of
 from cohortforge.operators.latest import least_per_key
 from cohortforge.operators.rows import where_present
 from cohortforge.operators.upsert import KeyedTable
@@ -42,8 +42,9 @@ def staged_labs(landed: DataFrame) -> DataFrame:
         rows.groupBy("result_id")
         .agg(F.min("merged_at").alias("first_merge"), F.max("merged_at").alias("last_merge"))
         .where("first_merge < last_merge")
+        .drop("last_merge")
     )
-    return _of_first_merge(rows, sent_again).select(
+    return _of_first_merge(rows, broadcast_if_small(sent_again)).select(
         "result_id",
         "patient_id",
         "test_name",
@@ -73,7 +74,7 @@ def merge_intervals(landed: DataFrame, warehouse: Warehouse, label: str) -> None
 
 
 def _of_first_merge(rows: DataFrame, first_merges: DataFrame) -> DataFrame:
-    joined = join_lookup(rows, first_merges.select("result_id", "first_merge"), ["result_id"])
+    joined = join_lookup(rows, first_merges, ["result_id"])
     return joined.where("first_merge IS NULL OR first_merge = merged_at").drop("first_merge")
 
 

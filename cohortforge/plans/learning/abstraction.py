@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortforge.operators import decision_list
+from cohortforge.operators.joins import join_lookup
 from cohortforge.operators.rows import where_present
+from cohortforge.plans.extraction.rules import Extractor, stated_tnm
 from cohortforge.plans.learning.labels import is_held_out
 from cohortforge.session import store_and_measure
 from cohortforge.sources.warehouse import Warehouse
@@ -31,7 +33,7 @@ def learn_field(notes: DataFrame, labels: DataFrame, warehouse: Warehouse, field
 
     min_examples = max(_MIN_EXAMPLES, examples // _NOTES_PER_EXAMPLE)
     trained = decision_list.train(labelled.where(is_example), "note_text", "gold", min_examples)
-    rules = warehouse.replace(f"models.{field}_rules", trained)
+    rules = warehouse.replace(_model_table(field), trained)
 
     predicted = decision_list.predict(labelled, "note_text", rules)
     stored = warehouse.replace(f"staging.learned_{field}", predicted)
@@ -39,3 +41,21 @@ def learn_field(notes: DataFrame, labels: DataFrame, warehouse: Warehouse, field
     quality = stored.agg(F.count(is_right).alias("held_out_notes"), F.avg(is_right).alias("held_out_accuracy"))
     warehouse.report(f"audit.{field}_model", {"training_notes": examples, **quality.first().asDict()})
     return stored.select("note_id", "held_out", "gold", "label", "confidence")
+
+
+def learned_extractor(warehouse: Warehouse) -> Extractor:
+    """An extractor that takes site and stage from the models saved in ``warehouse``, and TNM by rule."""
+
+    def extract(notes: DataFrame) -> DataFrame:
+        keyed = notes.withColumn("_digest", F.unhex(F.sha2("note_text", 256)))
+        texts = keyed.select("_digest", "note_text").distinct()
+        for field in ("primary_site", "ajcc_stage"):
+            predicted = decision_list.predict(texts, "note_text", warehouse.read(_model_table(field)))
+            keyed = join_lookup(keyed, predicted.select("_digest", F.col("label").alias(field)), ["_digest"])
+        return keyed.withColumn("tnm_stage", stated_tnm(F.lower("note_text"))).drop("_digest")
+
+    return extract
+
+
+def _model_table(field: str) -> str:
+    return f"models.{field}_rules"

@@ -36,6 +36,12 @@ def test_a_job_stores_its_tables_and_saves_its_result(spark, odd_dir, warehouse,
     assert warehouse.table("marts.fct_encounter").exists()
 
 
+@pytest.mark.usefixtures("spark")
+def test_missing_input_is_reported_plainly(data_dir, caplog):
+    assert main(["lab_trends", "--data-dir", data_dir]) == 2
+    assert "raw_lab_results" in caplog.text
+
+
 @pytest.mark.usefixtures("spark")
 def test_failed_data_tests_set_the_exit_status_only_if_strict(odd_dir, capsys):
     assert main(["check_cohort_marts", "--data-dir", odd_dir]) == 0

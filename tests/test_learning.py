@@ -5,7 +5,8 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
-from cohortforge.plans.learning import errors, queries
+from cohortforge.plans.extraction.queries import extract_fields_by_rules
+from cohortforge.plans.learning import abstraction, errors, queries
 from cohortforge.plans.learning.profiles import PROFILE_TESTS
 from tests.support import add_rows, assert_same_rows, number, sample_dir, settings, table_rows
 
@@ -59,6 +60,18 @@ def test_without_training_notes_nothing_is_predicted(spark, data_dir):
     assert_same_rows(queries.learn_extraction_errors(spark, data_dir), [("N5", None, True, True, 0.5)])
 
 
+def test_saved_models_abstract_notes_that_came_after_training(spark, data_dir, warehouse):
+    examples = [("renal mass, stg 2", "kidney", "II"), ("renal mass, stg 4", "kidney", "IV")]
+    examples += [("hepatic mass, stg 2", "liver", "II"), ("hepatic mass, stg 4", "liver", "IV")]
+    add_rows(data_dir, "raw_clinical_notes", [(text, None, None, text) for text, _, _ in examples])
+    add_rows(data_dir, "gold_labels", examples)
+    queries.learn_primary_site(spark, data_dir, warehouse)
+    queries.learn_ajcc_stage(spark, data_dir, warehouse)
+    add_rows(warehouse.root, "raw_clinical_notes", [("N1", "K1", None, "Stg 4, T1N0M1, hepatic."), ("N2", "K1")])
+    result = extract_fields_by_rules(spark, warehouse.root, extractor=abstraction.learned_extractor(warehouse))
+    assert_same_rows(result, [("N1", "K1", "liver", "IV", "T1N0M1"), ("N2", "K1", None, None, None)])
+
+
 def test_clusters_are_tight_and_repeatable(spark):
     folder = sample_dir("sf0.01")
     logs = defaultdict(lambda: defaultdict(list))
