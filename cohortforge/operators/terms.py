@@ -67,5 +67,8 @@ class Dictionary:
 
     def _phrases_by_length(self, text: str) -> Column:
         """Per term length, the phrase at each place where a term could start; empty where none fits."""
-        patterns = [f"{WORD_START}(?:(?=({_TOKEN}{{{length}}}){WORD_END})|)" for length in self._lengths]
+        # Phrases overlap, so each is captured in a lookahead, and the search moves on by one word.
+        patterns = [
+            f"{WORD_START}(?:(?=({_TOKEN}{{{length}}}){WORD_END})|){WORD_CHARACTER}*+" for length in self._lengths
+        ]
         return F.array(*(F.regexp_extract_all(text, F.lit(pattern), 1) for pattern in patterns))

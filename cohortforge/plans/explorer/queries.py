@@ -21,36 +21,56 @@ ESTIMATE_SELECTIONS: Selections = {**CHART_SELECTIONS, "early": EARLY_STAGES}
 
 
 def explorer_stage_list(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the stages that the stage filter offers, in order."""
+    """List the stages that the stage filter offers, in order.
+
+    Invalid spellings are listed too, since rows with them could otherwise never be selected.
+    """
     return metrics.stage_list(read_mart(spark, data_dir, coded=False))
 
 
 def explorer_headline(spark: SparkSession, data_dir: str, selections: Selections = HEADLINE_SELECTIONS) -> DataFrame:
-    """Count the patients, primary sites and stages of each stage selection."""
+    """Count the patients, primary sites and stages of each stage selection.
+
+    Every selection has its row; one that selects nothing gives zeros.
+    """
     return metrics.headline(read_mart(spark, data_dir, coded=False), selections)
 
 
 def explorer_patients_by_stage(
     spark: SparkSession, data_dir: str, selections: Selections = CHART_SELECTIONS
 ) -> DataFrame:
-    """Count the patients who have ever had each selected stage."""
+    """Count the patients who have ever had each selected stage.
+
+    A restaged patient counts under each of their stages, so the counts may add up to more than the headline
+    figure.
+    """
     return metrics.patients_by_stage(read_mart(spark, data_dir, coded=False), selections)
 
 
 def explorer_top_treatments(
     spark: SparkSession, data_dir: str, selections: Selections = CHART_SELECTIONS, top: int = 15
 ) -> DataFrame:
-    """Rank the most frequent treatments of each stage selection."""
+    """Rank the most frequent treatments of each stage selection.
+
+    Each entry in a mart row's list is one mention, and names compare exactly.
+    """
     return metrics.top_treatments(read_mart(spark, data_dir), selections, top)
 
 
 def explorer_fill_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report how much of the whole mart has a primary site and a stage."""
+    """Report how much of the whole mart has a primary site and a stage.
+
+    No stage selection applies, since it would hide the rows without a stage. The rates are null for an empty
+    mart.
+    """
     return metrics.fill_rates(read_mart(spark, data_dir))
 
 
 def explorer_count_cube(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
-    """Store exact patient counts for every combination of site code, stage and sex, with subtotals."""
+    """Store exact patient counts for every combination of site code, stage and sex, with subtotals.
+
+    Distinct counts can't be added up afterwards, so ``marts.explorer_count_cube`` holds every level ready.
+    """
     cube = metrics.count_cube(read_mart(spark, data_dir), read_table(spark, data_dir, "demographics"))
     return (warehouse or Warehouse.scratch(spark)).replace(COUNT_CUBE, cube)
 

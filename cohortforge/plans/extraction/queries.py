@@ -17,7 +17,10 @@ NOTE_ANSWERS = "staging.note_answers"
 
 
 def build_extraction_prompts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the abstraction prompt of every note, with its length, for sending to a model in bulk."""
+    """Build the abstraction prompt of every note, with its length, for sending to a model in bulk.
+
+    The note is included whole and unchanged. A note without text has no prompt.
+    """
     notes = read_table(spark, data_dir, "raw_clinical_notes")
     prompts = notes.select("note_id", "patient_id", models.prompt_for().alias("prompt"))
     return prompts.withColumn("prompt_chars", F.length("prompt"))
@@ -59,14 +62,21 @@ def ask_notes_with_model(
 def refresh_note_extractions(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, run_time: datetime = DEFAULT_RUN_TIME
 ) -> DataFrame:
-    """Rebuild the extraction table from each note's latest recorded reply, cleaned of code fences."""
+    """Rebuild the extraction table from each note's latest recorded reply, cleaned of code fences.
+
+    Every note keeps its row in ``staging.note_extractions``, with the raw reply beside the fields. Where the
+    reply is missing or isn't one JSON object, ``is_parsed`` is false and the fields are empty.
+    """
     notes, recorded = read_texts(spark, data_dir, "raw_clinical_notes"), read_table(spark, data_dir, "model_replies")
     stored = replies.refresh(notes, recorded, warehouse or Warehouse.scratch(spark), run_time)
     return stored.drop("parsed", "extracted_at")
 
 
 def parse_model_replies(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
-    """Type every recorded reply exactly as the model wrote it; fenced or wordy replies stay unparsed."""
+    """Type every recorded reply exactly as the model wrote it; fenced or wordy replies stay unparsed.
+
+    This shows how well the model keeps to the format. ``staging.parsed_replies`` has one row per reply.
+    """
     typed = replies.with_reply_fields(read_texts(spark, data_dir, "model_replies"), "reply_text")
     return (warehouse or Warehouse.scratch(spark)).replace(replies.PARSED_REPLIES, typed).drop("reply_text", "parsed")
 
@@ -74,7 +84,11 @@ def parse_model_replies(spark: SparkSession, data_dir: str, warehouse: Warehouse
 def extract_new_notes_only(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, run_time: datetime = DEFAULT_RUN_TIME
 ) -> DataFrame:
-    """Extend the extraction table by the notes it lacks, and return the rows added."""
+    """Extend the extraction table by the notes it lacks, and return the rows added.
+
+    Existing extractions stay as they are, so no note is paid for twice. Notes without a reply wait for a later
+    run; ``audit.new_notes`` reports how many.
+    """
     warehouse = warehouse or Warehouse.scratch(spark)
     if is_delivered(spark, data_dir, "note_extractions"):
         replies.adopt_extractions(read_table(spark, data_dir, "note_extractions"), warehouse)
@@ -100,7 +114,11 @@ def extract_fields_by_rules(
 
 
 def answer_stage_question(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Quote the stage that each note states last, with its place in the text."""
+    """Quote the stage that each note states last, with its place in the text.
+
+    Notes name earlier stages first. The value is given as written, so that a reader can check it against the
+    note.
+    """
     return rules.stage_answers(read_texts(spark, data_dir, "raw_clinical_notes"))
 
 
@@ -116,34 +134,51 @@ def score_note_sentiment(
     positive: Sequence[str] = rules.POSITIVE_WORDS,
     negative: Sequence[str] = rules.NEGATIVE_WORDS,
 ) -> DataFrame:
-    """Rate the tone of every note from -1 to 1 by two word lists."""
+    """Rate the tone of every note from -1 to 1 by two word lists.
+
+    The score is the surplus of positive over negative words as a share of both. Negation isn't recognized.
+    """
     return rules.sentiment_scores(read_texts(spark, data_dir, "raw_clinical_notes"), positive, negative)
 
 
 def find_treatment_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Search the notes for every treatment ever extracted, to show what single extractions missed."""
+    """Search the notes for every treatment ever extracted, to show what single extractions missed.
+
+    One row per note and treatment named in its text; ``extracted`` says whether the note's extraction lists it.
+    """
     notes = read_texts(spark, data_dir, "raw_clinical_notes")
     return rules.treatment_mentions(notes, read_table(spark, data_dir, "note_extractions"))
 
 
 def score_extractions_against_gold(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure precision, recall and F1 of the stored extractions on the hand-labelled notes."""
+    """Measure precision, recall and F1 of the stored extractions on the hand-labelled notes.
+
+    One row per field and one, ``micro``, for all three. A labelled note that was never extracted lowers the
+    recall.
+    """
     return evaluation.score(*read_tables(spark, data_dir, "note_extractions", "gold_labels"))
 
 
 def compare_extraction_methods(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score stored extractions, recorded replies and the rules on the same labels, to choose among them."""
-    tables = read_tables(spark, data_dir, "note_extractions", "raw_clinical_notes", "model_replies")
+    stored, recorded, gold = read_tables(spark, data_dir, "note_extractions", "model_replies", "gold_labels")
+    notes = read_texts(spark, data_dir, "raw_clinical_notes")
     by_rules = rules.rule_extractor(read_table(spark, data_dir, "site_codes"))
-    return evaluation.compare_methods(*tables, by_rules, read_table(spark, data_dir, "gold_labels"))
+    return evaluation.compare_methods(stored, notes, recorded, by_rules, gold)
 
 
 def gold_stage_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tabulate labelled against extracted stages, to see which get mixed up."""
+    """Tabulate labelled against extracted stages, to see which get mixed up.
+
+    Besides the accepted stages there are the classes ``missing``, ``other`` and ``not_extracted``.
+    """
     return evaluation.stage_confusion(*read_tables(spark, data_dir, "note_extractions", "gold_labels"))
 
 
 def compare_extraction_runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List what a full refresh would change in the stored sites and stages, before running it."""
+    """List what a full refresh would change in the stored sites and stages, before running it.
+
+    One row per note and field whose values would be ``gained``, ``lost`` or ``changed``, ignoring case.
+    """
     tables = read_tables(spark, data_dir, "note_extractions", "raw_clinical_notes", "model_replies")
     return evaluation.refresh_changes(*tables)

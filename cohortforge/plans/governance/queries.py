@@ -25,7 +25,11 @@ FEED_TIMES = {
 
 
 def gate_extraction_quality(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
-    """Sort extractions into passed and quarantined rows, and return every row's verdict."""
+    """Sort extractions into passed and quarantined rows, and return every row's verdict.
+
+    A row fails for a missing or repeated note id, a missing patient, or a stage that isn't accepted. Unlike the
+    data tests, the gate lets the good rows go on.
+    """
     extractions = read_table(spark, data_dir, "note_extractions")
     result = gates.gate_extractions(extractions, warehouse or Warehouse.scratch(spark))
     verdicts = result.quarantined.unionByName(result.passed)
@@ -34,7 +38,11 @@ def gate_extraction_quality(spark: SparkSession, data_dir: str, warehouse: Wareh
 
 
 def gate_lab_quality(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
-    """Sort landed lab rows into passed and quarantined ones, and return the quarantine with its reasons."""
+    """Sort landed lab rows into passed and quarantined ones, and return the quarantine with its reasons.
+
+    A row fails if its result id, patient, test or time is missing, its patient isn't registered, or it was
+    collected after it landed.
+    """
     labs, demographics = read_tables(spark, data_dir, "raw_lab_results", "demographics")
     return gates.gate_labs(labs, demographics, warehouse or Warehouse.scratch(spark)).quarantined.drop("_file")
 
@@ -42,7 +50,11 @@ def gate_lab_quality(spark: SparkSession, data_dir: str, warehouse: Warehouse |
 def deidentify_notes(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, salt: str = DEFAULT_SALT
 ) -> DataFrame:
-    """Release the notes with identifiers masked and a salted token in place of the patient id."""
+    """Release the notes with identifiers masked and a salted token in place of the patient id.
+
+    E-mail addresses, phones, dates, record numbers and the patient's own names are replaced, and of the note's
+    date only the year remains. ``release.clinical_notes`` holds neither the raw text nor the salt.
+    """
     notes = read_texts(spark, data_dir, "raw_clinical_notes")
     masked = privacy.mask_notes(notes, read_table(spark, data_dir, "demographics"), salt)
     return (warehouse or Warehouse.scratch(spark)).replace(privacy.NOTES, masked)
@@ -61,23 +73,36 @@ def deidentify_demographics(
     salt: str = DEFAULT_SALT,
     min_group_size: int = 5,
 ) -> DataFrame:
-    """Release the register with only birth decade, sex, postal area and year of death, flagging rare groups."""
+    """Release the register with only birth decade, sex, postal area and year of death, flagging rare groups.
+
+    Someone whom fewer than ``min_group_size`` resemble can be recognized without a name. The tokens in
+    ``release.demographics`` match those of the released notes.
+    """
     general = privacy.generalize_register(read_table(spark, data_dir, "demographics"), salt, min_group_size)
     return (warehouse or Warehouse.scratch(spark)).replace(privacy.REGISTER, general)
 
 
 def resolve_merged_patients(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Follow every registration's merges to the id that survives; broken and circular chains are marked."""
+    """Follow every registration's merges to the id that survives; broken and circular chains are marked.
+
+    Counting by ``survivor_id`` counts a merged patient once.
+    """
     return identity.survivors(read_table(spark, data_dir, "demographics"))
 
 
 def link_duplicate_patients(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group registrations into persons by merges, and by birth date together with phone or names."""
+    """Group registrations into persons by merges, and by birth date together with phone or names.
+
+    This also finds the duplicates that nobody has merged. Placeholder phones and birth dates link no one.
+    """
     return identity.persons(read_table(spark, data_dir, "demographics"))
 
 
 def patient_source_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count patients by which sources know them, to expose orphan ids and those who never reach the mart."""
+    """Count patients by which sources know them, to expose orphan ids and those who never reach the mart.
+
+    One row per combination of sources that occurs, with its patients and their lab rows.
+    """
     sources = {
         "in_register": read_table(spark, data_dir, "demographics"),
         "in_notes": read_table(spark, data_dir, "raw_clinical_notes"),
@@ -94,5 +119,8 @@ def feed_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unmapped_site_labels(spark: SparkSession, data_dir: str, max_edits: int = 2) -> DataFrame:
-    """List the extracted sites that the crosswalk lacks, as a work list for whoever keeps it."""
+    """List the extracted sites that the crosswalk lacks, as a work list for whoever keeps it.
+
+    Each comes with how much it is used and the nearest label within ``max_edits``, which it may misspell.
+    """
     return audits.unmapped_sites(*read_tables(spark, data_dir, "note_extractions", "site_codes"), max_edits)

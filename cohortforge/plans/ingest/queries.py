@@ -21,7 +21,11 @@ def load_note_files(
     run_time: datetime = DEFAULT_RUN_TIME,
     run_id: str = "run-1",
 ) -> DataFrame:
-    """Load new note exports, skipping bad records, and return the raw notes table."""
+    """Load new note exports, skipping bad records, and return the raw notes table.
+
+    One broken line must not hold up a night's notes, so a record with a wrong field count or an impossible date
+    goes to ``quarantine.note_records`` and the rest to ``raw.clinical_notes``. No file is loaded twice.
+    """
     warehouse = warehouse or Warehouse.scratch(spark)
     records = read_csv_records(spark, data_dir, "note_files", NOTE_CSV)
     notes.load_notes(list_files(spark, data_dir, "note_files"), records, warehouse, run_time, run_id)
@@ -35,7 +39,11 @@ def note_load_report(
     run_time: datetime = DEFAULT_RUN_TIME,
     run_id: str = "run-1",
 ) -> DataFrame:
-    """Load new note exports and return, per file, the records read, loaded and rejected."""
+    """Load new note exports and return, per file, the records read, loaded and rejected.
+
+    The load succeeds even if records are bad, so this is where an export that has changed shows up: as
+    ``partial`` or ``failed``. The report is kept in ``audit.note_load_report``.
+    """
     warehouse = warehouse or Warehouse.scratch(spark)
     load_note_files(spark, data_dir, warehouse, run_time, run_id)
     return warehouse.read(notes.REPORT)
@@ -44,7 +52,12 @@ def note_load_report(
 def land_pathology_files(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, run_time: datetime = DEFAULT_RUN_TIME
 ) -> DataFrame:
-    """Land new pathology files as untyped JSON, one row per report, with the file each came from."""
+    """Land new pathology files as untyped JSON, one row per report, with the file each came from.
+
+    Nothing is typed yet, so keys that no model knows are kept in ``raw.pathology_json`` for later. Only paths
+    that contain ``pathology`` and end in ``.json`` are taken; broken files are listed in
+    ``quarantine.pathology_files``.
+    """
     warehouse = warehouse or Warehouse.scratch(spark)
     pathology.land_reports(read_files(spark, data_dir, "pathology_files"), warehouse, run_time)
     return pathology.landing_listing(warehouse.read(pathology.LANDING))
@@ -53,7 +66,11 @@ def land_pathology_files(
 def pathology_files_to_staging(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, run_time: datetime = DEFAULT_RUN_TIME
 ) -> DataFrame:
-    """Add new pathology files to the reports landed so far and rebuild the typed pathology table."""
+    """Add new pathology files to the reports landed so far and rebuild the typed pathology table.
+
+    ``staging.pathology`` has one row per landed element. It is rebuilt whole, so that a change in its columns
+    reaches old reports too. Those with an impossible date go to ``quarantine.pathology_reports``.
+    """
     warehouse = warehouse or Warehouse.scratch(spark)
     if is_delivered(spark, data_dir, "raw_pathology_json"):
         pathology.adopt_landed_reports(read_texts(spark, data_dir, "raw_pathology_json"), warehouse)
@@ -62,7 +79,10 @@ def pathology_files_to_staging(
 
 
 def pathology_key_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show which keys and value types landed pathology reports have, to notice changes at the source."""
+    """Show which keys and value types landed pathology reports have, to notice changes at the source.
+
+    One row per top-level key and JSON type, with its share of the reports and when it was first and last seen.
+    """
     return pathology.key_drift(read_texts(spark, data_dir, "raw_pathology_json"))
 
 
@@ -71,7 +91,9 @@ def curate_batch_lab_files(
 ) -> DataFrame:
     """Land the scheduled lab files as text, then type their collection times into the curated table.
 
-    With ``enforce_names``, only files that pass :func:`gate_lab_files_by_name` are loaded.
+    Landing as text keeps a record with a bad time repairable. Every landed record is returned; ``curated`` says
+    whether it reached ``staging.lab_results_curated``. With ``enforce_names``, only files that pass
+    :func:`gate_lab_files_by_name` are loaded.
     """
     warehouse = warehouse or Warehouse.scratch(spark)
     files = list_files(spark, data_dir, "lab_files")
@@ -84,13 +106,21 @@ def curate_batch_lab_files(
 
 
 def gate_lab_files_by_name(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
-    """Check the name of every file in the lab landing folders; pass the good ones and alert on the rest."""
+    """Check the name of every file in the lab landing folders; pass the good ones and alert on the rest.
+
+    A file not named ``lab_results_YYYYMMDD_<id>.csv`` was probably put there by mistake. Each file is entered
+    once, in ``raw.accepted_lab_files`` or ``audit.file_name_alerts``, and returned with its verdict.
+    """
     landing = labs.in_folders(list_files(spark, data_dir, "lab_files"), labs.STREAM_FOLDER, labs.BATCH_FOLDER)
     return arrivals.gate_files(landing, warehouse or Warehouse.scratch(spark))
 
 
 def reconcile_file_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare arrival notices with the stored lab files, to find files that nothing would ingest."""
+    """Compare arrival notices with the stored lab files, to find files that nothing would ingest.
+
+    One row per path: ``matched``, ``unannounced`` or ``missing``, with its notices and how late the first one
+    came.
+    """
     return arrivals.reconcile(read_texts(spark, data_dir, "arrival_events"), list_files(spark, data_dir, "lab_files"))
 
 
@@ -103,7 +133,11 @@ def load_register(
     key: str = "patient_key",
     connections: int = 8,
 ) -> DataFrame:
-    """Copy the patient register from the database named in the session's settings into the raw layer."""
+    """Copy the patient register from the database named in the session's settings into the raw layer.
+
+    ``raw.demographics`` is replaced by an unchanged copy of ``table``, read over ``connections`` ranges of
+    ``key`` that hold similar numbers of rows.
+    """
     warehouse = warehouse or Warehouse.scratch(spark)
     source = source or Database.from_settings(spark)
     return register.copy_register(source, table, key, warehouse, run_time, connections)

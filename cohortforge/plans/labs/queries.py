@@ -34,7 +34,11 @@ def merge_lab_results_once(
 def upsert_lab_corrections(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, cutover: datetime = DEFAULT_CUTOVER
 ) -> DataFrame:
-    """Keep each lab result's latest delivery and flag corrections, in two upserts divided at ``cutover``."""
+    """Keep each lab result's latest delivery and flag corrections, in two upserts divided at ``cutover``.
+
+    An insert-only merge would keep the wrong first value. ``staging.lab_results_corrected`` has one row per
+    result, with how often it came and whether its value ever changed.
+    """
     warehouse = warehouse or Warehouse.scratch(spark)
     landed = read_table(spark, data_dir, "raw_lab_results")
     table = staging.merge_new_rows(landed, cutover, staging.merge_corrections, warehouse, staging.CORRECTED)
@@ -42,7 +46,10 @@ def upsert_lab_corrections(
 
 
 def lab_counts_by_substring(spark: SparkSession, data_dir: str, fragment: str = "psa") -> DataFrame:
-    """Count each known patient's staged labs whose name contains ``fragment``; this reads every file."""
+    """Count each known patient's staged labs whose name contains ``fragment``; this reads every file.
+
+    Case is ignored, so ``psa`` also finds ``Free PSA``. Patients with the most labs come first.
+    """
     named = read_staged_labs(spark, data_dir).where(F.lower("test_name").contains(fragment.lower()))
     return tuning.lab_counts(named, read_table(spark, data_dir, "note_extractions"))
 
@@ -62,7 +69,10 @@ def lab_counts_on_clustered_table(
 
 
 def profile_clustering_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate cardinality and skew of the keys that the lab table could be clustered by."""
+    """Estimate cardinality and skew of the keys that the lab table could be clustered by.
+
+    Rewriting the table is costly. Too few values leave nothing to skip, and too many scatter every load.
+    """
     return tuning.key_profiles(*read_tables(spark, data_dir, "raw_lab_results", "demographics"))
 
 
@@ -72,25 +82,42 @@ def compare_lab_layouts(spark: SparkSession, data_dir: str, test_name: str = "PS
 
 
 def lab_arrival_lag(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report per month how many seconds lab results take from collection to landing."""
+    """Report per month how many seconds lab results take from collection to landing.
+
+    The median and 95th percentile are exact. Rows without a time, or landed before it, are counted apart.
+    """
     return statistics.arrival_lag(read_table(spark, data_dir, "raw_lab_results"))
 
 
 def approx_lab_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate each test's distribution per quarter, where a drifting analyzer or a wrong unit shows."""
+    """Estimate each test's distribution per quarter, where a drifting analyzer or a wrong unit shows.
+
+    The 5th, 50th and 95th percentiles come from sketches and are within a small fraction of a percent in rank.
+    """
     return statistics.quarterly_percentiles(read_table(spark, data_dir, "raw_lab_results"))
 
 
 def derive_lab_normal_ranges(spark: SparkSession, data_dir: str, deviations: float = 3.0) -> DataFrame:
-    """Derive each test's usual range from its own values by removing outliers until none is left."""
+    """Derive each test's usual range from its own values by removing outliers until none is left.
+
+    The feed carries no normal ranges. A value is an outlier if it lies over ``deviations`` standard deviations
+    from the mean of the values still kept.
+    """
     return statistics.usual_ranges(read_table(spark, data_dir, "raw_lab_results"), deviations)
 
 
 def lab_trends(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure the yearly change of each patient's values of each test, such as a rising tumor marker."""
+    """Measure the yearly change of each patient's values of each test, such as a rising tumor marker.
+
+    One row per patient and test measured on at least three days. Repeated deliveries count once.
+    """
     return statistics.trends(read_table(spark, data_dir, "raw_lab_results"))
 
 
 def latest_lab_panel(spark: SparkSession, data_dir: str, tests: Sequence[str] = statistics.PANEL_TESTS) -> DataFrame:
-    """Give one wide row per patient with the latest numeric value of each key test."""
+    """Give one wide row per patient with the latest numeric value of each key test.
+
+    A newer result such as ``<0.05`` never hides an older number, and a correction wins over the value it
+    corrects.
+    """
     return statistics.latest_panel(read_table(spark, data_dir, "raw_lab_results"), tests)

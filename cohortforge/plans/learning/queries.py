@@ -15,7 +15,11 @@ from cohortforge.sources.warehouse import Warehouse
 
 
 def learn_primary_site(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
-    """Learn the primary site from labelled notes and predict it for every note."""
+    """Learn the primary site from labelled notes and predict it for every note.
+
+    It costs no model calls and learns wordings that the rules don't know. Notes whose id ends in 0 or 5 are
+    held out, and ``audit.primary_site_model`` reports the accuracy on them.
+    """
     notes, gold = read_tables(spark, data_dir, "raw_clinical_notes", "gold_labels")
     sites = labels.agreed_labels(gold, folded("primary_site"))
     learned = abstraction.learn_field(notes, sites, warehouse or Warehouse.scratch(spark), "primary_site")
@@ -23,7 +27,10 @@ def learn_primary_site(spark: SparkSession, data_dir: str, warehouse: Warehouse
 
 
 def learn_ajcc_stage(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
-    """Learn the stage from labelled notes and predict it for every note, also where only TNM is given."""
+    """Learn the stage from labelled notes and predict it for every note, also where only TNM is given.
+
+    Notes whose id ends in 0 or 5 are held out, and ``audit.ajcc_stage_model`` reports the accuracy on them.
+    """
     notes, gold = read_tables(spark, data_dir, "raw_clinical_notes", "gold_labels")
     stages = labels.agreed_labels(gold, F.when(F.col("ajcc_stage").isin(*STAGES), F.col("ajcc_stage")))
     learned = abstraction.learn_field(notes, stages, warehouse or Warehouse.scratch(spark), "ajcc_stage")
@@ -31,7 +38,11 @@ def learn_ajcc_stage(spark: SparkSession, data_dir: str, warehouse: Warehouse |
 
 
 def learn_extraction_errors(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
-    """Give every extracted stage its risk of being wrong, so that the likeliest errors are checked first."""
+    """Give every extracted stage its risk of being wrong, so that the likeliest errors are checked first.
+
+    The risk is learned from labelled notes. ``audit.extraction_error_model`` reports how well it ranks held-out
+    ones.
+    """
     extractions, gold = read_tables(spark, data_dir, "note_extractions", "gold_labels")
     notes = read_texts(spark, data_dir, "raw_clinical_notes")
     return errors.rank_errors(extractions, notes, gold, warehouse or Warehouse.scratch(spark))
@@ -40,12 +51,19 @@ def learn_extraction_errors(spark: SparkSession, data_dir: str, warehouse: Wareh
 def cluster_lab_profiles(
     spark: SparkSession, data_dir: str, tests: Sequence[str] = profiles.PROFILE_TESTS, clusters: int = 4, seed: int = 1
 ) -> DataFrame:
-    """Divide patients into groups with similar blood work."""
+    """Divide patients into groups with similar blood work.
+
+    The groups are found by k-means among the patients who have all ``tests``. The same ``seed`` gives the same
+    groups.
+    """
     return profiles.cluster_patients(read_table(spark, data_dir, "raw_lab_results"), tests, clusters, seed)
 
 
 def sample_notes_for_review(
     spark: SparkSession, data_dir: str, per_stratum: int = 25, seed: str = "review-1:"
 ) -> DataFrame:
-    """Draw a repeatable sample of unlabelled notes from every extracted stage, to be labelled by hand."""
+    """Draw a repeatable sample of unlabelled notes from every extracted stage, to be labelled by hand.
+
+    Rare stages get as many notes as common ones; ``weight`` scales the findings back to all notes.
+    """
     return labels.review_sample(*read_tables(spark, data_dir, "note_extractions", "gold_labels"), per_stratum, seed)

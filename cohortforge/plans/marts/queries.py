@@ -26,30 +26,48 @@ from cohortforge.sources.warehouse import Warehouse
 def build_fct_diagnoses(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, seed_file: str | None = None
 ) -> DataFrame:
-    """Build the diagnosis fact: every abstracted note with the topography code of its site."""
+    """Build the diagnosis fact: every abstracted note with the topography code of its site.
+
+    Sites match the crosswalk's labels in any case. An unknown site has no code, and a label that is listed
+    twice repeats the row in ``marts.fct_diagnoses``.
+    """
     extractions = read_table(spark, data_dir, "note_extractions")
     seed = _crosswalk(spark, data_dir, seed_file)
     return build.build_diagnoses(extractions, seed, warehouse or Warehouse.scratch(spark))
 
 
 def snapshot_dim_patient(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
-    """Merge all new extraction runs into the type 2 patient dimension and return every version."""
+    """Merge all new extraction runs into the type 2 patient dimension and return every version.
+
+    A change of site, stage or TNM closes the patient's open version in ``marts.dim_patient`` and opens another,
+    so what was known at any run can still be read. An unchanged patient adds nothing.
+    """
     extractions = read_table(spark, data_dir, "note_extractions")
     return patients.snapshot(extractions, warehouse or Warehouse.scratch(spark)).versions()
 
 
 def current_patient_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each patient's current site and stage, with the note they come from, for use as a lookup."""
+    """Give each patient's current site and stage, with the note they come from, for use as a lookup.
+
+    There is exactly one row per patient, from their greatest note id, so a join to it never multiplies rows.
+    """
     return patients.current_patients(read_table(spark, data_dir, "note_extractions")).drop("extracted_at")
 
 
 def cohort_as_of_each_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count patients per stage as they stood after each run, so that an old figure can be reproduced."""
+    """Count patients per stage as they stood after each run, so that an old figure can be reproduced.
+
+    One row per run and stage, with the patients who were new or restaged in that run.
+    """
     return patients.cohort_by_run(read_table(spark, data_dir, "note_extractions"))
 
 
 def build_fct_encounter(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
-    """Build the encounter fact: every abstracted note, tied to its patient's current version."""
+    """Build the encounter fact: every abstracted note, tied to its patient's current version.
+
+    The patient dimension is brought up to date first, so ``marts.fct_encounter`` never points at a closed
+    version.
+    """
     extractions = read_table(spark, data_dir, "note_extractions")
     return build.build_encounters(extractions, warehouse or Warehouse.scratch(spark))
 
@@ -57,13 +75,20 @@ def build_fct_encounter(spark: SparkSession, data_dir: str, warehouse: Warehouse
 def build_cohort_mart(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, seed_file: str | None = None
 ) -> DataFrame:
-    """Build the cohort mart: every current patient with each of their coded diagnoses."""
+    """Build the cohort mart: every current patient with each of their coded diagnoses.
+
+    ``marts.cohort_data_mart`` is the one wide table that the explorer reads. The diagnosis fact and the patient
+    dimension are built first.
+    """
     extractions = read_table(spark, data_dir, "note_extractions")
     return build.build_mart(extractions, _crosswalk(spark, data_dir, seed_file), warehouse or Warehouse.scratch(spark))
 
 
 def cohort_mart_with_lab_counts(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
-    """Build the variant of the cohort mart that carries each patient's number of staged lab results."""
+    """Build the variant of the cohort mart that carries each patient's number of staged lab results.
+
+    The count tells researchers who has enough lab work for a study. It is 0 for patients without any.
+    """
     mart = where_present(read_diagnoses(spark, data_dir), "patient_id").select(
         "patient_id", "diagnosis_id", "primary_site_code", "ajcc_stage"
     )
@@ -74,7 +99,11 @@ def cohort_mart_with_lab_counts(spark: SparkSession, data_dir: str, warehouse: W
 def check_cohort_marts(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, strict: bool = False
 ) -> DataFrame:
-    """Run the five data tests on the diagnosis fact and the cohort mart, and report each."""
+    """Run the five data tests on the diagnosis fact and the cohort mart, and report each.
+
+    Diagnosis ids must be present and unique, patient ids present in both tables, and stages accepted ones. All
+    tests run even if one fails; failures are logged, and with ``strict`` they then fail the job.
+    """
     warehouse = warehouse or Warehouse.scratch(spark)
     outcome = build.run_data_tests(read_diagnoses(spark, data_dir), read_mart(spark, data_dir), warehouse)
     if strict:

@@ -21,61 +21,95 @@ FOLLOW_UP_END = date(2025, 12, 31)
 
 
 def patient_stage_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each patient's stages as periods between note dates."""
+    """Give each patient's stages as periods between note dates.
+
+    The patient dimension says when the warehouse learned of a stage; this says when the patient had it. Periods
+    meet without gaps, and the last is open.
+    """
     return course.stage_periods(course.staged_dates(_dated(spark, data_dir)))
 
 
 def stage_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the moves between stages from one note date to the next, and how long they take."""
+    """Count the moves between stages from one note date to the next, and how long they take.
+
+    One row per pair of stages. Staying at a stage counts too, so the shares from each stage add up to 1.
+    """
     return course.transitions(course.staged_dates(_dated(spark, data_dir)))
 
 
 def time_to_progression(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find when each patient first moved above their initial stage, and what they had been given by then."""
+    """Find when each patient first moved above their initial stage, and what they had been given by then.
+
+    A patient who never did is followed to their last staged note.
+    """
     return course.progression(_dated(spark, data_dir))
 
 
 def treatment_courses(spark: SparkSession, data_dir: str, max_gap_days: int = 120) -> DataFrame:
-    """Derive each patient's courses and lines of treatment; a longer gap starts a new course."""
+    """Derive each patient's courses and lines of treatment; a longer gap starts a new course.
+
+    A course lasts as long as dated notes keep listing the treatment. Courses that start together form one line.
+    """
     return course.treatment_courses(_dated(spark, data_dir), max_gap_days)
 
 
 def labs_with_stage_at_collection(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Attach to every lab row the stage that its patient had on the day of collection."""
+    """Attach to every lab row the stage that its patient had on the day of collection.
+
+    A stage documented later is never used, so an analysis can't see the future. No lab row is lost or repeated.
+    """
     labs = read_table(spark, data_dir, "raw_lab_results")
     return timeline.labs_with_stage(labs, course.staged_dates(_dated(spark, data_dir)))
 
 
 def labs_before_each_visit(spark: SparkSession, data_dir: str, days: int = 30) -> DataFrame:
-    """Summarize the lab work in the days that lead up to each visit."""
+    """Summarize the lab work in the days that lead up to each visit.
+
+    A visit is a day on which a patient has a note. Visits without labs are listed too.
+    """
     return timeline.labs_before_visits(*read_tables(spark, data_dir, "raw_clinical_notes", "raw_lab_results"), days)
 
 
 def pathology_site_concordance(spark: SparkSession, data_dir: str, max_days: int = 90) -> DataFrame:
-    """Check each pathology specimen against the site in its patient's nearest note."""
+    """Check each pathology specimen against the site in its patient's nearest note.
+
+    A mismatch points to a wrong extraction or a misfiled report. Notes over ``max_days`` away don't count.
+    """
     reports = dated_reports(read_texts(spark, data_dir, "raw_pathology_json"))
     return timeline.site_concordance(reports, _dated(spark, data_dir), max_days)
 
 
 def patient_timeline(spark: SparkSession, data_dir: str, max_gap_days: int = 60) -> DataFrame:
-    """Merge notes, labs and pathology into a row per patient and day; a longer gap starts a new episode."""
+    """Merge notes, labs and pathology into a row per patient and day; a longer gap starts a new episode.
+
+    Each day counts its distinct notes, results and reports, so repeated deliveries don't show.
+    """
     notes, labs = read_tables(spark, data_dir, "raw_clinical_notes", "raw_lab_results")
     reports = dated_reports(read_texts(spark, data_dir, "raw_pathology_json"))
     return timeline.daily_timeline(notes, labs, reports, max_gap_days)
 
 
 def registry_case_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count new cases by year, organ, sex and age band, as a cancer registry reports them."""
+    """Count new cases by year, organ, sex and age band, as a cancer registry reports them.
+
+    A patient is one case per organ, in the year of the first note about it. Uncoded sites are left out.
+    """
     return outcomes.case_counts(_dated(spark, data_dir), *read_tables(spark, data_dir, "site_codes", "demographics"))
 
 
 def survival_by_stage(spark: SparkSession, data_dir: str, until: date = FOLLOW_UP_END) -> DataFrame:
-    """Estimate a Kaplan-Meier survival curve for each initial stage."""
+    """Estimate a Kaplan-Meier survival curve for each initial stage.
+
+    Patients are followed from their first staged note to death, or are censored at ``until``.
+    """
     return outcomes.survival_curves(_followed(spark, data_dir, until))
 
 
 def fit_survival_hazards(spark: SparkSession, data_dir: str, until: date = FOLLOW_UP_END) -> DataFrame:
-    """Fit a Cox model of how initial stage, age and sex bear on the hazard of death."""
+    """Fit a Cox model of how initial stage, age and sex bear on the hazard of death.
+
+    One hazard ratio per term: advanced stage, ten years of age, and male sex, each adjusted for the other two.
+    """
     return outcomes.hazard_ratios(_followed(spark, data_dir, until))
 
 
@@ -85,7 +119,11 @@ def select_study_cohort(
     warehouse: Warehouse | None = None,
     criteria: cohorts.StudyCriteria = DEFAULT_CRITERIA,
 ) -> DataFrame:
-    """Screen every patient for a study, store its members and attrition, and return each patient's verdict."""
+    """Screen every patient for a study, store its members and attrition, and return each patient's verdict.
+
+    ``excluded_by`` names the first criterion that a patient fails, as a study's flow chart must report it. What
+    is unknown fails.
+    """
     warehouse = warehouse or Warehouse.scratch(spark)
     screened = warehouse.replace(SCREENING, _screened(spark, data_dir, criteria))
     warehouse.replace_all(
@@ -104,20 +142,30 @@ def study_attrition(
 def match_control_patients(
     spark: SparkSession, data_dir: str, case_stage: str = "IV", per_case: int = 3, max_days_apart: int = 1826
 ) -> DataFrame:
-    """Pair each case with the controls of the same sex and clinic who are nearest in age."""
+    """Pair each case with the controls of the same sex and clinic who are nearest in age.
+
+    A case has had ``case_stage`` in some note and a control never has. One control may serve several cases.
+    """
     tables = read_tables(spark, data_dir, "note_extractions", "demographics")
     return cohorts.match_controls(*tables, case_stage, per_case, max_days_apart)
 
 
 def biomarker_rates_by_site(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare how common each biomarker finding is at each site with the whole cohort."""
+    """Compare how common each biomarker finding is at each site with the whole cohort.
+
+    Rates count patients, not notes. A ``lift`` above 1 marks a finding that is typical of the site.
+    """
     return patterns.biomarker_rates(read_mart(spark, data_dir))
 
 
 def frequent_regimens(
     spark: SparkSession, data_dir: str, min_support: float = 0.01, min_patients: int = 2
 ) -> DataFrame:
-    """Find the combinations of treatments, of any size, that many patients receive together."""
+    """Find the combinations of treatments, of any size, that many patients receive together.
+
+    A patient has a regimen if one note lists all of it. ``min_support`` is a share of the patients with any
+    treatment.
+    """
     return patterns.regimens(read_table(spark, data_dir, "note_extractions"), min_support, min_patients)
 
 

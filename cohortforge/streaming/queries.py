@@ -23,7 +23,11 @@ from cohortforge.streaming.runner import Stream, run_side_by_side
 def stream_land_lab_files(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, every: str | None = None
 ) -> DataFrame:
-    """Land each arriving lab file exactly once, whatever its name, and return the landing table."""
+    """Land each arriving lab file exactly once, whatever its name, and return the landing table.
+
+    Good records go to ``raw.lab_results`` with their file and its time of arrival, so that every result can be
+    traced. Bad ones go to ``quarantine.lab_records``.
+    """
     warehouse = warehouse or Warehouse.scratch(spark)
     _lab_landing(spark, data_dir, warehouse).run(every)
     return warehouse.read(labs.LANDING).drop("_ingest_path")
@@ -32,7 +36,11 @@ def stream_land_lab_files(
 def stream_merge_lab_results(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, every: str | None = None
 ) -> DataFrame:
-    """Merge landed lab rows into staging by five-minute intervals, skipping result ids already there."""
+    """Merge landed lab rows into staging by five-minute intervals, skipping result ids already there.
+
+    Labs send results again, and ``staging.lab_results`` is to keep their first delivery. Nothing is updated;
+    repeats within an interval and rows without an id are all inserted.
+    """
     warehouse = warehouse or Warehouse.scratch(spark)
     lab_feed.merging(read_table(spark, data_dir, "raw_lab_results", stream=True), warehouse).run(every)
     return warehouse.read(staging.STAGED)
@@ -69,7 +77,10 @@ def stream_lab_files_to_staging(
 
 
 def land_labs_by_both_paths(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
-    """Fill one landing table from the stream and from the scheduled load, and summarize what each brought."""
+    """Fill one landing table from the stream and from the scheduled load, and summarize what each brought.
+
+    One row per path and day of arrival. ``shared_ids`` shows the results that are being delivered both ways.
+    """
     warehouse = warehouse or Warehouse.scratch(spark)
     files = labs.in_folders(list_files(spark, data_dir, "lab_files"), labs.BATCH_FOLDER)
     records = labs.in_folders(read_csv_records(spark, data_dir, "lab_files", LAB_CSV), labs.BATCH_FOLDER)
@@ -81,7 +92,11 @@ def land_labs_by_both_paths(spark: SparkSession, data_dir: str, warehouse: Wareh
 def stream_file_name_alerts(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, every: str | None = None
 ) -> DataFrame:
-    """Check the name of every announced file, raise alerts for bad ones, and return all verdicts."""
+    """Check the name of every announced file, raise alerts for bad ones, and return all verdicts.
+
+    Only the store's notices are read, so the sender can be told before the file is opened. Rejections are
+    appended to ``audit.notice_alerts``; a payload that can't be read is passed over.
+    """
     warehouse = warehouse or Warehouse.scratch(spark)
     lab_feed.notice_checks(read_table(spark, data_dir, "arrival_events", stream=True), warehouse).run(every)
     return warehouse.read(lab_feed.NOTICE_CHECKS)
@@ -90,7 +105,10 @@ def stream_file_name_alerts(
 def stream_daily_lab_stats(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, every: str | None = None
 ) -> DataFrame:
-    """Keep statistics per test and day of collection up to date, however late rows land."""
+    """Keep statistics per test and day of collection up to date, however late rows land.
+
+    ``marts.daily_lab_stats`` gives a dashboard the counts and value ranges without a scan of the landing table.
+    """
     warehouse = warehouse or Warehouse.scratch(spark)
     lab_monitors.daily_stats_updates(read_table(spark, data_dir, "raw_lab_results", stream=True), warehouse).run(every)
     return lab_monitors.daily_stats(warehouse).read()
@@ -103,7 +121,11 @@ def stream_lab_delta_alerts(
     every: str | None = None,
     factor: float = 2.0,
 ) -> DataFrame:
-    """Alert when a patient's result at least doubles or halves against the one received before."""
+    """Alert when a patient's result at least doubles or halves against the one received before.
+
+    Such a jump means a mixed-up specimen or a patient who needs attention. Alerts are appended to
+    ``audit.lab_delta_alerts`` with both values.
+    """
     warehouse = warehouse or Warehouse.scratch(spark)
     lab_monitors.delta_alerts(read_table(spark, data_dir, "raw_lab_results", stream=True), warehouse, factor).run(every)
     return warehouse.read(lab_monitors.DELTA_ALERTS)
@@ -116,7 +138,11 @@ def stream_note_files_to_extractions(
     every: str | None = None,
     extractor: Extractor | None = None,
 ) -> DataFrame:
-    """Abstract the notes of each arriving file, by rules unless given an ``extractor``; one row per note."""
+    """Abstract the notes of each arriving file, by rules unless given an ``extractor``; one row per note.
+
+    New notes become usable without extracting the old ones again. A later delivery of a note replaces its row
+    in ``staging.streamed_extractions``; bad records and those without an id are quarantined.
+    """
     warehouse = warehouse or Warehouse.scratch(spark)
     extractor = extractor or rule_extractor(read_table(spark, data_dir, "site_codes"))
     records = read_csv_records(spark, data_dir, "note_files", NOTE_CSV, required=["note_id"], stream=True)
@@ -128,7 +154,11 @@ def stream_note_files_to_extractions(
 def stream_current_stage_counts(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, every: str | None = None
 ) -> DataFrame:
-    """Keep the number of patients per current stage as extractions arrive."""
+    """Keep the number of patients per current stage as extractions arrive.
+
+    A restaged patient moves from one count in ``marts.current_stage_counts`` to another, so the counts always
+    add up to the number of patients.
+    """
     warehouse = warehouse or Warehouse.scratch(spark)
     notes.stage_count_updates(read_table(spark, data_dir, "note_extractions", stream=True), warehouse).run(every)
     return warehouse.read(notes.STAGE_COUNTS)
@@ -137,7 +167,11 @@ def stream_current_stage_counts(
 def stream_pathology_followup(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, every: str | None = None, days: int = 30
 ) -> DataFrame:
-    """Keep track of which pathology specimens a clinical note has followed within ``days``."""
+    """Keep track of which pathology specimens a clinical note has followed within ``days``.
+
+    One row per patient and day of collection. A specimen with no ``followup_notes`` may be a finding that
+    nobody acted on.
+    """
     warehouse = warehouse or Warehouse.scratch(spark)
     reports = read_texts(spark, data_dir, "raw_pathology_json", stream=True)
     clinical_notes = read_table(spark, data_dir, "raw_clinical_notes", stream=True)

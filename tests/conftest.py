@@ -21,7 +21,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         "spark.sql.shuffle.partitions": "8",
         "spark.checkpoint.dir": str(folder),
         "spark.driver.memory": "4g",
-        "spark.driver.extraJavaOptions": f"-Dderby.system.home={folder}",
+        "spark.default.parallelism": "3",
+        "spark.driver.extraJavaOptions": f"-XX:+UseParallelGC -Xms2g -Dderby.system.home={folder}",
         "spark.ui.showConsoleProgress": "false",
         # No result may depend on the zone, so the tests use one with an odd offset and summer time.
         "spark.sql.session.timeZone": "America/St_Johns",

@@ -1,6 +1,7 @@
 """Every job whose result plain SQL can state gives exactly that result, by a plan that can scale."""
 
 import re
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -11,19 +12,36 @@ from tests.support import assert_matches_sql, executed_plan
 STATED_JOBS = [name for name in JOBS if name in statement_files()]
 
 ALL_PAIRS = re.compile("CartesianProduct|BroadcastNestedLoopJoin")
-WINDOW_IN_ONE_TASK = re.compile(r"Window .*\n.*Sort .*\n.*Exchange SinglePartition")
+WINDOW_IN_ONE_TASK = re.compile(r"Window .*\n(.*Sort .*\n)?.*Exchange SinglePartition")
+
+
+@pytest.fixture(scope="module", params=["odd_dir", "empty_dir"])
+def folder(request):
+    return request.getfixturevalue(request.param)
+
+
+@pytest.fixture(scope="module")
+def runs(request, spark, folder):
+    """The selected jobs with their plans. They run side by side, since each keeps barely one core busy."""
+
+    def run(name):
+        result = JOBS[name](spark, folder)
+        return result, executed_plan(result)
+
+    selected = {test.callspec.params["name"] for test in request.session.items if "runs" in test.fixturenames}
+    with ThreadPoolExecutor(4) as pool:
+        yield {name: pool.submit(run, name) for name in STATED_JOBS if name in selected}
 
 
 @pytest.mark.parametrize("name", STATED_JOBS)
-def test_sample_with_odd_rows(spark, odd_dir, name):
-    result = JOBS[name](spark, odd_dir)
-    assert_matches_sql(result, odd_dir, name)
-    plan = executed_plan(result)
+def test_result_and_plan(runs, folder, name):
+    result, plan = runs[name].result()
+    assert_matches_sql(result, folder, name)
     assert not ALL_PAIRS.search(plan)
     assert not WINDOW_IN_ONE_TASK.search(plan)
     assert "BatchEvalPython" not in plan
 
 
-@pytest.mark.parametrize("name", STATED_JOBS)
-def test_empty_tables(spark, empty_dir, name):
-    assert_matches_sql(JOBS[name](spark, empty_dir), empty_dir, name)
+def test_the_plan_checks_notice_what_they_look_for(spark):
+    assert ALL_PAIRS.search(executed_plan(spark.sql("SELECT * FROM range(2) a JOIN range(2) b ON a.id < b.id")))
+    assert WINDOW_IN_ONE_TASK.search(executed_plan(spark.range(9).selectExpr("row_number() OVER (ORDER BY -id)")))
