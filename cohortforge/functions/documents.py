@@ -55,7 +55,7 @@ def text_fields(object_text: Column, scalars: Sequence[str], lists: Sequence[str
     """A struct of top-level keys of a valid JSON object, each as text or as a list of texts.
 
     Strings give their value, other values their compact JSON, and a list key that holds no array
-    gives null. This reads the text because a VARIANT forgets key order and how numbers were written.
+    gives null. This reads the text because a VARIANT forgets key order and turns ``2.0`` into ``2``.
     """
     fields = [f"`{key}` string" for key in scalars] + [f"`{key}` array<string>" for key in lists]
     return F.from_json(object_text, ", ".join(fields))

@@ -6,6 +6,7 @@ that the same model has answered before is never sent again.
 
 from __future__ import annotations
 
+import math
 import pkgutil
 import time
 from collections.abc import Callable, Iterator, Mapping
@@ -21,6 +22,7 @@ from cohortforge.functions.text import strip_white_space
 from cohortforge.operators.joins import join_lookup
 from cohortforge.plans.extraction.replies import DISEASE_FIELDS, with_reply_fields, without_code_fences
 from cohortforge.plans.extraction.rules import Extractor
+from cohortforge.session import store_and_measure
 from cohortforge.sources.warehouse import Warehouse
 
 CLIENT_SETTING = "spark.cohortforge.model.client"
@@ -46,7 +48,8 @@ class LanguageModel:
     ``connect`` runs once in each of ``tasks`` tasks, by default one per core, and each task keeps
     ``calls_per_task`` calls open. A call is tried ``attempts`` times with doubling pauses and then gives
     null, so that one note can't stop the job. If ``max_failures`` prompts in a row fail, the service is
-    at fault and the task fails.
+    at fault and the task fails. Replies are stored about every ``prompts_per_write`` prompts, which is the
+    most that a stopped job pays for again.
     """
 
     name: str
@@ -56,6 +59,7 @@ class LanguageModel:
     attempts: int = 3
     first_pause_seconds: float = 1.0
     max_failures: int = 20
+    prompts_per_write: int = 1_000_000
 
     @classmethod
     def from_settings(cls, spark: SparkSession) -> LanguageModel:
@@ -122,7 +126,8 @@ def with_replies(
     pending = prompts.dropna().distinct().withColumn("prompt_id", prompt_id(F.col("prompt")))
     if completions.exists():
         pending = pending.join(completions.read(), "prompt_id", "left_anti")
-    completions.append(model.complete(pending).dropna().withColumn("model_name", F.lit(model.name)))
+    for installment in _installments(pending, model.prompts_per_write):
+        completions.append(model.complete(installment).dropna().withColumn("model_name", F.lit(model.name)))
 
     for name, instruction in instructions.items():
         replies = completions.read().select("prompt_id", F.col("reply").alias(name))
@@ -131,6 +136,16 @@ def with_replies(
     return notes
 
 
+def _installments(prompts: DataFrame, size: int) -> list[DataFrame]:
+    """Divide all ``prompts`` into lots of about ``size``."""
+    prompts, total = store_and_measure(prompts, F.count("*"))
+    if total <= size:
+        return [prompts]
+    lots = math.ceil(total / size)
+    lot = F.floor(F.crc32("prompt_id") * lots / 2**32)
+    return [prompts.where(lot == number) for number in range(lots)]
+
+
 def answers(notes: DataFrame, question: str, model: LanguageModel, warehouse: Warehouse) -> DataFrame:
     """Per note, the model's ``answer`` to ``question`` and its rating of the tone; null where it gave none."""
     instructions = {"answer": QUESTION_PROMPT.format(question), "tone": SENTIMENT_PROMPT}

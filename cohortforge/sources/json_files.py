@@ -26,6 +26,6 @@ def split_json(files: DataFrame) -> DataFrame:
         *of_file, F.posexplode_outer("pairs").alias("element_no", "pair")
     )
     element = F.col("pair.value")
-    # Objects keep the key order and the numbers of the source, which a VARIANT would normalize.
+    # Objects keep the key order of the source, which a VARIANT would sort.
     element_json = F.when(is_object(element), F.col("pair.text")).otherwise(F.to_json(element))
     return split.select(*of_file, "element_no", element_json.alias("element_json"))

@@ -1,7 +1,8 @@
 """Finding pathology specimens that no clinical note follows.
 
 Either side may land first and any time later. A stream-to-stream join would have to hold both streams in
-its state for ever, so their keys are kept in tables, and a batch updates only the patients it touches.
+its state for ever, so their keys are kept in tables, and a batch updates only the patients and days
+that it touches.
 """
 
 from __future__ import annotations
@@ -36,7 +37,7 @@ def followup_updates(landed_reports: DataFrame, notes: DataFrame, warehouse: War
         seen.append(batch, label)
         events = seen.read()
         if len(seen.parts()) > 1:
-            events = with_keys_of(events, seen.read_last_write(), ["patient_id"])
+            events = _around(seen.read_last_write(), events, days)
         followups(warehouse).upsert(_summarize(events, days), label)
 
     # An event without a note id is a specimen.
@@ -46,6 +47,14 @@ def followup_updates(landed_reports: DataFrame, notes: DataFrame, warehouse: War
     return Stream("pathology_followup", both, update, warehouse)
 
 
+def _around(batch: DataFrame, events: DataFrame, days: int) -> DataFrame:
+    """The specimens that ``batch`` may affect, with all notes that could follow them."""
+    first, last = batch.agg(F.min("event_date"), F.max("event_date")).first()
+    reach = F.when(F.isnull("note_id"), 0).otherwise(days)
+    near = F.col("event_date").between(F.date_sub(F.lit(first), days), F.date_add(F.lit(last), reach))
+    return with_keys_of(events.where(near), batch, ["patient_id"])
+
+
 def _summarize(events: DataFrame, days: int) -> DataFrame:
     events = events.distinct()
     specimens = events.where(F.isnull("note_id")).select("patient_id", F.col("event_date").alias("collected_at"))

@@ -8,7 +8,7 @@ import pytest
 
 from cohortforge.plans.extraction import models, queries, replies
 from cohortforge.plans.extraction.models import LanguageModel
-from tests.support import add_rows, assert_same_rows, settings
+from tests.support import add_rows, assert_same_rows, run_with_crashes, settings
 
 
 def add_notes(data_dir, **texts):
@@ -24,7 +24,7 @@ def connect_to_echo():
     return site_reply
 
 
-def recording_model(folder: Path, name="recording"):
+def recording_model(folder: Path, name="recording", **options):
     """A model that leaves a file for each call, since calls are made in other processes."""
     folder.mkdir(exist_ok=True)
 
@@ -32,7 +32,7 @@ def recording_model(folder: Path, name="recording"):
         (folder / uuid.uuid4().hex).touch()
         return site_reply(prompt)
 
-    return LanguageModel(name, lambda: client, tasks=2)
+    return LanguageModel(name, lambda: client, tasks=2, **options)
 
 
 def test_no_prompt_is_sent_twice(spark, data_dir, warehouse, tmp_path):
@@ -51,6 +51,19 @@ def test_no_prompt_is_sent_twice(spark, data_dir, warehouse, tmp_path):
     assert len(list(calls.iterdir())) == 6
 
 
+def test_a_stopped_job_keeps_the_replies_it_has_paid_for(spark, data_dir, warehouse, tmp_path):
+    def run():
+        model = recording_model(tmp_path / "calls", prompts_per_write=10)
+        return queries.extract_notes_with_model(spark, data_dir, warehouse, model=model)
+
+    notes = {f"N{number}": f"site {number}" for number in range(30)}
+    add_notes(data_dir, **notes)
+    run_with_crashes(run, restarts=0)
+    assert 0 < warehouse.read(models.COMPLETIONS).count() < len(notes)
+    assert_same_rows(run().select("note_id", "primary_site"), notes.items())
+    assert len(list((tmp_path / "calls").iterdir())) == len(notes)
+
+
 def test_failed_calls_are_retried_and_then_left_for_the_next_run(spark, data_dir, warehouse):
     def connect():
         seen = set()
