@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cohortforge.session import shuffle_partitions
+
 # Fewer rows than this are no burden for one task, whatever their share.
 MIN_HOT_ROWS = 20_000
 
@@ -22,8 +24,7 @@ def hot_key_test(rows: DataFrame, keys: Sequence[str], min_rows: int = MIN_HOT_R
     """
     key = F.xxhash64(*keys)
     leaders = F.call_function("approx_top_k", key, F.lit(_KEYS_TRACKED), F.lit(_KEYS_TRACKED))
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    limit = F.greatest(F.col("total") / (2 * partitions), F.lit(min_rows))
+    limit = F.greatest(F.col("total") / (2 * shuffle_partitions(rows.sparkSession)), F.lit(min_rows))
     sketch = rows.agg(leaders.alias("leaders"), F.count("*").alias("total"))
     hot = sketch.select(F.filter("leaders", lambda leader: leader["count"] > limit)["item"]).first()[0]
     return key.isin(hot) if hot else None

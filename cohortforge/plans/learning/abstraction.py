@@ -27,9 +27,11 @@ def learn_field(notes: DataFrame, labels: DataFrame, warehouse: Warehouse, field
     texts = where_present(notes, "note_id").groupBy("note_id").agg(F.max("note_text").alias("note_text"))
     labelled = texts.join(labels, "note_id", "left").withColumn("held_out", is_held_out())
     is_example = F.isnotnull("gold") & ~F.col("held_out")
-    # Cutting texts into phrases costs far more than their size suggests, so small partitions aren't merged.
-    tasks = int(notes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    labelled, examples = store_and_measure(labelled.repartition(tasks, "note_id"), F.count_if(is_example))
+    labelled, examples = store_and_measure(labelled, F.count_if(is_example))
+    # Cutting texts into phrases costs far more than their size suggests, so even few get every core.
+    cores = warehouse.spark.sparkContext.defaultParallelism
+    if labelled.rdd.getNumPartitions() < cores:
+        labelled = labelled.repartition(cores, "note_id")
 
     min_examples = max(_MIN_EXAMPLES, examples // _NOTES_PER_EXAMPLE)
     trained = decision_list.train(labelled.where(is_example), "note_text", "gold", min_examples)

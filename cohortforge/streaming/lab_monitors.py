@@ -12,7 +12,7 @@ from cohortforge.operators.rows import where_present
 from cohortforge.operators.sequences import with_previous
 from cohortforge.operators.upsert import KeyedTable
 from cohortforge.plans.labs.statistics import numeric_labs
-from cohortforge.session import cached
+from cohortforge.session import cached, shuffle_partitions
 from cohortforge.sources.warehouse import Warehouse
 from cohortforge.streaming.runner import Stream
 
@@ -22,6 +22,8 @@ LAST_VALUES = "staging.lab_last_values"
 
 LATE_AFTER = timedelta(hours=24)
 
+# Every partition of a stream's state writes files in every batch, so a small state should have few.
+_MAX_STATE_PARTITIONS = 16
 _SERIES = ("patient_id", "test_name")
 _RECEIPT_ORDER = ("_loaded_at", "collected_at", "value")
 
@@ -59,7 +61,8 @@ def daily_stats_updates(landed: DataFrame, warehouse: Warehouse) -> Stream:
         else:
             stats.upsert(changed, label)
 
-    return Stream("daily_lab_stats", totals, store, warehouse, output_mode="update")
+    few = {"spark.sql.shuffle.partitions": str(min(shuffle_partitions(warehouse.spark), _MAX_STATE_PARTITIONS))}
+    return Stream("daily_lab_stats", totals, store, warehouse, output_mode="update", settings=few)
 
 
 def delta_alerts(landed: DataFrame, warehouse: Warehouse, factor: float) -> Stream:

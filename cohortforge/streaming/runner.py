@@ -2,26 +2,31 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from contextlib import ExitStack
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from cohortforge.session import changed_settings
 from cohortforge.sources import hadoop
 from cohortforge.sources.warehouse import Warehouse
 
 
 @dataclass(frozen=True)
 class Stream:
-    """Calls ``write(batch, label)`` for each micro-batch of ``rows``. A replayed batch gets the same label."""
+    """Calls ``write(batch, label)`` for each micro-batch of ``rows``. A replayed batch gets the same label.
+
+    ``settings`` are Spark settings for this stream alone.
+    """
 
     name: str
     rows: DataFrame
     write: Callable[[DataFrame, str], None]
     warehouse: Warehouse
     output_mode: str = "append"
+    settings: Mapping[str, str] = field(default_factory=dict)
 
     @property
     def progress_folder(self) -> str:
@@ -30,13 +35,15 @@ class Stream:
     def start(self, every: str | None = None) -> StreamingQuery:
         """Look for new input at an interval such as ``"5 minutes"``, or without one only once."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        return (
+        writer = (
             self.rows.writeStream.foreachBatch(lambda batch, batch_id: self.write(batch, f"{self.name}-{batch_id}"))
             .outputMode(self.output_mode)
             .option("checkpointLocation", self.progress_folder)
             .trigger(**trigger)
-            .start()
         )
+        # A query takes a copy of the session's settings when it starts.
+        with changed_settings(self.rows.sparkSession, self.settings):
+            return writer.start()
 
     def run(self, every: str | None = None) -> None:
         """Catch up with the input, or with ``every`` go on until interrupted."""

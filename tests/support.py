@@ -7,8 +7,7 @@ import math
 import os
 import re
 import uuid
-from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from datetime import UTC
 from pathlib import Path
 from unittest.mock import patch
@@ -79,22 +78,6 @@ def number(text: str | None) -> float | None:
     return float(text) if math.isfinite(float(text)) else None
 
 
-@contextmanager
-def settings(spark: SparkSession, changed: Mapping[str, str]) -> Iterator[None]:
-    """Change session settings for a while."""
-    before = {name: spark.conf.get(name, None) for name in changed}
-    for name, value in changed.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
-
-
 def run_with_crashes(job: Callable[[], DataFrame], restarts: int | None = None) -> DataFrame | None:
     """Stop ``job`` right after its first write to each table, and start it again until it gets through.
 

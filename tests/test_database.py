@@ -7,9 +7,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from cohortforge.plans.ingest.queries import load_register
+from cohortforge.session import changed_settings
 from cohortforge.sources.database import SETTING_PREFIX, Database
 from cohortforge.sources.inputs import read_table
-from tests.support import assert_same_rows, settings, table_rows
+from tests.support import assert_same_rows, table_rows
 
 
 def database_with(rows, table):
@@ -22,7 +23,7 @@ def test_the_register_is_copied_unchanged_however_often(spark, odd_dir, warehous
     run_time = datetime(2026, 3, 1)
     url = database_with(read_table(spark, odd_dir, "demographics"), "demographics")
     expected = [(*row.values(), run_time) for row in table_rows(odd_dir, "demographics")]
-    with settings(spark, {f"{SETTING_PREFIX}url": url}):
+    with changed_settings(spark, {f"{SETTING_PREFIX}url": url}):
         for connections in (1, 5):
             copy = load_register(spark, warehouse, run_time, key='"patient_key"', connections=connections)
             assert_same_rows(copy, expected)
@@ -49,7 +50,8 @@ def test_credentials_come_from_settings_and_are_never_shown(spark):
         Database.from_settings(spark)
     # This account is made up for the test.
     account = {"user": "reader", "password": "not-a-real-password"}
-    with settings(spark, {SETTING_PREFIX + name: value for name, value in {**account, "url": "jdbc:x"}.items()}):
+    settings = {SETTING_PREFIX + name: value for name, value in {**account, "url": "jdbc:x"}.items()}
+    with changed_settings(spark, settings):
         source = Database.from_settings(spark)
     assert source.properties == account
     assert account["password"] not in repr(source)

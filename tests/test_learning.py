@@ -8,7 +8,8 @@ import pytest
 from cohortforge.plans.extraction.queries import extract_fields_by_rules
 from cohortforge.plans.learning import abstraction, errors, queries
 from cohortforge.plans.learning.profiles import PROFILE_TESTS
-from tests.support import add_rows, assert_same_rows, number, sample_dir, settings, table_rows
+from cohortforge.session import changed_settings
+from tests.support import add_rows, assert_same_rows, number, sample_dir, table_rows
 
 OTHER_PARTITIONING = {"spark.sql.shuffle.partitions": "3", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
@@ -47,7 +48,7 @@ def test_predictions_depend_neither_on_held_out_labels_nor_on_row_order(spark, o
             label["ajcc_stage"] = "IIB"
     add_rows(data_dir, "gold_labels", labels)
     expected = job(spark, odd_dir).drop(truth).collect()
-    with settings(spark, OTHER_PARTITIONING):
+    with changed_settings(spark, OTHER_PARTITIONING):
         assert_same_rows(job(spark, data_dir).drop(truth), expected)
 
 
@@ -92,7 +93,7 @@ def test_clusters_are_tight_and_repeatable(spark):
     assert [row.squared_distance for row in rows] == pytest.approx(own)
     assert np.mean(distances.argmin(axis=0) == clusters) >= 0.99
     assert own.mean() <= 3
-    with settings(spark, OTHER_PARTITIONING):
+    with changed_settings(spark, OTHER_PARTITIONING):
         assert_same_rows(queries.cluster_lab_profiles(spark, folder), rows)
 
 

@@ -8,7 +8,8 @@ import pytest
 
 from cohortforge.plans.extraction import models, queries, replies
 from cohortforge.plans.extraction.models import LanguageModel
-from tests.support import add_rows, assert_same_rows, run_with_crashes, settings
+from cohortforge.session import changed_settings
+from tests.support import add_rows, assert_same_rows, run_with_crashes
 
 
 def add_notes(data_dir, **texts):
@@ -99,7 +100,7 @@ def test_the_model_comes_from_the_settings(spark, data_dir):
     add_notes(data_dir, a="lung")
     with pytest.raises(RuntimeError, match=models.CLIENT_SETTING):
         queries.extract_notes_with_model(spark, data_dir)
-    with settings(spark, {models.CLIENT_SETTING: f"{__name__}:connect_to_echo"}):
+    with changed_settings(spark, {models.CLIENT_SETTING: f"{__name__}:connect_to_echo"}):
         assert queries.extract_notes_with_model(spark, data_dir).first().primary_site == "lung"
 
 

@@ -17,8 +17,9 @@ from cohortforge.operators.quantiles import exact_percentiles
 from cohortforge.operators.similarity import nearest_spelling
 from cohortforge.operators.skew import hot_key_test
 from cohortforge.operators.terms import Dictionary
+from cohortforge.session import changed_settings
 from tests import brute_force
-from tests.support import assert_same_rows, settings
+from tests.support import assert_same_rows
 
 # Keeps small shuffles in several partitions, as large ones would be.
 MANY_PARTITIONS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
@@ -126,14 +127,14 @@ def test_previous_values_carry_across_the_ranges_of_a_hot_key(spark, rng, min_ho
         series = [None, *members, None]
         for before, row, after in zip(series, series[1:], series[2:]):
             expected.append((*row, before and before[2], after is None))
-    with settings(spark, MANY_PARTITIONS):
+    with changed_settings(spark, MANY_PARTITIONS):
         table = spark.createDataFrame(rows, "key int, time int, x int")
         assert_same_rows(sequences.with_previous(table, ["key"], ["time", "x"], "x", min_hot_rows), expected)
 
 
 def test_rows_are_numbered_across_partitions(spark, rng):
     values = rng.sample(range(10_000), 500)
-    with settings(spark, MANY_PARTITIONS):
+    with changed_settings(spark, MANY_PARTITIONS):
         numbered = sequences.number_rows(spark.createDataFrame([(x,) for x in values], "x int"), ["x"], "place")
         assert_same_rows(numbered.rows.select("place", "x"), enumerate(sorted(values), start=1))
     assert numbered.total == len(values)

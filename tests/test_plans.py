@@ -1,6 +1,7 @@
 """The properties of physical plans that matter on a large cluster."""
 
 import re
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,8 +9,9 @@ from pyspark.sql import functions as F
 from cohortforge.jobs import JOBS
 from cohortforge.operators.joins import broadcast_if_small, join_lookup, with_keys_of
 from cohortforge.operators.layout import cluster_by, file_ranges
+from cohortforge.session import changed_settings, shuffle_partitions
 from cohortforge.sources.inputs import read_table
-from tests.support import assert_matches_sql, assert_same_rows, executed_plan, sample_dir, settings
+from tests.support import assert_matches_sql, assert_same_rows, executed_plan, sample_dir
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 # Sizes at which a few thousand rows count as a skewed partition.
@@ -28,14 +30,15 @@ def skewed(spark):
 
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi"])
 def test_a_hot_key_is_split_even_between_two_aggregations(spark, skewed, how):
-    with settings(spark, NO_BROADCASTS | SMALL_PARTITIONS | {"spark.sql.adaptive.forceOptimizeSkewedJoin": "false"}):
+    unforced = {"spark.sql.adaptive.forceOptimizeSkewedJoin": "false"}
+    with changed_settings(spark, NO_BROADCASTS | SMALL_PARTITIONS | unforced):
         joined = join_lookup(skewed, skewed.groupBy("key").count(), ["key"], how)
         assert "skew=true" in executed_plan(joined.groupBy("key").max())
 
 
 @pytest.mark.parametrize(("limit", "broadcast"), [(10_000, True), (10, False)])
 def test_lookups_are_broadcast_only_below_their_limit(spark, limit, broadcast):
-    with settings(spark, NO_BROADCASTS):
+    with changed_settings(spark, NO_BROADCASTS):
         large, small = spark.range(100), spark.range(90, 120, 5)
         for found in (with_keys_of(large, small, ["id"], limit), large.join(broadcast_if_small(small, limit), "id")):
             assert ("BroadcastExchange" in executed_plan(found)) == broadcast
@@ -44,7 +47,7 @@ def test_lookups_are_broadcast_only_below_their_limit(spark, limit, broadcast):
 
 @pytest.mark.parametrize("name", ["build_cohort_mart", "labs_with_stage_at_collection", "link_duplicate_patients"])
 def test_results_do_not_depend_on_broadcasts(spark, odd_dir, name):
-    with settings(spark, NO_BROADCASTS):
+    with changed_settings(spark, NO_BROADCASTS):
         assert_matches_sql(JOBS[name](spark, odd_dir), odd_dir, name)
 
 
@@ -57,7 +60,7 @@ def test_results_do_not_depend_on_broadcasts(spark, odd_dir, name):
     ],
 )
 def test_filters_reach_the_scan(spark, odd_dir, name, pushed):
-    with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+    with changed_settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
         assert pushed in executed_plan(JOBS[name](spark, odd_dir))
 
 
@@ -66,6 +69,14 @@ def test_texts_are_not_read_where_only_ids_and_dates_count(spark, odd_dir, name)
     assert not re.search("note_text|file_text", executed_plan(JOBS[name](spark, odd_dir)))
 
 
+@pytest.mark.parametrize("name", ["stream_daily_lab_stats", "stream_lab_delta_alerts", "stream_current_stage_counts"])
+def test_a_small_batch_writes_few_files_however_many_partitions_the_cluster_uses(spark, odd_dir, warehouse, name):
+    with changed_settings(spark, {"spark.sql.shuffle.partitions": "1000"}):
+        JOBS[name](spark, odd_dir, warehouse)
+        assert shuffle_partitions(spark) == 1000
+    assert len(list(Path(warehouse.root).rglob("*.parquet"))) <= 16
+
+
 def test_clustering_spreads_a_hot_value_over_files(skewed, warehouse):
     files = file_ranges(warehouse.replace("staging.t", cluster_by(skewed, ["key"], files=12)), "key")
     largest, total = files.agg(F.max("rows"), F.sum("rows")).first()

@@ -10,16 +10,9 @@ from cohortforge import Warehouse
 from cohortforge.jobs import JOBS
 from cohortforge.plans.ingest import notes
 from cohortforge.schemas import SOURCE_TABLES
+from cohortforge.session import changed_settings
 from cohortforge.sources.files import BATCH_BYTES_SETTING
-from tests.support import (
-    add_files,
-    add_rows,
-    assert_matches_sql,
-    assert_same_rows,
-    run_with_crashes,
-    settings,
-    table_rows,
-)
+from tests.support import add_files, add_rows, assert_matches_sql, assert_same_rows, run_with_crashes, table_rows
 
 ARRIVAL_COLUMNS = ("_loaded_at", "arrived_at", "received_at", "extracted_at")
 
@@ -115,7 +108,7 @@ def test_a_stream_with_nothing_new_writes_nothing(spark, odd_dir, warehouse):
 
 
 def test_a_backlog_can_be_taken_in_bounded_batches(spark, odd_dir, warehouse):
-    with settings(spark, {BATCH_BYTES_SETTING: "1"}):
+    with changed_settings(spark, {BATCH_BYTES_SETTING: "1"}):
         result = JOBS["stream_daily_lab_stats"](spark, odd_dir, warehouse)
     assert len(warehouse.table("marts.daily_lab_stats").parts()) == 2
     assert_matches_sql(result, odd_dir, "stream_daily_lab_stats")
