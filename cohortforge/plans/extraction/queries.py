@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from cohortforge.plans import DEFAULT_RUN_TIME
 from cohortforge.plans.extraction import evaluation, models, replies, rules
-from cohortforge.sources.inputs import is_delivered, read_table, read_tables, read_texts
+from cohortforge.sources.inputs import is_delivered, read_crosswalk, read_table, read_tables, read_texts
 from cohortforge.sources.warehouse import Warehouse
 
 NOTE_ANSWERS = "staging.note_answers"
@@ -102,13 +102,14 @@ def extract_fields_by_rules(
     data_dir: str,
     warehouse: Warehouse | None = None,
     run_time: datetime = DEFAULT_RUN_TIME,
+    seed_file: str | None = None,
     extractor: rules.Extractor | None = None,
 ) -> DataFrame:
     """Read site, stage and TNM from every note by fixed rules, or by another ``extractor`` such as a model.
 
     Given a ``warehouse``, the result replaces its extraction table, so that marts can be built without a model.
     """
-    extractor = extractor or rules.rule_extractor(read_table(spark, data_dir, "site_codes"))
+    extractor = extractor or rules.rule_extractor(read_crosswalk(spark, data_dir, seed_file))
     fields = rules.extract_fields(read_texts(spark, data_dir, "raw_clinical_notes"), extractor)
     return replies.replace_with_fields(fields, warehouse, run_time) if warehouse else fields
 

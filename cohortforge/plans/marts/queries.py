@@ -16,10 +16,8 @@ from cohortforge.plans import DEFAULT_RUN_TIME
 from cohortforge.plans.derived import read_diagnoses, read_mart, read_staged_labs
 from cohortforge.plans.extraction import replies
 from cohortforge.plans.marts import build, facts, patients
-from cohortforge.schemas import SOURCE_TABLES
 from cohortforge.session import run_together
-from cohortforge.sources.inputs import is_delivered, read_table, read_texts
-from cohortforge.sources.seeds import read_seed
+from cohortforge.sources.inputs import is_delivered, read_crosswalk, read_table, read_texts
 from cohortforge.sources.warehouse import Warehouse
 
 
@@ -32,7 +30,7 @@ def build_fct_diagnoses(
     twice repeats the row in ``marts.fct_diagnoses``.
     """
     extractions = read_table(spark, data_dir, "note_extractions")
-    seed = _crosswalk(spark, data_dir, seed_file)
+    seed = read_crosswalk(spark, data_dir, seed_file)
     return build.build_diagnoses(extractions, seed, warehouse or Warehouse.scratch(spark))
 
 
@@ -81,7 +79,8 @@ def build_cohort_mart(
     dimension are built first.
     """
     extractions = read_table(spark, data_dir, "note_extractions")
-    return build.build_mart(extractions, _crosswalk(spark, data_dir, seed_file), warehouse or Warehouse.scratch(spark))
+    seed = read_crosswalk(spark, data_dir, seed_file)
+    return build.build_mart(extractions, seed, warehouse or Warehouse.scratch(spark))
 
 
 def cohort_mart_with_lab_counts(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
@@ -134,13 +133,7 @@ def run_notes_to_cohort_mart(
             run_time = run_time or last_run + timedelta(days=1)
     run_time = run_time or DEFAULT_RUN_TIME
     fresh, *_ = run_together(spark, partial(replies.refresh, notes, recorded, warehouse, run_time), *catching_up)
-    outcome = build.rebuild_all(fresh, _crosswalk(spark, data_dir, seed_file), warehouse, run_time)
+    outcome = build.rebuild_all(fresh, read_crosswalk(spark, data_dir, seed_file), warehouse, run_time)
     if strict:
         outcome.raise_on_failure()
     return warehouse.read(build.COHORT_MART)
-
-
-def _crosswalk(spark: SparkSession, data_dir: str, seed_file: str | None) -> DataFrame:
-    if seed_file:
-        return read_seed(spark, seed_file, SOURCE_TABLES["site_codes"])
-    return read_table(spark, data_dir, "site_codes")

@@ -19,6 +19,7 @@ from cohortforge.schemas import SOURCE_TABLES, STORED_AS
 from cohortforge.sources import hadoop
 from cohortforge.sources.csv_records import Layout, scan_csv, split_csv
 from cohortforge.sources.files import file_reader, scan_files
+from cohortforge.sources.seeds import read_seed
 from cohortforge.sources.warehouse import Warehouse
 
 _MIN_BYTES_PER_TASK = 128 * 1024
@@ -47,6 +48,13 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return [read_table(spark, data_dir, name) for name in names]
 
 
+def read_crosswalk(spark: SparkSession, data_dir: str, seed_file: str | None) -> DataFrame:
+    """The site labels and their codes: from the CSV file ``seed_file``, or without one from the data folder."""
+    if seed_file:
+        return read_seed(spark, seed_file, SOURCE_TABLES["site_codes"])
+    return read_table(spark, data_dir, "site_codes")
+
+
 def read_texts(spark: SparkSession, data_dir: str, name: str, *, stream: bool = False) -> DataFrame:
     """A source table whose texts are to be parsed or searched, which costs far more than reading them.
 

@@ -123,11 +123,12 @@ def test_the_extractions_are_offered_as_a_view(spark, odd_dir, warehouse):
     assert_same_rows(spark.table(build.STAGING_VIEW), extractions.drop("extracted_at"))
 
 
-def test_a_mart_can_be_built_from_the_rules_alone(spark, warehouse):
-    add_rows(warehouse.root, "site_codes", [("Ovary", "Q39.0")])
+def test_a_mart_can_be_built_from_the_rules_alone(spark, warehouse, tmp_path):
+    seed = tmp_path / "seed.csv"
+    seed.write_text(SEED)
     add_rows(warehouse.root, "raw_clinical_notes", [("A1", "K1", None, "Ovary, stage IIB, T2 N0 M0.")])
-    extraction.extract_fields_by_rules(spark, warehouse.root, warehouse, MARCH)
-    mart = marts.build_cohort_mart(spark, warehouse.root, warehouse)
+    extraction.extract_fields_by_rules(spark, warehouse.root, warehouse, MARCH, str(seed))
+    mart = marts.build_cohort_mart(spark, warehouse.root, warehouse, str(seed))
     assert_same_rows(mart, [("K1", "ovary", "Q39.0", "IIB", "T2N0M0", [], [], MARCH)])
 
 
