@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import SparkSession
 
@@ -24,6 +28,12 @@ def absolute_path(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toUri().getPath()
 
 
+def qualified_uri(spark: SparkSession, path: str) -> str:
+    """``path`` as a URI that names its file system, for readers other than Spark's."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toUri().toASCIIString()
+
+
 def matching_names(spark: SparkSession, pattern: str) -> list[str]:
     """The sorted names, free of commas, of the entries of one folder that match a glob ``pattern``."""
     file_system, location = _locate(spark, pattern)
@@ -44,6 +54,18 @@ def publish(spark: SparkSession, draft: str, destination: str) -> None:
         raise OSError(f"Could not publish {destination}; is another job writing this table?")
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Make a new folder below ``parent``, and remove that folder with its content afterwards."""
+    path = f"{parent}/temporary-{uuid.uuid4().hex}"
+    file_system, location = _locate(spark, path)
+    file_system.mkdirs(location)
+    try:
+        yield path
+    finally:
+        file_system.delete(location, True)
+
+
 def _java(spark: SparkSession, class_name: str) -> JavaClass:
     return getattr(spark._jvm, class_name)
 
