@@ -7,7 +7,8 @@ import math
 import os
 import re
 import uuid
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from contextlib import AbstractContextManager, contextmanager
 from datetime import UTC
 from pathlib import Path
 from unittest.mock import patch
@@ -15,7 +16,7 @@ from unittest.mock import patch
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from cohortforge.plain_sql import statement
 from cohortforge.schemas import SOURCE_TABLES
@@ -38,9 +39,14 @@ SPARK_TYPES = {
     "DATE": "date",
     "TIMESTAMP": "timestamp_ntz",
 }
+UNSCALABLE = re.compile(
+    r"CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython|Window .*\n(.*Sort .*\n)?.*Exchange SinglePartition"
+)
 
 
 def sample_dir(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError("Set TEST_DATA_DIR to the folder that holds the sample tables in sf0.001, sf0.01 and sf0.1.")
     return f"{os.environ['TEST_DATA_DIR']}/{scale}"
 
 
@@ -116,6 +122,36 @@ def executed_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def recorded_plans(spark: SparkSession) -> Iterator[list[str]]:
+    """Gather the physical plan of everything that is written, checkpointed or collected meanwhile, in any thread."""
+    plans: list[str] = []
+
+    def recording(owner: type, name: str, rows_of: Callable) -> AbstractContextManager:
+        action = getattr(owner, name)
+
+        def record_and_act(target, *arguments, **options):
+            plans.append(rows_of(target)._jdf.queryExecution().executedPlan().toString())
+            return action(target, *arguments, **options)
+
+        return patch.object(owner, name, record_and_act)
+
+    frame = type(spark.range(0))
+    with (
+        recording(DataFrameWriter, "parquet", lambda writer: writer._df),
+        recording(frame, "checkpoint", lambda rows: rows),
+        recording(frame, "collect", lambda rows: rows),
+    ):
+        yield plans
+
+
+def assert_scalable(plans: Sequence[str]) -> None:
+    """No plan compares all pairs, puts a whole window into one task or calls Python row by row."""
+    assert plans
+    for plan in plans:
+        assert not UNSCALABLE.search(plan), plan
+
+
 def run_sql(data_dir: str | Path, sql: str) -> list[tuple]:
     """Run DuckDB SQL over the source tables that ``data_dir`` has."""
     with duckdb.connect() as connection:
