@@ -116,7 +116,7 @@ class EditIndex:
         sizes = np.array([len(item) for item in self.items])
         whole_items = list(_cut_windows(self.items, np.arange(len(sizes)), np.zeros_like(sizes), sizes))
         originals = np.resize(random.permutation(len(sizes)), _N_TRIALS)
-        trials = list(self._windows([edited(self.items[at], self.allowances[at], random) for at in originals]))
+        trials = list(self._windows([_edited(self.items[at], self.allowances[at], random) for at in originals]))
         is_found = np.zeros(_N_TRIALS, bool)
         # The trials are a sample, so they must exceed the target by two standard errors.
         needed = min(recall + 2 * np.sqrt(recall * (1 - recall) / _N_TRIALS), 1)
@@ -164,11 +164,12 @@ def substring_distance(item: bytes, text: bytes) -> int:
     return least
 
 
-def edited(item: bytes, n_edits: int, random: np.random.Generator) -> bytes:
-    """``item`` after random insertions, deletions and substitutions of its own bytes."""
+def _edited(item: bytes, n_edits: int, random: np.random.Generator) -> bytes:
+    """``item`` after insertions, substitutions and deletions at different places, so that none undoes another."""
     copy = bytearray(item)
-    for kind, place, source in random.integers(0, [3, len(item), len(item)], (n_edits, 3)).tolist():
-        copy[place : place + (kind > 0)] = item[source : source + (kind < 2)]
+    places = np.sort(random.choice(len(item), n_edits, replace=False))[::-1].tolist()
+    for place, (kind, byte) in zip(places, random.integers([0, 1], [3, 256], (n_edits, 2)).tolist()):
+        copy[place : place + (kind > 0)] = [byte] * (kind < 2)
     return bytes(copy)
 
 
