@@ -45,6 +45,7 @@ def similar_set_components(sets: DataFrame, percent: int, store: Store, group_si
     rest = members.where("part > 0").select(*probed.columns)
     if not rest.isEmpty():
         rest = rest.join(components.withColumnRenamed("node", "set_id"), "set_id", "left")
+        rest = rest.withColumn("component", F.coalesce("component", "set_id"))
         large = rest.groupBy("component").count().where(F.col("count") >= group_size)
         family = F.when(F.isnull("count"), _family(F.col("home"), False)).otherwise(_family(F.col("component"), True))
         rest = join_lookup(rest, large, ["component"]).select(*probed.columns, family.alias("family"))
