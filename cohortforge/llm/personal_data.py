@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortforge.llm.corpus import Store, content_key, let, materialize, scratch_space, whole_text
-from cohortforge.llm.identifiers import CANDIDATE, find_mentions, looks_random
+from cohortforge.llm.identifiers import CANDIDATE, FORMATS, find_mentions, looks_random
 from cohortforge.operators.joins import join_lookup
 from cohortforge.operators.rows import where_present
 
@@ -94,7 +94,7 @@ def _with_spans(docs: DataFrame, given: DataFrame | None, trust: Bootstrap) -> D
         edges = mentions.select(F.explode(_patterns()).alias("pattern"), "value").distinct()
         trusted = spread_trust(edges, where_present(seeds, "value", "kind"), trust, store)
 
-        prefix = F.when(F.col("confidence") < 1, DISCOVERED_PREFIX).otherwise("")
+        prefix = F.when((F.col("confidence") < 1) | F.col("kind").isin(*FORMATS), DISCOVERED_PREFIX).otherwise("")
         added = mentions.where(~by_format).drop("kind").join(trusted, "value")
         added = added.select("text_key", "start", "end", F.concat(prefix, "kind"), F.lit(False))
         spans = mentions.where(by_format).select("text_key", "start", "end", "kind", F.lit(True).alias("by_format"))
