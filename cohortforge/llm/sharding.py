@@ -105,12 +105,14 @@ def rebalance(slot_map: SlotMap, slot_bytes: Sequence[int], n_shards: int, toler
     for slot in sorted(homeless, key=lambda slot: -slot_bytes[slot]):
         place(slot, loads.index(min(loads)) if slot_bytes[slot] else slot % n_shards)
 
-    while max(loads) - (least := min(loads)) > tolerance * sum(loads) / n_shards:
+    mean = sum(loads) / n_shards
+    while max(loads) - (least := min(loads)) > tolerance * mean:
         givers = [shard for shard, slots in enumerate(movable) if slots and slots[0][0] < loads[shard] - least]
         if not givers:
             break
         giver, taker = max(givers, key=loads.__getitem__), loads.index(least)
-        fitting = bisect.bisect(movable[giver], ((loads[giver] - least) // 2, len(shards)))
+        # The largest slot that takes neither shard past the mean, or failing that the smallest.
+        fitting = bisect.bisect(movable[giver], (min(loads[giver] - mean, mean - least), len(shards)))
         size, slot = movable[giver].pop(max(fitting - 1, 0))
         loads[giver] -= size
         place(slot, taker)
