@@ -30,22 +30,24 @@ def with_previous(
     """Add ``previous``, the non-null ``value`` of the key's preceding row, and ``is_last`` for its final row.
 
     A window would sort all rows of a hot key in one task. So those are cut into sorted ranges, and only
-    the first and last row of each range meet afterwards, to carry values across the cuts. Exact copies
-    cannot be cut apart, so a hot key keeps only one of each.
+    the first and last row of each range meet afterwards, to carry values across the cuts. Rows are numbered
+    first, so that even exact copies can be cut apart. Both ways give the same result.
     """
     whole_key = Window.partitionBy(*keys).orderBy(*order_by)
     is_hot = hot_key_test(rows, keys, min_hot_rows)
     if is_hot is None:
         return _with_neighbors(rows, value, whole_key)
 
-    in_range = Window.partitionBy(*keys, "_range").orderBy(*order_by)
-    ranges = _sorted_ranges(rows.where(is_hot).distinct(), [*keys, *order_by])
-    inside = _with_neighbors(ranges, value, in_range).drop("_range")
+    strictly = [*order_by, "_copy"]
+    numbered = checkpoint(rows.where(is_hot).withColumn("_copy", F.monotonically_increasing_id()))
+    ranges = _sorted_ranges(numbered, [*keys, *strictly])
+    inside = _with_neighbors(ranges, value, Window.partitionBy(*keys, "_range").orderBy(*strictly)).drop("_range")
     is_edge = F.isnull("previous") | F.col("is_last")
-    edges = _with_neighbors(inside.where(is_edge).withColumnRenamed("previous", "_inside"), value, whole_key)
+    edges = inside.where(is_edge).withColumnRenamed("previous", "_inside")
+    edges = _with_neighbors(edges, value, Window.partitionBy(*keys).orderBy(*strictly))
     edges = edges.withColumn("previous", F.coalesce("_inside", "previous")).drop("_inside")
     ordinary = _with_neighbors(rows.where(~is_hot), value, whole_key)
-    return ordinary.unionByName(inside.where(~is_edge)).unionByName(edges)
+    return ordinary.unionByName(inside.where(~is_edge).unionByName(edges).drop("_copy"))
 
 
 def _with_neighbors(rows: DataFrame, value: str, in_order: WindowSpec) -> DataFrame:
@@ -64,13 +66,12 @@ class Numbered(NamedTuple):
     total: int
 
 
-def number_rows(rows: DataFrame, order_by: Sequence[str], name: str, weight: str | None = None) -> Numbered:
+def number_rows(rows: DataFrame, order_by: Sequence[str], name: str) -> Numbered:
     """Number all ``rows`` from 1 in an order without ties, without sorting them in one task.
 
-    Sorted ranges are numbered apart and shifted by the sizes of the ranges before them. With ``weight``,
-    a row stands for that many and gets the number of the last of them.
+    Sorted ranges are numbered apart and shifted by the sizes of the ranges before them.
     """
-    size = F.sum(weight or F.lit(1))
+    size = F.count("*")
     ranges = _sorted_ranges(rows, order_by)
     sizes = dict(ranges.groupBy("_range").agg(size).collect())
     starts = list(accumulate((sizes.get(part, 0) for part in range(max(sizes, default=0) + 1)), initial=0))

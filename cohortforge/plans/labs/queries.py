@@ -76,11 +76,6 @@ def profile_clustering_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return tuning.key_profiles(*read_tables(spark, data_dir, "raw_lab_results", "demographics"))
 
 
-def compare_lab_layouts(spark: SparkSession, data_dir: str, test_name: str = "PSA", files: int = 16) -> DataFrame:
-    """Work out for several layouts of the lab table how many files a lookup of one test would have to read."""
-    return tuning.compare_layouts(read_table(spark, data_dir, "raw_lab_results"), test_name, files)
-
-
 def lab_arrival_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report per month how many seconds lab results take from collection to landing.
 

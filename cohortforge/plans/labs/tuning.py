@@ -2,13 +2,10 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortforge.operators.rows import where_present
-from cohortforge.operators.sequences import number_rows
 
 CLUSTERED = "staging.lab_results_clustered"
 
@@ -16,9 +13,6 @@ CLUSTERED = "staging.lab_results_clustered"
 _REGISTER_BITS = 14
 _ITEMS_TRACKED = 1000
 
-# The layouts that are compared: load order, as the table lands, and two clustering keys.
-LAYOUT_KEYS = ("_loaded_at", "patient_id", "test_name")
-
 
 def lab_counts(labs: DataFrame, patients: DataFrame) -> DataFrame:
     """The number of ``labs`` of each patient who occurs in ``patients``, most first."""
@@ -27,31 +21,6 @@ def lab_counts(labs: DataFrame, patients: DataFrame) -> DataFrame:
     return known.orderBy(F.desc("lab_count"))
 
 
-def compare_layouts(labs: DataFrame, test_name: str, files: int) -> DataFrame:
-    """Per clustering key: how many of ``files`` equal files a lookup of ``test_name`` could not skip.
-
-    Nothing is rewritten. Row counts per key value say which files it would fill, and a file must be read
-    if the test lies between the least and the greatest test name of its key values.
-    """
-    tallies = [
-        labs.groupBy(F.col(key).alias("value"))
-        .agg(F.count("*").alias("rows"), F.min("test_name").alias("low"), F.max("test_name").alias("high"))
-        .withColumns({"value": F.col("value").cast("string"), "clustered_by": F.lit(key)})
-        for key in LAYOUT_KEYS
-    ]
-    # The layouts are numbered one after the other; each has every row, so each starts a new file.
-    numbered = number_rows(reduce(DataFrame.union, tallies), ["clustered_by", "value"], "last_row", weight="rows")
-    table_rows = numbered.total // len(LAYOUT_KEYS)
-    first_file, last_file = (F.expr(f"(last_row - {back}) * {files} div {table_rows}") for back in ("rows", "1"))
-    return (
-        numbered.rows.withColumn("file_no", F.explode(F.sequence(first_file, last_file)))
-        .groupBy("clustered_by", "file_no")
-        .agg(F.lit(test_name).between(F.min("low"), F.max("high")).alias("is_read"))
-        .groupBy("clustered_by")
-        .agg(F.count("*").alias("files"), F.count_if("is_read").alias("files_read"))
-    )
-
-
 def key_profiles(labs: DataFrame, demographics: DataFrame) -> DataFrame:
     """Cardinality and skew of the candidate clustering keys.
 

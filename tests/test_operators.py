@@ -118,12 +118,12 @@ def test_only_keys_with_many_rows_and_a_large_share_are_hot(spark):
     assert_same_rows(rows.where(hot_key_test(rows, ["key"], min_rows=10)).distinct(), [(0,)])
 
 
-@pytest.mark.parametrize(("min_hot_rows", "hot_keys"), [(1, (0, 1)), (10**6, ())])
-def test_previous_values_carry_across_the_ranges_of_a_hot_key(spark, rng, min_hot_rows, hot_keys):
+@pytest.mark.parametrize("min_hot_rows", [1, 10**6])
+def test_previous_values_carry_across_the_ranges_of_a_hot_key(spark, rng, min_hot_rows):
     rows = [(rng.choice([0, 1, rng.randrange(2, 90)]), rng.randrange(60), rng.randrange(3)) for _ in range(600)]
-    hot = {row for row in rows if row[0] in hot_keys}
+    rows += [(0, 30, 1)] * 200
     expected = []
-    for _, members in groupby(sorted([*hot, *(row for row in rows if row not in hot)]), key=lambda row: row[0]):
+    for _, members in groupby(sorted(rows), key=lambda row: row[0]):
         series = [None, *members, None]
         for before, row, after in zip(series, series[1:], series[2:]):
             expected.append((*row, before and before[2], after is None))
