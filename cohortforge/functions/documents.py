@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from cohortforge.functions.binding import let
+
 
 def parse_document(text: Column) -> Column:
     """``text`` as a VARIANT if all of it is one valid JSON value, else null.
@@ -54,8 +56,49 @@ def string_at(document: Column, path: str) -> Column:
 def text_fields(object_text: Column, scalars: Sequence[str], lists: Sequence[str] = ()) -> Column:
     """A struct of top-level keys of a valid JSON object, each as text or as a list of texts.
 
-    Strings give their value, other values their compact JSON, and a list key that holds no array
-    gives null. This reads the text because a VARIANT forgets key order and turns ``2.0`` into ``2``.
+    Strings give their value, other values their compact JSON with numbers as written, and a list key that
+    holds no array gives null. This reads the text because a VARIANT forgets key order and turns ``2.0``
+    into ``2``.
+
+    Spark's parser would rewrite fractions and escape characters such as emoji. Where a text has either, its
+    numbers and backslashes are first tagged with the text's own hash, which the text cannot contain.
     """
-    fields = [f"`{key}` string" for key in scalars] + [f"`{key}` array<string>" for key in lists]
-    return F.from_json(object_text, ", ".join(fields))
+    schema = ", ".join([f"`{key}` string" for key in scalars] + [f"`{key}` array<string>" for key in lists])
+
+    def read_tagged(tag: Column) -> Column:
+        def untag_all(values: Column) -> Column:
+            return F.transform(values, lambda value: _untagged(value, tag))
+
+        def as_lists(fields: Column) -> Column:
+            return F.array(F.array(*(fields[key] for key in scalars)), *(fields[key] for key in lists))
+
+        def as_struct(values: Column) -> Column:
+            singles = [values[0][place].alias(key) for place, key in enumerate(scalars)]
+            return F.struct(*singles, *(values[place].alias(key) for place, key in enumerate(lists, start=1)))
+
+        values = let(F.from_json(_tagged(object_text, tag), schema), as_lists)
+        return let(F.transform(values, untag_all), as_struct)
+
+    would_change = object_text.rlike(r"[0-9][.eE]|-0|\\u[dD]|[\x{10000}-\x{10FFFF}]")
+    return F.when(would_change, let(F.md5(object_text), read_tagged)).otherwise(F.from_json(object_text, schema))
+
+
+def _tagged(text: Column, tag: Column) -> Column:
+    """Put ``tag`` after every backslash that is content, and turn every number into a string that begins with it."""
+    up_to_backslash = r"\G((?:[^\\]++|\\(?!\\|u005[cC]).)*+\\(?:\\|u005[cC]))"
+    up_to_number = r'\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+")*+)([0-9-][0-9.eE+-]*+)'
+    text = F.regexp_replace(text, up_to_backslash, F.concat(F.lit("$1#"), tag))
+    return F.regexp_replace(text, up_to_number, F.concat(F.lit('$1"'), tag, F.lit('$2"')))
+
+
+def _untagged(value: Column, tag: Column) -> Column:
+    """Undo :func:`_tagged`. An escaped surrogate pair that is left can only be the parser's, and is decoded."""
+    pair = r"\\uD[89AB][0-9A-F]{2}\\uD[C-F][0-9A-F]{2}"
+
+    def decoded(piece: Column) -> Column:
+        character = F.decode(F.unhex(F.replace(piece, F.lit("\\u"))), "UTF-16BE")
+        return F.when(piece.rlike(pair), character).otherwise(piece)
+
+    pieces = F.regexp_extract_all(value, F.lit(rf"{pair}|\\|[^\\]++"), 0)
+    value = F.replace(F.array_join(F.transform(pieces, decoded), ""), F.concat(F.lit("#"), tag))
+    return F.regexp_replace(value, F.concat(F.lit('"?'), tag, F.lit('([^"]*+)"?')), F.lit("$1"))

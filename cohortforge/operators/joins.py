@@ -2,7 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import reduce
+from heapq import nlargest
+from itertools import pairwise
+from operator import or_
+from os.path import commonprefix
+from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +18,7 @@ from cohortforge.session import store_and_measure
 
 MAX_BROADCAST_BYTES = 64 * 1024 * 1024
 _BYTES_PER_HASHED_ROW = 48
+_MAX_RANGES = 32
 
 
 def join_lookup(
@@ -36,7 +43,7 @@ def broadcast_if_small(lookup: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES)
 
     Adaptive execution would find that out too, but only after shuffling the large side of the join.
     """
-    lookup, size = store_and_measure(lookup, _hashed_bytes(lookup.columns))
+    lookup, size = store_and_measure(lookup, hashed_bytes(lookup.columns))
     return F.broadcast(lookup) if size <= max_bytes else lookup
 
 
@@ -45,17 +52,29 @@ def with_keys_of(
 ) -> DataFrame:
     """The rows of a large ``stored`` table whose non-null keys occur in ``batch``.
 
-    The batch's key range reaches the Parquet scan. If its keys fit ``max_broadcast_bytes`` they are
+    A few ranges that cover the batch's keys reach the Parquet scan, so one old key among new ones opens one
+    more row group rather than all between them. If the keys fit ``max_broadcast_bytes`` they are
     broadcast, so the stored table is filtered in place; a larger batch is joined by a shuffle.
     """
-    low, high, size = batch.agg(F.min(keys[0]), F.max(keys[0]), _hashed_bytes(keys)).first()
-    wanted = where_present(batch.select(*keys), *keys).distinct()
+    key = F.col(keys[0])
+    low, high, size = batch.agg(F.min(key), F.max(key), hashed_bytes(keys)).first()
+    wanted, ranges = where_present(batch.select(*keys), *keys).distinct(), [(low, high)]
     if size <= max_broadcast_bytes:
+        if isinstance(low, str):
+            values = wanted.select(key).distinct().toArrow()[0].to_pylist()
+            ranges = covering_ranges(values, lambda one, other: -len(commonprefix([one, other])))
         wanted = F.broadcast(wanted)
-    in_range = stored.where(F.col(keys[0]).between(F.lit(low), F.lit(high)))
+    in_range = stored.where(reduce(or_, (key.between(F.lit(first), F.lit(last)) for first, last in ranges)))
     return join_lookup(in_range, wanted, keys, "left_semi")
 
 
-def _hashed_bytes(columns: Sequence[str]) -> Column:
+def covering_ranges(values: Sequence[Any], gap: Callable[[Any, Any], Any]) -> list[tuple[Any, Any]]:
+    """At most ``_MAX_RANGES`` ranges, by first and last value, that cover ``values`` and leave out the widest gaps."""
+    values = sorted(values)
+    cuts = nlargest(_MAX_RANGES - 1, range(1, len(values)), key=lambda place: gap(values[place - 1], values[place]))
+    return [(values[first], values[end - 1]) for first, end in pairwise([0, *sorted(cuts), len(values)]) if end]
+
+
+def hashed_bytes(columns: Sequence[str]) -> Column:
     """About how much memory ``columns`` of all rows take in a join's hash table."""
     return F.coalesce(F.sum(F.octet_length(F.concat_ws("", *columns)) + _BYTES_PER_HASHED_ROW), F.lit(0))

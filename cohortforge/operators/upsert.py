@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from cohortforge.operators.joins import join_lookup, with_keys_of
 from cohortforge.operators.latest import greatest_per_key
-from cohortforge.sources.warehouse import Part, Table
+from cohortforge.operators.layout import cluster_by
+from cohortforge.sources.warehouse import FAN_IN, Part, Table
 
 
 @dataclass(frozen=True)
@@ -18,12 +19,12 @@ class KeyedTable:
     """A table with one row per key.
 
     An upsert appends only the changed rows, and readers take each key from the newest part that has
-    it. Once there are ``max_parts`` parts, the next upsert folds them into one.
+    it. Every ``fan_in`` parts of like age are folded into one that is sorted by key, so lookups skip most of it.
     """
 
     table: Table
     keys: Sequence[str]
-    max_parts: int = 48
+    fan_in: int = FAN_IN
 
     def read(self) -> DataFrame:
         parts = self.table.parts()
@@ -36,28 +37,36 @@ class KeyedTable:
 
     def upsert(self, rows: DataFrame, label: str) -> None:
         """Store ``rows``, one per key, in place of those with the same keys. Done once per ``label``."""
-        if len(self.table.parts()) < self.max_parts:
-            self.table.append(rows, label)
-        else:
-            self.table.replace(self._overlay(self.read(), rows), label)
+        self.table.append(rows, label)
+        self.table.compact(lambda parts: cluster_by(self._last_written(_with_path(parts)), self.keys), self.fan_in)
 
     def merge(self, batch: DataFrame, combine: Callable[[DataFrame], DataFrame], label: str) -> None:
-        """Upsert what ``combine`` makes of ``batch`` together with the stored rows of the same keys."""
+        """Upsert what ``combine`` makes of ``batch`` together with the stored rows of the same keys.
+
+        The batch is combined on its own first and read only for that, so ``combine`` must also take its own results.
+        """
         if self.table.has(label):
             return
-        if self.table.exists():
-            batch = batch.unionByName(self.rows_for(batch))
-        self.upsert(combine(batch), label)
+        if not self.table.exists():
+            self.upsert(combine(batch), label)
+            return
+        with cached(combine(batch)) as reduced:
+            self.upsert(combine(reduced.unionByName(self.rows_for(reduced))), label)
 
     def _newest(self, parts: Sequence[Part], batch: DataFrame | None = None) -> DataFrame:
-        # Part folders are numbered, so the greatest path is the newest.
-        rows = self.table.read(parts).withColumn("_path", F.col("_metadata.file_path"))
+        rows = _with_path(self.table.read(parts))
         if batch is not None:
             rows = with_keys_of(rows, batch, self.keys)
-        if len(parts) > 1:
-            rows = greatest_per_key(rows, self.keys, ["_path"])
-        return rows.drop("_path")
+        return self._last_written(rows) if len(parts) > 1 else rows.drop("_path")
+
+    def _last_written(self, rows: DataFrame) -> DataFrame:
+        # Part folders are numbered, so the greatest path is the newest.
+        return greatest_per_key(rows, self.keys, ["_path"]).drop("_path")
 
     def _overlay(self, older: DataFrame, newer: DataFrame) -> DataFrame:
         untouched = join_lookup(older, newer.select(*self.keys), self.keys, "left_anti", match_nulls=True)
         return untouched.unionByName(newer)
+
+
+def _with_path(stored: DataFrame) -> DataFrame:
+    return stored.withColumn("_path", F.col("_metadata.file_path"))

@@ -13,7 +13,7 @@ from cohortforge.functions.times import wall_clock
 from cohortforge.operators.rows import compute_once, where_present
 from cohortforge.schemas import STORED_AS
 from cohortforge.session import cached, store_and_measure
-from cohortforge.sources.files import load_once
+from cohortforge.sources.files import append_outputs, process_new_files
 from cohortforge.sources.json_files import split_json
 from cohortforge.sources.warehouse import Warehouse
 
@@ -39,8 +39,12 @@ def land_reports(files: DataFrame, warehouse: Warehouse, run_time: datetime, pat
         LANDING: lambda new: where_present(new, "element_no").select(*landed),
         UNREADABLE: lambda new: new.where("NOT is_valid").select("file_path", "arrived_at"),
     }
+
+    def land(new_files: DataFrame, label: str) -> None:
+        append_outputs(outputs, warehouse, split_json(new_files), label)
+
     matching = files.where(F.col("file_path").rlike(pattern))
-    load_once(matching, split_json(matching), outputs, warehouse, LEDGER)
+    process_new_files(matching, matching, warehouse.table(LEDGER), land)
 
 
 def adopt_landed_reports(landed: DataFrame, warehouse: Warehouse) -> None:

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable
 from datetime import datetime
+from urllib.parse import unquote
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,29 +15,28 @@ from cohortforge.functions.casts import strict_number
 from cohortforge.functions.times import clock_interval_end, wall_clock
 from cohortforge.operators.joins import broadcast_if_small, join_lookup, with_keys_of
 from cohortforge.operators.latest import least_per_key
+from cohortforge.operators.layout import cluster_by
 from cohortforge.operators.rows import where_present
 from cohortforge.operators.upsert import KeyedTable
-from cohortforge.session import run_together
-from cohortforge.sources.files import file_time, process_new_files
-from cohortforge.sources.warehouse import Table, Warehouse
+from cohortforge.session import cached, run_together
+from cohortforge.sources.warehouse import HISTORY, Table, Warehouse
 
 STAGED = "staging.lab_results"
 UNIQUE = "lab_results_unique"
 CORRECTED = "lab_results_corrected"
 
-# The label of the results that were staged before the feed began.
-HISTORY = "history"
 MERGE_MINUTES = 5
 
 # The order of the deliveries of one result.
 _DELIVERY_ORDER = ("_loaded_at", "collected_at", "patient_id", "test_name", "test_value")
 
 
-def staged_labs(landed: DataFrame) -> DataFrame:
+def staged_labs(landed: DataFrame, *kept: str) -> DataFrame:
     """What insert-only merges, one per five-minute interval of ``_loaded_at``, make of ``landed``.
 
     A merge skips the result ids that an earlier one inserted. So all rows of an id's first interval
     stay, repeats included, and so do all rows without an id. Any number of intervals is handled at once.
+    The columns ``kept`` of the landed rows follow those of the staging table.
     """
     rows = landed.withColumn("merged_at", clock_interval_end(F.col("_loaded_at"), MERGE_MINUTES))
     # Few ids are sent again later, so the lookup is far smaller than the table.
@@ -51,26 +53,37 @@ def staged_labs(landed: DataFrame) -> DataFrame:
         strict_number(F.col("test_value")).alias("test_value_num"),
         "collected_at",
         "merged_at",
+        *kept,
     )
 
 
 def merge_intervals(landed: DataFrame, warehouse: Warehouse, label: str) -> None:
-    """Insert newly ``landed`` rows into the staging table by the rule of :func:`staged_labs`.
+    """Insert the :func:`unstaged` ones of newly ``landed`` rows into the staging table, once per ``label``."""
+    if not warehouse.table(STAGED).has(label):
+        insert_results(unstaged(landed, warehouse), warehouse.table(STAGED), label)
 
-    An interval may be split over two calls: its later rows still join those already staged. The
+
+def unstaged(landed: DataFrame, warehouse: Warehouse, *kept: str) -> DataFrame:
+    """What newly ``landed`` rows add to the staging table by the rule of :func:`staged_labs`.
+
+    An interval may be split over two merges: its later rows still join those already staged. The
     intervals of the ``HISTORY`` are closed.
     """
     staging = warehouse.table(STAGED)
-    if staging.has(label):
-        return
-    rows, parts = staged_labs(landed), staging.parts()
+    rows, parts = staged_labs(landed, *kept), staging.parts()
     if history := [part for part in parts if part.label == HISTORY]:
         known = with_keys_of(staging.read(history), landed, ["result_id"])
         rows = join_lookup(rows, known.select("result_id").distinct(), ["result_id"], "left_anti")
     if merges := [part for part in parts if part.label != HISTORY]:
         known = with_keys_of(staging.read(merges), landed, ["result_id"])
         rows = _of_first_merge(rows, known.groupBy("result_id").agg(F.min("merged_at").alias("first_merge")))
-    staging.append(rows, label)
+    return rows
+
+
+def insert_results(rows: DataFrame, table: Table, label: str) -> None:
+    """Append ``rows``, and keep older ones in a few parts sorted by id, of which a lookup reads little."""
+    table.append(rows, label)
+    table.compact(lambda parts: cluster_by(parts, ["result_id"]))
 
 
 def _of_first_merge(rows: DataFrame, first_merges: DataFrame) -> DataFrame:
@@ -87,27 +100,35 @@ def merge_new_rows(
 ) -> Table:
     """Merge into ``staging.<name>`` the rows of the Parquet files of ``landed`` that it hasn't had yet.
 
-    They are merged in two batches: those loaded before ``cutover``, then the others. Rows without a
-    result id go to ``quarantine.<name>``.
+    No other file is opened. The rows are merged in two batches: those loaded before ``cutover``, then the
+    others. Rows without a result id go to ``quarantine.<name>``.
     """
-    table = warehouse.table(f"staging.{name}")
+    spark, table, ledger = warehouse.spark, warehouse.table(f"staging.{name}"), warehouse.table(f"audit.{name}_files")
     is_early = F.col("_loaded_at") < wall_clock(cutover)
 
     def merge_in_turn(rows: DataFrame, label: str) -> None:
         merge(rows.where(is_early), table, f"{label}-early")
         merge(rows.where(~is_early), table, f"{label}-late")
 
-    def write(rows: DataFrame, label: str) -> None:
-        rejected = rows.where(F.isnull("result_id")).select(*landed.columns)
+    def merge_last_load() -> None:
+        label = ledger.parts()[-1].label
+        paths = [re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", unquote(file.file_path)) for file in ledger.read_last_write().collect()]
+        rows = spark.read.schema(landed.schema).parquet(*paths)
         run_together(
-            warehouse.spark,
+            spark,
             lambda: merge_in_turn(where_present(rows, "result_id"), label),
-            lambda: warehouse.table(f"quarantine.{name}").append(rejected, label),
+            lambda: warehouse.table(f"quarantine.{name}").append(rows.where(F.isnull("result_id")), label),
         )
 
-    traced = landed.withColumns({"file_path": F.col("_metadata.file_path"), "arrived_at": file_time()})
-    files = traced.select("file_path", "arrived_at").distinct()
-    process_new_files(files, traced, warehouse.table(f"audit.{name}_files"), write)
+    # Files are entered before they are merged, so a load that stopped is finished with exactly its own.
+    files = spark.createDataFrame(pa.table({"file_path": pa.array(landed.inputFiles(), pa.string())}))
+    if ledger.exists():
+        merge_last_load()
+        files = files.join(ledger.read(), "file_path", "left_anti")
+        if files.isEmpty():
+            return table
+    ledger.append(files, f"load-{len(ledger.parts()) + 1}")
+    merge_last_load()
     return table
 
 
@@ -115,10 +136,7 @@ def merge_unique(batch: DataFrame, table: Table, label: str) -> None:
     """Insert the first delivery of each result id that the table lacks, so that ids stay unique."""
     if table.has(label):
         return
-    firsts = least_per_key(batch.select("result_id", *_DELIVERY_ORDER), ["result_id"], _DELIVERY_ORDER)
-    if table.exists():
-        firsts = firsts.join(with_keys_of(table.read(), batch, ["result_id"]), "result_id", "left_anti")
-    inserts = firsts.select(
+    firsts = least_per_key(batch.select("result_id", *_DELIVERY_ORDER), ["result_id"], _DELIVERY_ORDER).select(
         "result_id",
         "patient_id",
         "test_name",
@@ -126,7 +144,12 @@ def merge_unique(batch: DataFrame, table: Table, label: str) -> None:
         "collected_at",
         "_loaded_at",
     )
-    table.append(inserts, label)
+    if not table.exists():
+        table.append(firsts, label)
+        return
+    with cached(firsts):
+        known = with_keys_of(table.read(), firsts, ["result_id"])
+        insert_results(firsts.join(known, "result_id", "left_anti"), table, label)
 
 
 def by_result(table: Table) -> KeyedTable:

@@ -12,7 +12,13 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+# The settings that results depend on. Reading a job's input applies them to any session.
+REQUIRED_SETTINGS = {
+    # A JSON object that repeats a key is still valid; its last value counts.
+    "spark.sql.variant.allowDuplicateKeys": "true",
+}
 SETTINGS = {
+    **REQUIRED_SETTINGS,
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -30,8 +36,6 @@ SETTINGS = {
     # Every stream runs in a session of its own; with one class loader they share compiled code.
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
-    # A JSON object that repeats a key is still valid; its last value counts.
-    "spark.sql.variant.allowDuplicateKeys": "true",
     # Recording the Python call site of every column expression slows plan building severalfold.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

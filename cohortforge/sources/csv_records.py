@@ -30,11 +30,17 @@ _FIELD = r'(?:[^",]++|"[^"]*+"|")*+'
 
 
 def scan_csv(
-    spark: SparkSession, folder: str, layout: Layout, required: Sequence[str] = (), *, stream: bool = False
+    spark: SparkSession,
+    folder: str,
+    layout: Layout,
+    required: Sequence[str] = (),
+    *,
+    stream: bool = False,
+    in_order: bool = False,
 ) -> DataFrame:
-    """The records of the CSV files in ``folder`` and below. Files may be of any size."""
+    """The records of the CSV files in ``folder`` and below, but for hidden ones. Files may be of any size."""
     lines = (
-        file_reader(spark, stream)
+        file_reader(spark, stream, in_order)
         .schema(f"{_as_text(layout)}, _malformed string")
         .options(header=True, multiLine=True, lineSep="\n", recursiveFileLookup=True, **_DIALECT)
         .options(mode="PERMISSIVE", columnNameOfCorruptRecord="_malformed")

@@ -5,29 +5,38 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping
 from functools import partial
 
+import pyarrow as pa
+from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from cohortforge.functions.times import EPOCH, wall_clock
-from cohortforge.session import cached
+from cohortforge.session import REQUIRED_SETTINGS, cached
 from cohortforge.sources import hadoop
 from cohortforge.sources.warehouse import Table, Warehouse
 
 BATCH_BYTES_SETTING = "spark.cohortforge.stream.maxBytesPerTrigger"
+LISTING = "file_path string, arrived_at timestamp_ntz, size_bytes bigint"
 
 # By table name, what that table gets from the rows of a load.
 Outputs = Mapping[str, Callable[[DataFrame], DataFrame]]
 
 
-def file_reader(spark: SparkSession, stream: bool) -> DataFrameReader | DataStreamReader:
-    """A batch or stream reader. A stream takes its whole backlog at once unless the session sets a limit."""
+def file_reader(spark: SparkSession, stream: bool, in_order: bool = False) -> DataFrameReader | DataStreamReader:
+    """A batch or stream reader. A stream takes its whole backlog at once unless the session sets a limit.
+
+    Spark would fill a limited batch by the age of files, which says nothing about their rows. So a stream that
+    must see rows ``in_order`` always reads the whole backlog, and its runner cuts that by time.
+    """
+    for name, value in REQUIRED_SETTINGS.items():
+        spark.conf.set(name, value)
     if not stream:
         return spark.read
     # By default, a file dated a week before the newest one would be skipped without a word.
     reader = spark.readStream.option("maxFileAge", "36500d")
     limit = spark.conf.get(BATCH_BYTES_SETTING, None)
-    return reader.option("maxBytesPerTrigger", limit) if limit else reader
+    return reader.option("maxBytesPerTrigger", limit) if limit and not in_order else reader
 
 
 def file_lineage(spark: SparkSession, folder: str) -> list[Column]:
@@ -47,7 +56,7 @@ def file_time() -> Column:
 def scan_files(spark: SparkSession, folder: str, *, stream: bool = False) -> DataFrame:
     """One row per file in ``folder`` and below: ``file_path``, ``arrived_at``, ``size_bytes``, ``file_text``.
 
-    Files are opened only if ``file_text`` is used. Spark skips empty files and hidden names.
+    Files are opened only if ``file_text`` is used. The :func:`overlooked_files` are left out.
     """
     files = (
         file_reader(spark, stream)
@@ -62,6 +71,30 @@ def scan_files(spark: SparkSession, folder: str, *, stream: bool = False) -> Dat
     )
 
 
+def overlooked_files(spark: SparkSession, folder: str) -> DataFrame:
+    """``file_path``, ``arrived_at`` and ``size_bytes`` of the empty and hidden files, which no Spark reader lists."""
+    listed = hadoop.overlooked_files(spark, folder)
+    paths, times, sizes = zip(*listed) if listed else ((), (), ())
+    columns = [pa.array(paths, pa.string()), pa.array(times, pa.timestamp("ms")), pa.array(sizes, pa.int64())]
+    return spark.createDataFrame(pa.table(columns, ["file_path", "arrived_at", "size_bytes"]), LISTING)
+
+
+def with_file_text(listing: DataFrame, folder: str) -> DataFrame:
+    """Add the ``file_text`` of files that Spark's readers refuse. Tasks open them, and fail if they cannot."""
+    uri = hadoop.qualified_uri(listing.sparkSession, folder)
+
+    def read(path: str) -> bytes:
+        files, root = FileSystem.from_uri(uri)
+        with files.open_input_file(f"{root}/{path}") as file:
+            return file.read()
+
+    @F.arrow_udf("binary")
+    def contents(paths: pa.Array) -> pa.Array:
+        return pa.array([read(path) if path else b"" for path in paths.to_pylist()], pa.binary())
+
+    return listing.withColumn("file_text", contents(F.when(F.col("size_bytes") > 0, F.col("file_path"))).cast("string"))
+
+
 def load_once(files: DataFrame, rows: DataFrame, outputs: Outputs, warehouse: Warehouse, ledger_name: str) -> None:
     """Append to the ``outputs`` the ``rows`` of those ``files`` that the ledger doesn't list yet."""
     process_new_files(files, rows, warehouse.table(ledger_name), partial(append_outputs, outputs, warehouse))

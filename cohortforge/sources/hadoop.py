@@ -45,6 +45,25 @@ def matching_names(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(listing[1:-1].replace(f"{paths[0].getParent()}/", "").split(","))
 
 
+def overlooked_files(spark: SparkSession, folder: str) -> list[tuple[str, int, int]]:
+    """The files below ``folder`` that Spark's readers pass over: path from there, time in milliseconds, and size.
+
+    They are empty, or their name or that of a folder above them marks them as hidden.
+    """
+    file_system, root = _locate(spark, folder)
+    found, folders = [], [(root, "", False)]
+    while folders:
+        location, prefix, in_hidden = folders.pop()
+        for entry in file_system.listStatus(location):
+            name = entry.getPath().getName()
+            is_hidden = in_hidden or name.startswith(".") or (name.startswith("_") and "=" not in name)
+            if entry.isDirectory():
+                folders.append((entry.getPath(), f"{prefix}{name}/", is_hidden))
+            elif is_hidden or not entry.getLen():
+                found.append((prefix + name, entry.getModificationTime(), entry.getLen()))
+    return found
+
+
 def publish(spark: SparkSession, draft: str, destination: str) -> None:
     """Give a finished folder its final name, which must be free."""
     file_system, source = _locate(spark, draft)

@@ -5,7 +5,8 @@ is taken for a warehouse and the table is the one that the loads have built ther
 folder as data folder and warehouse feed each other.
 
 A collection of source files is either a folder ``<data_dir>/<name>/`` or, to spare the store millions of
-small objects, an archive table with one row per file.
+small objects, an archive table with one row per file. Batch reads cover every file of a folder, even empty and
+hidden ones; a stream needs a :class:`~cohortforge.streaming.feeds.FileFeed` for those.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 from cohortforge.schemas import SOURCE_TABLES, STORED_AS
 from cohortforge.sources import hadoop
 from cohortforge.sources.csv_records import Layout, scan_csv, split_csv
-from cohortforge.sources.files import file_reader, scan_files
+from cohortforge.sources.files import file_reader, overlooked_files, scan_files, with_file_text
 from cohortforge.sources.seeds import read_seed
 from cohortforge.sources.warehouse import Warehouse
 
@@ -31,9 +32,11 @@ def is_delivered(spark: SparkSession, data_dir: str, name: str) -> bool:
     return hadoop.exists(spark, f"{data_dir}/{name}.parquet")
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str, *, stream: bool = False) -> DataFrame:
+def read_table(
+    spark: SparkSession, data_dir: str, name: str, *, stream: bool = False, in_order: bool = False
+) -> DataFrame:
     """A source table, or with ``stream`` the rows of each of its Parquet files as that file appears."""
-    reader = file_reader(spark, stream).schema(SOURCE_TABLES[name])
+    reader = file_reader(spark, stream, in_order).schema(SOURCE_TABLES[name])
     if name not in STORED_AS or is_delivered(spark, data_dir, name):
         # A stream takes only folders and patterns; the braces make a pattern that fits one file too.
         return reader.parquet(f"{data_dir}/{{{name}.parquet}}" if stream else f"{data_dir}/{name}.parquet")
@@ -55,13 +58,15 @@ def read_crosswalk(spark: SparkSession, data_dir: str, seed_file: str | None) ->
     return read_table(spark, data_dir, "site_codes")
 
 
-def read_texts(spark: SparkSession, data_dir: str, name: str, *, stream: bool = False) -> DataFrame:
+def read_texts(
+    spark: SparkSession, data_dir: str, name: str, *, stream: bool = False, in_order: bool = False
+) -> DataFrame:
     """A source table whose texts are to be parsed or searched, which costs far more than reading them.
 
     Parquet splits only between row groups, so a table too small to have one for every core is dealt
     out first. A larger one is worked on where it lies.
     """
-    rows = read_table(spark, data_dir, name, stream=stream)
+    rows = read_table(spark, data_dir, name, stream=stream, in_order=in_order)
     if not is_delivered(spark, data_dir, name):
         return rows
     size, cores = hadoop.size_bytes(spark, f"{data_dir}/{name}.parquet"), spark.sparkContext.defaultParallelism
@@ -71,23 +76,34 @@ def read_texts(spark: SparkSession, data_dir: str, name: str, *, stream: bool =
 
 def list_files(spark: SparkSession, data_dir: str, name: str, *, stream: bool = False) -> DataFrame:
     """One row per file of a collection: ``file_path``, ``arrived_at`` and ``size_bytes``."""
-    if hadoop.exists(spark, f"{data_dir}/{name}"):
-        return scan_files(spark, f"{data_dir}/{name}", stream=stream).drop("file_text")
+    if hadoop.exists(spark, folder := f"{data_dir}/{name}"):
+        listed = scan_files(spark, folder, stream=stream).drop("file_text")
+        return listed if stream else listed.union(overlooked_files(spark, folder))
     archive = read_table(spark, data_dir, name, stream=stream)
     return archive.select("file_path", "arrived_at", F.octet_length("file_text").cast("bigint").alias("size_bytes"))
 
 
 def read_files(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One row per file of a collection: ``file_path``, ``arrived_at`` and the whole ``file_text``."""
-    if hadoop.exists(spark, f"{data_dir}/{name}"):
-        return scan_files(spark, f"{data_dir}/{name}").drop("size_bytes")
+    if hadoop.exists(spark, folder := f"{data_dir}/{name}"):
+        return scan_files(spark, folder).union(with_file_text(overlooked_files(spark, folder), folder)).drop("size_bytes")
     return read_texts(spark, data_dir, name)
 
 
 def read_csv_records(
-    spark: SparkSession, data_dir: str, name: str, layout: Layout, required: Sequence[str] = (), *, stream: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    name: str,
+    layout: Layout,
+    required: Sequence[str] = (),
+    *,
+    stream: bool = False,
+    in_order: bool = False,
 ) -> DataFrame:
     """The records of a collection of CSV files. Those with a null in a ``required`` field are bad too."""
-    if hadoop.exists(spark, f"{data_dir}/{name}"):
-        return scan_csv(spark, f"{data_dir}/{name}", layout, required, stream=stream)
-    return split_csv(read_texts(spark, data_dir, name, stream=stream), layout, required)
+    if not hadoop.exists(spark, folder := f"{data_dir}/{name}"):
+        return split_csv(read_texts(spark, data_dir, name, stream=stream, in_order=in_order), layout, required)
+    records = scan_csv(spark, folder, layout, required, stream=stream, in_order=in_order)
+    if stream:
+        return records
+    return records.union(split_csv(with_file_text(overlooked_files(spark, folder), folder), layout, required))

@@ -1,12 +1,24 @@
-"""Splitting JSON files into their top-level elements, without giving them a schema."""
+"""Splitting JSON files into their top-level elements, without giving them a schema.
+
+Spark's own parsers would make one value of a whole file, and a VARIANT holds at most 128 MB. So a task walks
+the file element by element and hands on the text of each exactly as it was written.
+"""
 
 from __future__ import annotations
 
+import json
+import re
+from collections.abc import Iterable, Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortforge.functions.documents import elements, is_object, parse_document
-from cohortforge.operators.rows import compute_once
+_ELEMENT = "file_path string, arrived_at timestamp_ntz, is_valid boolean, element_no int, element_json string"
+_WHITE_SPACE = " \t\r\n"
+_AFTER_BRACKET = re.compile(f"[{_WHITE_SPACE}]*")
+_AFTER_ELEMENT = re.compile(f"[{_WHITE_SPACE}]*(,?)[{_WHITE_SPACE}]*")
+_CHARACTERS_PER_BATCH = 16 * 1024 * 1024
 
 
 def split_json(files: DataFrame) -> DataFrame:
@@ -15,17 +27,52 @@ def split_json(files: DataFrame) -> DataFrame:
     ``element_no`` counts from 0 and ``element_json`` is the element's text. A file without elements
     gives one row where both are null; ``is_valid`` tells an empty array from a broken file.
     """
-    parsed = compute_once(files, "document", parse_document(F.col("file_text")))
-    document = F.col("document")
-    is_array = F.col("file_text").rlike(r"\A\s*+\[")
-    values = F.when(is_array, elements(document)).otherwise(F.array(document))
-    texts = F.when(is_array, F.from_json("file_text", "array<string>")).otherwise(F.array("file_text"))
-    pairs = F.when(document.isNotNull(), F.arrays_zip(values.alias("value"), texts.alias("text")))
-    of_file = ["file_path", "arrived_at", "is_valid"]
-    split = parsed.withColumns({"is_valid": document.isNotNull(), "pairs": pairs}).select(
-        *of_file, F.posexplode_outer("pairs").alias("element_no", "pair")
-    )
-    element = F.col("pair.value")
-    # Objects keep the key order of the source, which a VARIANT would sort.
-    element_json = F.when(is_object(element), F.col("pair.text")).otherwise(F.to_json(element))
-    return split.select(*of_file, "element_no", element_json.alias("element_json"))
+    return files.select("file_path", "arrived_at", F.col("file_text").cast("binary")).mapInArrow(_split, _ELEMENT)
+
+
+def _split(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for files in batches:
+        rows, size = [], 0
+        for file, content in enumerate(files["file_text"]):
+            try:
+                elements = _elements((content.as_py() or b"").decode().strip(_WHITE_SPACE))
+            except (ValueError, RecursionError):
+                elements = None
+            if not elements:
+                rows.append((file, elements is not None, None, None))
+            for number, element in enumerate(elements or ()):
+                rows.append((file, True, number, element))
+                size += len(element)
+                if size >= _CHARACTERS_PER_BATCH:
+                    yield _as_batch(files, rows)
+                    rows, size = [], 0
+        if rows:
+            yield _as_batch(files, rows)
+
+
+def _elements(text: str) -> list[str]:
+    """The element texts of a JSON value without outer white space. Raises if it is anything but one value."""
+
+    def refuse(constant: str) -> None:
+        raise ValueError(f"{constant} is not JSON")
+
+    decoder = json.JSONDecoder(parse_int=str, parse_float=str, parse_constant=refuse)
+    if not text.startswith("["):
+        decoder.decode(text)
+        return [text]
+    elements, start = [], _AFTER_BRACKET.match(text, 1).end()
+    expects_more = not text.startswith("]", start)
+    while expects_more:
+        gap = _AFTER_ELEMENT.match(text, decoder.raw_decode(text, start)[1])
+        elements.append(text[start : gap.start()])
+        expects_more, start = bool(gap[1]), gap.end()
+    if text[start:] != "]":
+        raise ValueError("The array does not end with the file.")
+    return elements
+
+
+def _as_batch(files: pa.RecordBatch, rows: list[tuple]) -> pa.RecordBatch:
+    file, is_valid, number, element = zip(*rows)
+    batch = files.drop_columns("file_text").take(list(file)).append_column("is_valid", pa.array(is_valid))
+    batch = batch.append_column("element_no", pa.array(number, pa.int32()))
+    return batch.append_column("element_json", pa.array(element, pa.string()))

@@ -3,7 +3,11 @@
 A table is a folder with one Parquet folder per write, ``<number>-add-<label>`` for an append and
 ``<number>-all-<label>`` for a replacement. Spark writes it under a hidden name and it is renamed when
 complete, so readers never see half a write. The label names the load or micro-batch, and a label that
-the table already has is not written again. Nothing is ever deleted; see :meth:`Table.superseded`.
+the table already has is not written again.
+
+A table that is written all day can be compacted, which adds ``<number>-sum-<tier>.<first number>`` in place of
+the parts from that number on. Nothing is ever deleted. A superseded part stays where it is for running readers
+and later moves to ``_retired``, where no listing has to pass it; see :meth:`Table.superseded`.
 """
 
 from __future__ import annotations
@@ -11,7 +15,7 @@ from __future__ import annotations
 import logging
 import re
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 from typing import NamedTuple
 
@@ -23,8 +27,14 @@ from cohortforge.operators.rows import literal_rows
 from cohortforge.session import run_together, shared_folder
 from cohortforge.sources import hadoop
 
-_APPEND, _REPLACE = "add", "all"
+# The label of the rows that a table starts with, which were made elsewhere. They remain a part of their own.
+HISTORY = "history"
+FAN_IN = 8
+
+_APPEND, _REPLACE, _COMPACT = "add", "all", "sum"
 _DIGITS = 8
+# A superseded part can still be read for this many further writes.
+_GRACE_WRITES = 16
 
 log = logging.getLogger(__name__)
 
@@ -37,6 +47,13 @@ class Part(NamedTuple):
     label: str
     path: str
 
+    @property
+    def tier(self) -> int | None:
+        """How many compactions the rows have been through; None for a part that takes part in none."""
+        if self.kind == _COMPACT:
+            return int(self.label.split(".")[0])
+        return 0 if self.kind == _APPEND and self.label != HISTORY else None
+
 
 class Table:
     """One table. Appends with different labels may run at once; a replacement needs the table alone."""
@@ -48,18 +65,20 @@ class Table:
 
     @property
     def part_pattern(self) -> str:
-        """A glob for all completed writes. As the path of a Parquet stream, it is the table's change feed."""
+        """A glob for all completed writes. For a table that is never compacted, a stream on it is the change feed."""
         return f"{self.path}/[0-9]*"
 
     def parts(self) -> list[Part]:
-        """The writes that hold the table's rows, oldest first: its last replacement and the appends since."""
-        writes = self._writes()
-        start = max((place for place, part in enumerate(writes) if part.kind == _REPLACE), default=0)
-        return writes[start:]
+        """The writes that hold the table's rows, oldest first."""
+        return _current(self._writes())
 
     def superseded(self) -> list[Part]:
-        """The earlier writes. A retention rule may expire their files; their folders record the labels."""
-        return self._writes()[: -len(self.parts())]
+        """The other writes, until they move to ``_retired``.
+
+        A retention rule may expire the files there, but not the folders, which record the labels.
+        """
+        writes = self._writes()
+        return sorted(set(writes) - set(_current(writes)))
 
     def exists(self) -> bool:
         return bool(self._writes())
@@ -68,7 +87,8 @@ class Table:
         """Whether a write with this label has completed, even if it was superseded since."""
         if not re.fullmatch(r"[A-Za-z0-9_.-]+", label):
             raise ValueError(f"A label may hold only letters, digits, '_', '.' and '-': {label!r}")
-        return bool(hadoop.matching_names(self.spark, f"{self.path}/{'[0-9]' * _DIGITS}-???-{label}"))
+        listed = hadoop.matching_names(self.spark, f"{self.path}/{'[0-9]' * _DIGITS}-???-{label}")
+        return bool(listed) or hadoop.exists(self.spark, self._retired(label))
 
     def read(self, parts: Sequence[Part] | None = None) -> DataFrame:
         """The rows as they are now, or those of some ``parts``. Later writes don't change the result."""
@@ -78,6 +98,11 @@ class Table:
         reader = self.spark.read.schema(self._schema) if self._schema else self.spark.read
         return reader.parquet(*(part.path for part in parts))
 
+    def sql(self) -> str:
+        """A SQL query for the rows as they are now, which any Spark session can run."""
+        names = ",".join(part.path.rpartition("/")[2] for part in self.parts())
+        return f"SELECT * FROM parquet.`{self.path}/{{{names}}}`"
+
     def read_last_write(self) -> DataFrame:
         return self.read(self.parts()[-1:])
 
@@ -95,6 +120,15 @@ class Table:
         self._publish(draft, schema, _REPLACE, None)
         return self.read()
 
+    def compact(self, combine: Callable[[DataFrame], DataFrame], fan_in: int = FAN_IN) -> None:
+        """While the last ``fan_in`` parts are of one tier, put what ``combine`` makes of their rows in their place.
+
+        Both the number of parts and how often a row is rewritten then grow only with the logarithm of the number
+        of appends. Like a replacement, this needs the table alone.
+        """
+        while len(last := self.parts()[-fan_in:]) == fan_in and {part.tier for part in last} == {last[-1].tier or 0}:
+            self._write(combine(self.read(last)), _COMPACT, f"{last[-1].tier + 1}.{last[0].number}")
+
     def _write(self, rows: DataFrame, kind: str, label: str | None) -> None:
         if label is None or not self.has(label):
             draft = _draft_in(self.path)
@@ -102,9 +136,16 @@ class Table:
             self._publish(draft, rows.schema, kind, label)
 
     def _publish(self, draft: str, schema: StructType, kind: str, label: str | None) -> None:
-        number = max((part.number for part in self._writes()), default=0) + 1
+        writes = self._writes()
+        number = max((part.number for part in writes), default=0) + 1
         hadoop.publish(self.spark, draft, f"{self.path}/{number:0{_DIGITS}}-{kind}-{label or uuid.uuid4().hex}")
         self._schema = schema
+        earlier = writes[:-_GRACE_WRITES]
+        for part in sorted(set(earlier) - set(_current(earlier))):
+            hadoop.publish(self.spark, part.path, self._retired(part.label))
+
+    def _retired(self, label: str) -> str:
+        return f"{self.path}/_retired/part-{label}"
 
     def _writes(self) -> list[Part]:
         writes = []
@@ -169,5 +210,16 @@ class Warehouse:
         self.replace(name, lines.withColumn("value", F.col("value").cast("double")))
 
 
+def _current(writes: Sequence[Part]) -> list[Part]:
+    """Those of the ``writes`` that no later one has replaced or compacted."""
+    parts: list[Part] = []
+    for write in writes:
+        if write.kind != _APPEND:
+            first_covered = int(write.label.split(".")[1]) if write.kind == _COMPACT else 0
+            parts = [part for part in parts if part.number < first_covered]
+        parts.append(write)
+    return parts
+
+
 def _draft_in(folder: str) -> str:
     return f"{folder}/_draft-{uuid.uuid4().hex}"

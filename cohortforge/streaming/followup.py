@@ -7,10 +7,14 @@ that it touches.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cohortforge.operators.joins import with_keys_of
+from cohortforge.operators.joins import covering_ranges, with_keys_of
+from cohortforge.operators.layout import cluster_by
 from cohortforge.operators.rows import where_present
 from cohortforge.operators.temporal import summarize_within_days
 from cohortforge.operators.upsert import KeyedTable
@@ -34,11 +38,14 @@ def followup_updates(landed_reports: DataFrame, notes: DataFrame, warehouse: War
     seen = warehouse.table(EVENTS)
 
     def update(batch: DataFrame, label: str) -> None:
+        if followups(warehouse).table.has(label):
+            return
         seen.append(batch, label)
         events = seen.read()
         if len(seen.parts()) > 1:
             events = _around(seen.read_last_write(), events, days)
         followups(warehouse).upsert(_summarize(events, days), label)
+        seen.compact(lambda parts: cluster_by(parts, ["event_date"]))
 
     # An event without a note id is a specimen.
     specimens = dated_reports(landed_reports).select("patient_id", F.col("collected_at").alias("event_date"))
@@ -49,10 +56,14 @@ def followup_updates(landed_reports: DataFrame, notes: DataFrame, warehouse: War
 
 def _around(batch: DataFrame, events: DataFrame, days: int) -> DataFrame:
     """The specimens that ``batch`` may affect, with all notes that could follow them."""
-    first, last = batch.agg(F.min("event_date"), F.max("event_date")).first()
+    dates = [row.event_date for row in batch.select("event_date").distinct().collect()]
     reach = F.when(F.isnull("note_id"), 0).otherwise(days)
-    near = F.col("event_date").between(F.date_sub(F.lit(first), days), F.date_add(F.lit(last), reach))
-    return with_keys_of(events.where(near), batch, ["patient_id"])
+    date, near = F.col("event_date"), [F.lit(False)]
+    for first, last in covering_ranges(dates, lambda earlier, later: later - earlier):
+        # Only the test against constants reaches the scan.
+        scanned = date.between(F.date_sub(F.lit(first), days), F.date_add(F.lit(last), days))
+        near.append(scanned & (date <= F.date_add(F.lit(last), reach)))
+    return with_keys_of(events.where(reduce(or_, near)), batch, ["patient_id"])
 
 
 def _summarize(events: DataFrame, days: int) -> DataFrame:

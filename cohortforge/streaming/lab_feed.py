@@ -8,9 +8,11 @@ from pyspark.sql import DataFrame
 
 from cohortforge.plans.ingest import arrivals, labs
 from cohortforge.plans.labs.staging import merge_intervals
-from cohortforge.schemas import SOURCE_TABLES
+from cohortforge.schemas import LAB_CSV, SOURCE_TABLES
+from cohortforge.session import cached
 from cohortforge.sources.files import append_outputs, file_reader
 from cohortforge.sources.warehouse import Warehouse
+from cohortforge.streaming.feeds import FileFeed
 from cohortforge.streaming.runner import Stream
 
 FILE_ALERTS = "audit.arriving_file_alerts"
@@ -18,19 +20,20 @@ NOTICE_CHECKS = "audit.notice_checks"
 NOTICE_ALERTS = "audit.notice_alerts"
 
 
-def landing(records: DataFrame, warehouse: Warehouse, enforce_names: bool = False) -> Stream:
+def landing(feed: FileFeed, warehouse: Warehouse, enforce_names: bool = False) -> Stream:
     """Append the good records of each arriving file to the landing table and quarantine the bad ones.
 
     A badly named file is loaded all the same, unless ``enforce_names`` is set.
     """
+    records = labs.in_folders(feed.csv_records(LAB_CSV, in_order=True), labs.STREAM_FOLDER)
     admitted = records.where(arrivals.is_well_named("file_path")) if enforce_names else records
     land = partial(append_outputs, labs.landing_outputs("stream"), warehouse)
-    return Stream("lab_landing", admitted, land, warehouse)
+    return Stream("lab_landing", admitted, land, warehouse, ordered_by="arrived_at", feed=feed)
 
 
 def newly_landed(warehouse: Warehouse) -> DataFrame:
     """The rows of the landing table as a stream, whichever path brings them."""
-    reader = file_reader(warehouse.spark, stream=True).schema(SOURCE_TABLES["raw_lab_results"])
+    reader = file_reader(warehouse.spark, stream=True, in_order=True).schema(SOURCE_TABLES["raw_lab_results"])
     return reader.parquet(warehouse.table(labs.LANDING).part_pattern)
 
 
@@ -38,14 +41,16 @@ def merging(landed: DataFrame, warehouse: Warehouse) -> Stream:
     """Merge newly landed rows into staging, inserting only unseen result ids. Idle triggers do no work."""
 
     def merge(batch: DataFrame, label: str) -> None:
-        merge_intervals(batch, warehouse, label)
+        with cached(batch):
+            merge_intervals(batch, warehouse, label)
 
-    return Stream("lab_merge", landed.drop("_file"), merge, warehouse)
+    return Stream("lab_merge", landed.drop("_file"), merge, warehouse, ordered_by="_loaded_at")
 
 
-def file_name_checks(files: DataFrame, warehouse: Warehouse) -> Stream:
+def file_name_checks(feed: FileFeed, warehouse: Warehouse) -> Stream:
     """Raise an alert for each arriving file with a bad name, even if it holds no records."""
-    return Stream("file_name_checks", arrivals.name_alerts(files), warehouse.table(FILE_ALERTS).append, warehouse)
+    alerts = arrivals.name_alerts(labs.in_folders(feed.files(), labs.STREAM_FOLDER))
+    return Stream("file_name_checks", alerts, warehouse.table(FILE_ALERTS).append, warehouse, feed=feed)
 
 
 def notice_checks(events: DataFrame, warehouse: Warehouse) -> Stream:

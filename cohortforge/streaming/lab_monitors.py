@@ -8,6 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortforge.functions.casts import strict_number
+from cohortforge.functions.times import EPOCH, wall_clock
+from cohortforge.operators.latest import greatest_per_key
+from cohortforge.operators.layout import cluster_by
 from cohortforge.operators.rows import where_present
 from cohortforge.operators.sequences import with_previous
 from cohortforge.operators.upsert import KeyedTable
@@ -19,11 +22,10 @@ from cohortforge.streaming.runner import Stream
 DAILY_STATS = "marts.daily_lab_stats"
 DELTA_ALERTS = "audit.lab_delta_alerts"
 LAST_VALUES = "staging.lab_last_values"
+OPEN_RESULTS = "staging.lab_open_results"
 
 LATE_AFTER = timedelta(hours=24)
 
-# Every partition of a stream's state writes files in every batch, so a small state should have few.
-_MAX_STATE_PARTITIONS = 16
 _SERIES = ("patient_id", "test_name")
 _RECEIPT_ORDER = ("_loaded_at", "collected_at", "value")
 
@@ -33,11 +35,11 @@ def daily_stats(warehouse: Warehouse) -> KeyedTable:
     return KeyedTable(warehouse.table(DAILY_STATS), ["collection_date", "test_name"])
 
 
-def daily_stats_updates(landed: DataFrame, warehouse: Warehouse) -> Stream:
+def daily_stats_updates(landed: DataFrame, warehouse: Warehouse, state_partitions: int) -> Stream:
     """Keep counts and value ranges per day of collection and test.
 
     Results come weeks late and must still count, so there is no watermark. The state stays small: one
-    row per day and test.
+    row per day and test. Each of at most ``state_partitions`` writes files in every batch, so few are best.
     """
     totals = (
         where_present(landed, "collected_at")
@@ -61,36 +63,51 @@ def daily_stats_updates(landed: DataFrame, warehouse: Warehouse) -> Stream:
         else:
             stats.upsert(changed, label)
 
-    few = {"spark.sql.shuffle.partitions": str(min(shuffle_partitions(warehouse.spark), _MAX_STATE_PARTITIONS))}
+    few = {"spark.sql.shuffle.partitions": str(min(shuffle_partitions(warehouse.spark), state_partitions))}
     return Stream("daily_lab_stats", totals, store, warehouse, output_mode="update", settings=few)
 
 
-def delta_alerts(landed: DataFrame, warehouse: Warehouse, factor: float) -> Stream:
+def delta_alerts(warehouse: Warehouse) -> DataFrame:
+    """All alerts so far: the final ones, and those of the newest load time, which further rows of it may change."""
+    return warehouse.read(DELTA_ALERTS).union(_alerts(warehouse.read(OPEN_RESULTS)))
+
+
+def delta_alert_updates(landed: DataFrame, warehouse: Warehouse, factor: float) -> Stream:
     """Alert when a patient's positive value differs by ``factor`` or more from the one received before it.
 
     The last value of each patient and test is kept in a table rather than in per-key stream state,
-    which would put all rows of a busy key, such as the control specimens', through one task. Rows with
-    the same load time are put in order only if they land together, as those of one file do.
+    which would put all rows of a busy key, such as the control specimens', through one task. More rows of
+    the newest load time may still land and sort between those seen, so its rows stay open and are compared
+    again with every batch until a later time appears.
     """
-    last_values = KeyedTable(warehouse.table(LAST_VALUES), _SERIES)
+    last_values, open_results = KeyedTable(warehouse.table(LAST_VALUES), _SERIES), warehouse.table(OPEN_RESULTS)
+    alerts = warehouse.table(DELTA_ALERTS)
     value, previous = F.col("value"), F.col("previous")
-    is_alert = F.col("is_new") & ((value >= previous * factor) | (value * factor <= previous))
 
-    def compare(batch: DataFrame, label: str) -> None:
-        if last_values.table.has(label):
-            return
-        rows = batch.withColumn("is_new", F.lit(True))
+    def compare(rows: DataFrame, label: str) -> None:
+        is_open = F.col("_loaded_at") == wall_clock(rows.agg(F.max("_loaded_at")).first()[0] or EPOCH)
+        series = rows.withColumn("is_new", F.lit(True))
         if last_values.table.exists():
-            rows = rows.unionByName(last_values.rows_for(batch).withColumn("is_new", F.lit(False)))
-        # Exact copies may be dropped here; a copy of the row before it can't raise an alert.
-        ordered = with_previous(rows, _SERIES, ["is_new", *_RECEIPT_ORDER], "value")
-        with cached(ordered.where(is_alert | F.col("is_last"))) as findings:
-            alerts = findings.where(is_alert).select(
-                *_SERIES, "collected_at", "_loaded_at", value.alias("current_value"), previous.alias("previous_value")
-            )
+            series = series.unionByName(last_values.rows_for(rows).withColumn("is_new", F.lit(False)))
+        compared = with_previous(series, _SERIES, ["is_new", *_RECEIPT_ORDER], "value").where("is_new")
+        compared = compared.withColumn("is_alert", (value >= previous * factor) | (value * factor <= previous))
+        with cached(compared.where(F.col("is_alert") | is_open).drop("is_new", "is_last")) as findings:
             # The last values move on only once the alerts that depend on the old ones are stored.
-            warehouse.table(DELTA_ALERTS).append(alerts, label)
-            last_values.upsert(findings.where("is_last").select(*batch.columns), label)
+            alerts.append(_alerts(findings.where(~is_open)), label)
+            last_values.upsert(greatest_per_key(rows.where(~is_open), _SERIES, _RECEIPT_ORDER), label)
+            open_results.replace(findings.where(is_open), label)
+        alerts.compact(lambda parts: cluster_by(parts, ["_loaded_at"]))
+
+    def take(batch: DataFrame, label: str) -> None:
+        if not open_results.has(label):
+            pending = batch.union(open_results.read().select(*batch.columns)) if open_results.exists() else batch
+            with cached(pending):
+                compare(pending, label)
 
     results = numeric_labs(landed, *_SERIES, "collected_at").where(value > 0).select(*_SERIES, *_RECEIPT_ORDER)
-    return Stream("lab_delta_alerts", results, compare, warehouse)
+    return Stream("lab_delta_alerts", results, take, warehouse, ordered_by="_loaded_at")
+
+
+def _alerts(compared: DataFrame) -> DataFrame:
+    values = [F.col("value").alias("current_value"), F.col("previous").alias("previous_value")]
+    return compared.where("is_alert").select(*_SERIES, "collected_at", "_loaded_at", *values)

@@ -9,9 +9,11 @@ from cohortforge.operators.latest import greatest_per_key
 from cohortforge.operators.upsert import KeyedTable
 from cohortforge.plans.extraction.rules import Extractor
 from cohortforge.plans.marts.patients import PRECEDENCE, current_patients
+from cohortforge.schemas import NOTE_CSV
 from cohortforge.session import cached, run_together
 from cohortforge.sources.csv_records import bad_records, good_records
 from cohortforge.sources.warehouse import Warehouse
+from cohortforge.streaming.feeds import FileFeed
 from cohortforge.streaming.runner import Stream
 
 EXTRACTIONS = "staging.streamed_extractions"
@@ -28,7 +30,7 @@ def streamed_extractions(warehouse: Warehouse) -> KeyedTable:
     return KeyedTable(warehouse.table(EXTRACTIONS), ["note_id"])
 
 
-def extracting(records: DataFrame, extractor: Extractor, warehouse: Warehouse) -> Stream:
+def extracting(feed: FileFeed, extractor: Extractor, warehouse: Warehouse) -> Stream:
     """Extract the notes of each arriving file and upsert them; a later delivery replaces an earlier one."""
 
     def extract(batch: DataFrame, label: str) -> None:
@@ -43,7 +45,7 @@ def extracting(records: DataFrame, extractor: Extractor, warehouse: Warehouse) -
                     lambda: warehouse.table(REJECTS).append(bad_records(batch), label),
                 )
 
-    return Stream("note_extraction", records, extract, warehouse)
+    return Stream("note_extraction", feed.csv_records(NOTE_CSV, required=["note_id"]), extract, warehouse, feed=feed)
 
 
 def _latest_deliveries(notes: DataFrame) -> DataFrame:
@@ -62,11 +64,10 @@ def stage_count_updates(extractions: DataFrame, warehouse: Warehouse) -> Stream:
     def tally(rows: DataFrame, change: int) -> DataFrame:
         return rows.select("ajcc_stage", F.lit(change).alias("patients"))
 
-    def restage(batch: DataFrame, label: str) -> None:
-        if patients.table.has(label):
-            return
-        before = patients.rows_for(batch) if patients.table.exists() else batch.limit(0)
-        with cached(current_patients(batch.unionByName(before))) as after:
+    def restage(latest: DataFrame, label: str) -> None:
+        before = patients.rows_for(latest) if patients.table.exists() else latest.limit(0)
+        with cached(before):
+            after = current_patients(latest.unionByName(before))
             moves = tally(after, 1).union(tally(before, -1))
             if counts.exists():
                 moves = moves.union(counts.read())
@@ -76,4 +77,9 @@ def stage_count_updates(extractions: DataFrame, warehouse: Warehouse) -> Stream:
             )
             patients.upsert(after, label)
 
-    return Stream("stage_counts", extractions.select("patient_id", *PRECEDENCE), restage, warehouse)
+    def take(batch: DataFrame, label: str) -> None:
+        if not patients.table.has(label):
+            with cached(current_patients(batch)) as latest:
+                restage(latest, label)
+
+    return Stream("stage_counts", extractions.select("patient_id", *PRECEDENCE), take, warehouse)

@@ -12,12 +12,13 @@ from cohortforge.plans.extraction.replies import DISEASE_FIELDS
 from cohortforge.plans.extraction.rules import Extractor, rule_extractor
 from cohortforge.plans.ingest import labs
 from cohortforge.plans.labs import staging
-from cohortforge.schemas import LAB_CSV, NOTE_CSV
+from cohortforge.schemas import LAB_CSV
 from cohortforge.session import run_together
 from cohortforge.sources.inputs import is_delivered, list_files, read_csv_records, read_table, read_texts
-from cohortforge.sources.warehouse import Warehouse
+from cohortforge.sources.warehouse import HISTORY, Warehouse
 from cohortforge.streaming import followup, lab_feed, lab_monitors, notes
-from cohortforge.streaming.runner import Stream, run_side_by_side
+from cohortforge.streaming.feeds import FileFeed
+from cohortforge.streaming.runner import run_side_by_side
 
 
 def stream_land_lab_files(
@@ -29,7 +30,7 @@ def stream_land_lab_files(
     traced. Bad ones go to ``quarantine.lab_records``.
     """
     warehouse = warehouse or Warehouse.scratch(spark)
-    _lab_landing(spark, data_dir, warehouse).run(every)
+    lab_feed.landing(FileFeed(data_dir, "lab_files", warehouse), warehouse).run(every)
     return warehouse.read(labs.LANDING).drop("_ingest_path")
 
 
@@ -42,7 +43,7 @@ def stream_merge_lab_results(
     repeats within an interval and rows without an id are all inserted.
     """
     warehouse = warehouse or Warehouse.scratch(spark)
-    lab_feed.merging(read_table(spark, data_dir, "raw_lab_results", stream=True), warehouse).run(every)
+    lab_feed.merging(read_table(spark, data_dir, "raw_lab_results", stream=True, in_order=True), warehouse).run(every)
     return warehouse.read(staging.STAGED)
 
 
@@ -59,13 +60,13 @@ def stream_lab_files_to_staging(
     badly named file raises an alert; with ``enforce_names`` it isn't loaded either.
     """
     warehouse = warehouse or Warehouse.scratch(spark)
-    files = labs.in_folders(list_files(spark, data_dir, "lab_files", stream=True), labs.STREAM_FOLDER)
-    intake = [_lab_landing(spark, data_dir, warehouse, enforce_names), lab_feed.file_name_checks(files, warehouse)]
+    feed = FileFeed(data_dir, "lab_files", warehouse)
+    intake = [lab_feed.landing(feed, warehouse, enforce_names), lab_feed.file_name_checks(feed, warehouse)]
     merging = lab_feed.merging(lab_feed.newly_landed(warehouse), warehouse)
 
     def stage_history() -> None:
         if is_delivered(spark, data_dir, "raw_lab_results"):
-            staging.merge_intervals(read_table(spark, data_dir, "raw_lab_results"), warehouse, staging.HISTORY)
+            staging.merge_intervals(read_table(spark, data_dir, "raw_lab_results"), warehouse, HISTORY)
 
     run_together(spark, stage_history, lambda: run_side_by_side(*intake))
     if every:
@@ -73,7 +74,7 @@ def stream_lab_files_to_staging(
     else:
         merging.run()
     staged = warehouse.table(staging.STAGED)
-    return staged.read([part for part in staged.parts() if part.label != staging.HISTORY])
+    return staged.read([part for part in staged.parts() if part.label != HISTORY])
 
 
 def land_labs_by_both_paths(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
@@ -84,7 +85,7 @@ def land_labs_by_both_paths(spark: SparkSession, data_dir: str, warehouse: Wareh
     warehouse = warehouse or Warehouse.scratch(spark)
     files = labs.in_folders(list_files(spark, data_dir, "lab_files"), labs.BATCH_FOLDER)
     records = labs.in_folders(read_csv_records(spark, data_dir, "lab_files", LAB_CSV), labs.BATCH_FOLDER)
-    stream = _lab_landing(spark, data_dir, warehouse)
+    stream = lab_feed.landing(FileFeed(data_dir, "lab_files", warehouse), warehouse)
     run_together(spark, stream.run, lambda: labs.land_batch(files, records, warehouse))
     return labs.path_summary(warehouse.read(labs.LANDING))
 
@@ -103,14 +104,19 @@ def stream_file_name_alerts(
 
 
 def stream_daily_lab_stats(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, every: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: Warehouse | None = None,
+    every: str | None = None,
+    state_partitions: int = 16,
 ) -> DataFrame:
     """Keep statistics per test and day of collection up to date, however late rows land.
 
     ``marts.daily_lab_stats`` gives a dashboard the counts and value ranges without a scan of the landing table.
     """
     warehouse = warehouse or Warehouse.scratch(spark)
-    lab_monitors.daily_stats_updates(read_table(spark, data_dir, "raw_lab_results", stream=True), warehouse).run(every)
+    landed = read_table(spark, data_dir, "raw_lab_results", stream=True)
+    lab_monitors.daily_stats_updates(landed, warehouse, state_partitions).run(every)
     return lab_monitors.daily_stats(warehouse).read()
 
 
@@ -124,11 +130,13 @@ def stream_lab_delta_alerts(
     """Alert when a patient's result at least doubles or halves against the one received before.
 
     Such a jump means a mixed-up specimen or a patient who needs attention. Alerts are appended to
-    ``audit.lab_delta_alerts`` with both values.
+    ``audit.lab_delta_alerts`` with both values. Those of the newest load time are returned too, but wait in
+    ``staging.lab_open_results`` until a later load shows that no more rows of that time will come.
     """
     warehouse = warehouse or Warehouse.scratch(spark)
-    lab_monitors.delta_alerts(read_table(spark, data_dir, "raw_lab_results", stream=True), warehouse, factor).run(every)
-    return warehouse.read(lab_monitors.DELTA_ALERTS)
+    landed = read_table(spark, data_dir, "raw_lab_results", stream=True, in_order=True)
+    lab_monitors.delta_alert_updates(landed, warehouse, factor).run(every)
+    return lab_monitors.delta_alerts(warehouse)
 
 
 def stream_note_files_to_extractions(
@@ -145,8 +153,7 @@ def stream_note_files_to_extractions(
     """
     warehouse = warehouse or Warehouse.scratch(spark)
     extractor = extractor or rule_extractor(read_table(spark, data_dir, "site_codes"))
-    records = read_csv_records(spark, data_dir, "note_files", NOTE_CSV, required=["note_id"], stream=True)
-    notes.extracting(records, extractor, warehouse).run(every)
+    notes.extracting(FileFeed(data_dir, "note_files", warehouse), extractor, warehouse).run(every)
     extractions = notes.streamed_extractions(warehouse).read()
     return extractions.select("note_id", "patient_id", "note_date", *DISEASE_FIELDS, "_file")
 
@@ -177,8 +184,3 @@ def stream_pathology_followup(
     clinical_notes = read_table(spark, data_dir, "raw_clinical_notes", stream=True)
     followup.followup_updates(reports, clinical_notes, warehouse, days).run(every)
     return followup.followups(warehouse).read()
-
-
-def _lab_landing(spark: SparkSession, data_dir: str, warehouse: Warehouse, enforce_names: bool = False) -> Stream:
-    records = read_csv_records(spark, data_dir, "lab_files", LAB_CSV, stream=True)
-    return lab_feed.landing(labs.in_folders(records, labs.STREAM_FOLDER), warehouse, enforce_names)

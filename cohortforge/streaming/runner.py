@@ -2,23 +2,35 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+import math
+import time
+import uuid
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import ExitStack
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from cohortforge.functions.times import wall_clock
+from cohortforge.operators.joins import hashed_bytes
 from cohortforge.session import changed_settings
 from cohortforge.sources import hadoop
+from cohortforge.sources.files import BATCH_BYTES_SETTING
 from cohortforge.sources.warehouse import Warehouse
+from cohortforge.streaming.feeds import FileFeed
+
+_SECONDS_BETWEEN_SWEEPS = 60
 
 
 @dataclass(frozen=True)
 class Stream:
     """Calls ``write(batch, label)`` for each micro-batch of ``rows``. A replayed batch gets the same label.
 
-    ``settings`` are Spark settings for this stream alone.
+    ``settings`` are Spark settings for this stream alone. If the result depends on the order of rows, they must be
+    read ``in_order`` and ``ordered_by`` names their time. A backlog above the session's batch limit is then
+    written in steps, one range of that time after the other. The ``feed`` of the rows is swept while the stream runs.
     """
 
     name: str
@@ -27,6 +39,8 @@ class Stream:
     warehouse: Warehouse
     output_mode: str = "append"
     settings: Mapping[str, str] = field(default_factory=dict)
+    ordered_by: str | None = None
+    feed: FileFeed | None = None
 
     @property
     def progress_folder(self) -> str:
@@ -34,9 +48,15 @@ class Stream:
 
     def start(self, every: str | None = None) -> StreamingQuery:
         """Look for new input at an interval such as ``"5 minutes"``, or without one only once."""
+        begun = hadoop.matching_names(self.warehouse.spark, f"{self.progress_folder}/offsets/[0-9]*")
+
+        def take(batch: DataFrame, batch_id: int) -> None:
+            for rows, label in self._steps(batch, f"{self.name}-{batch_id}", is_replay=str(batch_id) in begun):
+                self.write(rows, label)
+
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = (
-            self.rows.writeStream.foreachBatch(lambda batch, batch_id: self.write(batch, f"{self.name}-{batch_id}"))
+            self.rows.writeStream.foreachBatch(take)
             .outputMode(self.output_mode)
             .option("checkpointLocation", self.progress_folder)
             .trigger(**trigger)
@@ -49,16 +69,46 @@ class Stream:
         """Catch up with the input, or with ``every`` go on until interrupted."""
         run_side_by_side(self, every=every)
 
+    def _steps(self, batch: DataFrame, label: str, is_replay: bool) -> Iterator[tuple[DataFrame, str]]:
+        """The batch whole or in ranges. A replay is cut exactly as it was the first time, whatever the limit is now."""
+        spark, folder = batch.sparkSession, self.warehouse.path(f"_backlog.{label}")
+        if self.ordered_by and not is_replay and (limit := spark.conf.get(BATCH_BYTES_SETTING, None)):
+            _store_in_ranges(batch, self.ordered_by, int(limit), folder)
+        steps = sorted(int(name.partition("=")[2]) for name in hadoop.matching_names(spark, f"{folder}/_step=*"))
+        if not steps:
+            yield batch, label
+        for step in steps:
+            yield spark.read.schema(batch.schema).parquet(f"{folder}/_step={step}"), f"{label}.{step}"
+
+
+def _store_in_ranges(batch: DataFrame, time_column: str, max_bytes: int, folder: str) -> None:
+    """If ``batch`` is above ``max_bytes``, store it by ranges of time, but in no more than it has partitions."""
+    if (n_steps := batch.rdd.getNumPartitions()) > 1:
+        n_steps = min(n_steps, math.ceil(batch.agg(hashed_bytes(batch.columns)).first()[0] / max_bytes))
+    if n_steps > 1:
+        ends = batch.agg(F.percentile_approx(time_column, [step / n_steps for step in range(1, n_steps)])).first()[0]
+        step = F.size(F.filter(F.array(*map(wall_clock, ends)), lambda end: end < F.col(time_column)))
+        draft = f"{folder}-draft-{uuid.uuid4().hex}"
+        batch.withColumn("_step", step).write.partitionBy("_step").parquet(draft)
+        hadoop.publish(batch.sparkSession, draft, folder)
+
 
 def run_side_by_side(*streams: Stream, every: str | None = None) -> None:
     """Run ``streams`` until all have ended. If one fails, or the wait is interrupted, all are stopped."""
+
+    def sweep() -> float:
+        for feed in {stream.feed for stream in streams} - {None}:
+            feed.sweep()
+        return time.monotonic() + _SECONDS_BETWEEN_SWEEPS
+
     with ExitStack() as on_exit:
-        running = []
+        running, next_sweep = [], sweep()
         for stream in streams:
             running.append(stream.start(every))
             on_exit.callback(running[-1].stop)
-        while running:
-            running = [query for query in running if not query.awaitTermination(timeout=1)]
+        while running := [query for query in running if not query.awaitTermination(timeout=1)]:
+            if every and time.monotonic() > next_sweep:
+                next_sweep = sweep()
     for stream in streams:
         spark = stream.warehouse.spark
         if not hadoop.matching_names(spark, f"{stream.progress_folder}/offsets/[0-9]*"):

@@ -7,6 +7,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from cohortforge.functions import casts, documents, stages, text, times
+from cohortforge.plans.extraction.queries import parse_model_replies
+from cohortforge.session import REQUIRED_SETTINGS, changed_settings
+from tests.support import add_rows, assert_same_rows
 
 
 @pytest.fixture
@@ -57,6 +60,20 @@ def test_fields_that_are_not_strings_become_compact_json(check):
     check(lambda value: documents.text_fields(value, ["k"])["k"], cases)
 
 
+def test_numbers_and_rare_characters_stay_as_written(check):
+    written = ["0.0001", "1E400", "-0", "1.50", '["𠮷é",1e-7,"2.0"]', '{"😀":["\\\\uD842\\\\uDFB7","\\"1.0\\\\"]}']
+    cases = {f'{{"k": {value}, "items": [{value}, null]}}': (value, [value, None]) for value in written}
+    cases['{"k": ["\\ud842\\udfb7"], "items": 0.5}'] = ('["𠮷"]', None)
+    cases['{"k": "\\u005cuD842\\\\uDFB7 \\"1.0\\"", "items": [""]}'] = ('\\uD842\\uDFB7 "1.0"', [""])
+    check(lambda value: documents.text_fields(value, ["k"], ["items"]), cases)
+
+
+def test_a_repeated_key_is_valid_in_a_session_without_the_recommended_settings(spark, data_dir):
+    add_rows(data_dir, "model_replies", [("N1", datetime(2026, 1, 5), '{"primary_site":"lung","x":1,"x":2}')])
+    with changed_settings(spark, dict.fromkeys(REQUIRED_SETTINGS, "false")):
+        assert_same_rows(parse_model_replies(spark, data_dir).select("is_parsed", "primary_site"), [(True, "lung")])
+
+
 def test_a_list_key_of_the_wrong_type_spares_the_keys_after_it(check):
     wrong = ["a", "", 1, True, {"k": "inner", "items": ["x"]}]
     cases = {json.dumps({"items": value, "k": "outer"}): ("outer", None) for value in wrong}

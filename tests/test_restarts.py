@@ -101,6 +101,42 @@ def test_a_merge_interval_may_be_split_over_micro_batches(spark, odd_dir, data_d
     assert_matches_sql(result, data_dir, "stream_merge_lab_results")
 
 
+@pytest.mark.parametrize(
+    ("name", "table", "written"),
+    [
+        ("stream_merge_lab_results", "raw_lab_results", "staging.lab_results"),
+        ("stream_lab_delta_alerts", "raw_lab_results", "audit.lab_delta_alerts"),
+        ("stream_lab_files_to_staging", "lab_files", "raw.lab_results"),
+    ],
+)
+def test_a_backlog_written_newest_first_is_taken_in_load_order(spark, odd_dir, data_dir, warehouse, name, table, written):
+    if table != "raw_lab_results":
+        add_rows(data_dir, "raw_lab_results", table_rows(odd_dir, "raw_lab_results"))
+    for part in reversed(in_parts(table_rows(odd_dir, table))):
+        add_rows(data_dir, table, part)
+    with changed_settings(spark, {BATCH_BYTES_SETTING: "1"}):
+        result = JOBS[name](spark, data_dir, warehouse)
+    assert_matches_sql(result, odd_dir, name)
+    assert len(warehouse.table(written).parts()) > 1
+
+
+def test_a_backlog_that_was_begun_in_ranges_is_finished_in_them(spark, odd_dir, warehouse):
+    job = JOBS["stream_merge_lab_results"]
+    with changed_settings(spark, {BATCH_BYTES_SETTING: "1"}):
+        run_with_crashes(lambda: job(spark, odd_dir, warehouse), restarts=1)
+    assert len(warehouse.table("staging.lab_results").parts()) == 1
+    assert_matches_sql(job(spark, odd_dir, warehouse), odd_dir, "stream_merge_lab_results")
+
+
+def test_rows_of_one_load_time_may_land_in_different_batches(spark, data_dir, warehouse):
+    first, second = datetime(2026, 1, 5), datetime(2026, 1, 6)
+    for value, loaded_at in (("10", first), ("1", first), ("6", first), ("4", second)):
+        add_rows(data_dir, "raw_lab_results", [(None, "K1", "PSA", value, first, None, loaded_at)])
+        alerts = JOBS["stream_lab_delta_alerts"](spark, data_dir, warehouse)
+        assert_matches_sql(alerts, data_dir, "stream_lab_delta_alerts")
+    assert_same_rows(alerts.select("previous_value", "current_value"), [(1.0, 6.0), (10.0, 4.0)])
+
+
 def test_a_stream_with_nothing_new_writes_nothing(spark, odd_dir, warehouse):
     for _ in range(2):
         JOBS["stream_merge_lab_results"](spark, odd_dir, warehouse)

@@ -9,6 +9,7 @@ from pathlib import Path
 
 import pytest
 
+from cohortforge.jobs import JOBS
 from cohortforge.plans.ingest import pathology
 from cohortforge.plans.ingest.queries import land_pathology_files
 from cohortforge.schemas import LAB_CSV, NOTE_CSV
@@ -60,17 +61,19 @@ def test_a_folder_gives_the_same_records_as_its_archive(spark, odd_dir, data_dir
     add_files(data_dir, name, table_rows(odd_dir, name))
     from_folder, from_archive = (read_csv_records(spark, folder, name, layout) for folder in (data_dir, odd_dir))
     assert_same_rows(from_folder.drop("record"), from_archive.drop("record"))
-    assert_same_rows(list_files(spark, data_dir, name), list_files(spark, odd_dir, name).where("size_bytes > 0"))
+    assert_same_rows(list_files(spark, data_dir, name), list_files(spark, odd_dir, name))
 
 
 @in_both_forms
 def test_landed_json_has_the_value_of_its_element(spark, odd_dir, data_dir, warehouse, store):
-    files = [file for file in table_rows(odd_dir, "pathology_files") if file["file_text"]]
+    files = table_rows(odd_dir, "pathology_files")
+    texts = ["[1,]", "[,1]", "[1 2]", "[1] 2", "[1]]", "[NaN]", "[", " [ ] ", '[ "1" , 1e-7,\n[] ]']
+    files += [file(f"_pathology {number}.json", text) for number, text in enumerate(texts)]
     expected, unreadable = {}, []
     for path, _, text in map(dict.values, files):
         if "pathology" in path and path.endswith(".json"):
             try:
-                value = json.loads(text)
+                value = json.loads(text, parse_constant=int)
             except ValueError:
                 unreadable.append((path,))
             else:
@@ -90,6 +93,35 @@ def test_landed_json_has_the_value_of_its_element(spark, odd_dir, data_dir, ware
     assert_same_rows(warehouse.read(pathology.UNREADABLE).select("file_path"), unreadable)
 
 
+def test_a_json_file_too_large_for_a_variant_lands_every_element(spark, data_dir, warehouse):
+    reports = [{"report_id": f"B{number}", "comment": "x" * 100_000} for number in range(1400)]
+    add_files(data_dir, "pathology_files", [file("pathology.json", json.dumps(reports))])
+    landed = land_pathology_files(spark, data_dir, warehouse).select("element_no", "report_id", "key_count")
+    assert_same_rows(landed, [(number, f"B{number}", 2) for number in range(1400)])
+
+
+@in_both_forms
+def test_empty_and_hidden_files_are_checked_and_loaded(spark, data_dir, warehouse, store):
+    malformed = ["lab_results_2026015_k1.csv", "lab_results_20260105_K1.csv", "lab_results_20260105_k1.txt"]
+    bad_names = [*malformed, "results_20260105_k1.csv", "_bad.csv", ".bad.csv"]
+    with_records = [*bad_names, "lab_results_20260105_k1.csv", "_old/lab_results_20260105_k2.csv"]
+    files = [file(f"lab_results/{name}", f"header\n{name},K1,PSA,1,") for name in with_records]
+    store(data_dir, "lab_files", [*files, file("lab_results/empty.csv", "")])
+    rejected = [(f"lab_results/{name}",) for name in (*bad_names, "empty.csv")]
+
+    assert_same_rows(JOBS["gate_lab_files_by_name"](spark, data_dir).where("NOT accepted").select("file_path"), rejected)
+    for _ in range(2):
+        staged = JOBS["stream_lab_files_to_staging"](spark, data_dir, warehouse)
+        assert_same_rows(staged.select("result_id"), zip(with_records))
+        assert_same_rows(warehouse.read("audit.arriving_file_alerts").select("file_path"), rejected)
+
+
+def test_the_load_report_lists_empty_and_hidden_files_of_a_folder(spark, data_dir):
+    add_files(data_dir, "note_files", [file("empty.csv", ""), file("_late.csv", "header\nN1,K1,,text\nN2")])
+    expected = [("empty.csv", 0, 0, 0, "loaded"), ("_late.csv", 2, 1, 1, "partial")]
+    assert_same_rows(JOBS["note_load_report"](spark, data_dir), expected)
+
+
 def test_a_seed_is_read_exactly_and_a_bad_line_fails_it(spark, tmp_path):
     seed = Path(tmp_path, "seed.csv")
     seed.write_text('label,code\n Left lung ,Q1\n"a,""b""",\n"",NULL\n')

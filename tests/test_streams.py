@@ -1,14 +1,15 @@
 """Streams that stay on, and how they treat rows that come late or twice."""
 
 from datetime import date, datetime
+from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from cohortforge.plans.labs import staging
-from cohortforge.schemas import LAB_CSV
-from cohortforge.sources.inputs import read_csv_records, read_table
-from cohortforge.streaming import lab_feed, queries
+from cohortforge.sources.inputs import read_table
+from cohortforge.streaming import lab_feed, lab_monitors, queries
+from cohortforge.streaming.feeds import FileFeed
 from cohortforge.streaming.runner import Stream, run_side_by_side
 from tests.support import add_files, add_rows, assert_same_rows
 
@@ -23,8 +24,8 @@ def lab_file(name, arrived_at, *result_ids):
 
 def test_a_running_feed_picks_up_each_file_as_it_comes(spark, data_dir, warehouse):
     add_rows(data_dir, "lab_files", [])
-    records = read_csv_records(spark, data_dir, "lab_files", LAB_CSV, stream=True)
-    stages = [lab_feed.landing(records, warehouse), lab_feed.merging(lab_feed.newly_landed(warehouse), warehouse)]
+    feed = FileFeed(data_dir, "lab_files", warehouse)
+    stages = [lab_feed.landing(feed, warehouse), lab_feed.merging(lab_feed.newly_landed(warehouse), warehouse)]
     running = [stage.start(every="200 milliseconds") for stage in stages]
     try:
         for file in (lab_file("a.csv", NOON, "L1"), lab_file("b.csv", EVENING, "L1", "L2")):
@@ -40,6 +41,16 @@ def test_a_running_feed_picks_up_each_file_as_it_comes(spark, data_dir, warehous
     assert_same_rows(staged, [("L1", NOON.replace(minute=5)), ("L2", EVENING.replace(minute=5))])
 
 
+@pytest.mark.parametrize("stream", [lab_feed.merging, partial(lab_monitors.delta_alert_updates, factor=2)])
+def test_each_batch_is_read_once(spark, data_dir, warehouse, stream):
+    for loaded_at in (NOON, EVENING):
+        rows = [(f"L{number}", "K1", "PSA", str(number), NOON, None, loaded_at) for number in range(100)]
+        add_rows(data_dir, "raw_lab_results", rows)
+        query = stream(read_table(spark, data_dir, "raw_lab_results", stream=True), warehouse).start()
+        query.awaitTermination()
+        assert query.lastProgress.numInputRows == len(rows)
+
+
 def test_a_failing_stream_stops_the_others(spark, odd_dir, warehouse):
     def fail(batch, label):
         raise ValueError(label)

@@ -7,8 +7,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from cohortforge import Warehouse
+from cohortforge.operators.joins import with_keys_of
 from cohortforge.operators.upsert import KeyedTable
-from cohortforge.session import checkpoint
+from cohortforge.plans.labs.staging import insert_results
+from cohortforge.session import changed_settings, checkpoint
 from tests.support import assert_same_rows
 
 
@@ -16,6 +18,16 @@ def ids(rows):
     return sorted(row.id for row in rows.collect())
 
 
+def rows_scanned(result):
+    """How many rows of Parquet files it takes to compute ``result``."""
+    with changed_settings(result.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        again = result.select("*")
+        again.collect()
+    leaves = again._jdf.queryExecution().executedPlan().collectLeaves()
+    scans = [leaf for leaf in map(leaves.apply, range(leaves.size())) if "parquet" in leaf.nodeName()]
+    return sum(scan.metrics().apply("numOutputRows").value() for scan in scans)
+
+
 def test_a_label_is_written_once_even_after_a_replacement(spark, warehouse):
     table = warehouse.table("raw.t")
     table.append(spark.range(2), "load-1")
@@ -59,7 +71,7 @@ def test_a_split_puts_every_row_in_one_table(spark, warehouse, condition, chosen
 
 def test_upserts_behave_like_a_dict_across_compactions(spark, warehouse):
     rng, expected = random.Random(1), {}
-    keyed = KeyedTable(warehouse.table("staging.t"), ["key"], max_parts=3)
+    keyed = KeyedTable(warehouse.table("staging.t"), ["key"], fan_in=3)
     for step in range(7):
         changes = {key: rng.choice([None, 9 - step]) for key in rng.sample(["a", "b", "c", "d", "", None], 3)}
         keyed.upsert(spark.createDataFrame(changes.items(), "key string, value int"), f"step-{step}")
@@ -70,6 +82,25 @@ def test_upserts_behave_like_a_dict_across_compactions(spark, warehouse):
     assert_same_rows(keyed.rows_for(wanted), [(key, expected[key]) for key in ("a", "")])
 
 
+def test_a_lookup_stays_small_after_many_batches_even_with_an_old_id(spark, warehouse):
+    def results(*numbers):
+        return spark.range(*numbers, numPartitions=1).select(F.format_string("R%07d", "id").alias("result_id"))
+
+    table, per_batch, n_batches = warehouse.table("staging.t"), 1000, 66
+    with changed_settings(spark, {"parquet.block.size": "4096"}):
+        for batch in range(n_batches):
+            insert_results(results(batch * per_batch, (batch + 1) * per_batch), table, f"batch-{batch}")
+            assert len(list(Path(table.path).iterdir())) <= 32
+    insert_results(results(5), table, "batch-0")
+    assert len(table.parts()) == 3
+    assert table.read().count() == table.read().distinct().count() == n_batches * per_batch
+
+    newest = n_batches * per_batch - 1
+    found = with_keys_of(table.read(), results(newest, newest + 100).union(results(7, 8)), ["result_id"])
+    assert_same_rows(found, [("R0000007",), (f"R{newest:07}",)])
+    assert rows_scanned(found) <= 2 * per_batch
+
+
 def test_intermediate_results_go_to_the_shared_folder(spark):
     shared = spark.conf.get("spark.checkpoint.dir")
     assert Path(Warehouse.scratch(spark).root).is_relative_to(shared)
