@@ -45,7 +45,7 @@ class Dimension:
     def last_run(self) -> datetime | None:
         """The time of the last run merged; None for a new dimension."""
         parts = self._latest.parts()
-        return datetime.strptime(parts[0].label, _RUN_LABEL) if parts else None
+        return datetime.strptime(parts[0].label.partition("_")[0], _RUN_LABEL) if parts else None
 
     def open_versions(self) -> DataFrame:
         return self._latest.read().where(F.col("valid_to").isNull())
@@ -56,19 +56,40 @@ class Dimension:
         moved = self._history.has(self._latest.parts()[0].label)
         return self._history.read().unionByName(self.open_versions() if moved else self._latest.read())
 
+    def versions_sql(self) -> str:
+        """A SQL query for :meth:`versions` as they are now."""
+        latest = self._latest.sql()
+        if not self._history.exists():
+            return latest
+        moved = self._history.has(self._latest.parts()[0].label)
+        return f"{self._history.sql()} UNION ALL {latest}{' WHERE valid_to IS NULL' if moved else ''}"
+
     def merge(self, states: DataFrame, through: datetime) -> None:
-        """Apply, in time order, the runs in ``states`` after the last one merged and up to ``through``.
+        """Compare the ``states`` of all runs up to ``through`` with the open versions, and apply what differs.
 
-        ``valid_from`` is a state's run. Keys without a state keep their open version.
+        ``valid_from`` is a state's run. A run may come again with more rows: new keys then get their versions, and
+        a version that this very run opened is corrected. States from before a key's open version are ignored, so
+        closed versions never change. Keys without a state keep their open version, and a repeated run that
+        changes nothing writes nothing.
         """
-        last_run = self.last_run()
-        states = states.where(F.col("valid_from") <= wall_clock(through))
-        if last_run is not None:
-            if through <= last_run:
-                log.info("%s already has the runs up to %s and stays as it is.", self._latest.path, through)
-                return
-            closed = self._latest.read().where(F.col("valid_to").isNotNull())
-            self._history.append(closed, last_run.strftime(_RUN_LABEL))
-            pending = states.where(F.col("valid_from") > wall_clock(last_run))
-            states = pending.unionByName(self.open_versions().drop("valid_to"))
-        self._latest.replace(to_versions(states, self.keys, self.tracked), through.strftime(_RUN_LABEL))
+        states, last_run = states.where(F.col("valid_from") <= wall_clock(through)), self.last_run()
+        if last_run is None:
+            self._latest.replace(to_versions(states, self.keys, self.tracked), through.strftime(_RUN_LABEL))
+            return
+        (stored,), open_versions = self._latest.parts(), self.open_versions()
+        versions = to_versions(self._from_open_version_on(states, open_versions), self.keys, self.tracked)
+        if through <= last_run and versions.subtract(open_versions.select(*versions.columns)).isEmpty():
+            log.info("%s already agrees with the runs up to %s and stays as it is.", self._latest.path, through)
+            return
+        self._history.append(self._latest.read().where(F.col("valid_to").isNotNull()), stored.label)
+        self._latest.replace(versions, f"{max(through, last_run):{_RUN_LABEL}}_{stored.number + 1}")
+
+    def _from_open_version_on(self, states: DataFrame, open_versions: DataFrame) -> DataFrame:
+        """Per key, the open version or the state of the same run in its place, and all later states."""
+        start, is_stored, key = F.col("valid_from"), F.col("_is_stored"), Window.partitionBy(*self.keys)
+        stored = open_versions.drop("valid_to").withColumn("_is_stored", F.lit(True))
+        both = states.withColumn("_is_stored", F.lit(False)).unionByName(stored)
+        both = both.withColumn("_opened", F.max(F.when(is_stored, start)).over(key))
+        both = both.withColumn("_restated", F.count_if(start == F.col("_opened")).over(key) > 1)
+        counts = F.when(is_stored, ~F.col("_restated")).otherwise(F.isnull("_opened") | (start >= F.col("_opened")))
+        return both.where(counts).select(*states.columns)

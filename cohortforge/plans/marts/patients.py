@@ -11,7 +11,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cohortforge.functions.times import EPOCH, wall_clock
+from cohortforge.functions.times import EPOCH
 from cohortforge.operators.latest import greatest_per_key
 from cohortforge.operators.rows import where_present
 from cohortforge.operators.scd2 import Dimension, to_versions
@@ -31,16 +31,15 @@ def current_patients(extractions: DataFrame) -> DataFrame:
     return greatest_per_key(identified, ["patient_id"], PRECEDENCE)
 
 
-def states_by_run(extractions: DataFrame, since: datetime | None = None) -> DataFrame:
+def states_by_run(extractions: DataFrame) -> DataFrame:
     """Each patient's state after every run, ``valid_from``, that extracted a note of theirs.
 
-    A run is a distinct ``extracted_at`` and sees all rows up to it. Runs up to ``since`` count as one.
+    A run is a distinct ``extracted_at`` and sees all rows up to it.
     """
-    run = F.greatest("extracted_at", wall_clock(since)) if since else F.col("extracted_at")
     so_far = Window.partitionBy("patient_id").orderBy("valid_from")
     return (
         where_present(extractions, "patient_id")
-        .groupBy("patient_id", run.alias("valid_from"))
+        .groupBy("patient_id", F.col("extracted_at").alias("valid_from"))
         .agg(F.max(F.struct(*PRECEDENCE)).alias("best"))
         .withColumn("best", F.max("best").over(so_far))
         .select("patient_id", *(f"best.{field}" for field in DISEASE_FIELDS), "valid_from")
@@ -58,12 +57,12 @@ def latest_run(extractions: DataFrame) -> datetime | None:
 
 
 def snapshot(extractions: DataFrame, warehouse: Warehouse, through: datetime | None = None) -> Dimension:
-    """Merge the runs that the stored dimension lacks, up to ``through`` or else all of them.
+    """Merge what the stored dimension lacks of the runs up to ``through``, or else of all runs.
 
     A backlog of runs is merged in one pass, with the same result as merging them one at a time.
     """
     dimension = patient_dimension(warehouse)
-    states = states_by_run(extractions, since=dimension.last_run())
+    states = states_by_run(extractions)
     versions = states.select("patient_id", *DISEASE_FIELDS, F.col("valid_from").alias("loaded_at"), "valid_from")
     dimension.merge(versions, through or latest_run(extractions) or EPOCH)
     return dimension

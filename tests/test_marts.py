@@ -111,6 +111,36 @@ def test_runs_merged_one_by_one_give_the_same_dimension(spark, odd_dir, warehous
     assert_matches_sql(versions, odd_dir, "snapshot_dim_patient")
 
 
+def test_a_second_file_of_the_same_run_reaches_dimension_and_mart(spark, data_dir, warehouse):
+    def deliver(*notes):
+        columns = ("note_id", "patient_id", "ajcc_stage", "extracted_at")
+        add_rows(data_dir, "note_extractions", [dict(zip(columns, note)) for note in notes])
+        return marts.build_cohort_mart(spark, data_dir, warehouse)
+
+    add_rows(data_dir, "site_codes", [])
+    deliver(("A1", "K1", "I", JANUARY), ("A2", "K1", "II", MARCH), ("A3", "K2", "I", JANUARY))
+    # A new patient, a correction of the version that this run opened, and a change that the first file lacked.
+    mart = deliver(("A4", "K3", "I", MARCH), ("A5", "K1", "IV", MARCH), ("A6", "K2", "III", MARCH))
+    assert_matches_sql(mart, data_dir, "build_cohort_mart")
+    writes = warehouse.table(patients.DIMENSION).parts()
+    assert_matches_sql(marts.build_fct_encounter(spark, data_dir, warehouse), data_dir, "build_fct_encounter")
+    assert_matches_sql(marts.snapshot_dim_patient(spark, data_dir, warehouse), data_dir, "snapshot_dim_patient")
+    assert warehouse.table(patients.DIMENSION).parts() == writes
+
+
+def test_a_patient_who_comes_between_two_runs_of_the_same_time_is_not_lost(spark, data_dir, warehouse):
+    add_rows(data_dir, "site_codes", [])
+    add_rows(data_dir, "note_extractions", [{"patient_id": "K1", "ajcc_stage": "I", "extracted_at": JANUARY}])
+    for patient in ("K1", "K2"):
+        add_rows(data_dir, "raw_clinical_notes", [(patient, patient)])
+        add_rows(data_dir, "model_replies", [(patient, MARCH, '{"ajcc_stage": "II"}')])
+        mart = marts.run_notes_to_cohort_mart(spark, data_dir, warehouse, strict=True)
+    next_day = datetime(2026, 2, 1)
+    assert_same_rows(mart.select("patient_id", "patient_version_from"), [("K1", next_day), ("K2", next_day)])
+    versions = patients.patient_dimension(warehouse).versions().select("patient_id", "ajcc_stage", "valid_to")
+    assert_same_rows(versions, [("K1", "I", next_day), ("K1", "II", None), ("K2", "II", None)])
+
+
 def test_failing_data_tests_all_run_before_the_caller_is_told(spark, odd_dir, warehouse):
     with pytest.raises(build.DataTestError, match="unique on fct_diagnoses.diagnosis_id"):
         marts.check_cohort_marts(spark, odd_dir, warehouse, strict=True)
