@@ -11,6 +11,7 @@ import pkgutil
 import time
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 import pandas as pd
@@ -19,14 +20,16 @@ from pyspark.sql import functions as F
 
 from cohortforge.functions.casts import strict_number
 from cohortforge.functions.text import strip_white_space
-from cohortforge.operators.joins import join_lookup
+from cohortforge.operators.joins import broadcast_if_small, join_lookup
 from cohortforge.plans.extraction.replies import DISEASE_FIELDS, with_reply_fields, without_code_fences
 from cohortforge.plans.extraction.rules import Extractor
-from cohortforge.session import store_and_measure
+from cohortforge.session import shared_folder, store_and_measure
+from cohortforge.sources import hadoop
 from cohortforge.sources.warehouse import Warehouse
 
 CLIENT_SETTING = "spark.cohortforge.model.client"
 COMPLETIONS = "raw.model_completions"
+CALL_REPORT = "audit.model_calls"
 
 # The abstraction prompt. The recorded replies answer exactly this wording.
 ABSTRACTION_PROMPT = (
@@ -41,6 +44,10 @@ SENTIMENT_PROMPT = "Rate the tone of the clinical note from -1 (bad) to 1 (good)
 Client = Callable[[str], str]
 
 
+class ModelError(RuntimeError):
+    """Too many prompts got no reply. The replies that did come are kept for the next run."""
+
+
 @dataclass(frozen=True)
 class LanguageModel:
     """A model behind a client of yours.
@@ -48,8 +55,9 @@ class LanguageModel:
     ``connect`` runs once in each of ``tasks`` tasks, by default one per core, and each task keeps
     ``calls_per_task`` calls open. A call is tried ``attempts`` times with doubling pauses and then gives
     null, so that one note can't stop the job. If ``max_failures`` prompts in a row fail, the service is
-    at fault and the task fails. Replies are stored about every ``prompts_per_write`` prompts, which is the
-    most that a stopped job pays for again.
+    at fault and the task fails. If in the end more than ``max_failed_share`` of a job's prompts have no reply,
+    the job fails before it replaces any table. Replies are stored about every ``prompts_per_write`` prompts,
+    which is the most that a stopped job pays for again.
     """
 
     name: str
@@ -59,6 +67,7 @@ class LanguageModel:
     attempts: int = 3
     first_pause_seconds: float = 1.0
     max_failures: int = 20
+    max_failed_share: float = 0.05
     prompts_per_write: int = 1_000_000
 
     @classmethod
@@ -116,6 +125,7 @@ def with_replies(
     """Add a column per entry of ``instructions`` with the model's reply to it.
 
     The reply is null for a note without text, and where the call failed; the next run tries those again.
+    ``audit.model_calls`` reports how many distinct prompts there were, were sent and failed.
     """
     completions = warehouse.table(COMPLETIONS)
 
@@ -123,11 +133,21 @@ def with_replies(
         return F.unhex(F.sha2(F.concat(F.lit(f"{model.name}\n"), prompt), 256))
 
     prompts = notes.select(F.explode(F.array(*map(prompt_for, instructions.values()))).alias("prompt"))
-    pending = prompts.dropna().distinct().withColumn("prompt_id", prompt_id(F.col("prompt")))
+    prompts = prompts.dropna().withColumn("prompt_id", prompt_id(F.col("prompt")))
+    # Hashes decide what is pending, so the texts of answered prompts are never shuffled to find that out.
+    ids, n_prompts = store_and_measure(prompts.select("prompt_id").distinct(), F.count("*"))
+    n_sent = n_prompts
     if completions.exists():
-        pending = pending.join(completions.read(), "prompt_id", "left_anti")
-    for installment in _installments(pending, model.prompts_per_write):
-        completions.append(model.complete(installment).dropna().withColumn("model_name", F.lit(model.name)))
+        ids, n_sent = store_and_measure(ids.join(completions.read(), "prompt_id", "left_anti"), F.count("*"))
+        prompts = join_lookup(prompts, broadcast_if_small(ids), ["prompt_id"], "left_semi")
+    n_failed = n_sent
+    with _lots(prompts.distinct(), math.ceil(n_sent / model.prompts_per_write)) as lots:
+        for lot in lots:
+            completions.append(model.complete(lot).dropna().withColumn("model_name", F.lit(model.name)))
+            n_failed -= completions.read_last_write().count()
+    warehouse.report(CALL_REPORT, {"prompts": n_prompts, "sent": n_sent, "failed": n_failed})
+    if n_failed > model.max_failed_share * n_prompts:
+        raise ModelError(f"{model.name} gave no reply to {n_failed} of {n_prompts} prompts.")
 
     for name, instruction in instructions.items():
         replies = completions.read().select("prompt_id", F.col("reply").alias(name))
@@ -136,14 +156,18 @@ def with_replies(
     return notes
 
 
-def _installments(prompts: DataFrame, size: int) -> list[DataFrame]:
-    """Divide all ``prompts`` into lots of about ``size``."""
-    prompts, total = store_and_measure(prompts, F.count("*"))
-    if total <= size:
-        return [prompts]
-    lots = math.ceil(total / size)
-    lot = F.floor(F.crc32("prompt_id") * lots / 2**32)
-    return [prompts.where(lot == number) for number in range(lots)]
+@contextmanager
+def _lots(prompts: DataFrame, n_lots: int) -> Iterator[list[DataFrame]]:
+    """Divide ``prompts`` into lots of about equal size. They are written once, and each lot reads only its folder."""
+    if n_lots <= 1:
+        yield [prompts]
+        return
+    spark = prompts.sparkSession
+    with hadoop.temporary_folder(spark, shared_folder(spark)) as folder:
+        dealt = prompts.withColumn("lot", F.pmod(F.xxhash64("prompt_id"), F.lit(n_lots))).hint("rebalance", "lot")
+        dealt.write.partitionBy("lot").parquet(f"{folder}/prompts")
+        names = hadoop.matching_names(spark, f"{folder}/prompts/lot=*")
+        yield [spark.read.schema(prompts.schema).parquet(f"{folder}/prompts/{name}") for name in names]
 
 
 def answers(notes: DataFrame, question: str, model: LanguageModel, warehouse: Warehouse) -> DataFrame:

@@ -78,13 +78,46 @@ def test_failed_calls_are_retried_and_then_left_for_the_next_run(spark, data_dir
         return client
 
     add_notes(data_dir, a="lung", b="skin")
-    flaky = LanguageModel("m", connect, tasks=1, first_pause_seconds=0)
+    flaky = LanguageModel("m", connect, tasks=1, first_pause_seconds=0, max_failed_share=0.5)
     result = queries.extract_notes_with_model(spark, data_dir, warehouse, model=flaky)
     assert_same_rows(result.select("note_id", "is_parsed"), [("a", True), ("b", False)])
     result = queries.extract_notes_with_model(spark, data_dir, warehouse, model=LanguageModel("m", connect_to_echo))
     assert_same_rows(result.select("note_id", "is_parsed"), [("a", True), ("b", True)])
 
 
+def test_many_scattered_failures_are_counted_and_leave_the_extractions_as_they_were(spark, data_dir, warehouse):
+    def client(prompt):
+        if not prompt.endswith("0"):
+            raise TimeoutError
+        return "{}"
+
+    add_notes(data_dir, **{f"N{number}": f"site {number}" for number in range(20)})
+    queries.extract_notes_with_model(spark, data_dir, warehouse, model=LanguageModel("sound", connect_to_echo))
+    with pytest.raises(models.ModelError, match="18 of 20"):
+        queries.extract_notes_with_model(spark, data_dir, warehouse, model=LanguageModel("m", lambda: client, attempts=1))
+    assert dict(warehouse.read(models.CALL_REPORT).collect()) == {"prompts": 20, "sent": 20, "failed": 18}
+    assert warehouse.read(replies.EXTRACTIONS).where("primary_site IS NOT NULL").count() == 20
+
+
+def test_each_lot_of_prompts_reads_only_its_own_files(spark, data_dir, tmp_path, monkeypatch):
+    files, complete = [], LanguageModel.complete
+
+    def list_and_complete(model, lot):
+        files.append(lot.inputFiles())
+        return complete(model, lot)
+
+    monkeypatch.setattr(LanguageModel, "complete", list_and_complete)
+    add_notes(data_dir, **{f"N{number}": f"site {number}" for number in range(30)})
+    queries.extract_notes_with_model(spark, data_dir, model=recording_model(tmp_path / "calls", prompts_per_write=10))
+    assert len(files) == 3 and all(files)
+    assert len(set().union(*files)) == sum(map(len, files))
+
+
+def test_the_prompt_asks_for_every_stored_key():
+    assert all(f"{key} (string)" in models.ABSTRACTION_PROMPT for key in replies.SCALAR_KEYS)
+    assert all(f"{key} (array of strings)" in models.ABSTRACTION_PROMPT for key in replies.LIST_KEYS)
+
+
 def test_a_service_that_is_down_fails_the_job(spark, data_dir, warehouse):
     def client(prompt):
         raise ConnectionError
