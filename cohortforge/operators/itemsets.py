@@ -12,14 +12,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortforge.operators.joins import join_lookup
-from cohortforge.session import store_and_measure
+from cohortforge.session import checkpoint, store_and_measure
 
 
 def frequent_itemsets(baskets: DataFrame, min_owners: int) -> DataFrame:
     """Every ``itemset`` that at least ``min_owners`` have in one basket, with its number of ``owners``.
 
-    ``baskets`` has the columns ``owner`` and ``items``, a sorted list without repeats. It is read at
-    every level, so it should be stored. Only frequent sets are extended, and only by later items.
+    ``baskets`` has the columns ``owner`` and ``items``, a sorted list without repeats. It is read twice,
+    so it should be stored. Only frequent sets are extended, and only by later items. Each level is stored, so
+    none is computed again for the next.
     """
     growing = baskets.select("owner", F.slice("items", 1, 0).alias("itemset"), "items")
     levels = []
@@ -35,4 +36,4 @@ def frequent_itemsets(baskets: DataFrame, min_owners: int) -> DataFrame:
         # A frequent set of k + 1 items has k + 1 frequent subsets of k items.
         if found <= len(levels):
             return reduce(DataFrame.union, levels)
-        growing = join_lookup(candidates.where(F.size("items") > 0), frequent, ["itemset"], "left_semi")
+        growing = checkpoint(join_lookup(candidates.where(F.size("items") > 0), frequent, ["itemset"], "left_semi"))

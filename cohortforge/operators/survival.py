@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from cohortforge.session import checkpoint
 
-_MAX_STEPS = 40
+_MAX_STEPS = 200
 # Newton's method converges quadratically, so a step this small leaves an error near its square.
 _FINAL_STEP = 1e-6
 # Beyond this many standard deviations per term, the likelihood is rising without end.
@@ -46,7 +46,8 @@ class CoxFit:
 def fit_cox(subjects: DataFrame, terms: Sequence[str]) -> CoxFit:
     """Maximize the Cox partial likelihood, with Breslow's handling of ties, by Newton's method.
 
-    Each step is one aggregation over the subjects that returns a few sums per day.
+    Each step is one aggregation over the subjects that returns a few sums per day. A fit that has neither
+    converged nor shown that there is no maximum raises ``ArithmeticError``.
     """
     subjects = checkpoint(subjects.select("duration", "died", *terms))
     count, deaths, means, spreads = subjects.agg(
@@ -65,11 +66,11 @@ def fit_cox(subjects: DataFrame, terms: Sequence[str]) -> CoxFit:
             continue
         beta, best = beta + step, likelihood
         if np.abs(beta).max() > _MAX_EFFECT or np.linalg.eigvalsh(information)[0] < 1e-10 * deaths:
-            break
+            return CoxFit(None, count, deaths)
         step = np.linalg.solve(information, score)
         if np.abs(step).max() < _FINAL_STEP:
             return CoxFit(dict(zip(terms, ((beta + step) / spreads).tolist())), count, deaths)
-    return CoxFit(None, count, deaths)
+    raise ArithmeticError(f"The Cox model has not converged in {_MAX_STEPS} steps.")
 
 
 def _likelihood(subjects: DataFrame, beta: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:

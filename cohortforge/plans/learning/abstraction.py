@@ -13,16 +13,17 @@ from cohortforge.plans.learning.labels import is_held_out
 from cohortforge.session import store_and_measure
 from cohortforge.sources.warehouse import Warehouse
 
-# A phrase needs one in this many training notes to become a rule, so the model doesn't grow with the data.
-_NOTES_PER_EXAMPLE = 5000
-_MIN_EXAMPLES = 2
+MIN_EXAMPLES = 2
 
 
-def learn_field(notes: DataFrame, labels: DataFrame, warehouse: Warehouse, field: str) -> DataFrame:
+def learn_field(
+    notes: DataFrame, labels: DataFrame, warehouse: Warehouse, field: str, min_examples: int = MIN_EXAMPLES
+) -> DataFrame:
     """Train on the labelled notes that aren't held out, save the model, and predict every note from that copy.
 
     The model is the table ``models.<field>_rules``, and ``audit.<field>_model`` reports its accuracy on the
     held-out notes. The predictions have ``note_id``, ``held_out``, ``gold``, ``label`` and ``confidence``.
+    A phrase becomes a rule if ``min_examples`` training notes have it, however many other notes there are.
     """
     texts = where_present(notes, "note_id").groupBy("note_id").agg(F.max("note_text").alias("note_text"))
     labelled = texts.join(labels, "note_id", "left").withColumn("held_out", is_held_out())
@@ -33,7 +34,6 @@ def learn_field(notes: DataFrame, labels: DataFrame, warehouse: Warehouse, field
     if labelled.rdd.getNumPartitions() < cores:
         labelled = labelled.repartition(cores, "note_id")
 
-    min_examples = max(_MIN_EXAMPLES, examples // _NOTES_PER_EXAMPLE)
     trained = decision_list.train(labelled.where(is_example), "note_text", "gold", min_examples)
     rules = warehouse.replace(_model_table(field), trained)
 

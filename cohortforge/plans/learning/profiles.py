@@ -18,7 +18,7 @@ _MIN_TASKS = 8
 _PATIENTS_PER_TASK = 250_000
 # One start of k-means can end in a poor local optimum, so the best of several is kept.
 _STARTS = 3
-_MAX_ITERATIONS = 100
+_MAX_ITERATIONS = 5000
 # Sums differ in their last digits with the order of rows; this many decimals are the same in every run.
 _STABLE_DECIMALS = 10
 
@@ -27,6 +27,7 @@ def cluster_patients(labs: DataFrame, tests: Sequence[str], clusters: int, seed:
     """The ``cluster_id`` of each patient who has all ``tests``, and their ``squared_distance`` to its mean.
 
     A patient's coordinates are their mean log values of the tests, standardized over all these patients.
+    K-means runs until its centers stop moving, or raises ``ArithmeticError``.
     """
     profiles = checkpoint(_log_profiles(labs, tests))
     names = profiles.columns[1:]
@@ -68,5 +69,7 @@ def _best_k_means(points: DataFrame, count: int, clusters: int, seed: int) -> Da
         for start in range(_STARTS)
     ]
     models = run_together(points.sparkSession, *(partial(start.fit, laid_out) for start in starts))
+    if any(model.summary.numIter >= _MAX_ITERATIONS for model in models):
+        raise ArithmeticError(f"K-means has not converged in {_MAX_ITERATIONS} passes.")
     best = min(models, key=lambda model: round(model.summary.trainingCost / count, _STABLE_DECIMALS))
     return best.transform(laid_out)

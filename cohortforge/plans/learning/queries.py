@@ -14,7 +14,9 @@ from cohortforge.sources.inputs import read_table, read_tables, read_texts
 from cohortforge.sources.warehouse import Warehouse
 
 
-def learn_primary_site(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+def learn_primary_site(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, min_examples: int = abstraction.MIN_EXAMPLES
+) -> DataFrame:
     """Learn the primary site from labelled notes and predict it for every note.
 
     It costs no model calls and learns wordings that the rules don't know. Notes whose id ends in 0 or 5 are
@@ -22,18 +24,20 @@ def learn_primary_site(spark: SparkSession, data_dir: str, warehouse: Warehouse
     """
     notes, gold = read_tables(spark, data_dir, "raw_clinical_notes", "gold_labels")
     sites = labels.agreed_labels(gold, folded("primary_site"))
-    learned = abstraction.learn_field(notes, sites, warehouse or Warehouse.scratch(spark), "primary_site")
+    learned = abstraction.learn_field(notes, sites, warehouse or Warehouse.scratch(spark), "primary_site", min_examples)
     return learned.withColumnsRenamed({"gold": "gold_site", "label": "predicted_site"}).drop("confidence")
 
 
-def learn_ajcc_stage(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+def learn_ajcc_stage(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, min_examples: int = abstraction.MIN_EXAMPLES
+) -> DataFrame:
     """Learn the stage from labelled notes and predict it for every note, also where only TNM is given.
 
     Notes whose id ends in 0 or 5 are held out, and ``audit.ajcc_stage_model`` reports the accuracy on them.
     """
     notes, gold = read_tables(spark, data_dir, "raw_clinical_notes", "gold_labels")
     stages = labels.agreed_labels(gold, F.when(F.col("ajcc_stage").isin(*STAGES), F.col("ajcc_stage")))
-    learned = abstraction.learn_field(notes, stages, warehouse or Warehouse.scratch(spark), "ajcc_stage")
+    learned = abstraction.learn_field(notes, stages, warehouse or Warehouse.scratch(spark), "ajcc_stage", min_examples)
     return learned.withColumnsRenamed({"gold": "gold_stage", "label": "predicted_stage"})
 
 

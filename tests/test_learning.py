@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from cohortforge.plans.extraction.queries import extract_fields_by_rules
-from cohortforge.plans.learning import abstraction, errors, queries
+from cohortforge.plans.learning import abstraction, errors, profiles, queries
 from cohortforge.plans.learning.profiles import PROFILE_TESTS
 from cohortforge.session import changed_settings
 from tests.support import add_rows, assert_same_rows, number, sample_dir, table_rows
@@ -27,6 +27,19 @@ def test_held_out_accuracy(spark, warehouse, job, field):
     assert dict(warehouse.read(f"audit.{field}_model").collect())["held_out_accuracy"] == pytest.approx(accuracy)
 
 
+def test_a_rare_label_is_learned_beside_very_many_others(spark, warehouse):
+    site = "if(id < 10, 'tongue', 'lung')"
+    notes = spark.range(60_010).selectExpr("id || '1' AS note_id", f"'mass of ' || {site} AS note_text", f"{site} AS gold")
+    learned = abstraction.learn_field(notes.drop("gold"), notes.drop("note_text"), warehouse, "primary_site")
+    assert dict(learned.groupBy("label").count().collect()) == {"tongue": 10, "lung": 60_000}
+
+
+def test_clusters_that_have_not_settled_are_refused(spark, monkeypatch):
+    monkeypatch.setattr(profiles, "_MAX_ITERATIONS", 1)
+    with pytest.raises(ArithmeticError, match="not converged"):
+        queries.cluster_lab_profiles(spark, sample_dir("sf0.01"))
+
+
 def test_wrong_stages_are_ranked_first(spark, warehouse):
     rows = queries.learn_extraction_errors(spark, sample_dir("sf0.01"), warehouse).collect()
     assert all(0 <= row.risk <= 1 for row in rows)

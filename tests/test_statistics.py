@@ -86,6 +86,12 @@ def test_usual_ranges(spark, folder):
     assert_same_rows(labs.derive_lab_normal_ranges(spark, folder), expected)
 
 
+def test_a_hazard_fit_that_runs_out_of_steps_says_so(spark, monkeypatch):
+    monkeypatch.setattr("cohortforge.operators.survival._MAX_STEPS", 1)
+    with pytest.raises(ArithmeticError, match="not converged"):
+        fit_survival_hazards(spark, sample_dir("sf0.01"))
+
+
 def test_hazard_ratios_maximize_the_partial_likelihood(spark):
     folder = sample_dir("sf0.01")
     followed = run_sql(
