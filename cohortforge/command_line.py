@@ -36,6 +36,7 @@ _OPTION_HELP = {
     "data_dir": "the folder of the source tables and files",
     "warehouse": "the folder of the stored tables; without it, a new one under spark.checkpoint.dir",
     "run_time": "the time that the run is recorded with (default: now, in UTC)",
+    "as_of": "the time up to which silences are counted (default: now, in UTC)",
     "every": 'stay on and look for new input at this interval, such as "5 minutes"',
     "selections": 'stage selections as JSON, such as {"late": ["III", "IV"], "all": null}',
     "seed_file": "a CSV file of site labels and their codes",
@@ -89,7 +90,7 @@ def _add_job_options(command: argparse.ArgumentParser, job: Callable) -> None:
         kind = get_args(types[name])[0] if isinstance(types[name], UnionType) else types[name]
         if kind not in _OPTION_FORMS:
             continue
-        if name == "run_time":
+        if name in ("run_time", "as_of"):
             usage = {"default": datetime.now(UTC).replace(tzinfo=None)}
         elif parameter.default is parameter.empty:
             usage = {"required": True}

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from datetime import date
 from functools import reduce
 
 from pyspark.sql import DataFrame, Window
@@ -27,25 +28,29 @@ def source_coverage(sources: Mapping[str, DataFrame], weighed: str, weight: str)
     return patients.groupBy(*sources).agg(F.count("*").alias("patients"), F.sum(weight).alias(weight))
 
 
-def freshness(arrivals: Mapping[str, DataFrame]) -> DataFrame:
+def freshness(arrivals: Mapping[str, DataFrame], as_of: date) -> DataFrame:
     """Per feed, given as the single column of its rows' arrival times: volume, last arrival and longest silence.
 
-    A feed that has delivered nothing is listed too. Rows are counted per day first, which bounds the window.
+    The silence since the last arrival, up to the day before ``as_of``, counts like any other. A feed that has
+    delivered nothing is listed too, without ``days_since_last_arrival``. Rows are counted per day first, which
+    bounds the window.
     """
     tagged = [times.toDF("arrival").withColumn("feed", F.lit(name)) for name, times in arrivals.items()]
     days = reduce(DataFrame.union, tagged).groupBy("feed", F.to_date("arrival").alias("day")).agg(
         F.count("*").alias("rows"), F.max("arrival").alias("last_arrival")
     )
     silence = F.datediff("day", F.lag("day").over(Window.partitionBy("feed").orderBy("day"))) - 1
+    since_last = F.datediff(F.lit(as_of), F.max("day"))
     figures = days.withColumn("silence", silence).groupBy("feed").agg(
         F.sum("rows").alias("total_rows"),
         F.count("*").alias("active_days"),
-        F.max("silence").alias("longest_silence_days"),
+        F.greatest(F.max("silence"), since_last - 1, F.lit(0)).alias("longest_silence_days"),
         F.max("last_arrival").alias("last_arrival"),
         F.max_by("rows", "day").alias("rows_on_last_day"),
+        since_last.alias("days_since_last_arrival"),
     )
     feeds = literal_rows(figures.sparkSession, [{"feed": name} for name in arrivals])
-    return feeds.join(figures, "feed", "left").fillna(0)
+    return feeds.join(figures, "feed", "left").fillna(0, figures.columns[:-1])
 
 
 def unmapped_sites(extractions: DataFrame, site_codes: DataFrame, max_edits: int) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,6 +27,7 @@ _NUMBER_MASKS = {
     "[DATE]": r"[0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]{2}/[0-9]{2}/[0-9]{4}",
     "[ID]": r"P[0-9]{9}",
 }
+_PLACEHOLDER = "|".join(map(re.escape, ["[EMAIL]", *_NUMBER_MASKS, "[NAME]"]))
 _NAME_COLUMNS = ("given_name", "family_name")
 
 
@@ -33,8 +36,11 @@ def patient_token(salt: str) -> Column:
     return F.sha2(F.concat(F.lit(salt), "patient_id"), 256).alias("patient_token")
 
 
-def mask_notes(notes: DataFrame, demographics: DataFrame, salt: str) -> DataFrame:
-    """Notes with a token for the patient, only the year, and contacts, dates, ids and own names masked."""
+def mask_notes(notes: DataFrame, demographics: DataFrame, salt: str, *kept: str) -> DataFrame:
+    """Notes with a token for the patient, only the year, and contacts, dates, ids and own names masked.
+
+    The columns ``kept`` are handed on as they are.
+    """
     text = F.col("note_text")
     text = F.when(text.contains("@"), F.regexp_replace(text, _EMAIL, "[EMAIL]")).otherwise(text)
     for placeholder, pattern in _NUMBER_MASKS.items():
@@ -42,7 +48,7 @@ def mask_notes(notes: DataFrame, demographics: DataFrame, salt: str) -> DataFram
     for name in _NAME_COLUMNS:
         text = F.regexp_replace(text, whole_phrase_in_any_case(F.trim(name)), F.lit("[NAME]"))
     return join_lookup(notes, demographics.select("patient_id", *_NAME_COLUMNS), ["patient_id"]).select(
-        "note_id", patient_token(salt), F.year("note_date").alias("note_year"), text.alias("masked_text")
+        "note_id", patient_token(salt), F.year("note_date").alias("note_year"), text.alias("masked_text"), *kept
     )
 
 
@@ -50,12 +56,30 @@ def names_left(masked: DataFrame, demographics: DataFrame) -> DataFrame:
     """The masked notes that still hold a given or family name of the register, with how many different ones.
 
     Masking knows only the name of a note's own patient, so it misses relatives and misfiled notes. The
-    names themselves are not returned.
+    names themselves are not returned. Notes without an id are told apart by their text.
     """
+    notes = masked.select("note_id", F.when(F.isnull("note_id"), _text_digest()).alias("digest"), "masked_text")
+    found = _registered_names(notes, demographics).groupBy("note_id", "digest")
+    return found.agg(F.count_distinct("term").alias("names_left")).drop("digest")
+
+
+def flag_leaks(masked: DataFrame, demographics: DataFrame) -> DataFrame:
+    """Add ``leaks``: whether this row's text holds one of the names that :func:`names_left` counts."""
+    keyed = masked.withColumn("_digest", _text_digest())
+    leaking = _registered_names(keyed.select("_digest", "masked_text"), demographics).select("_digest").distinct()
+    flagged = join_lookup(keyed, leaking.withColumn("leaks", F.lit(True)), ["_digest"])
+    return flagged.fillna(False, ["leaks"]).drop("_digest")
+
+
+def _text_digest() -> Column:
+    return F.unhex(F.sha2("masked_text", 256))
+
+
+def _registered_names(masked: DataFrame, demographics: DataFrame) -> DataFrame:
+    """Each row once per name, ``term``, in its ``masked_text``. A placeholder such as ``[DATE]`` names nobody."""
     names = demographics.select(F.explode(F.array(*map(folded, _NAME_COLUMNS))).alias("term"))
-    texts = compute_once(masked, "text", F.lower("masked_text")).select("note_id", "text")
-    found = Dictionary(names).find_all(texts, "text")
-    return found.groupBy("note_id").agg(F.count_distinct("term").alias("names_left"))
+    texts = compute_once(masked, "text", F.lower(F.regexp_replace("masked_text", _PLACEHOLDER, "[]")))
+    return Dictionary(names).find_all(texts.drop("masked_text"), "text")
 
 
 def generalize_register(demographics: DataFrame, salt: str, min_group_size: int) -> DataFrame:

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortforge.plans import DEFAULT_RUN_TIME
 from cohortforge.plans.governance import audits, gates, identity, privacy
 from cohortforge.plans.ingest.pathology import identified_reports
-from cohortforge.sources.inputs import read_table, read_tables, read_texts
+from cohortforge.sources.inputs import list_files, read_table, read_tables, read_texts
 from cohortforge.sources.warehouse import Warehouse
 
 # Anyone who knows the salt can recompute the tokens, so a real release passes a secret one.
@@ -22,6 +25,7 @@ FEED_TIMES = {
     "model_replies": "replied_at",
     "note_extractions": "extracted_at",
 }
+FILE_FEEDS = ("lab_files", "note_files", "pathology_files")
 
 
 def gate_extraction_quality(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
@@ -113,9 +117,14 @@ def patient_source_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.source_coverage(sources, weighed="in_labs", weight="lab_rows")
 
 
-def feed_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how much each feed has delivered, when it last did and its longest silence, to notice a stalled one."""
-    return audits.freshness({name: read_table(spark, data_dir, name).select(time) for name, time in FEED_TIMES.items()})
+def feed_freshness(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_RUN_TIME) -> DataFrame:
+    """Show how much each feed has delivered, how long ago and its longest silence, to notice a stalled one.
+
+    Tables count their rows and file collections their files. Days are counted up to ``as_of``.
+    """
+    tables = {name: read_table(spark, data_dir, name).select(time) for name, time in FEED_TIMES.items()}
+    files = {name: list_files(spark, data_dir, name).select("arrived_at") for name in FILE_FEEDS}
+    return audits.freshness(tables | files, as_of.date())
 
 
 def unmapped_site_labels(spark: SparkSession, data_dir: str, max_edits: int = 2) -> DataFrame:

@@ -3,11 +3,12 @@
 import hashlib
 import re
 from collections import Counter, defaultdict
+from datetime import date, datetime
 
 import pytest
 
 from cohortforge.jobs import JOBS
-from cohortforge.plans.governance import privacy, queries
+from cohortforge.plans.governance import audits, privacy, queries
 from cohortforge.plans.ingest.arrivals import FILE_NAME_PATTERN
 from cohortforge.sources.inputs import read_table
 from tests import brute_force
@@ -47,14 +48,25 @@ def test_notes_are_masked_as_by_plain_patterns(spark, odd_dir, warehouse):
 def test_names_that_masking_misses_are_found(spark, data_dir):
     # These people and notes are made up for the test.
     add_rows(data_dir, "demographics", [("K1", 1, "Ann", "Van Åsen "), ("K2", 2, "Bo", None), ("K3", 3, "", "Li")])
+    add_rows(data_dir, "demographics", [("K4", 4, "Name", "Date")])
     notes = [
         ("own name", "K1", None, "Ann van Åsen has a liver lesion."),
         ("relative", "K1", None, "Ann came with BO Li; Bo took notes."),
         ("misfiled", None, None, "Re: VAN ÅSEN"),
         ("no text", "K2", None, None),
+        ("only placeholders", "K1", None, "Ann was seen on 2026-01-05."),
+        (None, None, None, "Bo called."),
+        (None, None, None, "Li called."),
     ]
     add_rows(data_dir, "raw_clinical_notes", notes * 2)
-    assert_same_rows(queries.audit_masked_notes(spark, data_dir), [("relative", 2), ("misfiled", 1)])
+    expected = [("relative", 2), ("misfiled", 1), (None, 1), (None, 1)]
+    assert_same_rows(queries.audit_masked_notes(spark, data_dir), expected)
+
+
+def test_a_daily_feed_that_has_stopped_shows_its_silence(spark):
+    times = spark.createDataFrame([(datetime(2026, 1, day, 23),) for day in (1, 2, 2)], "arrival timestamp_ntz")
+    report = audits.freshness({"stopped": times, "never": times.limit(0)}, as_of=date(2026, 2, 1))
+    assert_same_rows(report, [("stopped", 3, 2, 29, datetime(2026, 1, 2, 23), 2, 30), ("never", 0, 0, 0, None, 0, None)])
 
 
 @pytest.mark.parametrize(
