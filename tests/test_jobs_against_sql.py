@@ -1,19 +1,15 @@
 """Every job whose result plain SQL can state gives exactly that result, by a plan that can scale."""
 
-import re
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from cohortforge.jobs import JOBS
 from cohortforge.plain_sql import statement_files
-from tests.support import assert_matches_sql, executed_plan
+from tests.support import assert_matches_sql, assert_scalable, recorded_plans
 
 STATED_JOBS = [name for name in JOBS if name in statement_files()]
 
-ALL_PAIRS = re.compile("CartesianProduct|BroadcastNestedLoopJoin")
-WINDOW_IN_ONE_TASK = re.compile(r"Window .*\n(.*Sort .*\n)?.*Exchange SinglePartition")
-
 
 @pytest.fixture(scope="module", params=["odd_dir", "empty_dir"])
 def folder(request):
@@ -22,26 +18,41 @@ def folder(request):
 
 @pytest.fixture(scope="module")
 def runs(request, spark, folder):
-    """The selected jobs with their plans. They run side by side, since each keeps barely one core busy."""
+    """The selected jobs, and the plans of all that they write or return.
+
+    They run side by side, since each keeps barely one core busy.
+    """
 
     def run(name):
         result = JOBS[name](spark, folder)
-        return result, executed_plan(result)
+        result.collect()
+        return result
 
-    selected = {test.callspec.params["name"] for test in request.session.items if "runs" in test.fixturenames}
-    with ThreadPoolExecutor(4) as pool:
-        yield {name: pool.submit(run, name) for name in STATED_JOBS if name in selected}
+    selected = {test.callspec.params.get("name") for test in request.session.items if "runs" in test.fixturenames}
+    with recorded_plans(spark) as plans, ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(run, name) for name in STATED_JOBS if selected & {name, None}}, plans
 
 
 @pytest.mark.parametrize("name", STATED_JOBS)
-def test_result_and_plan(runs, folder, name):
-    result, plan = runs[name].result()
-    assert_matches_sql(result, folder, name)
-    assert not ALL_PAIRS.search(plan)
-    assert not WINDOW_IN_ONE_TASK.search(plan)
-    assert "BatchEvalPython" not in plan
-
-
-def test_the_plan_checks_notice_what_they_look_for(spark):
-    assert ALL_PAIRS.search(executed_plan(spark.sql("SELECT * FROM range(2) a JOIN range(2) b ON a.id < b.id")))
-    assert WINDOW_IN_ONE_TASK.search(executed_plan(spark.range(9).selectExpr("row_number() OVER (ORDER BY -id)")))
+def test_result(runs, folder, name):
+    results, _ = runs
+    assert_matches_sql(results[name].result(), folder, name)
+
+
+def test_plans(runs):
+    _, plans = runs
+    assert_scalable(plans)
+
+
+@pytest.mark.parametrize(
+    "sql",
+    [
+        "SELECT a.id FROM range(2) a JOIN range(2) b ON a.id < b.id",
+        "SELECT row_number() OVER (ORDER BY -id) AS place FROM range(9)",
+    ],
+)
+def test_the_plan_check_sees_behind_a_stored_table(spark, warehouse, sql):
+    with recorded_plans(spark) as plans:
+        warehouse.replace("staging.t", spark.sql(sql)).collect()
+    with pytest.raises(AssertionError):
+        assert_scalable(plans)
