@@ -9,7 +9,7 @@ import argparse
 import inspect
 import json
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import UTC, date, datetime
 from types import UnionType
 from typing import Any, get_args, get_type_hints
@@ -40,16 +40,19 @@ _OPTION_HELP = {
     "every": 'stay on and look for new input at this interval, such as "5 minutes"',
     "selections": 'stage selections as JSON, such as {"late": ["III", "IV"], "all": null}',
     "seed_file": "a CSV file of site labels and their codes",
+    "salt": "the secret from which patient tokens are made",
+    "gated": "build only from the extractions that pass the quality gate",
+    "sql_schema": "the SQL schema to publish the marts in",
     "strict": "fail if a data test fails",
 }
 
 log = logging.getLogger(__name__)
 
 
-def main(arguments: Sequence[str] | None = None) -> int:
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Callable] = JOBS) -> int:
     """Run one job and show or save its result. The exit status is 1 after failed data tests, 2 without input."""
-    options = vars(build_parser().parse_args(arguments))
-    job, output, rows_shown = JOBS[options.pop("job")], options.pop("output"), options.pop("show")
+    options = vars(build_parser(jobs).parse_args(arguments))
+    job, output, rows_shown = jobs[options.pop("job")], options.pop("output"), options.pop("show")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("cohortforge").setLevel(logging.INFO)
 
@@ -71,11 +74,11 @@ def main(arguments: Sequence[str] | None = None) -> int:
     return 0
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Mapping[str, Callable] = JOBS) -> argparse.ArgumentParser:
     """A parser with one subcommand per job."""
-    parser = argparse.ArgumentParser(prog="cohortforge", description="The jobs of a clinical cohort warehouse.")
+    parser = argparse.ArgumentParser(prog="cohortforge", description="Run one Spark job on a data folder.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         purpose = inspect.getdoc(job).replace("``", "")
         command = commands.add_parser(name, help=purpose.splitlines()[0], description=purpose)
         _add_job_options(command, job)

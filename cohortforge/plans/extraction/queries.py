@@ -42,7 +42,7 @@ def extract_notes_with_model(
     notes = read_texts(spark, data_dir, "raw_clinical_notes")
     answered = models.with_replies(notes, {"reply_text": models.ABSTRACTION_PROMPT}, model, warehouse)
     stored = warehouse.replace(replies.EXTRACTIONS, replies.to_extractions(answered, run_time))
-    return stored.drop("parsed", "extracted_at").withColumn("model_name", F.lit(model.name))
+    return stored.drop("parsed", "extracted_at", "extractor").withColumn("model_name", F.lit(model.name))
 
 
 def ask_notes_with_model(
@@ -69,7 +69,7 @@ def refresh_note_extractions(
     """
     notes, recorded = read_texts(spark, data_dir, "raw_clinical_notes"), read_table(spark, data_dir, "model_replies")
     stored = replies.refresh(notes, recorded, warehouse or Warehouse.scratch(spark), run_time)
-    return stored.drop("parsed", "extracted_at")
+    return stored.drop("parsed", "extracted_at", "extractor")
 
 
 def parse_model_replies(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
@@ -109,9 +109,10 @@ def extract_fields_by_rules(
 
     Given a ``warehouse``, the result replaces its extraction table, so that marts can be built without a model.
     """
+    made_by = replies.BY_OTHER if extractor else replies.BY_RULES
     extractor = extractor or rules.rule_extractor(read_crosswalk(spark, data_dir, seed_file))
     fields = rules.extract_fields(read_texts(spark, data_dir, "raw_clinical_notes"), extractor)
-    return replies.replace_with_fields(fields, warehouse, run_time) if warehouse else fields
+    return replies.replace_with_fields(fields, warehouse, run_time, made_by) if warehouse else fields
 
 
 def answer_stage_question(spark: SparkSession, data_dir: str) -> DataFrame:

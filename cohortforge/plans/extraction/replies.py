@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -15,12 +16,15 @@ from cohortforge.operators.latest import greatest_per_key
 from cohortforge.operators.rows import compute_once, where_present
 from cohortforge.schemas import STORED_AS
 from cohortforge.session import cached
-from cohortforge.sources.warehouse import Warehouse
+from cohortforge.sources.warehouse import HISTORY, Warehouse
 
 EXTRACTIONS = STORED_AS["note_extractions"]
 PARSED_REPLIES = "staging.parsed_replies"
 NEW_NOTES_REPORT = "audit.new_notes"
 
+# The values of the extraction table's column ``extractor``.
+BY_MODEL, BY_RULES, BY_OTHER = "model", "rules", "other"
+
 # The keys that the abstraction prompt asks for.
 SCALAR_KEYS = ("primary_site", "histology", "ajcc_stage", "tnm_stage")
 LIST_KEYS = ("treatments", "biomarkers")
@@ -56,9 +60,13 @@ def reply_fields_by_note(notes: DataFrame, replies: DataFrame) -> DataFrame:
     return with_reply_fields(answered.withColumn("raw_json", without_code_fences(F.col("reply_text"))), "raw_json")
 
 
-def to_extractions(answered: DataFrame, run_time: datetime) -> DataFrame:
-    """Rows of the extraction table for notes with their ``reply_text``. Absent lists become empty."""
-    cleaned = answered.select("note_id", "patient_id", without_code_fences(F.col("reply_text")).alias("raw_json"))
+def to_extractions(answered: DataFrame, run_time: datetime, traced: Sequence[str] = ()) -> DataFrame:
+    """Rows of the extraction table for notes with their ``reply_text``. Absent lists become empty.
+
+    The columns ``traced`` say where a row comes from, and are kept.
+    """
+    raw_json = without_code_fences(F.col("reply_text")).alias("raw_json")
+    cleaned = answered.select("note_id", "patient_id", raw_json, *traced)
     return with_reply_fields(cleaned, "raw_json").select(
         *cleaned.columns,
         "parsed",
@@ -66,33 +74,52 @@ def to_extractions(answered: DataFrame, run_time: datetime) -> DataFrame:
         *DISEASE_FIELDS,
         *(F.coalesce(key, F.array()).alias(key) for key in LIST_KEYS),
         wall_clock(run_time).alias("extracted_at"),
+        F.lit(BY_MODEL).alias("extractor"),
     )
 
 
+def with_recorded_replies(notes: DataFrame, replies: DataFrame) -> DataFrame:
+    """Add to every note row the ``reply_text`` that counts for it, if any."""
+    return join_lookup(notes, latest_replies(replies), ["note_id"])
+
+
 def refresh(notes: DataFrame, replies: DataFrame, warehouse: Warehouse, run_time: datetime) -> DataFrame:
     """Replace the extraction table with one row per note row, whether or not it has a usable reply."""
-    answered = join_lookup(notes.select("note_id", "patient_id"), latest_replies(replies), ["note_id"])
-    return warehouse.replace(EXTRACTIONS, to_extractions(answered, run_time))
+    return warehouse.replace(EXTRACTIONS, to_extractions(with_recorded_replies(notes, replies), run_time))
 
 
-def without_replies(extractions: DataFrame) -> DataFrame:
+def without_replies(extractions: DataFrame, extractor: str) -> DataFrame:
     """Extractions that have no kept reply, such as earlier or rule-made ones, as rows of the extraction table."""
     reply_columns = {"raw_json": "string", "parsed": "variant", "is_parsed": "boolean"}
-    return extractions.withColumns({name: F.lit(None).cast(kind) for name, kind in reply_columns.items()})
+    absent = {name: F.lit(None).cast(kind) for name, kind in reply_columns.items()}
+    return extractions.withColumns({**absent, "extractor": F.lit(extractor)})
 
 
 def adopt_extractions(extractions: DataFrame, warehouse: Warehouse) -> None:
-    """Start a missing extraction table from earlier extractions."""
+    """Start a missing extraction table from the extractions of an earlier model."""
     table = warehouse.table(EXTRACTIONS)
     if not table.exists():
-        table.append(without_replies(extractions), "history")
+        table.append(without_replies(extractions, BY_MODEL), HISTORY)
+
+
+def replace_with_fields(fields: DataFrame, warehouse: Warehouse, run_time: datetime, extractor: str) -> DataFrame:
+    """Replace the extraction table with the disease ``fields`` of notes."""
+    return warehouse.replace(EXTRACTIONS, _from_fields(fields, run_time, extractor)).select(*fields.columns)
+
+
+def upsert_fields(fields: DataFrame, warehouse: Warehouse, run_time: datetime, extractor: str) -> DataFrame:
+    """Put the disease ``fields`` of notes in place of all rows with their note ids, and read the extraction table."""
+    table, rows = warehouse.table(EXTRACTIONS), _from_fields(fields, run_time, extractor)
+    if table.exists():
+        others = join_lookup(table.read(), fields.select("note_id"), ["note_id"], "left_anti")
+        rows = others.unionByName(rows, allowMissingColumns=True)
+    return table.replace(rows)
 
 
-def replace_with_fields(fields: DataFrame, warehouse: Warehouse, run_time: datetime) -> DataFrame:
-    """Replace the extraction table with the disease ``fields`` of notes, which list no treatments or biomarkers."""
+def _from_fields(fields: DataFrame, run_time: datetime, extractor: str) -> DataFrame:
+    """Rows of the extraction table that list no treatments or biomarkers."""
     lists = dict.fromkeys(LIST_KEYS, F.array().cast("array<string>"))
-    extractions = fields.withColumns({**lists, "extracted_at": wall_clock(run_time)})
-    return warehouse.replace(EXTRACTIONS, without_replies(extractions)).select(*fields.columns)
+    return without_replies(fields.withColumns({**lists, "extracted_at": wall_clock(run_time)}), extractor)
 
 
 def extract_new(notes: DataFrame, replies: DataFrame, warehouse: Warehouse, run_time: datetime) -> DataFrame:

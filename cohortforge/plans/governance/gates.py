@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Iterable
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortforge.functions.stages import STAGES
@@ -40,7 +40,17 @@ def gate_extractions(extractions: DataFrame, warehouse: Warehouse) -> GateResult
 
 def gate_labs(labs: DataFrame, demographics: DataFrame, warehouse: Warehouse) -> GateResult:
     """Hold back lab rows that can't be tied to a result, patient, test or time. Odd values and repeats pass."""
-    checks = {
+    return _store(with_lab_reasons(labs, demographics), _lab_checks(), warehouse, "lab_results")
+
+
+def with_lab_reasons(labs: DataFrame, demographics: DataFrame) -> DataFrame:
+    """Add the ``reasons`` for which :func:`gate_labs` would hold a row back."""
+    flagged = join_lookup(labs, demographics.select("patient_id", F.lit(True).alias("_registered")), ["patient_id"])
+    return flagged.select(*labs.columns, failed_checks(_lab_checks()).alias("reasons"))
+
+
+def _lab_checks() -> dict[str, Column]:
+    return {
         "null_result_id": F.isnull("result_id"),
         "null_patient_id": F.isnull("patient_id"),
         "unknown_patient": F.isnotnull("patient_id") & F.isnull("_registered"),
@@ -48,9 +58,6 @@ def gate_labs(labs: DataFrame, demographics: DataFrame, warehouse: Warehouse) ->
         "null_collected_at": F.isnull("collected_at"),
         "collected_after_load": F.col("collected_at") > F.col("_loaded_at"),
     }
-    flagged = join_lookup(labs, demographics.select("patient_id", F.lit(True).alias("_registered")), ["patient_id"])
-    checked = flagged.select(*labs.columns, failed_checks(checks).alias("reasons"))
-    return _store(checked, checks, warehouse, "lab_results")
 
 
 def _store(checked: DataFrame, reasons: Iterable[str], warehouse: Warehouse, subject: str) -> GateResult:

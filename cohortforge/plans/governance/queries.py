@@ -13,9 +13,6 @@ from cohortforge.plans.ingest.pathology import identified_reports
 from cohortforge.sources.inputs import list_files, read_table, read_tables, read_texts
 from cohortforge.sources.warehouse import Warehouse
 
-# Anyone who knows the salt can recompute the tokens, so a real release passes a secret one.
-DEFAULT_SALT = "study-1:"
-
 # The tables that are fed regularly, and the column that says when a row came.
 FEED_TIMES = {
     "raw_lab_results": "_loaded_at",
@@ -52,7 +49,7 @@ def gate_lab_quality(spark: SparkSession, data_dir: str, warehouse: Warehouse |
 
 
 def deidentify_notes(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, salt: str = DEFAULT_SALT
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, salt: str = privacy.DEFAULT_SALT
 ) -> DataFrame:
     """Release the notes with identifiers masked and a salted token in place of the patient id.
 
@@ -67,14 +64,14 @@ def deidentify_notes(
 def audit_masked_notes(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the notes that would still name a registered person after masking, to hold them back from a release."""
     notes, register = read_texts(spark, data_dir, "raw_clinical_notes"), read_table(spark, data_dir, "demographics")
-    return privacy.names_left(privacy.mask_notes(notes, register, DEFAULT_SALT), register)
+    return privacy.names_left(privacy.mask_notes(notes, register, privacy.DEFAULT_SALT), register)
 
 
 def deidentify_demographics(
     spark: SparkSession,
     data_dir: str,
     warehouse: Warehouse | None = None,
-    salt: str = DEFAULT_SALT,
+    salt: str = privacy.DEFAULT_SALT,
     min_group_size: int = 5,
 ) -> DataFrame:
     """Release the register with only birth decade, sex, postal area and year of death, flagging rare groups.

@@ -15,7 +15,7 @@ from cohortforge.schemas import STORED_AS
 from cohortforge.session import cached, store_and_measure
 from cohortforge.sources.files import append_outputs, process_new_files
 from cohortforge.sources.json_files import split_json
-from cohortforge.sources.warehouse import Warehouse
+from cohortforge.sources.warehouse import HISTORY, Warehouse
 
 LANDING = STORED_AS["raw_pathology_json"]
 UNREADABLE = "quarantine.pathology_files"
@@ -49,7 +49,7 @@ def land_reports(files: DataFrame, warehouse: Warehouse, run_time: datetime, pat
 
 def adopt_landed_reports(landed: DataFrame, warehouse: Warehouse) -> None:
     """Start the landing table from rows landed elsewhere. Only the first call has an effect."""
-    warehouse.table(LANDING).append(landed.withColumn("element_no", F.lit(None).cast("int")), "history")
+    warehouse.table(LANDING).append(landed.withColumn("element_no", F.lit(None).cast("int")), HISTORY)
 
 
 def with_document(landed: DataFrame) -> DataFrame:

@@ -11,9 +11,11 @@ from pyspark.sql import functions as F
 from cohortforge.functions.times import wall_clock
 from cohortforge.operators.layout import cluster_by
 from cohortforge.plans.derived import read_staged_labs
-from cohortforge.plans.labs import staging, statistics, tuning
-from cohortforge.sources.inputs import read_table, read_tables
-from cohortforge.sources.warehouse import Warehouse
+from cohortforge.plans.ingest.labs import BATCH_FOLDER, STREAM_FOLDER, in_folders
+from cohortforge.plans.labs import gated_feed, staging, statistics, tuning
+from cohortforge.schemas import LAB_CSV
+from cohortforge.sources.inputs import is_delivered, list_files, read_csv_records, read_table, read_tables
+from cohortforge.sources.warehouse import HISTORY, Warehouse
 
 DEFAULT_CUTOVER = datetime(2025, 7, 1)
 
@@ -45,6 +47,25 @@ def upsert_lab_corrections(
     return staging.by_result(table).read()
 
 
+def run_gated_lab_feed(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Take new lab files through the name gate and the quality gate into staging, and account for every record.
+
+    This is the strict alternative to the stream and the scheduled load, for the files of both. A badly named file
+    raises an alert and isn't loaded. Each record of the others is malformed, quarantined, already staged or
+    inserted. Only inserted ones count as staged, so a faulty delivery never blocks a later good one. Results in
+    ``raw_lab_results.parquet`` are staged first.
+    """
+    warehouse = warehouse or Warehouse.scratch(spark)
+    if is_delivered(spark, data_dir, "raw_lab_results"):
+        staging.merge_intervals(read_table(spark, data_dir, "raw_lab_results"), warehouse, HISTORY)
+    files, records = (
+        in_folders(rows, STREAM_FOLDER, BATCH_FOLDER)
+        for rows in (list_files(spark, data_dir, "lab_files"), read_csv_records(spark, data_dir, "lab_files", LAB_CSV))
+    )
+    gated_feed.load_gated(files, records, read_table(spark, data_dir, "demographics"), warehouse)
+    return warehouse.read(gated_feed.ACCOUNT)
+
+
 def lab_counts_by_substring(spark: SparkSession, data_dir: str, fragment: str = "psa") -> DataFrame:
     """Count each known patient's staged labs whose name contains ``fragment``; this reads every file.
 

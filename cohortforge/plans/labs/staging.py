@@ -2,10 +2,8 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Callable
 from datetime import datetime
-from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -19,6 +17,7 @@ from cohortforge.operators.layout import cluster_by
 from cohortforge.operators.rows import where_present
 from cohortforge.operators.upsert import KeyedTable
 from cohortforge.session import cached, run_together
+from cohortforge.sources import hadoop
 from cohortforge.sources.warehouse import HISTORY, Table, Warehouse
 
 STAGED = "staging.lab_results"
@@ -112,7 +111,7 @@ def merge_new_rows(
 
     def merge_last_load() -> None:
         label = ledger.parts()[-1].label
-        paths = [re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", unquote(file.file_path)) for file in ledger.read_last_write().collect()]
+        paths = [hadoop.literal_path(file.file_path) for file in ledger.read_last_write().collect()]
         rows = spark.read.schema(landed.schema).parquet(*paths)
         run_together(
             spark,

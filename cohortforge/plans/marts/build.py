@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -58,12 +60,14 @@ def run_data_tests(diagnosis_fact: DataFrame, mart: DataFrame, warehouse: Wareho
     return DataTestOutcome(report, failures)
 
 
-def build_diagnoses(extractions: DataFrame, seed: DataFrame, warehouse: Warehouse) -> DataFrame:
+def build_diagnoses(
+    extractions: DataFrame, seed: DataFrame, warehouse: Warehouse, traced: Sequence[str] = ()
+) -> DataFrame:
     """Store the crosswalk ``seed``, offer the extractions as a SQL view, and replace the diagnosis fact."""
     crosswalk = warehouse.replace(CROSSWALK, seed)
-    staged = facts.staged_extractions(extractions)
+    staged = facts.staged_extractions(extractions, traced)
     staged.createOrReplaceTempView(STAGING_VIEW)
-    return warehouse.replace(DIAGNOSES, facts.diagnoses(staged, crosswalk))
+    return warehouse.replace(DIAGNOSES, facts.diagnoses(staged, crosswalk, traced))
 
 
 def build_encounters(extractions: DataFrame, warehouse: Warehouse) -> DataFrame:
@@ -78,15 +82,22 @@ def build_mart(extractions: DataFrame, seed: DataFrame, warehouse: Warehouse) ->
     return warehouse.replace(COHORT_MART, facts.cohort_mart(open_versions, diagnosis_fact))
 
 
-def rebuild_all(extractions: DataFrame, seed: DataFrame, warehouse: Warehouse, run_time: datetime) -> DataTestOutcome:
-    """Merge a run's ``extractions`` into the dimension, replace both facts and the mart, and test them.
+def rebuild_all(
+    extractions: DataFrame,
+    seed: DataFrame,
+    warehouse: Warehouse,
+    run_time: datetime | None = None,
+    traced: Sequence[str] = (),
+) -> DataTestOutcome:
+    """Merge ``extractions`` into the dimension, replace both facts and the mart, and test them.
 
-    Every step replaces a table or is done once per ``run_time``, so a stopped run is simply repeated.
+    With a ``run_time`` they are one run at that time, and otherwise a run for each ``extracted_at``. Every step
+    replaces a table or applies only what differs, so a stopped run is simply repeated.
     """
-    diagnosis_fact, open_versions = _build_foundations(extractions, seed, warehouse, run_time)
+    diagnosis_fact, open_versions = _build_foundations(extractions, seed, warehouse, run_time, traced)
     mart, _ = warehouse.replace_all(
         {
-            COHORT_MART: facts.cohort_mart(open_versions, diagnosis_fact),
+            COHORT_MART: facts.cohort_mart(open_versions, diagnosis_fact, traced),
             ENCOUNTERS: facts.encounters(extractions, open_versions),
         }
     )
@@ -94,11 +105,16 @@ def rebuild_all(extractions: DataFrame, seed: DataFrame, warehouse: Warehouse, r
 
 
 def _build_foundations(
-    extractions: DataFrame, seed: DataFrame, warehouse: Warehouse, through: datetime | None = None
+    extractions: DataFrame,
+    seed: DataFrame,
+    warehouse: Warehouse,
+    run_time: datetime | None = None,
+    traced: Sequence[str] = (),
 ) -> list[DataFrame]:
     """The stored diagnosis fact and the open versions of the updated patient dimension."""
+    snapshot = partial(patients.snapshot_as_one_run, run_time=run_time) if run_time else patients.snapshot
     return run_together(
         warehouse.spark,
-        lambda: build_diagnoses(extractions, seed, warehouse),
-        lambda: patients.snapshot(extractions, warehouse, through).open_versions(),
+        lambda: build_diagnoses(extractions, seed, warehouse, traced),
+        lambda: snapshot(extractions, warehouse).open_versions(),
     )

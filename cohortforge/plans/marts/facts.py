@@ -1,7 +1,13 @@
-"""The facts and the cohort mart as DataFrames."""
+"""The facts and the cohort mart as DataFrames.
+
+``traced`` names columns of the extractions that say where a row comes from. They are carried through to the
+mart, which then also names each row's diagnosis.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,9 +18,9 @@ from cohortforge.plans.extraction.replies import DISEASE_FIELDS, LIST_KEYS
 CLINICAL_COLUMNS = ("primary_site", "primary_site_code", "ajcc_stage", "tnm_stage", *LIST_KEYS)
 
 
-def staged_extractions(extractions: DataFrame) -> DataFrame:
+def staged_extractions(extractions: DataFrame, traced: Sequence[str] = ()) -> DataFrame:
     """What the marts see of the extraction table: the typed fields, without the model's raw reply."""
-    return extractions.select("note_id", "patient_id", *DISEASE_FIELDS, *LIST_KEYS)
+    return extractions.select("note_id", "patient_id", *DISEASE_FIELDS, *LIST_KEYS, *traced)
 
 
 def with_site_code(rows: DataFrame, site_codes: DataFrame) -> DataFrame:
@@ -23,10 +29,10 @@ def with_site_code(rows: DataFrame, site_codes: DataFrame) -> DataFrame:
     return join_lookup(rows.withColumn("_label", F.lower("primary_site")), codes, ["_label"]).drop("_label")
 
 
-def diagnoses(extractions: DataFrame, site_codes: DataFrame) -> DataFrame:
+def diagnoses(extractions: DataFrame, site_codes: DataFrame, traced: Sequence[str] = ()) -> DataFrame:
     """The diagnosis fact: every abstracted note, coded to topography."""
     coded = with_site_code(extractions, site_codes)
-    return coded.select(F.col("note_id").alias("diagnosis_id"), "patient_id", *CLINICAL_COLUMNS)
+    return coded.select(F.col("note_id").alias("diagnosis_id"), "patient_id", *CLINICAL_COLUMNS, *traced)
 
 
 def encounters(extractions: DataFrame, open_versions: DataFrame) -> DataFrame:
@@ -35,7 +41,7 @@ def encounters(extractions: DataFrame, open_versions: DataFrame) -> DataFrame:
     return join_lookup(notes, _version_starts(open_versions), ["patient_id"])
 
 
-def cohort_mart(open_versions: DataFrame, diagnosis_fact: DataFrame) -> DataFrame:
+def cohort_mart(open_versions: DataFrame, diagnosis_fact: DataFrame, traced: Sequence[str] = ()) -> DataFrame:
     """Each current patient once per diagnosis, or once with nulls if they have none.
 
     A patient's rows are their notes, not their past versions, so patients must be counted as distinct.
@@ -46,7 +52,8 @@ def cohort_mart(open_versions: DataFrame, diagnosis_fact: DataFrame) -> DataFram
     diagnosed = join_lookup(identified, patients, ["patient_id"], "inner")
     others = patients.join(identified.select("patient_id").distinct(), "patient_id", "left_anti")
     rows = diagnosed.unionByName(others, allowMissingColumns=True)
-    return rows.select("patient_id", *CLINICAL_COLUMNS, "patient_version_from")
+    origin = ["diagnosis_id", *traced] if traced else []
+    return rows.select("patient_id", *origin, *CLINICAL_COLUMNS, "patient_version_from")
 
 
 def with_lab_counts(mart: DataFrame, labs: DataFrame) -> DataFrame:

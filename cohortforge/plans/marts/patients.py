@@ -11,7 +11,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cohortforge.functions.times import EPOCH
+from cohortforge.functions.times import EPOCH, wall_clock
 from cohortforge.operators.latest import greatest_per_key
 from cohortforge.operators.rows import where_present
 from cohortforge.operators.scd2 import Dimension, to_versions
@@ -68,6 +68,14 @@ def snapshot(extractions: DataFrame, warehouse: Warehouse, through: datetime | N
     return dimension
 
 
+def snapshot_as_one_run(extractions: DataFrame, warehouse: Warehouse, run_time: datetime) -> Dimension:
+    """Merge one run that sees all ``extractions``, whenever they were made."""
+    dimension, run = patient_dimension(warehouse), wall_clock(run_time)
+    states = current_patients(extractions).select("patient_id", *DISEASE_FIELDS)
+    dimension.merge(states.withColumns({"loaded_at": run, "valid_from": run}), run_time)
+    return dimension
+
+
 def cohort_by_run(extractions: DataFrame) -> DataFrame:
     """Patients per stage after every run, with those who were new or restaged in it.
 

@@ -10,12 +10,14 @@ from datetime import datetime, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cohortforge.operators.rows import where_present
 from cohortforge.plans import DEFAULT_RUN_TIME
 from cohortforge.plans.derived import read_diagnoses, read_mart, read_staged_labs
-from cohortforge.plans.extraction import replies
-from cohortforge.plans.marts import build, facts, patients
+from cohortforge.plans.extraction import models, replies
+from cohortforge.plans.governance import gates, privacy
+from cohortforge.plans.marts import build, facts, patients, publishing
 from cohortforge.session import run_together
 from cohortforge.sources.inputs import is_delivered, read_crosswalk, read_table, read_texts
 from cohortforge.sources.warehouse import Warehouse
@@ -110,6 +112,24 @@ def check_cohort_marts(
     return outcome.report
 
 
+def publish_marts_for_sql(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: Warehouse | None = None,
+    seed_file: str | None = None,
+    sql_schema: str = "marts",
+) -> DataFrame:
+    """Rebuild the marts, publish them under names that plain SQL can read, and list what each name holds.
+
+    The views ``fct_diagnoses``, ``fct_encounter``, ``cohort_data_mart``, ``dim_patient_snapshot`` and
+    ``dim_patient`` keep their names across rebuilds and never show a superseded copy.
+    """
+    warehouse = warehouse or Warehouse.scratch(spark)
+    extractions = read_table(spark, data_dir, "note_extractions")
+    build.rebuild_all(extractions, read_crosswalk(spark, data_dir, seed_file), warehouse)
+    return publishing.column_catalog(spark, sql_schema, publishing.publish_marts(warehouse, sql_schema))
+
+
 def run_notes_to_cohort_mart(
     spark: SparkSession,
     data_dir: str,
@@ -117,23 +137,90 @@ def run_notes_to_cohort_mart(
     run_time: datetime | None = None,
     seed_file: str | None = None,
     strict: bool = False,
+    model: models.LanguageModel | None = None,
+    salt: str | None = None,
+    gated: bool = False,
+    sql_schema: str | None = None,
 ) -> DataFrame:
     """Run everything from the notes to the tested cohort mart, and return the mart.
 
-    If the data folder has earlier extractions, the dimension first catches up with them. Without
-    ``run_time``, the new run is dated a day after the last of those.
+    The steps are: with a ``salt``, de-identify the notes; extract them, by a ``model`` or else from the recorded
+    replies; if ``gated``, quarantine the extractions that fail a check; build and test the marts; and with a
+    ``sql_schema``, publish them there.
+
+    If the data folder has earlier extractions, the dimension first catches up with them. Without ``run_time``,
+    the new run is dated a day after the last of those. A de-identified run leaves them out and stores tokens as
+    patient ids, so it needs a warehouse of its own.
     """
     warehouse = warehouse or Warehouse.scratch(spark)
-    notes, recorded = read_texts(spark, data_dir, "raw_clinical_notes"), read_table(spark, data_dir, "model_replies")
-    catching_up = []
-    if is_delivered(spark, data_dir, "note_extractions"):
+    notes, traced, catching_up = read_texts(spark, data_dir, "raw_clinical_notes"), [], []
+    if salt is not None:
+        masked = privacy.mask_notes(notes, read_table(spark, data_dir, "demographics"), salt)
+        notes = masked.withColumnsRenamed({"patient_token": "patient_id", "masked_text": "note_text"})
+        notes, traced = notes.withColumn("prompt_sha256", F.sha2(models.prompt_for(), 256)), ["prompt_sha256"]
+    elif is_delivered(spark, data_dir, "note_extractions"):
         earlier = read_table(spark, data_dir, "note_extractions")
         if last_run := patients.latest_run(earlier):
             catching_up.append(partial(patients.snapshot, earlier, warehouse, last_run))
             run_time = run_time or last_run + timedelta(days=1)
     run_time = run_time or DEFAULT_RUN_TIME
-    fresh, *_ = run_together(spark, partial(replies.refresh, notes, recorded, warehouse, run_time), *catching_up)
-    outcome = build.rebuild_all(fresh, read_crosswalk(spark, data_dir, seed_file), warehouse, run_time)
+
+    def extract() -> DataFrame:
+        if model:
+            answered = models.with_replies(notes, {"reply_text": models.ABSTRACTION_PROMPT}, model, warehouse)
+        else:
+            answered = replies.with_recorded_replies(notes, read_table(spark, data_dir, "model_replies"))
+        fresh = warehouse.replace(replies.EXTRACTIONS, replies.to_extractions(answered, run_time, traced))
+        return gates.gate_extractions(fresh, warehouse).passed if gated else fresh
+
+    usable, *_ = run_together(spark, extract, *catching_up)
+    outcome = build.rebuild_all(usable, read_crosswalk(spark, data_dir, seed_file), warehouse, run_time, traced)
     if strict:
         outcome.raise_on_failure()
+    if sql_schema:
+        publishing.publish_marts(warehouse, sql_schema)
     return warehouse.read(build.COHORT_MART)
+
+
+def run_model_to_cohort_mart(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: Warehouse | None = None,
+    run_time: datetime | None = None,
+    seed_file: str | None = None,
+    strict: bool = False,
+    model: models.LanguageModel | None = None,
+    salt: str | None = None,
+    gated: bool = False,
+    sql_schema: str | None = None,
+) -> DataFrame:
+    """Send every note to a language model, rebuild and test the marts from its answers, and return the mart.
+
+    This is :func:`run_notes_to_cohort_mart` with, by default, the model named in the session's settings. Notes
+    that it has answered before aren't sent again.
+    """
+    model = model or models.LanguageModel.from_settings(spark)
+    return run_notes_to_cohort_mart(
+        spark, data_dir, warehouse, run_time, seed_file, strict, model, salt, gated, sql_schema
+    )
+
+
+def run_governed_cohort_mart(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: Warehouse | None = None,
+    run_time: datetime = DEFAULT_RUN_TIME,
+    seed_file: str | None = None,
+    strict: bool = False,
+    model: models.LanguageModel | None = None,
+    salt: str = privacy.DEFAULT_SALT,
+) -> DataFrame:
+    """De-identify the notes, extract and validate them, and build the marts only from the rows that pass.
+
+    The extractor sees only masked text, and ``prompt_sha256`` records what it was shown. All tables go to the
+    warehouse's folder ``governed``, apart from those that hold real patient ids.
+    """
+    governed = Warehouse(spark, (warehouse or Warehouse.scratch(spark)).path("governed"))
+    mart = run_notes_to_cohort_mart(spark, data_dir, governed, run_time, seed_file, strict, model, salt, gated=True)
+    token = F.col("patient_id").alias("patient_token")
+    return mart.select(token, "diagnosis_id", *facts.CLINICAL_COLUMNS, "prompt_sha256", "patient_version_from")

@@ -17,10 +17,14 @@ from cohortforge.operators.scd2 import to_versions
 from cohortforge.operators.sequences import number_episodes
 
 
+def note_dates(notes: DataFrame) -> DataFrame:
+    """The earliest ``note_date`` of each note that has one."""
+    return where_present(notes, "note_date").groupBy("note_id").agg(F.min("note_date").alias("note_date"))
+
+
 def dated_extractions(extractions: DataFrame, notes: DataFrame) -> DataFrame:
     """The extractions with a patient and a ``note_date``, which is the earliest date of their note."""
-    dates = where_present(notes, "note_date").groupBy("note_id").agg(F.min("note_date").alias("note_date"))
-    return join_lookup(where_present(extractions, "patient_id"), dates, ["note_id"], "inner")
+    return join_lookup(where_present(extractions, "patient_id"), note_dates(notes), ["note_id"], "inner")
 
 
 def staged_dates(dated: DataFrame) -> DataFrame:

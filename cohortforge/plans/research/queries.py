@@ -7,8 +7,9 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortforge.plans.derived import read_mart
+from cohortforge.plans.governance.privacy import DEFAULT_SALT
 from cohortforge.plans.ingest.pathology import dated_reports
-from cohortforge.plans.research import cohorts, course, outcomes, patterns, timeline
+from cohortforge.plans.research import cohorts, course, outcomes, patterns, release, timeline
 from cohortforge.sources.inputs import read_table, read_tables, read_texts
 from cohortforge.sources.warehouse import Warehouse
 
@@ -139,6 +140,24 @@ def study_attrition(
     return cohorts.attrition(_screened(spark, data_dir, criteria))
 
 
+def export_study_dataset(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: Warehouse | None = None,
+    criteria: cohorts.StudyCriteria = DEFAULT_CRITERIA,
+    salt: str = DEFAULT_SALT,
+) -> DataFrame:
+    """Release a study cohort's notes, diagnoses and labs as one linked table without ids or calendar dates.
+
+    ``release.study_records`` has a token for the patient, masked notes, and days counted from the patient's first
+    diagnosis. Notes that still name a registered person go to ``quarantine.study_notes`` instead, and
+    ``audit.study_release`` counts both.
+    """
+    members = _screened(spark, data_dir, criteria).where("included").select("patient_id")
+    sources = read_tables(spark, data_dir, "raw_clinical_notes", "note_extractions", "raw_lab_results", "demographics")
+    return release.release_study(members, *sources, salt, warehouse or Warehouse.scratch(spark))
+
+
 def match_control_patients(
     spark: SparkSession, data_dir: str, case_stage: str = "IV", per_case: int = 3, max_days_apart: int = 1826
 ) -> DataFrame:

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from urllib.parse import unquote
 
 from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import SparkSession
@@ -34,6 +36,11 @@ def qualified_uri(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toUri().toASCIIString()
 
 
+def literal_path(uri: str) -> str:
+    """The path by which a reader, which takes paths as patterns, finds exactly the file at ``uri``."""
+    return re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", unquote(uri))
+
+
 def matching_names(spark: SparkSession, pattern: str) -> list[str]:
     """The sorted names, free of commas, of the entries of one folder that match a glob ``pattern``."""
     file_system, location = _locate(spark, pattern)

@@ -86,7 +86,8 @@ def list_files(spark: SparkSession, data_dir: str, name: str, *, stream: bool =
 def read_files(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One row per file of a collection: ``file_path``, ``arrived_at`` and the whole ``file_text``."""
     if hadoop.exists(spark, folder := f"{data_dir}/{name}"):
-        return scan_files(spark, folder).union(with_file_text(overlooked_files(spark, folder), folder)).drop("size_bytes")
+        overlooked = with_file_text(overlooked_files(spark, folder), folder)
+        return scan_files(spark, folder).union(overlooked).drop("size_bytes")
     return read_texts(spark, data_dir, name)
 
 

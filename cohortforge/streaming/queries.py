@@ -6,15 +6,28 @@ it stays on and looks for new input at that interval instead.
 
 from __future__ import annotations
 
+from datetime import datetime, timedelta
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from cohortforge.plans.extraction.replies import DISEASE_FIELDS
+from cohortforge.plans import DEFAULT_RUN_TIME
+from cohortforge.plans.extraction import replies
 from cohortforge.plans.extraction.rules import Extractor, rule_extractor
 from cohortforge.plans.ingest import labs
 from cohortforge.plans.labs import staging
+from cohortforge.plans.marts import build, patients
 from cohortforge.schemas import LAB_CSV
 from cohortforge.session import run_together
-from cohortforge.sources.inputs import is_delivered, list_files, read_csv_records, read_table, read_texts
+from cohortforge.sources.inputs import (
+    is_delivered,
+    list_files,
+    read_crosswalk,
+    read_csv_records,
+    read_table,
+    read_texts,
+)
 from cohortforge.sources.warehouse import HISTORY, Warehouse
 from cohortforge.streaming import followup, lab_feed, lab_monitors, notes
 from cohortforge.streaming.feeds import FileFeed
@@ -155,7 +168,43 @@ def stream_note_files_to_extractions(
     extractor = extractor or rule_extractor(read_table(spark, data_dir, "site_codes"))
     notes.extracting(FileFeed(data_dir, "note_files", warehouse), extractor, warehouse).run(every)
     extractions = notes.streamed_extractions(warehouse).read()
-    return extractions.select("note_id", "patient_id", "note_date", *DISEASE_FIELDS, "_file")
+    return extractions.select("note_id", "patient_id", "note_date", *replies.DISEASE_FIELDS, "_file")
+
+
+def stream_note_files_to_cohort_mart(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: Warehouse | None = None,
+    run_time: datetime | None = None,
+    seed_file: str | None = None,
+    strict: bool = False,
+) -> DataFrame:
+    """Abstract the note files that have arrived, and carry their notes through to the tested cohort mart.
+
+    Once the stream has caught up, its notes replace those with the same ids in ``staging.note_extractions``, the
+    table that all extractors share. The dimension then takes one run of the whole table, so batch limits leave no
+    trace in it. Without ``run_time``, that run is dated a day after the last file or earlier extraction.
+    """
+    warehouse = warehouse or Warehouse.scratch(spark)
+    seed, feed = read_crosswalk(spark, data_dir, seed_file), FileFeed(data_dir, "note_files", warehouse)
+    steps = [notes.extracting(feed, rule_extractor(seed), warehouse).run]
+    times = list_files(spark, data_dir, "note_files").select(F.col("arrived_at").alias("extracted_at"))
+    if is_delivered(spark, data_dir, "note_extractions"):
+        earlier = read_table(spark, data_dir, "note_extractions")
+        steps += [partial(step, earlier, warehouse) for step in (replies.adopt_extractions, patients.snapshot)]
+        times = times.union(earlier.select("extracted_at"))
+    if warehouse.table(replies.EXTRACTIONS).exists():
+        by_others = warehouse.read(replies.EXTRACTIONS).where(F.col("extractor") != replies.BY_RULES)
+        times = times.union(by_others.select("extracted_at"))
+    latest, *_ = run_together(spark, partial(patients.latest_run, times), *steps)
+    run_time = run_time or (latest + timedelta(days=1) if latest else DEFAULT_RUN_TIME)
+
+    fields = notes.streamed_extractions(warehouse).read().select("note_id", "patient_id", *replies.DISEASE_FIELDS)
+    extractions = replies.upsert_fields(fields, warehouse, run_time, replies.BY_RULES)
+    outcome = build.rebuild_all(extractions, seed, warehouse, run_time, traced=["extractor"])
+    if strict:
+        outcome.raise_on_failure()
+    return warehouse.read(build.COHORT_MART)
 
 
 def stream_current_stage_counts(

@@ -20,6 +20,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.checkpoint.dir": str(folder),
+        "spark.sql.warehouse.dir": str(folder / "catalog"),
         "spark.driver.memory": "4g",
         "spark.default.parallelism": "3",
         "spark.driver.extraJavaOptions": f"-XX:+UseParallelGC -Xms2g -Dderby.system.home={folder}",

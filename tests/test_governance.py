@@ -66,7 +66,9 @@ def test_names_that_masking_misses_are_found(spark, data_dir):
 def test_a_daily_feed_that_has_stopped_shows_its_silence(spark):
     times = spark.createDataFrame([(datetime(2026, 1, day, 23),) for day in (1, 2, 2)], "arrival timestamp_ntz")
     report = audits.freshness({"stopped": times, "never": times.limit(0)}, as_of=date(2026, 2, 1))
-    assert_same_rows(report, [("stopped", 3, 2, 29, datetime(2026, 1, 2, 23), 2, 30), ("never", 0, 0, 0, None, 0, None)])
+    assert_same_rows(
+        report, [("stopped", 3, 2, 29, datetime(2026, 1, 2, 23), 2, 30), ("never", 0, 0, 0, None, 0, None)]
+    )
 
 
 @pytest.mark.parametrize(

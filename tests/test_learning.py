@@ -29,7 +29,9 @@ def test_held_out_accuracy(spark, warehouse, job, field):
 
 def test_a_rare_label_is_learned_beside_very_many_others(spark, warehouse):
     site = "if(id < 10, 'tongue', 'lung')"
-    notes = spark.range(60_010).selectExpr("id || '1' AS note_id", f"'mass of ' || {site} AS note_text", f"{site} AS gold")
+    notes = spark.range(60_010).selectExpr(
+        "id || '1' AS note_id", f"'mass of ' || {site} AS note_text", f"{site} AS gold"
+    )
     learned = abstraction.learn_field(notes.drop("gold"), notes.drop("note_text"), warehouse, "primary_site")
     assert dict(learned.groupBy("label").count().collect()) == {"tongue": 10, "lung": 60_000}
 

@@ -94,7 +94,9 @@ def test_many_scattered_failures_are_counted_and_leave_the_extractions_as_they_w
     add_notes(data_dir, **{f"N{number}": f"site {number}" for number in range(20)})
     queries.extract_notes_with_model(spark, data_dir, warehouse, model=LanguageModel("sound", connect_to_echo))
     with pytest.raises(models.ModelError, match="18 of 20"):
-        queries.extract_notes_with_model(spark, data_dir, warehouse, model=LanguageModel("m", lambda: client, attempts=1))
+        queries.extract_notes_with_model(
+            spark, data_dir, warehouse, model=LanguageModel("m", lambda: client, attempts=1)
+        )
     assert dict(warehouse.read(models.CALL_REPORT).collect()) == {"prompts": 20, "sent": 20, "failed": 18}
     assert warehouse.read(replies.EXTRACTIONS).where("primary_site IS NOT NULL").count() == 20
 

@@ -33,7 +33,9 @@ SPECIMEN_DAYS = (154, 155)
 
 # Per job: which rows and columns to look at, and what they must be.
 EXPECTED = {
-    "patient_stage_history": ("patient_id = 'A'", "*", [("A", 1, "II", day(0), day(241), 2), ("A", 2, "IV", day(241), None, 1)]),
+    "patient_stage_history": (
+        "patient_id = 'A'", "*", [("A", 1, "II", day(0), day(241), 2), ("A", 2, "IV", day(241), None, 1)]
+    ),
     "stage_transitions": ("true", "*", [("II", "II", 1, 1, 120.0, 0.5), ("II", "IV", 1, 1, 121.0, 0.5)]),
     "time_to_progression": (
         "patient_id != 'B'",
@@ -65,8 +67,12 @@ EXPECTED = {
         "days_since_previous episode_no",
         [(None, 1), (1, 1), (30, 1), (60, 1), (60, 1), (121, 2), (61, 3)],
     ),
-    "registry_case_counts": ("true", "*", [(2025, "Q11", "F", 60, 1), (2025, "Q11", "F", 50, 1), (2025, "Q22", "F", 50, 1)]),
-    "survival_by_stage": ("true", "*", [("II", 100, 3, 1, 0, 2 / 3), ("II", 300, 2, 0, 1, 2 / 3), ("II", 364, 1, 0, 1, 2 / 3)]),
+    "registry_case_counts": (
+        "true", "*", [(2025, "Q11", "F", 60, 1), (2025, "Q11", "F", 50, 1), (2025, "Q22", "F", 50, 1)]
+    ),
+    "survival_by_stage": (
+        "true", "*", [("II", 100, 3, 1, 0, 2 / 3), ("II", 300, 2, 0, 1, 2 / 3), ("II", 364, 1, 0, 1, 2 / 3)]
+    ),
     "fit_survival_hazards": ("term = 'male'", "*", [("male", None, 3, 1)]),
     "select_study_cohort": ("true", "*", [("A", True, None), ("B", False, "stage"), ("C", False, "stage")]),
     "study_attrition": ("step IN (1, 5)", "*", [(1, "stage", 2, 1), (5, "lab", 0, 1)]),
@@ -84,14 +90,14 @@ def folder(tmp_path_factory):
         add_rows(folder, "raw_clinical_notes", [(f"N{number}", patient, day(note_day))])
         add_rows(folder, "note_extractions", [(f"N{number}", patient, site, stage, None, treatments, biomarkers)])
     add_rows(folder, "raw_lab_results", [(f"L{number}", "A", "Creatinine", "1.5", noon(number)) for number in LAB_DAYS])
-    reports = [{"patient_id": "C", "specimen": "Skin punch", "collected_at": str(day(number))} for number in SPECIMEN_DAYS]
+    reports = [
+        {"patient_id": "C", "specimen": "Skin punch", "collected_at": str(day(number))} for number in SPECIMEN_DAYS
+    ]
     add_rows(folder, "raw_pathology_json", [(json.dumps(report),) for report in reports])
     add_rows(folder, "site_codes", [("Lung", "Q11.0"), ("skin", "Q22.0")])
-    people = [
-        {"patient_id": patient, "sex": "F", "clinic_id": "1", "birth_date": BORN + timedelta(days=later), "death_date": died}
-        for patient, later, died in (("A", 0, None), ("B", 1826, day(100)), ("C", 1827, day(365)))
-    ]
-    add_rows(folder, "demographics", people)
+    for patient, days_younger, died in (("A", 0, None), ("B", 1826, day(100)), ("C", 1827, day(365))):
+        dates = {"birth_date": BORN + timedelta(days=days_younger), "death_date": died}
+        add_rows(folder, "demographics", [{"patient_id": patient, "sex": "F", "clinic_id": "1", **dates}])
     return str(folder)
 
 

@@ -25,6 +25,7 @@ INCREMENTAL_JOBS = {
     "snapshot_dim_patient": (["note_extractions"], []),
     "merge_lab_results_once": (["raw_lab_results"], ["quarantine.lab_results_unique"]),
     "upsert_lab_corrections": (["raw_lab_results"], ["quarantine.lab_results_corrected"]),
+    "run_gated_lab_feed": (["lab_files"], ["staging.lab_results", "quarantine.gated_lab_results", "raw.lab_results"]),
     "land_labs_by_both_paths": (["lab_files"], ["raw.lab_results", "quarantine.lab_records"]),
     "stream_land_lab_files": (["lab_files"], ["quarantine.lab_records"]),
     "stream_merge_lab_results": (["raw_lab_results"], []),
@@ -76,10 +77,11 @@ def test_input_in_parts_with_crashes(spark, odd_dir, data_dir, warehouse, name):
             assert_same_rows(warehouse.read(table), at_once.read(table))
 
 
-def test_the_whole_build_can_be_restarted_after_any_step(spark, odd_dir, warehouse):
-    job = JOBS["run_notes_to_cohort_mart"]
+@pytest.mark.parametrize("name", ["run_notes_to_cohort_mart", "stream_note_files_to_cohort_mart"])
+def test_the_whole_build_can_be_restarted_after_any_step(spark, odd_dir, warehouse, name):
+    job = JOBS[name]
     mart = run_with_crashes(lambda: job(spark, odd_dir, Warehouse(spark, warehouse.root)))
-    assert_matches_sql(mart, odd_dir, "run_notes_to_cohort_mart")
+    assert_matches_sql(mart, odd_dir, name)
     undisturbed = Warehouse.scratch(spark)
     job(spark, odd_dir, undisturbed)
     for table in ("dim_patient", "dim_patient_history", "fct_diagnoses", "fct_encounter"):
@@ -109,7 +111,7 @@ def test_a_merge_interval_may_be_split_over_micro_batches(spark, odd_dir, data_d
         ("stream_lab_files_to_staging", "lab_files", "raw.lab_results"),
     ],
 )
-def test_a_backlog_written_newest_first_is_taken_in_load_order(spark, odd_dir, data_dir, warehouse, name, table, written):
+def test_files_written_newest_first_are_taken_in_load_order(spark, odd_dir, data_dir, warehouse, name, table, written):
     if table != "raw_lab_results":
         add_rows(data_dir, "raw_lab_results", table_rows(odd_dir, "raw_lab_results"))
     for part in reversed(in_parts(table_rows(odd_dir, table))):

@@ -109,7 +109,9 @@ def test_empty_and_hidden_files_are_checked_and_loaded(spark, data_dir, warehous
     store(data_dir, "lab_files", [*files, file("lab_results/empty.csv", "")])
     rejected = [(f"lab_results/{name}",) for name in (*bad_names, "empty.csv")]
 
-    assert_same_rows(JOBS["gate_lab_files_by_name"](spark, data_dir).where("NOT accepted").select("file_path"), rejected)
+    assert_same_rows(
+        JOBS["gate_lab_files_by_name"](spark, data_dir).where("NOT accepted").select("file_path"), rejected
+    )
     for _ in range(2):
         staged = JOBS["stream_lab_files_to_staging"](spark, data_dir, warehouse)
         assert_same_rows(staged.select("result_id"), zip(with_records))
