@@ -50,11 +50,6 @@ def content_key(text: Column) -> Column:
     return F.unhex(F.substring(F.sha2(text, 256), 1, 32))
 
 
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)`` with ``value`` evaluated once, even where ``body`` uses it for every element of an array."""
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
-
-
 def materialize(rows: DataFrame, folder: str | None = None) -> DataFrame:
     """Compute ``rows`` into a table in the shared folder, where they outlive any executor.
 

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cohortforge.llm.corpus import content_key, let, whole_text
+from cohortforge.functions.binding import let
+from cohortforge.llm.corpus import content_key, whole_text
 
 # The formats that prove themselves. Possessive repeats and the guards in front change no match; they keep the
 # search linear and free of recursion on very long runs.

@@ -14,7 +14,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cohortforge.llm.corpus import Store, content_key, let, materialize, scratch_space, whole_text
+from cohortforge.functions.binding import let
+from cohortforge.llm.corpus import Store, content_key, materialize, scratch_space, whole_text
 from cohortforge.llm.identifiers import CANDIDATE, FORMATS, find_mentions, looks_random
 from cohortforge.operators.joins import join_lookup
 from cohortforge.operators.rows import where_present
@@ -53,15 +54,21 @@ def find_personal_data(docs: DataFrame, seeds: DataFrame | None = None, trust: B
     return found.select("row.doc_id", F.transform("spans", lambda span: span.dropFields("covered")).alias("spans"))
 
 
-def redact_personal_data(docs: DataFrame, seeds: DataFrame | None = None, trust: Bootstrap = Bootstrap()) -> DataFrame:
+def redact_personal_data(
+    docs: DataFrame, seeds: DataFrame | None = None, trust: Bootstrap = Bootstrap(), length_column: str | None = None
+) -> DataFrame:
     """``docs`` with every span of :func:`find_personal_data` replaced by its kind, as in ``[EMAIL]``.
 
-    Overlapping spans become the placeholder of the first. Texts without spans, null ones too, stay as they are.
+    Overlapping spans become the placeholder of the first. A ``length_column`` gets the new text's length in
+    characters. Rows without spans, those with a null text too, stay exactly as they are.
     """
-    text, spans = F.col("row.text"), F.col("spans")
-    redacted = F.when(F.size(spans) > 0, _replace_spans(text, spans)).otherwise(text)
-    rows = _with_spans(docs, seeds, trust).select(F.col("row").withField("text", redacted).alias("row"))
-    return rows.select("row.*")
+    has_spans, redacted = F.size("spans") > 0, F.col("redacted")
+    rows = _with_spans(docs, seeds, trust)
+    rows = rows.withColumn("redacted", F.when(has_spans, _replace_spans(F.col("row.text"), F.col("spans"))))
+    row = F.col("row").withField("text", F.coalesce(redacted, "row.text"))
+    if length_column:
+        row = row.withField(length_column, F.coalesce(F.length(redacted), F.col("row")[length_column]))
+    return rows.select(row.alias("row")).select("row.*")
 
 
 def spread_trust(edges: DataFrame, seeds: DataFrame, trust: Bootstrap, store: Store) -> DataFrame:
@@ -98,7 +105,8 @@ def _with_spans(docs: DataFrame, given: DataFrame | None, trust: Bootstrap) -> D
         added = mentions.where(~by_format).drop("kind").join(trusted, "value")
         added = added.select("text_key", "start", "end", F.concat(prefix, "kind"), F.lit(False))
         spans = mentions.where(by_format).select("text_key", "start", "end", "kind", F.lit(True).alias("by_format"))
-        earlier = Window.partitionBy("text_key").orderBy("start", "end", "kind").rowsBetween(Window.unboundedPreceding, -1)
+        in_text = Window.partitionBy("text_key").orderBy("start", "end", "kind")
+        earlier = in_text.rowsBetween(Window.unboundedPreceding, -1)
         spans = spans.union(added).withColumn("covered", F.coalesce(F.max("end").over(earlier), F.lit(0)))
         in_order = F.sort_array(F.collect_list(F.struct(*spans.drop("text_key").columns)))
         per_text = materialize(spans.groupBy("text_key").agg(in_order.alias("spans")))
@@ -135,8 +143,8 @@ def _replace_spans(text: Column, spans: Column) -> Column:
             return F.substr(around, (start % _CHUNK_CHARACTERS + 1).cast("int"), (end - start).cast("int"))
 
         def up_to_end(span: Column) -> Column:
-            placeholder = F.format_string("[%s]", F.upper(span["kind"]))
-            return F.when(span["start"] >= span["covered"], F.concat(between(span["covered"], span["start"]), placeholder))
+            replaced = F.format_string("%s[%s]", between(span["covered"], span["start"]), F.upper(span["kind"]))
+            return F.when(span["start"] >= span["covered"], replaced)
 
         return F.concat_ws("", F.transform(spans, up_to_end), between(F.array_max(spans["end"]), F.length(text)))
 

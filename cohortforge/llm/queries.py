@@ -141,6 +141,23 @@ def pack_sequences(spark: SparkSession, data_dir: str, tokenizer: str | None = N
     return pack_documents(read_documents(spark, data_dir), Vocabulary.from_file(tokenizer), capacity)
 
 
+JOBS = {
+    job.__name__: job
+    for job in (
+        report_personal_data,
+        report_repeated_passages,
+        judge_by_quality_rules,
+        group_near_duplicates,
+        shard_documents,
+        report_benchmark_leaks,
+        export_token_shards,
+        classify_quality,
+        judge_page_urls,
+        pack_sequences,
+    )
+}
+
+
 def _span_list(spans: Column) -> Column:
     """``kind:start:end`` of all spans, joined by commas: the kinds of ``FORMATS`` in order, then others by name."""
 

@@ -61,7 +61,12 @@ class RuleEnsemble:
 
 
 def fit_rule_ensemble(
-    names: Sequence[str], values: np.ndarray, labels: np.ndarray, n_trees: int = 30, depth: int = 3, lasso: float = 0.002
+    names: Sequence[str],
+    values: np.ndarray,
+    labels: np.ndarray,
+    n_trees: int = 30,
+    depth: int = 3,
+    lasso: float = 0.002,
 ) -> RuleEnsemble:
     """Learn from the rows of ``values``. Unless the ``labels`` differ, the model is their smoothed rate."""
     prior = float(np.log((labels.sum() + 1) / (len(labels) - labels.sum() + 1)))

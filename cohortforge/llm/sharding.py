@@ -33,7 +33,7 @@ class SlotMap:
 def assign_shards(
     docs: DataFrame, maps: Table, n_shards: int, n_slots: int = 8192, tolerance: float = 0.01
 ) -> DataFrame:
-    """Place every row: ``doc_id``, ``size``, ``text_crc32``, ``virtual_slot``, ``shard``, ``position``, ``map_version``.
+    """Per row: ``doc_id``, ``size``, ``text_crc32``, ``virtual_slot``, ``shard``, ``position``, ``map_version``.
 
     The latest map in the table ``maps`` is used as long as it has ``n_shards`` and their bytes differ by at most
     ``tolerance`` of the mean. Otherwise it is edited and stored as the next version. ``n_slots`` counts only for

@@ -54,7 +54,9 @@ def documents(spark: SparkSession, rows: Iterable[tuple], key: str = "doc_id", t
     """Pairs of id and text in three partitions, with all ``CLASHING_COLUMNS`` beside them."""
     schema = pa.schema({key: pa.int64(), text: pa.string()})
     table = pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema)
-    extras = [F.lit(name if place % 2 else None).cast("string").alias(name) for place, name in enumerate(CLASHING_COLUMNS)]
+    extras = [
+        F.lit(name if place % 2 else None).cast("string").alias(name) for place, name in enumerate(CLASHING_COLUMNS)
+    ]
     return spark.createDataFrame(table).repartition(3).select("*", *extras)
 
 
@@ -79,5 +81,7 @@ def assert_matches_sql(result: DataFrame, data_dir: str, name: str) -> None:
     with duckdb.connect() as connection:
         connection.sql(f"CREATE VIEW documents AS FROM '{data_dir}/documents.parquet'")
         expected = connection.sql(statement(name))
-        assert result.dtypes == [(column, SPARK_TYPES[str(kind)]) for column, kind in zip(expected.columns, expected.types)]
+        assert result.dtypes == [
+            (column, SPARK_TYPES[str(kind)]) for column, kind in zip(expected.columns, expected.types)
+        ]
         assert_same_rows(result, expected.fetchall())

@@ -54,7 +54,8 @@ def plain_best_fit(lengths, capacity):
 
 def test_remembered_words_give_the_ids_of_whole_texts(vocabulary):
     rng, encoder = random.Random(1), Encoder(vocabulary)
-    pieces = ["the", "é", "😀", "中", "1", "'s", "'", "!", " ", " ", " ", "\n", "\t", "\u00a0", "\u2003", "\x85", "<|endoftext|>"]
+    pieces = ["the", "é", "😀", "中", "1", "'s", "'", "!", "<|endoftext|>"]
+    pieces += [" ", " ", " ", "\n", "\t", "\u00a0", "\u2003", "\x85"]
     blocks = [["".join(rng.choices(pieces, k=rng.randrange(25))) for _ in range(1500)] for _ in range(3)]
     for texts in ([None], *blocks, blocks[0], ["", None]):
         ids, lengths = encoder.encode(pa.array(texts, pa.string()))
@@ -86,7 +87,9 @@ def test_the_plan_stays_small_for_trillions_of_pieces():
 
 def test_every_piece_has_a_gapless_place_in_the_best_fit_packing(spark, vocabulary, rows):
     placed = pack_documents(documents(spark, rows), vocabulary).collect()
-    expected = [(*where, len(ids), zlib.crc32(np.array(ids, "<u4"))) for *where, ids in plain_pieces(vocabulary, rows, 1024)]
+    expected = [
+        (*where, len(ids), zlib.crc32(np.array(ids, "<u4"))) for *where, ids in plain_pieces(vocabulary, rows, 1024)
+    ]
     assert_same_rows([row[:5] for row in placed], expected)
     fills = Counter()
     for row in sorted(placed, key=lambda row: row.offset):
@@ -111,7 +114,9 @@ def test_written_shards_give_back_every_token(spark, vocabulary, rows, tmp_path)
         assert np.frombuffer(sequence.position_ids, "<u2").tolist() == positions
         assert ids[bounds[-1] :] == [2] * (capacity - bounds[-1])
         matrices[sequence.shard].append((ids, len(sequence.pieces)))
-    assert_same_rows(segments, [(doc_id, piece, ids) for doc_id, piece, _, ids in plain_pieces(vocabulary, rows, capacity)])
+    assert_same_rows(
+        segments, [(doc_id, piece, ids) for doc_id, piece, _, ids in plain_pieces(vocabulary, rows, capacity)]
+    )
     for shard, sequences in matrices.items():
         matrix, counts = zip(*sequences)
         assert np.load(f"{folder}/{shard}/input_ids.npy", mmap_mode="r").tolist() == list(matrix)

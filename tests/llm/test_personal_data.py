@@ -60,7 +60,9 @@ def test_patterns_discover_unseen_identifiers_generation_by_generation(spark):
     texts += [f"see the {value}" for number in range(5) for value in (f"10.0.0.{number}", f"2031-04-0{number + 1}")]
     texts += ["ticket 10.0.0.1"] * 50 + ["ticket 88-4411", "found 555-0101 elsewhere"]
     docs = documents(spark, enumerate(texts))
-    seeds = spark.createDataFrame([(f"E{number}00017", "staff") for number in range(8)] + [(None, None)], "value string, kind string")
+    seeds = spark.createDataFrame(
+        [(f"E{number}00017", "staff") for number in range(8)] + [(None, None)], "value string, kind string"
+    )
 
     def added(trust):
         rows = find_personal_data(docs, seeds, trust).collect()

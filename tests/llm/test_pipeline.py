@@ -1,6 +1,5 @@
 """The whole pipeline on planted cases, and every job on tables without rows."""
 
-import inspect
 import random
 import zlib
 
@@ -9,17 +8,13 @@ import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
+from cohortforge.command_line import main
 from cohortforge.llm import queries
 from cohortforge.llm.corpus import TABLES, read_documents
 from cohortforge.llm.tokens import Vocabulary
 from tests.llm.corpora import ODD_DOCUMENTS, prose, write_table
 from tests.support import assert_same_rows, assert_scalable, recorded_plans
 
-JOBS = [
-    job
-    for name, job in inspect.getmembers(queries, inspect.isfunction)
-    if job.__module__ == queries.__name__ and not name.startswith("_")
-]
 WITHOUT_PYTHON = (queries.report_personal_data, queries.judge_by_quality_rules, queries.shard_documents)
 
 
@@ -43,7 +38,14 @@ def test_redaction_counts_the_characters_anew(spark, data_dir):
     assert_same_rows(redacted, [(1, "é [EMAIL]", "en", None, 9), (2, None, None, "web", None)])
 
 
-@pytest.mark.parametrize("job", [*JOBS, corpus_pipeline.run], ids=lambda job: job.__name__)
+def test_a_job_runs_from_the_command_line(spark, data_dir, tmp_path):
+    write_table(data_dir, "documents", ODD_DOCUMENTS)
+    output = str(tmp_path / "result")
+    assert main(["shard_documents", "--data-dir", data_dir, "--n-shards", "2", "--output", output], queries.JOBS) == 0
+    assert_same_rows(spark.read.parquet(output).select("shard").distinct(), [(0,), (1,)])
+
+
+@pytest.mark.parametrize("job", [*queries.JOBS.values(), corpus_pipeline.run], ids=lambda job: job.__name__)
 def test_no_rows_give_no_rows_by_plans_that_scale(spark, data_dir, job):
     for name in TABLES:
         write_table(data_dir, name, [])

@@ -44,7 +44,8 @@ def test_held_out_labels_are_predicted_but_never_used(spark, data_dir):
     scored = classify_quality(spark, sample).collect()
     assert {row.doc_id for row in scored if row.held_out} & labels.keys() == held_out
     for label in (0, 1):
-        assert np.mean([row.predicted == label for row in scored if row.held_out and labels.get(row.doc_id) == label]) >= 0.9
+        of_label = [row for row in scored if row.held_out and labels.get(row.doc_id) == label]
+        assert np.mean([row.predicted == label for row in of_label]) >= 0.9
 
     write_table(data_dir, "documents", [(row["doc_id"], row["text"]) for row in table_rows(sample, "documents")])
     write_table(data_dir, "labels", [(doc_id, label ^ (doc_id in held_out)) for doc_id, label in labels.items()])

@@ -25,7 +25,9 @@ def assert_gapless(places):
 def test_every_document_has_one_place_in_balanced_shards(spark):
     placed = shard_documents(spark, sample_dir("sf0.01")).collect()
     texts = {row["doc_id"]: row["text"].encode() for row in table_rows(sample_dir("sf0.01"), "documents")}
-    assert_same_rows([row[:3] for row in placed], [(key, len(text) + 8, zlib.crc32(text)) for key, text in texts.items()])
+    assert_same_rows(
+        [row[:3] for row in placed], [(key, len(text) + 8, zlib.crc32(text)) for key, text in texts.items()]
+    )
     assert_gapless([(row.shard, row.slot) for row in placed])
     totals = loads(*zip(*((row.shard, row.size) for row in placed)))
     assert sorted(totals) == list(range(24))

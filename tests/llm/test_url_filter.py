@@ -33,7 +33,9 @@ def pages(spark, rows):
 def test_the_longest_fitting_rule_decides(spark):
     rows = [*enumerate(CASES), *((None, url) for url in CASES)] * 2
     result = filter_urls(pages(spark, rows), URL_RULES, block_above=0.99)
-    assert_same_rows(result.select("page_id", "host", "path", "rule", "verdict"), [(key, *CASES[url]) for key, url in rows])
+    assert_same_rows(
+        result.select("page_id", "host", "path", "rule", "verdict"), [(key, *CASES[url]) for key, url in rows]
+    )
 
 
 def test_without_rules_everything_is_allowed(spark):
@@ -43,7 +45,9 @@ def test_without_rules_everything_is_allowed(spark):
 
 def test_ratios_are_those_of_plain_witten_bell_models(spark):
     rng = random.Random(1)
-    examples = [(verdict, "".join(rng.choices(letters, k=3))) for verdict, letters in [(ALLOW, "aab😀"), (BLOCK, "abbc")] * 40]
+    examples = [
+        (verdict, "".join(rng.choices(letters, k=3))) for verdict, letters in [(ALLOW, "aab😀"), (BLOCK, "abbc")] * 40
+    ]
     followers = defaultdict(Counter)
     for verdict, gram in examples:
         for start in range(3):
@@ -64,10 +68,14 @@ def test_ratios_are_those_of_plain_witten_bell_models(spark):
 
 def test_urls_on_unlisted_hosts_are_judged_like_their_kind(spark):
     rng = random.Random(2)
-    words = {ALLOW: ["library", "research", "museum", "school", "garden"], BLOCK: ["casino", "jackpot", "xxl", "win4u", "pillz"]}
+    words = {
+        ALLOW: ["library", "research", "museum", "school", "garden"],
+        BLOCK: ["casino", "jackpot", "xxl", "win4u", "pillz"],
+    }
 
     def url(verdict, ending):
-        return f"https://{'-'.join(rng.sample(words[verdict], 2))}.{ending}/{rng.choice(words[verdict])}/{rng.randrange(999)}"
+        name = "-".join(rng.sample(words[verdict], 2))
+        return f"https://{name}.{ending}/{rng.choice(words[verdict])}/{rng.randrange(999)}"
 
     listed = [(None, url(verdict, ending)) for verdict, ending in [(ALLOW, "example"), (BLOCK, "invalid")] * 150]
     truth = [ALLOW, BLOCK] * 50
