@@ -8,7 +8,6 @@ columns they were given, whatever their names, and no rows in give no rows out.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from cohortforge.llm.corpus import materialize, read_corpus_table, read_documents, scratch_space
 from cohortforge.llm.decontamination import drop_contaminated
@@ -35,9 +34,8 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by placeholders in every row, and count ``n_chars`` anew. A null text stays null."""
-    redacted = redact_personal_data(docs)
-    return redacted.withColumn("n_chars", F.length("text").cast("bigint")) if "n_chars" in docs.columns else redacted
+    """Replace personal data by placeholders and count ``n_chars`` anew there. No row goes, and null stays null."""
+    return redact_personal_data(docs, length_column="n_chars" if "n_chars" in docs.columns else None)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
