@@ -18,6 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cohortforge.functions.binding import let
 from cohortforge.llm.arrays import text_bytes, text_slices
 from cohortforge.llm.corpus import materialize
 from cohortforge.llm.edit_index import EditIndex
@@ -34,11 +35,13 @@ class Matching:
     """An item counts as present if at most ``max_edit_share`` of its bytes must be edited to find it.
 
     ``recall`` is the least share of copies found at that limit; fewer edits are found more surely, and none always.
+    An item longer than ``passage_bytes`` is cut into passages of equal size, and each of them counts for it.
     One index covers about ``block_bytes`` of the benchmark, and each index takes one pass over the documents.
     """
 
     max_edit_share: float = 0.1
     recall: float = 0.95
+    passage_bytes: int = 512
     block_bytes: int = 2 * 1024 * 1024
 
     def __post_init__(self) -> None:
@@ -50,8 +53,9 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, matching: Matching
     """Per row, ``doc_id`` and its ``matches`` in ``benchmark``, as ``item_id`` and edit ``distance``, sorted by id.
 
     Texts are compared as UTF-8 in lower case, with each run of ASCII punctuation and white space as one space. Texts
-    of any length are searched whole. Null or empty texts and items match nothing, repeated documents get the same
-    matches, and items with equal texts are all reported, each id once.
+    of any length are searched whole, and an item matches inside words however short it is. Null or empty texts and
+    items match nothing, repeated documents get the same matches, and items with equal texts are all reported. An id
+    that is found several times is reported once, with its least distance.
     """
     return _with_matches(docs.select("doc_id", "text"), benchmark, matching).select("row.doc_id", "matches")
 
@@ -81,15 +85,21 @@ def _with_matches(docs: DataFrame, benchmark: DataFrame, matching: Matching) ->
         found = _search(F.make_valid_utf8("row.text"), items.where(in_block).toArrow(), matching)
         # Storing what earlier blocks found keeps a task from holding more than one index.
         rows = (materialize(rows) if block else rows).withColumn("matches", F.concat("matches", found))
-    return rows.withColumn("matches", F.sort_array(F.array_distinct("matches")))
+    return rows.withColumn("matches", let(F.sort_array("matches"), _first_of_each_item))
+
+
+def _first_of_each_item(matches: Column) -> Column:
+    return F.filter(matches, lambda match, at: (at == 0) | ~match["item_id"].eqNullSafe(matches[at - 1]["item_id"]))
 
 
 def _search(text: Column, items: pa.Table, matching: Matching) -> Column:
     """The matches of ``items`` in ``text``."""
     ids_by_text: dict[bytes, list[int | None]] = {}
     for item_id, item in zip(items["item_id"].to_pylist(), normalize(items["text"].combine_chunks())):
-        if item:
-            ids_by_text.setdefault(item, []).append(item_id)
+        n_passages = math.ceil(len(item) / matching.passage_bytes)
+        for number in range(n_passages):
+            passage = item[len(item) * number // n_passages : len(item) * (number + 1) // n_passages]
+            ids_by_text.setdefault(passage, []).append(item_id)
     if not ids_by_text:
         return F.array().cast(_MATCHES)
     index = EditIndex(sorted(ids_by_text), matching.max_edit_share, matching.recall)
@@ -97,10 +107,10 @@ def _search(text: Column, items: pa.Table, matching: Matching) -> Column:
     @F.arrow_udf(_MATCHES)
     def search(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            found = [each for block in text_slices(texts, _BLOCK_BYTES) for each in index.search(normalize(texts[block]))]
             matches = [
-                [(item_id, distance) for item, distance in each.items() for item_id in ids_by_text[index.items[item]]]
-                for each in found
+                [(item_id, distance) for item, distance in found.items() for item_id in ids_by_text[index.items[item]]]
+                for block in text_slices(texts, _BLOCK_BYTES)
+                for found in index.search(normalize(texts[block]))
             ]
             yield pa.array(matches, pa.list_(pa.struct({"item_id": pa.int64(), "distance": pa.int64()})))
 

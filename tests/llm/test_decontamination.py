@@ -45,7 +45,9 @@ def test_copies_that_the_index_was_not_tuned_on_reach_the_recall(share_used, lea
     assert np.mean([number in each for number, each in enumerate(found)]) >= least_recall
     for text, each in zip(texts[:20], found):
         assert each == {number: plain_distance(items[number], text) for number in each}
-    assert not any(index.search([prose(rng, 200).encode() for _ in range(50)] + [item[: len(item) // 2] for item in items]))
+    assert not any(
+        index.search([prose(rng, 200).encode() for _ in range(50)] + [item[: len(item) // 2] for item in items])
+    )
 
 
 def test_exactly_the_sample_documents_with_an_item_are_reported(spark):
@@ -63,7 +65,8 @@ def test_odd_rows_on_both_sides(spark, matching):
     benchmark = documents(spark, items, key="item_id")
     leaks = [(1, f"So: {question.upper().replace(' ', ', ')}"), (None, f"{question[:40]}xx{question[40:]}")] * 2
     docs = documents(spark, leaks + ODD_DOCUMENTS)
-    found = [(doc_id, list(map(tuple, matches))) for doc_id, matches in find_contamination(docs, benchmark, matching).collect()]
+    report = find_contamination(docs, benchmark, matching).collect()
+    found = [(doc_id, list(map(tuple, matches))) for doc_id, matches in report]
     expected = [(1, [(1, 0), (2, 0)]), (None, [(1, 2), (2, 2)])] * 2
     assert_same_rows(found, expected + [(key, [(None, 0)] * (text == LONG_TEXT)) for key, text in ODD_DOCUMENTS])
     assert_filtered_to(drop_contaminated(docs, benchmark, matching), ODD_DOCUMENTS[:-1])
@@ -72,3 +75,11 @@ def test_odd_rows_on_both_sides(spark, matching):
 def test_an_empty_benchmark_drops_nothing(spark):
     kept = drop_contaminated(documents(spark, ODD_DOCUMENTS), documents(spark, [], key="item_id"))
     assert_filtered_to(kept, ODD_DOCUMENTS)
+
+
+def test_a_very_long_item_is_found_by_any_of_its_passages(spark):
+    docs = documents(spark, [(1, LONG_TEXT), (2, LONG_TEXT[90_000:91_200]), (3, LONG_TEXT[:200])])
+    found = find_contamination(docs, documents(spark, [(7, LONG_TEXT)], key="item_id"))
+    assert_same_rows(
+        found.select("doc_id", "matches.item_id", "matches.distance"), [(1, [7], [0]), (2, [7], [0]), (3, [], [])]
+    )
