@@ -22,7 +22,7 @@ _KEYS_PER_WALK = 24
 _PLACES_PER_KEY = 5
 _MAX_WALKS = 256
 _N_TRIALS = 1000
-_BYTES_PER_CHUNK = 4 * 1024 * 1024
+_BYTES_PER_CHUNK = 2 * 1024 * 1024
 _HITS_PER_CHUNK = 50_000
 
 
@@ -47,15 +47,15 @@ class Walk:
         self._places = stretches / _PLACES_PER_KEY
 
     def embed(self, windows: Windows) -> np.ndarray:
-        """Steps by windows. A window is walked twice as many steps as it has bytes, which on average reaches its end."""
+        """Steps by windows. Two steps per byte take a walk, on average, to the end of its window."""
         data, (count, width) = windows.rows.ravel(), windows.rows.shape
         written = np.zeros((2 * windows.size[0], count), np.uint8)
-        coins = np.unpackbits(self._coins[: len(written)], axis=1).astype(np.int64)
+        coins = np.unpackbits(self._coins[: len(written)], axis=1)
         still_walking = np.searchsorted(-2 * windows.size, -np.arange(len(written)))
         at = np.arange(count) * width
         for step, walking in enumerate(still_walking.tolist()):
-            current = data.take(at[:walking], out=written[step, :walking], mode="wrap")
-            at[:walking] += coins[step].take(current, mode="wrap")
+            current = data.take(at[:walking], out=written[step, :walking], mode="clip")
+            at[:walking] += np.frombuffer(current.tobytes().translate(coins[step]), np.uint8)
         return written
 
     def keys(self, windows: Windows) -> np.ndarray:
@@ -85,8 +85,8 @@ class EditIndex:
         self.items = items
         self.allowances = [int(len(item) * max_edit_share) for item in items]
         layouts: dict[str, set[tuple[int, int]]] = {}
-        for item, allowance in zip(items, self.allowances):
-            for start, end in pairwise(len(item) * part // (allowance + 1) for part in range(allowance + 2)):
+        for item, allowance, surprise in zip(items, self.allowances, _surprises(items)):
+            for start, end in pairwise(_even_cuts(surprise, allowance + 1)):
                 layouts.setdefault(item[start:end].decode("latin-1"), set()).add((end, len(item)))
         self._parts = ahocorasick.Automaton(ahocorasick.STORE_INTS)
         for number, part in enumerate(layouts):
@@ -107,7 +107,7 @@ class EditIndex:
                 text, start = windows.text[window], windows.start[window]
                 if best := found[text].get(number, allowance + 1):
                     around = texts[text][max(start - allowance, 0) : start + len(item) + allowance]
-                    if (distance := substring_distance(item, around)) < best:
+                    if _fewest_edits(item, around) < best and (distance := substring_distance(item, around)) < best:
                         found[text][number] = distance
         return found
 
@@ -164,6 +164,27 @@ def substring_distance(item: bytes, text: bytes) -> int:
     return least
 
 
+def _surprises(items: Sequence[bytes]) -> list[np.ndarray]:
+    """For every byte of every item, how unexpected it is after the two before it, going by all items."""
+    data = np.frombuffer(b"".join([b"  ", *items]), np.uint8).astype(np.int32)
+    contexts = data[:-2] << 8 | data[1:-1]
+    _, triple, counts = np.unique(contexts << 8 | data[2:], return_inverse=True, return_counts=True)
+    surprises = np.log((np.bincount(contexts)[contexts] + 1) / counts[triple])
+    return np.split(surprises, bounds_of([len(item) for item in items])[1:-1])
+
+
+def _even_cuts(surprise: np.ndarray, n_parts: int) -> list[int]:
+    """The bounds of non-empty parts that are about equally surprising, so that none is a common phrase."""
+    so_far, part = np.concatenate([[0], np.cumsum(surprise)]), np.arange(n_parts)
+    slack = np.searchsorted(so_far, so_far[-1] * part / n_parts) - part
+    return [*(np.minimum(np.maximum.accumulate(slack), len(surprise) - n_parts) + part).tolist(), len(surprise)]
+
+
+def _fewest_edits(item: bytes, text: bytes) -> int:
+    """A quick lower bound of :func:`substring_distance`: each stretch that the text lacks takes an edit."""
+    return sum([item[start : start + 5] not in text for start in range(0, len(item), 5)])
+
+
 def _edited(item: bytes, n_edits: int, random: np.random.Generator) -> bytes:
     """``item`` after insertions, substitutions and deletions at different places, so that none undoes another."""
     copy = bytearray(item)
