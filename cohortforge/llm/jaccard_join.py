@@ -9,23 +9,30 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from functools import partial
+from typing import NamedTuple
 
-import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortforge.llm.arrays import blocks
-from cohortforge.llm.corpus import content_key, materialize, scratch_space, whole_text
+from cohortforge.llm.corpus import Store, content_key, materialize, scratch_space, whole_text
 from cohortforge.llm.shingles import shingle_sets
-from cohortforge.llm.token_groups import GROUP_SIZE, similar_set_components
+from cohortforge.llm.token_groups import GROUP_SIZE, similar_set_components, similar_set_pairs
 from cohortforge.operators.joins import join_lookup
 
 _BLOCK_BYTES = 512 * 1024
 _PROFILE = "doc_id bigint, row_key binary, set_key binary, n_shingles bigint, sample array<bigint>"
 
 
+class Pairs(NamedTuple):
+    """``links``: ``doc_id``, ``other_id``, ``n_shared``, ``n_union``. ``copies``: ``doc_id``, ``represented_by``."""
+
+    links: DataFrame
+    copies: DataFrame
+
+
 def near_duplicates(docs: DataFrame, n_words: int = 5, percent: int = 80, group_size: int = GROUP_SIZE) -> DataFrame:
     """Per row: ``doc_id``, ``n_shingles``, ``component_id`` and the ``component_size`` in rows.
 
@@ -34,7 +41,8 @@ def near_duplicates(docs: DataFrame, n_words: int = 5, percent: int = 80, group_
     without words, or a null one, links with nothing. Links go by text alone, so a repeated id joins nothing.
     ``group_size`` bounds a task's work and never changes the result.
     """
-    return _classify(docs, n_words, percent, group_size).select("doc_id", "n_shingles", "component_id", "component_size")
+    classified = _classify(docs, n_words, percent, group_size)
+    return classified.select("doc_id", "n_shingles", "component_id", "component_size")
 
 
 def drop_near_duplicates(docs: DataFrame, n_words: int = 5, percent: int = 80) -> DataFrame:
@@ -47,46 +55,70 @@ def drop_near_duplicates(docs: DataFrame, n_words: int = 5, percent: int = 80) -
     return rows.join(leaders, "row_key", "left_semi").select("row.*")
 
 
+def similar_pairs(docs: DataFrame, n_words: int = 5, percent: int = 80, group_size: int = GROUP_SIZE) -> Pairs:
+    """All links of :func:`near_duplicates` themselves, with copies of a shingle set represented by their least id.
+
+    Their number grows with the square of a family of near copies, so ask for components where those suffice.
+    """
+    with scratch_space(docs.sparkSession) as store:
+        profiles, sets, suspects = _distinct_sets(docs, n_words, percent, store)
+        links = similar_set_pairs(suspects, percent, store, group_size)
+        for end in ("a", "b"):
+            links = links.join(sets.select(F.col("set_id").alias(end), F.col("leader").alias(f"{end}_leader")), end)
+        first, second = (pick("a_leader", "b_leader")["doc_id"] for pick in (F.least, F.greatest))
+        links = links.select(first.alias("doc_id"), second.alias("other_id"), "n_shared", "n_union")
+        represented_by = F.coalesce("leader", _as_leader())["doc_id"].alias("represented_by")
+        copies = profiles.drop("n_shingles").join(sets, "set_key", "left").select("doc_id", represented_by)
+        return Pairs(materialize(links), materialize(copies))
+
+
 def _row_key() -> Column:
     return content_key(F.concat(F.format_string("%s:", "doc_id"), whole_text())).alias("row_key")
 
 
-def _classify(docs: DataFrame, n_words: int, percent: int, group_size: int) -> DataFrame:
-    if not 0 < percent <= 100:
-        raise ValueError("The similarity must be from 1 to 100 percent.")
-    texts = docs.select(F.col("doc_id").cast("bigint"), _row_key(), "text")
-    with scratch_space(docs.sparkSession) as store:
-        profiles = texts.mapInArrow(partial(_profile, n_words, percent), _PROFILE)
-        profiles = store(profiles.withColumn("row_number", F.monotonically_increasing_id()))
-        leader = F.struct(F.isnull("doc_id").alias("lacks_id"), "doc_id", "row_key")
-        distinct = profiles.where("n_shingles > 0").groupBy("set_key", "n_shingles").agg(
-            F.min("row_number").alias("set_id"),
-            F.min(leader).alias("leader"),
-            F.count("*").alias("n_rows"),
-            F.first("sample").alias("sample"),
-        )
-        sets = store(distinct.drop("sample"))
+def _as_leader() -> Column:
+    """A row as a candidate for standing for others; the least wins."""
+    return F.struct(F.isnull("doc_id").alias("lacks_id"), "doc_id", "row_key")
 
-        suspects = store(_may_link(sets, distinct, percent).select("set_id", "leader.row_key"))
-        suspects = texts.dropDuplicates(["row_key"]).join(suspects, "row_key").select("set_id", "text")
-        shingled = store(suspects.mapInArrow(partial(_shingle, n_words), "set_id bigint, tokens array<bigint>"))
-        linked = sets.join(similar_set_components(shingled, percent, store, group_size), "set_id", "left")
 
+def _classify(docs: DataFrame, n_words: int, percent: int, group_size: int) -> DataFrame:
+    with scratch_space(docs.sparkSession) as store:
+        profiles, sets, suspects = _distinct_sets(docs, n_words, percent, store)
+        linked = sets.join(similar_set_components(suspects, percent, store, group_size), "set_id", "left")
         linked = linked.withColumn("component", F.coalesce("component", "set_id"))
         totals = linked.groupBy("component").agg(F.min("leader").alias("leader"), F.sum("n_rows").alias("n_rows"))
         outcomes = join_lookup(linked.select("set_key", "component"), totals, ["component"], "inner")
-        head = F.coalesce("leader", leader)
+        leader = F.coalesce("leader", _as_leader())
         classified = profiles.join(outcomes, "set_key", "left").select(
             "doc_id",
             "row_key",
             "n_shingles",
-            head["doc_id"].alias("component_id"),
+            leader["doc_id"].alias("component_id"),
             F.coalesce("n_rows", F.lit(1)).alias("component_size"),
-            (head["row_key"] == F.col("row_key")).alias("leads"),
+            (leader["row_key"] == F.col("row_key")).alias("leads"),
         )
         return materialize(classified)
 
 
+def _distinct_sets(docs: DataFrame, n_words: int, percent: int, store: Store) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """A profile of every row, the distinct non-empty shingle sets, and the ``tokens`` of those that may link."""
+    if n_words < 1 or not 0 < percent <= 100:
+        raise ValueError("A shingle needs a word, and the similarity must be from 1 to 100 percent.")
+    texts = docs.select(F.col("doc_id").cast("bigint"), _row_key(), "text")
+    profiles = texts.mapInArrow(partial(_profile, n_words, percent), _PROFILE)
+    profiles = store(profiles.withColumn("row_number", F.monotonically_increasing_id()))
+    distinct = profiles.where("n_shingles > 0").groupBy("set_key", "n_shingles").agg(
+        F.min("row_number").alias("set_id"),
+        F.min(_as_leader()).alias("leader"),
+        F.count("*").alias("n_rows"),
+        F.first("sample").alias("sample"),
+    )
+    sets = store(distinct.drop("sample"))
+    suspects = store(_may_link(sets, distinct, percent).select("set_id", "leader.row_key"))
+    suspects = texts.dropDuplicates(["row_key"]).join(suspects, "row_key").select("set_id", "text")
+    return profiles, sets, store(suspects.mapInArrow(partial(_shingle, n_words), "set_id bigint, tokens array<bigint>"))
+
+
 def _may_link(sets: DataFrame, samples: DataFrame, percent: int) -> DataFrame:
     """The ``sets`` that are not proven to be without links.
 

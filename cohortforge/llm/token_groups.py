@@ -11,8 +11,10 @@ boilerplate that a third of the corpus has brings none together.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import partial
+from itertools import islice
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +30,16 @@ GROUP_SIZE = 256
 
 # A set with more tokens than this takes the room of several in its group.
 _TOKENS_PER_PLACE = 512
+_VISITS_PER_BATCH = 32
+
+
+class _Match(NamedTuple):
+    """A query's id, the places of the members that it links with, and its overlap and union with each."""
+
+    set_id: int
+    places: np.ndarray
+    overlaps: np.ndarray
+    unions: np.ndarray
 
 
 def similar_set_components(sets: DataFrame, percent: int, store: Store, group_size: int = GROUP_SIZE) -> DataFrame:
@@ -38,23 +50,35 @@ def similar_set_components(sets: DataFrame, percent: int, store: Store, group_si
     group. That settles every pair with a member in one, and connects a large family of near copies in linear time.
     The other sets then query each other, except where they are already connected.
     """
-    probed = store(_probes(sets, percent))
-    members = store(_into_groups(probed.withColumn("family", _family(F.col("home"), False)), group_size))
+    members = _grouped_by_home(sets, percent, store, group_size)
     components = connected_components(_links(members, sets, percent, store, first_groups_only=True))
 
-    rest = members.where("part > 0").select(*probed.columns)
+    rest = members.where("group.part > 0").drop("group")
     if not rest.isEmpty():
         rest = rest.join(components.withColumnRenamed("node", "set_id"), "set_id", "left")
         rest = rest.withColumn("component", F.coalesce("component", "set_id"))
         large = rest.groupBy("component").count().where(F.col("count") >= group_size)
         family = F.when(F.isnull("count"), _family(F.col("home"), False)).otherwise(_family(F.col("component"), True))
-        rest = join_lookup(rest, large, ["component"]).select(*probed.columns, family.alias("family"))
+        rest = join_lookup(rest, large, ["component"]).withColumn("family", family)
         links = _links(store(_into_groups(store(rest), group_size)), sets, percent, store, first_groups_only=False)
         if not links.isEmpty():
             components = connected_components(links.union(components))
     return components.withColumnRenamed("node", "set_id")
 
 
+def similar_set_pairs(sets: DataFrame, percent: int, store: Store, group_size: int = GROUP_SIZE) -> DataFrame:
+    """Every link between two ``sets`` once: their ids ``a`` and ``b``, and the sizes ``n_shared`` and ``n_union``."""
+    members = _grouped_by_home(sets, percent, store, group_size)
+    visits = _with_contents(_visits(members, percent, first_groups_only=False), members, sets, store)
+    schema = "a bigint, b bigint, n_shared bigint, n_union bigint"
+    return visits.mapInArrow(partial(_visit_groups, _all_links, percent), schema)
+
+
+def _grouped_by_home(sets: DataFrame, percent: int, store: Store, group_size: int) -> DataFrame:
+    probed = store(_probes(sets, percent))
+    return store(_into_groups(probed.withColumn("family", _family(F.col("home"), False)), group_size))
+
+
 def _probes(sets: DataFrame, percent: int) -> DataFrame:
     """Per set that can have a link: its ``size``, how many tokens it has ``in_common`` with any, and its ``probes``.
 
@@ -83,22 +107,26 @@ def _family(name: Column, is_connected: bool) -> Column:
 
 
 def _into_groups(sets: DataFrame, group_size: int) -> DataFrame:
-    """Add ``part``, the number of the set's group within its family."""
+    """Add each set's ``group``: its family and a ``part`` of that."""
     places = F.sum(F.greatest(F.col("size") / _TOKENS_PER_PLACE, F.lit(1.0)))
     families = sets.groupBy("family").agg(F.least(F.ceil(places / group_size), F.count("*")).alias("n_parts"))
-    part = F.pmod(F.xxhash64("set_id"), F.col("n_parts"))
-    return join_lookup(sets, families, ["family"], "inner").withColumn("part", part).drop("n_parts")
+    group = F.struct("family", F.pmod(F.xxhash64("set_id"), F.col("n_parts")).alias("part"))
+    return join_lookup(sets, families, ["family"], "inner").withColumn("group", group).drop("family", "n_parts")
 
 
 def _links(members: DataFrame, sets: DataFrame, percent: int, store: Store, first_groups_only: bool) -> DataFrame:
     """Links ``a``, ``b`` that connect all that the links between queries and the opened groups connect."""
-    members = members.withColumn("group", F.struct("family", "part"))
-    groups = members.join(sets, "set_id").groupBy("group").agg(F.collect_list(F.struct("set_id", "tokens")).alias("sets"))
+    visits = _with_contents(_visits(members, percent, first_groups_only), members, sets, store)
+    return store(visits.mapInArrow(partial(_visit_groups, _spanning_links, percent), "a bigint, b bigint"))
+
+
+def _with_contents(visits: DataFrame, members: DataFrame, sets: DataFrame, store: Store) -> DataFrame:
+    """Per visit, the asking sets as ``queries``, and the visited group's ``sets`` and their ``union``."""
+    contents = F.collect_list(F.struct("set_id", "tokens")).alias("sets")
+    groups = members.join(sets, "set_id").groupBy("group").agg(contents)
     groups = store(groups.withColumn("union", F.sort_array(F.array_distinct(F.flatten("sets.tokens")))))
     queries = groups.select(F.col("group").alias("asking"), F.col("sets").alias("queries"))
-    visits = _visits(members, percent, first_groups_only).join(queries, "asking").join(groups, "group")
-    links = visits.select("queries", "sets", "union").mapInArrow(partial(_visit_groups, percent), "a bigint, b bigint")
-    return store(links)
+    return visits.join(queries, "asking").join(groups, "group").select("queries", "sets", "union")
 
 
 def _visits(members: DataFrame, percent: int, first_groups_only: bool) -> DataFrame:
@@ -124,22 +152,20 @@ def _visits(members: DataFrame, percent: int, first_groups_only: bool) -> DataFr
     return met.where(can_link).select(F.col("query.group").alias("asking"), "group").distinct()
 
 
-def _visit_groups(percent: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        links = [
-            link
-            for queries, members, union in zip(*batch.columns)
-            for link in _visit(percent, queries.values, members.values, union.values.to_numpy())
-        ]
-        a, b = np.array(links, np.int64).reshape(-1, 2).T
-        yield pa.record_batch({"a": a, "b": b})
-
+def _visit_groups(report: Callable, percent: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Make the visits, and hand on the rows that ``report`` makes of each one's member ids and matches."""
+    visits = (visit for batch in batches for visit in zip(*batch.columns))
+    found = (
+        report(members.values.field("set_id").to_numpy(), matches)
+        for queries, members, union in visits
+        if (matches := _visit(percent, queries.values, members.values, union.values.to_numpy()))
+    )
+    while reports := list(islice(found, _VISITS_PER_BATCH)):
+        yield pa.record_batch({str(place): column for place, column in enumerate(np.concatenate(reports).T)})
 
-def _visit(percent: int, queries: pa.Array, members: pa.Array, union: np.ndarray) -> Iterator[tuple[int, int]]:
-    """Bound each query by the group's union, and compare those that qualify with all its members.
 
-    Members that a query has connected count as one from then on, so a visit gives fewer links than it has sets.
-    """
+def _visit(percent: int, queries: pa.Array, members: pa.Array, union: np.ndarray) -> list[_Match]:
+    """Bound each query by the group's union. Only if some qualify is the group opened, and only for those."""
     qualifying = []
     for set_id, tokens in zip(queries.field("set_id").to_numpy(), np.asarray(queries.field("tokens"))):
         rows = np.minimum(np.searchsorted(union, tokens), len(union) - 1)
@@ -147,15 +173,32 @@ def _visit(percent: int, queries: pa.Array, members: pa.Array, union: np.ndarray
         if 100 * len(rows) >= percent * len(tokens):
             qualifying.append((set_id, len(tokens), rows))
     if not qualifying:
-        return
+        return []
 
     sizes = members.field("tokens").value_lengths().to_numpy().astype(np.int64)
     holds = np.zeros((len(union), len(members)), bool)
     holds[np.searchsorted(union, members.field("tokens").flatten().to_numpy()), expand(sizes)[0]] = True
-    stands_for = members.field("set_id").to_numpy().copy()
+    matches = []
     for set_id, size, rows in qualifying:
-        overlap = np.count_nonzero(holds[rows], axis=0)
-        linked = np.unique(stands_for[100 * overlap >= percent * (size + sizes - overlap)])
-        yield from ((set_id, other) for other in linked if other != set_id)
-        if len(linked) > 1:
-            stands_for[np.isin(stands_for, linked)] = linked[0]
+        overlaps = np.count_nonzero(holds[rows], axis=0)
+        unions = size + sizes - overlaps
+        linked = np.flatnonzero(100 * overlaps >= percent * unions)
+        matches.append(_Match(set_id, linked, overlaps[linked], unions[linked]))
+    return matches
+
+
+def _spanning_links(member_ids: np.ndarray, matches: list[_Match]) -> np.ndarray:
+    """Each set of a visit with the least one that the visit connects it to, so fewer links than sets."""
+    ids = np.concatenate([member_ids, [match.set_id for match in matches]])
+    least = ids.copy()
+    for place, match in enumerate(matches, start=len(member_ids)):
+        joined = np.unique(least[np.append(match.places, place)])
+        least[np.isin(least, joined)] = joined[0]
+    return np.unique(np.column_stack([ids, least])[ids != least], axis=0)
+
+
+def _all_links(member_ids: np.ndarray, matches: list[_Match]) -> np.ndarray:
+    """Within one group, each link is found from both ends, and only the lesser reports it."""
+    columns = ([np.full(len(places), set_id), member_ids[places], *sizes] for set_id, places, *sizes in matches)
+    links = np.concatenate(list(map(np.column_stack, columns)))
+    return links[links[:, 0] < links[:, 1]] if matches[0].set_id in member_ids else links

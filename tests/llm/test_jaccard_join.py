@@ -8,7 +8,7 @@ import pyarrow as pa
 import pytest
 
 from cohortforge.llm import token_groups
-from cohortforge.llm.jaccard_join import drop_near_duplicates, near_duplicates
+from cohortforge.llm.jaccard_join import drop_near_duplicates, near_duplicates, similar_pairs
 from cohortforge.llm.queries import group_near_duplicates
 from cohortforge.llm.shingles import shingle_sets
 from tests.llm.corpora import LONG_TEXT, ODD_DOCUMENTS, assert_filtered_to, assert_matches_sql, documents, prose
@@ -49,7 +49,9 @@ def test_hashes_tell_exactly_the_distinct_shingles_apart():
 
 
 def test_components_agree_with_sql(spark):
-    assert_matches_sql(group_near_duplicates(spark, sample_dir("sf0.001")), sample_dir("sf0.001"), "group_near_duplicates")
+    assert_matches_sql(
+        group_near_duplicates(spark, sample_dir("sf0.001")), sample_dir("sf0.001"), "group_near_duplicates"
+    )
 
 
 @pytest.mark.parametrize(("n_words", "percent", "group_size"), [(5, 80, 3), (2, 50, 16)])
@@ -68,6 +70,19 @@ def test_no_link_is_lost_near_the_limit(spark, n_words, percent, group_size):
     assert_same_rows(result, plain_components(rows, n_words, percent))
 
 
+def test_every_link_between_different_sets_is_listed_once(spark):
+    rng = random.Random(3)
+    originals = [prose(rng, size).split() for size in (70, 150)]
+    rows = list(enumerate([None, *(mutated(rng, rng.choice(originals), rng.randrange(5)) for _ in range(120))]))
+    sets = [frozenset(plain_shingles(text, 5)) for _, text in rows]
+    represented = [(doc_id, sets.index(sets[doc_id])) for doc_id, _ in rows]
+    pairs = combinations(sorted({leader for _, leader in represented}), 2)
+    sizes = [(one, other, len(sets[one] & sets[other]), len(sets[one] | sets[other])) for one, other in pairs]
+    result = similar_pairs(documents(spark, rows), group_size=8)
+    assert_same_rows(result.links, [link for link in sizes if 100 * link[2] >= 80 * link[3]])
+    assert_same_rows(result.copies, represented)
+
+
 def test_a_large_family_of_near_copies_takes_one_visit_per_group(spark, monkeypatch):
     original, visits, list_visits = prose(random.Random(4), 100), [], token_groups._visits
 
@@ -76,7 +91,9 @@ def test_a_large_family_of_near_copies_takes_one_visit_per_group(spark, monkeypa
         return list_visits(*arguments)
 
     monkeypatch.setattr(token_groups, "_visits", list_and_count)
-    result = near_duplicates(documents(spark, [(number, f"{original} {number}") for number in range(1000)]), group_size=10)
+    result = near_duplicates(
+        documents(spark, [(number, f"{original} {number}") for number in range(1000)]), group_size=10
+    )
     assert_same_rows(result.select("component_id", "component_size").distinct(), [(0, 1000)])
     assert sum(visits) <= 100
 
