@@ -54,9 +54,11 @@ class RuleEnsemble:
         return 1 / (1 + F.exp(-sum(terms, F.lit(self.intercept))))
 
     def reasons(self) -> Column:
-        """The rules that hold and lower the probability, as text."""
+        """What lowers the probability, as text: adverse rules that hold, and what keeps favorable ones from holding."""
         against = [rule for rule, weight in self.weights.items() if weight < 0]
-        texts = [F.when(_compile(rule), " and ".join(map(str, rule))) for rule in against]
+        needed = {condition for rule, weight in self.weights.items() if weight > 0 for condition in rule}
+        against += [(condition._replace(above=not condition.above),) for condition in sorted(needed)]
+        texts = [F.when(_compile(rule), " and ".join(map(str, rule))) for rule in dict.fromkeys(against)]
         return F.array_compact(F.array(*texts).cast("array<string>"))
 
 

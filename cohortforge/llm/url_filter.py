@@ -41,7 +41,12 @@ class UrlRule(NamedTuple):
 
 
 def filter_urls(
-    pages: DataFrame, rules: Sequence[UrlRule], order: int = 4, min_context_count: int = 3, block_above: float = 0.5
+    pages: DataFrame,
+    rules: Sequence[UrlRule],
+    examples: DataFrame | None = None,
+    order: int = 4,
+    min_context_count: int = 3,
+    block_above: float = 0.5,
 ) -> DataFrame:
     """Judge every row: ``page_id``, ``host``, ``path``, ``rule``, ``verdict``, ``log_ratio``, ``block_probability``.
 
@@ -50,9 +55,16 @@ def filter_urls(
     context ``min_context_count`` times. Without enough examples of both verdicts the probability is null and the
     URL is allowed. A URL that is null or lacks ``://`` has an empty host and path and fits no rule. Repeated URLs
     are one example and get one verdict. URLs of any length are scored whole; other columns are ignored.
+
+    The models know only what their examples show: if rules block a part of a host and allow none, the whole host
+    looks blocked. Further ``examples``, as ``url`` and ``verdict``, correct that. A URL with both verdicts counts as
+    a blocked example.
     """
     urls = materialize(_apply_rules(pages, rules))
-    lines = urls.select("line_key", "line", "verdict").distinct()
+    lines = urls.select("line", "verdict")
+    if examples is not None:
+        lines = lines.union(examples.where(F.col("verdict").isin(*VERDICTS)).select(_url_parts()[-1], "verdict"))
+    lines = lines.groupBy("line").agg(F.max("verdict").alias("verdict"), content_key(F.col("line")).alias("line_key"))
     held_out = F.pmod(F.xxhash64("line_key"), F.lit(_CALIBRATION_FOLDS)) == 0
     with scratch_space(pages.sparkSession) as store:
         grams = store(lines).select("line_key", "verdict", F.explode(_grams(F.col("line"), order)).alias("gram"))
@@ -97,13 +109,17 @@ def log_ratios(grams: DataFrame, counts: DataFrame, order: int, min_context_coun
     return levels.select("gram", F.log(likelihood(BLOCK) / likelihood(ALLOW)).alias("log_ratio"))
 
 
-def _apply_rules(pages: DataFrame, rules: Sequence[UrlRule]) -> DataFrame:
-    """Split each URL and find its rule. ``line`` is what the models read: all that follows the scheme."""
+def _url_parts() -> list[Column]:
+    """The ``host`` and ``path`` of the column ``url``, and the ``line`` that the models read: all after the scheme."""
     url = F.coalesce("url", F.lit(""))
     host, path, rest = (F.regexp_extract(url, r"(?s)://([^/?#]*)([^?#]*)(.*)", group) for group in (1, 2, 3))
     host = F.translate(host, string.ascii_uppercase, string.ascii_lowercase)
     line = F.when(url.contains("://"), F.concat(host, path, rest)).otherwise(url)
-    parts = pages.select("page_id", host.alias("host"), path.alias("path"), line.alias("line"))
+    return [host.alias("host"), path.alias("path"), line.alias("line")]
+
+
+def _apply_rules(pages: DataFrame, rules: Sequence[UrlRule]) -> DataFrame:
+    parts = pages.select("page_id", *_url_parts())
     fitting = [
         F.when(
             F.concat(F.lit("."), "host").endswith(f".{rule.host}") & F.col("path").startswith(rule.path),

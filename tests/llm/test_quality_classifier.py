@@ -43,6 +43,7 @@ def test_held_out_labels_are_predicted_but_never_used(spark, data_dir):
     held_out = {doc_id for doc_id in labels if zlib.crc32(str(doc_id).encode()) % 5 == 0}
     scored = classify_quality(spark, sample).collect()
     assert {row.doc_id for row in scored if row.held_out} & labels.keys() == held_out
+    assert all(row.reasons for row in scored if not row.predicted)
     for label in (0, 1):
         of_label = [row for row in scored if row.held_out and labels.get(row.doc_id) == label]
         assert np.mean([row.predicted == label for row in of_label]) >= 0.9

@@ -4,6 +4,8 @@ import math
 import random
 from collections import Counter, defaultdict
 
+import pytest
+
 from cohortforge.llm import url_filter
 from cohortforge.llm.queries import URL_RULES
 from cohortforge.llm.url_filter import ALLOW, BLOCK, UrlRule, filter_urls
@@ -66,7 +68,8 @@ def test_ratios_are_those_of_plain_witten_bell_models(spark):
     assert_same_rows(ratios, [(gram, math.log(likelihood(BLOCK, gram) / likelihood(ALLOW, gram))) for gram in grams])
 
 
-def test_urls_on_unlisted_hosts_are_judged_like_their_kind(spark):
+@pytest.mark.parametrize("by_rules", [True, False], ids=["from rules", "from examples"])
+def test_urls_on_unlisted_hosts_are_judged_like_their_kind(spark, by_rules):
     rng = random.Random(2)
     words = {
         ALLOW: ["library", "research", "museum", "school", "garden"],
@@ -77,10 +80,14 @@ def test_urls_on_unlisted_hosts_are_judged_like_their_kind(spark):
         name = "-".join(rng.sample(words[verdict], 2))
         return f"https://{name}.{ending}/{rng.choice(words[verdict])}/{rng.randrange(999)}"
 
-    listed = [(None, url(verdict, ending)) for verdict, ending in [(ALLOW, "example"), (BLOCK, "invalid")] * 150]
+    listed = [(verdict, url(verdict, ending)) for verdict, ending in [(ALLOW, "example"), (BLOCK, "invalid")] * 150]
     truth = [ALLOW, BLOCK] * 50
     unlisted = [(number, url(verdict, "test")) for number, verdict in enumerate(truth)]
-    rules = [UrlRule(ALLOW, "example", ""), UrlRule(BLOCK, "invalid", "")]
-    judged = filter_urls(pages(spark, listed + unlisted), rules).where("rule IS NULL").collect()
+    if by_rules:
+        rules = [UrlRule(ALLOW, "example", ""), UrlRule(BLOCK, "invalid", "")]
+        result = filter_urls(pages(spark, [(None, address) for _, address in listed] + unlisted), rules)
+    else:
+        result = filter_urls(pages(spark, unlisted), [], spark.createDataFrame(listed, "verdict string, url string"))
+    judged = result.where("rule IS NULL").collect()
     assert_same_rows([(row.page_id, row.verdict) for row in judged], enumerate(truth))
     assert sum((row.block_probability - (row.verdict == BLOCK)) ** 2 for row in judged) / len(judged) < 0.02
