@@ -28,12 +28,15 @@ def test_held_out_accuracy(spark, warehouse, job, field):
 
 
 def test_a_rare_label_is_learned_beside_very_many_others(spark, warehouse):
-    site = "if(id < 10, 'tongue', 'lung')"
+    site = "if(id < 10, 'tongue', if(id % 2 = 0, 'lung', 'skin'))"
     notes = spark.range(60_010).selectExpr(
         "id || '1' AS note_id", f"'mass of ' || {site} AS note_text", f"{site} AS gold"
     )
-    learned = abstraction.learn_field(notes.drop("gold"), notes.drop("note_text"), warehouse, "primary_site")
-    assert dict(learned.groupBy("label").count().collect()) == {"tongue": 10, "lung": 60_000}
+    abstraction.learn_field(notes.drop("gold"), notes.drop("note_text"), warehouse, "primary_site")
+    rare_rules = warehouse.read("models.primary_site_rules").where("label = 'tongue'")
+    assert_same_rows(rare_rules.select("phrase"), [("tongue",), ("of tongue",), ("mass of tongue",)])
+    predicted = warehouse.read("staging.learned_primary_site").groupBy("label").count()
+    assert dict(predicted.collect()) == {"tongue": 10, "lung": 30_000, "skin": 30_000}
 
 
 def test_clusters_that_have_not_settled_are_refused(spark, monkeypatch):
