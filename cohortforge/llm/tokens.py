@@ -18,6 +18,7 @@ from cohortforge.llm.arrays import bounds_of, expand, text_bytes, text_slices
 BLOCK_BYTES = 4 * 1024 * 1024
 _MAX_REMEMBERED_BYTES = 48 * 1024 * 1024
 _BYTES_PER_CALL = 2048
+_AFTER_LETTERS = ".,\n"
 
 
 @dataclass(frozen=True)
@@ -34,7 +35,8 @@ class Vocabulary:
         settings = json.loads(definition)
         split = settings.get("pre_tokenizer") or {}
         by_words = split.get("type") == "ByteLevel" and split.get("use_regex", True) and not split["add_prefix_space"]
-        spans_words = any(" " in added["content"] or added["lstrip"] or added["rstrip"] for added in settings["added_tokens"])
+        added, cut_at = settings["added_tokens"], {" ", *_AFTER_LETTERS}
+        spans_words = any(cut_at & set(token["content"]) or token["lstrip"] or token["rstrip"] for token in added)
         if not by_words or spans_words or any(settings.get(step) for step in ("normalizer", "truncation", "padding")):
             raise ValueError("Only byte-level tokenizers that keep the text whole and split it by words are supported.")
         return cls(definition, end_id)
@@ -43,10 +45,13 @@ class Vocabulary:
 class Encoder:
     """Gives the tokenizer's own ids several times faster, by tokenizing each distinct word of a task only once.
 
-    No token reaches from a visible character over a following space, so texts can be cut there.
+    No token reaches from a visible character into a following space, or from a letter into a following mark, so
+    texts can be cut there.
     """
 
     def __init__(self, vocabulary: Vocabulary):
+        # Spark already runs a task per core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(vocabulary.definition)
         self._end_id = vocabulary.end_id
         sizes = {number: len(token) for token, number in self._tokenizer.get_vocab().items()}
@@ -86,17 +91,23 @@ class Encoder:
         calls = np.union1d(must_part, bounds[[stretch.start for stretch in text_slices(words, _BYTES_PER_CALL)]])
         raw, found = data.tobytes(), []
         for start, end in zip(calls.tolist(), calls[1:].tolist()):
-            found += self._tokenizer.encode(raw[start:end].decode(), add_special_tokens=False).ids
+            found += self._tokenizer.encode_batch_fast([raw[start:end].decode()], add_special_tokens=False)[0].ids
         ids = np.array(found, self.id_type)
         return pa.LargeListArray.from_arrays(np.searchsorted(bounds_of(self._token_bytes[ids]), bounds), ids)
 
 
 def _word_bounds(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """``bounds``, and the spaces that follow printable ASCII or U+00C0 to U+07FF, neither of which has white space."""
+    """``bounds``, the spaces after a visible character, and the ``_AFTER_LETTERS`` marks after an ASCII letter.
+
+    Only printable ASCII and U+00C0 to U+07FF, neither of which has white space, are taken for visible.
+    """
+    before, at = data[:-1], data[1:]
+    is_visible = (before > 0x20) & (before < 0x7F)
+    is_visible[1:] |= (before[:-1] >= 0xC3) & (before[:-1] <= 0xDF)
+    is_letter = (before | 0x20) - ord("a") < 26
+    is_mark = np.any([at == mark for mark in _AFTER_LETTERS.encode()], axis=0)
     is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[1:] = (data > 0x20) & (data < 0x7F)
-    is_cut[2:] |= (data[:-1] >= 0xC3) & (data[:-1] <= 0xDF)
-    is_cut &= np.append(data == 0x20, False)
+    is_cut[1:-1] = is_visible & (at == 0x20) | is_letter & is_mark
     is_cut[bounds] = True
     return np.flatnonzero(is_cut)
 
