@@ -55,13 +55,18 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, matching: Matching
     Texts are compared as UTF-8 in lower case, with each run of ASCII punctuation and white space as one space. Texts
     of any length are searched whole, and an item matches inside words however short it is. Null or empty texts and
     items match nothing, repeated documents get the same matches, and items with equal texts are all reported. An id
-    that is found several times is reported once, with its least distance.
+    that is found several times is reported once, with its least distance. Null ids stay null, other columns are
+    ignored, and no rows give no rows.
     """
     return _with_matches(docs.select("doc_id", "text"), benchmark, matching).select("row.doc_id", "matches")
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
-    """The rows of ``docs`` in which :func:`find_contamination` finds nothing."""
+    """The rows of ``docs`` in which :func:`find_contamination` finds nothing.
+
+    Null and empty texts stay, and repeated rows fare alike. All columns are handed on, whatever their names, and no
+    rows give no rows.
+    """
     return _with_matches(docs, benchmark, matching).where(F.size("matches") == 0).select("row.*")
 
 

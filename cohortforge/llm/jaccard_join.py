@@ -37,9 +37,10 @@ def near_duplicates(docs: DataFrame, n_words: int = 5, percent: int = 80, group_
     """Per row: ``doc_id``, ``n_shingles``, ``component_id`` and the ``component_size`` in rows.
 
     Two documents link if they share at least ``percent`` of the union of their shingles; a tie at the limit links.
-    ``component_id`` is the least id that links lead to, and null only if none of those rows has an id. A text
-    without words, or a null one, links with nothing. Links go by text alone, so a repeated id joins nothing.
-    ``group_size`` bounds a task's work and never changes the result.
+    ``component_id`` is the least id that links lead to, and null only if none of those rows has an id. A text without
+    words, or a null one, links with nothing. Links go by text alone, so a repeated id joins nothing. ``group_size``
+    bounds a task's work and never changes the result. Repeated rows are copies, texts of any length count whole,
+    other columns are ignored, and no rows give no rows.
     """
     classified = _classify(docs, n_words, percent, group_size)
     return classified.select("doc_id", "n_shingles", "component_id", "component_size")
@@ -48,7 +49,8 @@ def near_duplicates(docs: DataFrame, n_words: int = 5, percent: int = 80, group_
 def drop_near_duplicates(docs: DataFrame, n_words: int = 5, percent: int = 80) -> DataFrame:
     """Keep one row of each component of :func:`near_duplicates`, that with the least id.
 
-    Rows without an id come last, and a hash of the text breaks ties. Rows with the same id and text count as one.
+    Rows without an id come last, and a hash of the text breaks ties. Rows with the same id and text count as one. All
+    columns are handed on, whatever their names, and no rows give no rows.
     """
     leaders = _classify(docs, n_words, percent, GROUP_SIZE).where("leads")
     rows = docs.select(_row_key(), F.struct("*").alias("row")).dropDuplicates(["row_key"])

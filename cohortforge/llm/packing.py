@@ -31,8 +31,8 @@ def pack_documents(docs: DataFrame, vocabulary: Vocabulary, capacity: int = 1024
 
     A document is its ids and the end id, so a null or empty text is one token. Only documents longer than
     ``capacity`` are cut; their first piece is the short one. ``ids_crc32`` is taken over the piece's ids as
-    little-endian 32-bit numbers. Repeated rows are packed as often as they occur. Pieces of equal length are
-    placed in the order of their ids, null first.
+    little-endian 32-bit numbers. Repeated rows are packed as often as they occur. Pieces of equal length are placed
+    in the order of their ids, null first. Other columns are ignored, and no rows give no pieces.
     """
     texts = docs.select(F.col("doc_id").cast("bigint"), F.make_valid_utf8("text").alias("text"))
     pieces = texts.mapInArrow(partial(_describe_pieces, vocabulary, capacity), _PIECE)

@@ -48,7 +48,8 @@ def find_personal_data(docs: DataFrame, seeds: DataFrame | None = None, trust: B
     generated keys, of the kind ``secret``, and the optional ``seeds``, a table of known ``value`` and ``kind``. What
     patterns discover is of the kind ``likely_<kind>``, wherever that string occurs; between equally likely kinds the
     last in the alphabet wins. A null or empty text has no spans. Copies and repeated rows get the same spans but are
-    one piece of evidence. Texts of any length are searched whole.
+    one piece of evidence. Texts of any length are searched whole. Null ids stay null, other columns are ignored, and
+    no rows give no rows.
     """
     found = _with_spans(docs.select("doc_id", "text"), seeds, trust)
     return found.select("row.doc_id", F.transform("spans", lambda span: span.dropFields("covered")).alias("spans"))
@@ -60,7 +61,8 @@ def redact_personal_data(
     """``docs`` with every span of :func:`find_personal_data` replaced by its kind, as in ``[EMAIL]``.
 
     Overlapping spans become the placeholder of the first. A ``length_column`` gets the new text's length in
-    characters. Rows without spans, those with a null text too, stay exactly as they are.
+    characters. Rows without spans, those with a null text too, stay exactly as they are. All columns are handed on,
+    whatever their names, and no rows give no rows.
     """
     has_spans, redacted = F.size("spans") > 0, F.col("redacted")
     rows = _with_spans(docs, seeds, trust)

@@ -60,5 +60,9 @@ def train_classifier(features: DataFrame, labels: DataFrame, max_rows: int = MAX
 
 
 def score_documents(features: DataFrame, model: RuleEnsemble) -> DataFrame:
-    """Per row: ``doc_id``, the ``score`` from 0 to 1, and the ``reasons`` against it. Equal texts score alike."""
+    """Per row: ``doc_id``, the ``score`` from 0 to 1, and the ``reasons`` against it. Equal texts score alike.
+
+    A null or empty text scores as one without words, and a very long one by the ratios of its whole text. Null ids
+    stay null, other columns are ignored, and no rows give no rows.
+    """
     return features.select("doc_id", model.probability().alias("score"), model.reasons().alias("reasons"))

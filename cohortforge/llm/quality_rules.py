@@ -63,7 +63,8 @@ def build_ledger(docs: DataFrame) -> DataFrame:
     """One row to store per input row, repeats included: ``doc_id``, the text's measures and ``failure_bits``.
 
     A null or empty text measures zero throughout and fails only ``too_few_words``. A measure exactly at a rule's
-    limit passes. Texts of any length are measured whole.
+    limit passes. Texts of any length are measured whole. Null ids stay null, other columns are ignored, and no rows
+    give no rows.
     """
     return _with_failures(docs.select("doc_id", measures(whole_text())))
 
@@ -78,7 +79,11 @@ def apply_policy(ledger: DataFrame, policy: Policy = CURRENT_POLICY) -> DataFram
 
 
 def keep_passing(docs: DataFrame, policy: Policy = CURRENT_POLICY) -> DataFrame:
-    """The rows of ``docs`` that ``policy`` keeps. Each row's ledger entry is made beside it, so nothing is shuffled."""
+    """The rows of ``docs`` that ``policy`` keeps. Each row's ledger entry is made beside it, so nothing is shuffled.
+
+    Null and empty texts have too few words, and repeated rows fare alike. All columns are handed on, whatever their
+    names, and no rows give no rows.
+    """
     entries = _with_failures(docs.select(F.struct("*").alias("row"), measures(whole_text())))
     return entries.where(policy.keeps(F.col("failure_bits"))).select("row.*")
 

@@ -41,7 +41,8 @@ def assign_shards(
 
     The slot follows from id and text together, so copies of a text and rows without an id spread out. Repeated rows
     share a slot and get consecutive positions. A null text has the size and checksum of an empty one. No slot is
-    split, so a text longer than a shard's share makes that shard larger.
+    split, so a text longer than a shard's share makes that shard larger. Other columns are ignored, and no rows give
+    no rows but a map.
     """
     latest = read_slot_map(maps) if maps.exists() else SlotMap(0, 0, (-1,) * n_slots)
     n_slots = len(latest.shards)

@@ -43,7 +43,8 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 200, max_anchor_bytes: int
     A byte goes if it lies in ``min_bytes`` of UTF-8 that also start anywhere else, in the same text or another. All
     occurrences go, so there is no tie to break; a repeated row is another occurrence. Null, empty and short texts
     lose nothing. A range may end inside a character, which is why ``kept`` is binary. ``max_anchor_bytes`` bounds
-    what one task sorts at a time and never changes the result.
+    what one task sorts at a time and never changes the result. Texts of any length are covered whole. Null ids stay
+    null, other columns are ignored, and no rows give no rows.
     """
     texts = docs.select(F.col("doc_id").cast("bigint"), whole_text().cast("binary").alias("bytes"))
     texts = texts.withColumn("text_key", content_key(F.col("bytes")))

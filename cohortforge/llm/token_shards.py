@@ -48,8 +48,9 @@ def write_token_shards(
 ) -> DataFrame:
     """Write shards of about ``shard_tokens`` into a new ``folder`` that all executors reach, and return the manifest.
 
-    Every row is written, repeats included, and no token is lost: a null or empty text is the end id alone, and a
-    text longer than ``capacity`` becomes several segments. Segments of equal length keep their input order.
+    Every row is written, repeats included, and no token is lost: a null or empty text is the end id alone, and a text
+    longer than ``capacity`` becomes several segments. Segments of equal length keep their input order. A null id is
+    recorded as absent, other columns are ignored, and no rows give no shards.
     """
     spark = docs.sparkSession
     write = partial(_write_shards, hadoop.qualified_uri(spark, folder), vocabulary, capacity, shard_tokens)

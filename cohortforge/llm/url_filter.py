@@ -52,9 +52,10 @@ def filter_urls(
 
     The longest fitting rule decides; of equally long ones, the first. Otherwise a URL is blocked if its probability
     is above ``block_above``. A model looks back at most ``order`` characters, and only as far as it has seen that
-    context ``min_context_count`` times. Without enough examples of both verdicts the probability is null and the
-    URL is allowed. A URL that is null or lacks ``://`` has an empty host and path and fits no rule. Repeated URLs
-    are one example and get one verdict. URLs of any length are scored whole; other columns are ignored.
+    context ``min_context_count`` times. Without enough examples of both verdicts the probability is null and the URL
+    is allowed. A URL that is null or lacks ``://`` has an empty host and path and fits no rule. Repeated URLs are one
+    example and get one verdict. URLs of any length are scored whole; other columns are ignored. Null ids stay null,
+    and no rows give no rows.
 
     The models know only what their examples show: if rules block a part of a host and allow none, the whole host
     looks blocked. Further ``examples``, as ``url`` and ``verdict``, correct that. A URL with both verdicts counts as
