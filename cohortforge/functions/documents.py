@@ -79,7 +79,7 @@ def text_fields(object_text: Column, scalars: Sequence[str], lists: Sequence[str
         values = let(F.from_json(_tagged(object_text, tag), schema), as_lists)
         return let(F.transform(values, untag_all), as_struct)
 
-    would_change = object_text.rlike(r"[0-9][.eE]|-0|\\u[dD]|[\x{10000}-\x{10FFFF}]")
+    would_change = object_text.rlike(r"[:,\[]\s*+(?:-0|-?[0-9]++[.eE])|\\u[dD]|[\x{10000}-\x{10FFFF}]")
     return F.when(would_change, let(F.md5(object_text), read_tagged)).otherwise(F.from_json(object_text, schema))
 
 

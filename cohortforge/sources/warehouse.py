@@ -17,6 +17,7 @@ import re
 import uuid
 from collections.abc import Callable, Mapping, Sequence
 from functools import partial
+from itertools import takewhile
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -121,13 +122,16 @@ class Table:
         return self.read()
 
     def compact(self, combine: Callable[[DataFrame], DataFrame], fan_in: int = FAN_IN) -> None:
-        """While the last ``fan_in`` parts are of one tier, put what ``combine`` makes of their rows in their place.
+        """Once ``fan_in`` parts of one tier have gathered, put what ``combine`` makes of their rows in their place.
 
         Both the number of parts and how often a row is rewritten then grow only with the logarithm of the number
         of appends. Like a replacement, this needs the table alone.
         """
-        while len(last := self.parts()[-fan_in:]) == fan_in and {part.tier for part in last} == {last[-1].tier or 0}:
-            self._write(combine(self.read(last)), _COMPACT, f"{last[-1].tier + 1}.{last[0].number}")
+        while (parts := self.parts()) and (tier := parts[-1].tier) is not None:
+            newest_first = list(takewhile(lambda part: part.tier == tier, reversed(parts)))
+            if len(newest_first) < fan_in:
+                break
+            self._write(combine(self.read(newest_first)), _COMPACT, f"{tier + 1}.{newest_first[-1].number}")
 
     def _write(self, rows: DataFrame, kind: str, label: str | None) -> None:
         if label is None or not self.has(label):

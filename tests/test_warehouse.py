@@ -11,6 +11,7 @@ from cohortforge.operators.joins import with_keys_of
 from cohortforge.operators.upsert import KeyedTable
 from cohortforge.plans.labs.staging import insert_results
 from cohortforge.session import changed_settings, checkpoint
+from cohortforge.sources.warehouse import HISTORY
 from tests.support import assert_same_rows
 
 
@@ -82,6 +83,14 @@ def test_upserts_behave_like_a_dict_across_compactions(spark, warehouse):
     assert_same_rows(keyed.rows_for(wanted), [(key, expected[key]) for key in ("a", "")])
 
 
+def test_a_compaction_that_a_stop_left_out_is_made_up_for(spark, warehouse):
+    table = warehouse.table("staging.t")
+    for number, label in enumerate([HISTORY, "a", "b", "c"]):
+        table.append(spark.range(number, number + 1), label)
+    table.compact(lambda rows: rows, fan_in=2)
+    assert [ids(table.read([part])) for part in table.parts()] == [[0], [1, 2, 3]]
+
+
 def test_a_lookup_stays_small_after_many_batches_even_with_an_old_id(spark, warehouse):
     def results(*numbers):
         return spark.range(*numbers, numPartitions=1).select(F.format_string("R%07d", "id").alias("result_id"))
