@@ -73,7 +73,9 @@ def scan_files(spark: SparkSession, folder: str, *, stream: bool = False) -> Dat
 
 def overlooked_files(spark: SparkSession, folder: str) -> DataFrame:
     """``file_path``, ``arrived_at`` and ``size_bytes`` of the empty and hidden files, which no Spark reader lists."""
-    listed = hadoop.overlooked_files(spark, folder)
+    entries = spark.createDataFrame(pa.table({"file_path": pa.array(hadoop.paths_below(spark, folder), pa.string())}))
+    unseen = entries.join(scan_files(spark, folder), "file_path", "left_anti").collect()
+    listed = [(path, *status) for (path,) in unseen if (status := hadoop.file_status(spark, f"{folder}/{path}"))]
     paths, times, sizes = zip(*listed) if listed else ((), (), ())
     columns = [pa.array(paths, pa.string()), pa.array(times, pa.timestamp("ms")), pa.array(sizes, pa.int64())]
     return spark.createDataFrame(pa.table(columns, ["file_path", "arrived_at", "size_bytes"]), LISTING)

@@ -42,33 +42,24 @@ def literal_path(uri: str) -> str:
 
 
 def matching_names(spark: SparkSession, pattern: str) -> list[str]:
-    """The sorted names, free of commas, of the entries of one folder that match a glob ``pattern``."""
-    file_system, location = _locate(spark, pattern)
-    paths = _java(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(file_system.globStatus(location))
-    if not paths:
-        return []
-    # Fetched as one text, since each entry would otherwise take a call into the JVM.
-    listing = _java(spark, "org.apache.commons.lang3.ArrayUtils").toString(paths)
-    return sorted(listing[1:-1].replace(f"{paths[0].getParent()}/", "").split(","))
+    """The sorted names of the entries of one folder that match a glob ``pattern``."""
+    return sorted(_matches(spark, pattern, depth=1))
 
 
-def overlooked_files(spark: SparkSession, folder: str) -> list[tuple[str, int, int]]:
-    """The files below ``folder`` that Spark's readers pass over: path from there, time in milliseconds, and size.
+def paths_below(spark: SparkSession, folder: str) -> list[str]:
+    """The paths, from ``folder`` on, of all files and folders in and below it."""
+    root, paths, depth = literal_path(qualified_uri(spark, folder)), [], 1
+    while level := _matches(spark, root + "/*" * depth, depth):
+        paths += level
+        depth += 1
+    return paths
 
-    They are empty, or their name or that of a folder above them marks them as hidden.
-    """
-    file_system, root = _locate(spark, folder)
-    found, folders = [], [(root, "", False)]
-    while folders:
-        location, prefix, in_hidden = folders.pop()
-        for entry in file_system.listStatus(location):
-            name = entry.getPath().getName()
-            is_hidden = in_hidden or name.startswith(".") or (name.startswith("_") and "=" not in name)
-            if entry.isDirectory():
-                folders.append((entry.getPath(), f"{prefix}{name}/", is_hidden))
-            elif is_hidden or not entry.getLen():
-                found.append((prefix + name, entry.getModificationTime(), entry.getLen()))
-    return found
+
+def file_status(spark: SparkSession, path: str) -> tuple[int, int] | None:
+    """When a file was last changed, in milliseconds, and its size; None for a folder."""
+    file_system, location = _locate(spark, path)
+    status = file_system.getFileStatus(location)
+    return None if status.isDirectory() else (status.getModificationTime(), status.getLen())
 
 
 def publish(spark: SparkSession, draft: str, destination: str) -> None:
@@ -92,6 +83,18 @@ def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
         file_system.delete(location, True)
 
 
+def _matches(spark: SparkSession, pattern: str, depth: int) -> list[str]:
+    """The last ``depth`` segments, which alone may hold wildcards, of the paths that match ``pattern``."""
+    file_system, location = _locate(spark, pattern)
+    paths = _java(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(file_system.globStatus(location))
+    if not paths:
+        return []
+    # Fetched as one text, since each entry would otherwise take a call into the JVM.
+    listing = _java(spark, "org.apache.commons.lang3.ArrayUtils").toString(paths)
+    folder = paths[0].toString().rsplit("/", depth)[0]
+    return f",{listing[1:-1]}".split(f",{folder}/")[1:]
+
+
 def _java(spark: SparkSession, class_name: str) -> JavaClass:
     return getattr(spark._jvm, class_name)
 

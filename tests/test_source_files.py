@@ -103,9 +103,9 @@ def test_a_json_file_too_large_for_a_variant_lands_every_element(spark, data_dir
 @in_both_forms
 def test_empty_and_hidden_files_are_checked_and_loaded(spark, data_dir, warehouse, store):
     malformed = ["lab_results_2026015_k1.csv", "lab_results_20260105_K1.csv", "lab_results_20260105_k1.txt"]
-    bad_names = [*malformed, "results_20260105_k1.csv", "_bad.csv", ".bad.csv"]
+    bad_names = [*malformed, "results_20260105_k1.csv", "_bad.csv", ".b,a d%41.csv"]
     with_records = [*bad_names, "lab_results_20260105_k1.csv", "_old/lab_results_20260105_k2.csv"]
-    files = [file(f"lab_results/{name}", f"header\n{name},K1,PSA,1,") for name in with_records]
+    files = [file(f"lab_results/{name}", f'header\n"{name}",K1,PSA,1,') for name in with_records]
     store(data_dir, "lab_files", [*files, file("lab_results/empty.csv", "")])
     rejected = [(f"lab_results/{name}",) for name in (*bad_names, "empty.csv")]
 
