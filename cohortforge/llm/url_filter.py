@@ -95,7 +95,9 @@ def log_ratios(grams: DataFrame, counts: DataFrame, order: int, min_context_coun
         *(F.sum(kind).alias(f"{kind}_total") for kind in VERDICTS),
         *(F.count_if(F.col(kind) > 0).alias(f"{kind}_variety") for kind in VERDICTS),
     )
-    seen = join_lookup(grams.select("gram", _transitions(order)), contexts, ["context"], "inner")
+    # The planner would take these rows for as few as the URLs that they come from, and might broadcast them.
+    wanted = grams.select("gram", _transitions(order)).hint("merge")
+    seen = join_lookup(wanted, contexts, ["context"], "inner")
     level = F.struct(F.length("context"), *VERDICTS, *contexts.drop("context").columns)
     levels = seen.join(counts, ["context", "symbol"], "left").groupBy("gram").agg(F.collect_list(level).alias("levels"))
 
