@@ -14,7 +14,7 @@ No step is approximate: anchors only decide where suffixes are sorted, and the b
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from functools import partial
+from functools import partial, reduce
 from itertools import groupby
 from operator import itemgetter
 
@@ -82,6 +82,7 @@ def _shared_segments(texts: DataFrame, min_bytes: int, store: Store) -> DataFram
 
 def _split_hot_anchors(segments: DataFrame, min_bytes: int, max_anchor_bytes: int, store: Store) -> DataFrame:
     """Equal windows lie under the same anchor, so they are given a longer one together and still meet."""
+    settled = []
     for anchor_bytes in _anchor_lengths(min_bytes)[1:]:
         sizes = segments.select("anchor", "segment_key", F.length("bytes").alias("size")).distinct()
         totals = sizes.groupBy("anchor").agg(F.sum("size").alias("size"))
@@ -89,9 +90,9 @@ def _split_hot_anchors(segments: DataFrame, min_bytes: int, max_anchor_bytes: in
         if hot.isEmpty():
             break
         cut_anew = partial(_cut_by_anchors, min_bytes, anchor_bytes)
-        finer = store(segments.join(hot, "anchor", "left_semi").mapInArrow(cut_anew, _SEGMENT))
-        segments = segments.join(hot, "anchor", "left_anti").unionByName(finer)
-    return segments
+        settled.append(segments.join(hot, "anchor", "left_anti"))
+        segments = store(segments.join(hot, "anchor", "left_semi").mapInArrow(cut_anew, _SEGMENT))
+    return reduce(DataFrame.unionByName, settled, segments)
 
 
 def _list_runs(min_bytes: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
