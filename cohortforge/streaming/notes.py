@@ -64,22 +64,23 @@ def stage_count_updates(extractions: DataFrame, warehouse: Warehouse) -> Stream:
     def tally(rows: DataFrame, change: int) -> DataFrame:
         return rows.select("ajcc_stage", F.lit(change).alias("patients"))
 
-    def restage(latest: DataFrame, label: str) -> None:
-        before = patients.rows_for(latest) if patients.table.exists() else latest.limit(0)
-        with cached(before):
-            after = current_patients(latest.unionByName(before))
-            moves = tally(after, 1).union(tally(before, -1))
-            if counts.exists():
-                moves = moves.union(counts.read())
-            # The patients move on only once the counts that depend on their old stages are stored.
-            counts.replace(
-                moves.groupBy("ajcc_stage").agg(F.sum("patients").alias("patients")).where("patients > 0"), label
-            )
-            patients.upsert(after, label)
+    def restage(before: DataFrame, after: DataFrame, label: str) -> None:
+        moves = tally(after, 1).union(tally(before, -1))
+        if counts.exists():
+            moves = moves.union(counts.read())
+        totals = moves.groupBy("ajcc_stage").agg(F.sum("patients").alias("patients"))
+        # The patients move on only once the counts that depend on their old stages are stored.
+        counts.replace(totals.where("patients > 0"), label)
+        patients.upsert(after, label)
 
     def take(batch: DataFrame, label: str) -> None:
-        if not patients.table.has(label):
-            with cached(current_patients(batch)) as latest:
-                restage(latest, label)
+        if patients.table.has(label):
+            return
+        with cached(current_patients(batch)) as latest:
+            if not patients.table.exists():
+                restage(latest.limit(0), latest, label)
+                return
+            with cached(patients.rows_for(latest)) as before:
+                restage(before, current_patients(latest.unionByName(before)), label)
 
     return Stream("stage_counts", extractions.select("patient_id", *PRECEDENCE), take, warehouse)
