@@ -14,6 +14,9 @@ _COUNTED = {
     "n_digits": r"[0-9]",
     "n_sentence_marks": r"[.!?。！？]",
 }
+# Most of a text, and nothing that ``_COUNTED`` looks for. Dropping it once spares each count a pass over it.
+_UNCOUNTED = r"[a-z ]++"
+_PLACE_BITS = 31
 
 
 def measures(text: Column) -> Column:
@@ -24,26 +27,34 @@ def measures(text: Column) -> Column:
     words in three-word phrases that the text has more than once; and the characters counted by ``_COUNTED``.
     """
 
-    def measure(words: Column, lines: Column) -> Column:
+    def measure(words: Column, lines: Column, remarkable: Column) -> Column:
         counts = {
             "n_words": F.size(words),
             "word_chars": F.length(F.concat_ws("", words)),
             "n_distinct_words": F.size(F.array_distinct(words)),
-            "n_letterless_words": F.regexp_count(text, F.lit(r"(?<!\S)[^\s\p{L}]++(?!\S)")),
+            "n_letterless_words": F.size(F.filter(words, _lacks_letters)),
             "n_repeat_words": _words_in_repeated_phrases(words),
             "n_lines": F.size(lines),
             "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
-            **{name: F.regexp_count(text, F.lit(pattern)) for name, pattern in _COUNTED.items()},
+            **{name: F.regexp_count(remarkable, F.lit(pattern)) for name, pattern in _COUNTED.items()},
         }
         return F.struct(*(count.cast("bigint").alias(name) for name, count in counts.items()))
 
-    words = F.regexp_extract_all(text, F.lit(r"\S+"), 0)
-    lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"\S"))
-    return F.inline(F.zip_with(F.array(words), F.array(lines), measure))
+    parts = F.struct(
+        F.regexp_extract_all(text, F.lit(r"\S+"), 0).alias("words"),
+        F.filter(F.split(text, "\n"), lambda line: line.rlike(r"\S")).alias("lines"),
+        F.regexp_replace(text, _UNCOUNTED, "").alias("remarkable"),
+    )
+    return F.inline(F.transform(F.array(parts), lambda of: measure(of["words"], of["lines"], of["remarkable"])))
+
+
+def _lacks_letters(word: Column) -> Column:
+    """A word that sorts among the small ASCII letters begins with one, which settles most words without a search."""
+    return ~word.between("a", "z") & ~word.rlike(r"\p{L}")
 
 
 def _words_in_repeated_phrases(words: Column) -> Column:
-    """Sorting the phrases, each followed by its position, brings equal ones together in ``n log n`` steps."""
+    """Sorting the phrases that may repeat, each followed by its position, brings equal ones together."""
 
     def repeated(entries: Column, phrases: Column) -> Column:
         return F.filter(entries, lambda _, at: phrases[at].isin(F.get(phrases, at - 1), F.get(phrases, at + 1)))
@@ -54,6 +65,25 @@ def _words_in_repeated_phrases(words: Column) -> Column:
         starts = F.transform(found, lambda entry: F.substring_index(entry, " ", -1).cast("int"))
         return F.size(F.array_distinct(F.flatten(F.transform(starts, lambda at: F.array(at, at + 1, at + 2)))))
 
-    heads = F.slice(words, 1, F.greatest(F.size(words) - 2, F.lit(0)))
-    entries = F.transform(heads, lambda head, at: F.concat_ws(" ", head, words[at + 1], words[at + 2], at))
+    entries = F.transform(_may_repeat(words), lambda at: F.concat_ws(" ", words[at], words[at + 1], words[at + 2], at))
     return let(F.sort_array(entries), covered)
+
+
+def _may_repeat(words: Column) -> Column:
+    """The positions of the phrases whose hash another has too, which includes all that repeat.
+
+    Each phrase is one number, its hash above its position. Those sort far faster than the phrases themselves.
+    """
+
+    def if_alike(entry: Column, following: Column) -> Column:
+        return F.when(F.shiftright(entry.bitwiseXOR(following), _PLACE_BITS) == 0, F.array(entry, following))
+
+    def neighbors(ordered: Column) -> Column:
+        return F.array_compact(F.zip_with(ordered, F.slice(ordered, 2, F.size(ordered)), if_alike))
+
+    def numbered(head: Column, at: Column) -> Column:
+        return F.shiftleft(F.xxhash64(head, words[at + 1], words[at + 2]), _PLACE_BITS).bitwiseOR(at)
+
+    heads = F.slice(words, 1, F.greatest(F.size(words) - 2, F.lit(0)))
+    alike = F.array_distinct(F.flatten(let(F.sort_array(F.transform(heads, numbered)), neighbors)))
+    return F.transform(alike, lambda entry: entry.bitwiseAND(2**_PLACE_BITS - 1).cast("int"))

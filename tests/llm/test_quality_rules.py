@@ -70,5 +70,5 @@ def test_the_filter_hands_on_passing_rows_unchanged(spark):
 
 def test_the_filter_measures_once_and_without_a_shuffle(spark):
     plan = executed_plan(quality_rules.keep_passing(spark.read.parquet(f"{sample_dir('sf0.001')}/documents.parquet")))
-    assert plan.count("sort_array") == 1
+    assert (plan.count("xxhash64"), plan.count("sort_array")) == (1, 2)
     assert "Exchange" not in plan
