@@ -111,6 +111,11 @@ class Table:
         """Add ``rows``, unless ``label`` was written before."""
         self._write(rows, _APPEND, label)
 
+    def append_compacting(self, rows: DataFrame, label: str) -> None:
+        """Append as the table's only writer, and fold small parts together, so that a stream leaves few."""
+        self.append(rows, label)
+        self.compact(lambda parts: parts.hint("rebalance"))
+
     def replace(self, rows: DataFrame, label: str | None = None) -> DataFrame:
         """Make ``rows`` the whole table, unless ``label`` was written before, and read the table."""
         self._write(rows, _REPLACE, label)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from cohortforge.plans.ingest import arrivals, labs
 from cohortforge.plans.labs.staging import merge_intervals
 from cohortforge.schemas import LAB_CSV, SOURCE_TABLES
-from cohortforge.session import cached
+from cohortforge.session import cached, run_together
 from cohortforge.sources.files import append_outputs, file_reader
 from cohortforge.sources.warehouse import Warehouse
 from cohortforge.streaming.feeds import FileFeed
@@ -50,11 +50,18 @@ def merging(landed: DataFrame, warehouse: Warehouse) -> Stream:
 def file_name_checks(feed: FileFeed, warehouse: Warehouse) -> Stream:
     """Raise an alert for each arriving file with a bad name, even if it holds no records."""
     alerts = arrivals.name_alerts(labs.in_folders(feed.files(), labs.STREAM_FOLDER))
-    return Stream("file_name_checks", alerts, warehouse.table(FILE_ALERTS).append, warehouse, feed=feed)
+    return Stream("file_name_checks", alerts, warehouse.table(FILE_ALERTS).append_compacting, warehouse, feed=feed)
 
 
 def notice_checks(events: DataFrame, warehouse: Warehouse) -> Stream:
     """Check the name in every arrival notice; log each verdict and raise an alert for each rejection."""
-    checked = arrivals.with_name_check(arrivals.notices(events), "object_key")
-    outputs = {NOTICE_CHECKS: lambda batch: batch, NOTICE_ALERTS: lambda batch: batch.where("NOT accepted")}
-    return Stream("notice_checks", checked, partial(append_outputs, outputs, warehouse), warehouse)
+
+    def record(batch: DataFrame, label: str) -> None:
+        with cached(batch):
+            run_together(
+                warehouse.spark,
+                partial(warehouse.table(NOTICE_CHECKS).append_compacting, batch, label),
+                partial(warehouse.table(NOTICE_ALERTS).append_compacting, batch.where("NOT accepted"), label),
+            )
+
+    return Stream("notice_checks", arrivals.with_name_check(arrivals.notices(events), "object_key"), record, warehouse)

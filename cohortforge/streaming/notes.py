@@ -42,7 +42,7 @@ def extracting(feed: FileFeed, extractor: Extractor, warehouse: Warehouse) -> St
                 run_together(
                     warehouse.spark,
                     lambda: streamed_extractions(warehouse).merge(extracted, _latest_deliveries, label),
-                    lambda: warehouse.table(REJECTS).append(bad_records(batch), label),
+                    lambda: warehouse.table(REJECTS).append_compacting(bad_records(batch), label),
                 )
 
     return Stream("note_extraction", feed.csv_records(NOTE_CSV, required=["note_id"]), extract, warehouse, feed=feed)

@@ -1,5 +1,6 @@
 """Streams that stay on, and how they treat rows that come late or twice."""
 
+import json
 from datetime import date, datetime
 from functools import partial
 
@@ -7,7 +8,10 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from cohortforge.plans.labs import staging
+from cohortforge.session import changed_settings
+from cohortforge.sources.files import BATCH_BYTES_SETTING
 from cohortforge.sources.inputs import read_table
+from cohortforge.sources.warehouse import FAN_IN
 from cohortforge.streaming import lab_feed, lab_monitors, queries
 from cohortforge.streaming.feeds import FileFeed
 from cohortforge.streaming.runner import Stream, run_side_by_side
@@ -85,3 +89,15 @@ def test_a_follow_up_counts_whichever_side_lands_first(spark, data_dir, warehous
     assert_same_rows(land(notes=[("N2", "K1", date(2025, 1, 31)), ("N3", "K1", date(2025, 2, 1))]), [])
     assert_same_rows(land(reports=[('{"patient_id": "K1", "collected_at": "2025-01-01"}',)]), [(1, "N2", 30)])
     assert_same_rows(land(notes=[("N9", "K1", date(2025, 1, 1)), ("N2", "K1", date(2025, 1, 9))]), [(2, "N9", 0)])
+
+
+def test_many_batches_of_alerts_leave_few_parts(spark, data_dir, warehouse):
+    keys = [f"lab_results/misnamed-{number}.csv" for number in range(FAN_IN + 1)]
+    for key in keys:
+        payload = json.dumps({"Records": [{"s3": {"object": {"key": key}}}]})
+        add_rows(data_dir, "arrival_events", [(key, NOON, payload)])
+    with changed_settings(spark, {BATCH_BYTES_SETTING: "1"}):
+        queries.stream_file_name_alerts(spark, data_dir, warehouse)
+    for table in map(warehouse.table, (lab_feed.NOTICE_CHECKS, lab_feed.NOTICE_ALERTS)):
+        assert len(table.parts()) == 2
+        assert_same_rows(table.read().select("object_key"), zip(keys))
