@@ -6,15 +6,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortforge.operators import decision_list
-from cohortforge.operators.joins import join_lookup
+from cohortforge.operators.joins import broadcast_if_small, join_lookup
 from cohortforge.operators.rows import where_present
 from cohortforge.plans.extraction.rules import Extractor, stated_tnm
 from cohortforge.plans.learning.labels import is_held_out
-from cohortforge.session import store_and_measure
+from cohortforge.session import changed_settings, store_and_measure
 from cohortforge.sources.warehouse import Warehouse
 
 MIN_EXAMPLES = 2
 
+# Cutting texts into phrases costs far more than their size suggests, so even few get every core.
+_SMALL_TASKS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "32k"}
+
 
 def learn_field(
     notes: DataFrame, labels: DataFrame, warehouse: Warehouse, field: str, min_examples: int = MIN_EXAMPLES
@@ -24,21 +27,17 @@ def learn_field(
     The model is the table ``models.<field>_rules``, and ``audit.<field>_model`` reports its accuracy on the
     held-out notes. The predictions have ``note_id``, ``held_out``, ``gold``, ``label`` and ``confidence``.
     A phrase becomes a rule if ``min_examples`` training notes have it, however many other notes there are.
+    Only the texts of the training notes are stored on the way.
     """
-    texts = where_present(notes, "note_id").groupBy("note_id").agg(F.max("note_text").alias("note_text"))
-    labelled = texts.join(labels, "note_id", "left").withColumn("held_out", is_held_out())
-    is_example = F.isnotnull("gold") & ~F.col("held_out")
-    labelled, examples = store_and_measure(labelled, F.count_if(is_example))
-    # Cutting texts into phrases costs far more than their size suggests, so even few get every core.
-    cores = warehouse.spark.sparkContext.defaultParallelism
-    if labelled.rdd.getNumPartitions() < cores:
-        labelled = labelled.repartition(cores, "note_id")
-
-    trained = decision_list.train(labelled.where(is_example), "note_text", "gold", min_examples)
-    rules = warehouse.replace(_model_table(field), trained)
-
-    predicted = decision_list.predict(labelled, "note_text", rules)
-    stored = warehouse.replace(f"staging.learned_{field}", predicted)
+    notes, text = where_present(notes, "note_id").select("note_id", "note_text"), F.max("note_text").alias("note_text")
+    lessons = broadcast_if_small(labels.where(F.isnotnull("gold") & ~is_held_out()))
+    with changed_settings(warehouse.spark, _SMALL_TASKS):
+        training = join_lookup(notes, lessons, ["note_id"], "inner").groupBy("note_id", "gold").agg(text)
+        training, examples = store_and_measure(training, F.count("*"))
+        rules = warehouse.replace(_model_table(field), decision_list.train(training, "note_text", "gold", min_examples))
+
+        texts = notes.groupBy("note_id").agg(text).join(labels, "note_id", "left").withColumn("held_out", is_held_out())
+        stored = warehouse.replace(f"staging.learned_{field}", decision_list.predict(texts, "note_text", rules))
     is_right = F.when(F.col("held_out"), (F.col("gold") == F.col("label")).cast("int"))
     quality = stored.agg(F.count(is_right).alias("held_out_notes"), F.avg(is_right).alias("held_out_accuracy"))
     warehouse.report(f"audit.{field}_model", {"training_notes": examples, **quality.first().asDict()})
