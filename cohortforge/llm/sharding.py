@@ -11,11 +11,13 @@ import bisect
 import json
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortforge.llm.corpus import materialize, whole_text
+from cohortforge.operators.sequences import number_rows
 from cohortforge.sources.warehouse import Table
 
 RECORD_OVERHEAD_BYTES = 8
@@ -40,13 +42,14 @@ def assign_shards(
     the first version. ``position`` runs from 0 without gaps in each shard.
 
     The slot follows from id and text together, so copies of a text and rows without an id spread out. Repeated rows
-    share a slot and get consecutive positions. A null text has the size and checksum of an empty one. No slot is
-    split, so a text longer than a shard's share makes that shard larger. Other columns are ignored, and no rows give
-    no rows but a map.
+    share a slot and get consecutive positions, from as many tasks as their number calls for. A null text has the size
+    and checksum of an empty one. No slot is split between shards, so a text longer than a shard's share makes that
+    shard larger. Other columns are ignored, and no rows give no rows but a map.
     """
     latest = read_slot_map(maps) if maps.exists() else SlotMap(0, 0, (-1,) * n_slots)
     n_slots = len(latest.shards)
-    records = materialize(docs.select("doc_id", *_record_columns(n_slots)))
+    records = docs.select("doc_id", *_record_columns(n_slots))
+    records = materialize(records.withColumn("tie_break", F.monotonically_increasing_id()))
     slot_rows, slot_bytes = [0] * n_slots, [0] * n_slots
     for slot, rows, size in records.groupBy("virtual_slot").agg(F.count("*"), F.sum("size")).collect():
         slot_rows[slot], slot_bytes[slot] = rows, size
@@ -55,18 +58,14 @@ def assign_shards(
     if current != latest:
         _store_slot_map(maps, current)
 
-    filled, first_positions = [0] * n_shards, []
+    shard_rows = [0] * n_shards
     for shard, rows in zip(current.shards, slot_rows):
-        first_positions.append(filled[shard])
-        filled[shard] += rows
-    in_slot = F.row_number().over(Window.partitionBy("virtual_slot").orderBy("doc_id", "size", "text_crc32")) - 1
-    return records.withColumns(
-        {
-            "shard": _of_slot(current.shards).cast("int"),
-            "position": _of_slot(first_positions) + in_slot,
-            "map_version": F.lit(current.version),
-        }
-    )
+        shard_rows[shard] += rows
+    placed = records.withColumn("shard", _of_slot(current.shards).cast("int"))
+    numbered = number_rows(placed, ["shard", "virtual_slot", "doc_id", "size", "text_crc32", "tie_break"], "number")
+    position = F.col("number") - F.get(_constant(list(accumulate(shard_rows, initial=1))), "shard")
+    positioned = numbered.rows.withColumns({"position": position, "map_version": F.lit(current.version)})
+    return positioned.drop("tie_break", "number")
 
 
 def write_shards(docs: DataFrame, slot_map: SlotMap, folder: str) -> None:

@@ -4,8 +4,11 @@ import random
 import zlib
 from collections import Counter
 
+from pyspark.sql import functions as F
+
 from cohortforge.llm.queries import shard_documents
 from cohortforge.llm.sharding import SlotMap, assign_shards, read_slot_map, rebalance, write_shards
+from cohortforge.session import changed_settings
 from tests.llm.corpora import ODD_DOCUMENTS, assert_filtered_to, documents
 from tests.support import assert_same_rows, sample_dir, table_rows
 
@@ -67,3 +70,13 @@ def test_odd_rows_are_placed_and_written_whole(spark, warehouse, tmp_path):
     written = spark.read.parquet(str(tmp_path / "shards"))
     assert_filtered_to(written.select("record.*"), ODD_DOCUMENTS)
     assert_same_rows(written.select("record.doc_id", "shard"), placed.select("doc_id", "shard"))
+
+
+def test_a_row_that_makes_up_a_third_is_numbered_by_many_tasks(spark, warehouse):
+    docs = documents(spark, [(number, "a text") if number % 3 else (None, None) for number in range(6000)])
+    unmerged = {"spark.sql.shuffle.partitions": "40", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with changed_settings(spark, unmerged):
+        placed = assign_shards(docs, warehouse.table("corpus.maps"), 2, n_slots=512)
+        rows = placed.withColumn("task", F.spark_partition_id()).collect()
+    assert_gapless([(row.shard, row.position) for row in rows])
+    assert max(Counter(row.task for row in rows).values()) < len(rows) / 5
