@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from cohortforge.operators.rows import where_present
 from cohortforge.plans.labs import staging
@@ -39,13 +39,14 @@ def read_mart(spark: SparkSession, data_dir: str, coded: bool = True) -> DataFra
     return _built_or_derived(spark, data_dir, build.COHORT_MART, derive)
 
 
-def read_staged_labs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The lab results that the five-minute merges keep."""
+def read_staged_labs(spark: SparkSession, data_dir: str, only: Column | None = None) -> DataFrame:
+    """The lab results that the five-minute merges keep, or ``only`` those of some ids, tests or collection times."""
 
     def derive() -> DataFrame:
-        return staging.staged_labs(read_table(spark, data_dir, "raw_lab_results"))
+        return staging.staged_labs(read_table(spark, data_dir, "raw_lab_results"), only=only)
 
-    return _built_or_derived(spark, data_dir, staging.STAGED, derive)
+    staged = _built_or_derived(spark, data_dir, staging.STAGED, derive)
+    return staged if only is None else staged.where(only)
 
 
 def _built_or_derived(spark: SparkSession, data_dir: str, name: str, derive: Callable[[], DataFrame]) -> DataFrame:

@@ -71,7 +71,7 @@ def lab_counts_by_substring(spark: SparkSession, data_dir: str, fragment: str =
 
     Case is ignored, so ``psa`` also finds ``Free PSA``. Patients with the most labs come first.
     """
-    named = read_staged_labs(spark, data_dir).where(F.lower("test_name").contains(fragment.lower()))
+    named = read_staged_labs(spark, data_dir, only=F.lower("test_name").contains(fragment.lower()))
     return tuning.lab_counts(named, read_table(spark, data_dir, "note_extractions"))
 
 

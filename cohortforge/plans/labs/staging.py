@@ -6,7 +6,7 @@ from collections.abc import Callable
 from datetime import datetime
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortforge.functions.casts import strict_number
@@ -30,17 +30,23 @@ MERGE_MINUTES = 5
 _DELIVERY_ORDER = ("_loaded_at", "collected_at", "patient_id", "test_name", "test_value")
 
 
-def staged_labs(landed: DataFrame, *kept: str) -> DataFrame:
+def staged_labs(landed: DataFrame, *kept: str, only: Column | None = None) -> DataFrame:
     """What insert-only merges, one per five-minute interval of ``_loaded_at``, make of ``landed``.
 
     A merge skips the result ids that an earlier one inserted. So all rows of an id's first interval
     stay, repeats included, and so do all rows without an id. Any number of intervals is handled at once.
-    The columns ``kept`` of the landed rows follow those of the staging table.
+    The columns ``kept`` of the landed rows follow those of the staging table. ``only`` filters the result by a
+    condition on the landed columns; ids without such a row are then not aggregated.
     """
     rows = landed.withColumn("merged_at", clock_interval_end(F.col("_loaded_at"), MERGE_MINUTES))
+    deliveries = rows.select("result_id", "merged_at")
+    if only is not None:
+        rows = rows.where(only)
+        wanted = broadcast_if_small(rows.select("result_id").distinct())
+        deliveries = join_lookup(deliveries, wanted, ["result_id"], "left_semi")
     # Few ids are sent again later, so the lookup is far smaller than the table.
     sent_again = (
-        rows.groupBy("result_id")
+        deliveries.groupBy("result_id")
         .agg(F.min("merged_at").alias("first_merge"), F.max("merged_at").alias("last_merge"))
         .where("first_merge < last_merge")
         .drop("last_merge")

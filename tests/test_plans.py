@@ -1,6 +1,7 @@
 """The properties of physical plans that matter on a large cluster."""
 
 import re
+from datetime import datetime
 from pathlib import Path
 
 import pytest
@@ -11,7 +12,7 @@ from cohortforge.operators.joins import broadcast_if_small, join_lookup, with_ke
 from cohortforge.operators.layout import cluster_by, file_ranges
 from cohortforge.session import changed_settings, shuffle_partitions
 from cohortforge.sources.inputs import read_table
-from tests.support import assert_matches_sql, assert_same_rows, executed_plan, sample_dir
+from tests.support import add_rows, assert_matches_sql, assert_same_rows, executed_plan, recorded_plans, sample_dir
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 # Sizes at which a few thousand rows count as a skewed partition.
@@ -94,3 +95,14 @@ def test_a_lookup_skips_most_files_of_a_clustered_table(spark, warehouse):
 def test_lab_counts_come_largest_first(spark, odd_dir):
     counts = [row.lab_count for row in JOBS["lab_counts_by_substring"](spark, odd_dir).collect()]
     assert counts == sorted(counts, reverse=True)
+
+
+def test_lab_counts_look_only_at_matching_ids_but_at_all_their_deliveries(spark, data_dir):
+    deliveries = [("L1", "CEA", 1), ("L1", "PSA", 2), ("L2", "psa", 1), ("L2", "PSA", 2), (None, "Free PSA", 2)]
+    landed = [(result, "K1", test, "1", None, None, datetime(2026, 1, day)) for result, test, day in deliveries]
+    add_rows(data_dir, "raw_lab_results", landed)
+    add_rows(data_dir, "note_extractions", [{"patient_id": "K1"}])
+    with recorded_plans(spark) as plans:
+        assert_same_rows(JOBS["lab_counts_by_substring"](spark, data_dir), [("K1", 2)])
+    (first_merges,) = [plan for plan in plans if "partial_min(merged_at" in plan]
+    assert "LeftSemi" in first_merges
