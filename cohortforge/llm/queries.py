@@ -27,6 +27,8 @@ URL_RULES = (
     UrlRule(BLOCK, "example.com", "/de/"),
     UrlRule(ALLOW, "org", "/fr/"),
 )
+# Words in the names of advertising, gambling, drug, adult and piracy hosts.
+SUSPECT_WORDS = tuple("ads adserver bets betting casino jackpot pills poker porn viagra warez xxx".split())
 
 
 def report_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -131,9 +133,14 @@ def classify_quality(
     )
 
 
-def judge_page_urls(spark: SparkSession, data_dir: str, rules: Sequence[UrlRule] = URL_RULES) -> DataFrame:
-    """Allow or block every page by its URL: by the rules, or else by its likeness to the URLs that they decide."""
-    return filter_urls(read_corpus_table(spark, data_dir, "pages"), rules)
+def judge_page_urls(
+    spark: SparkSession,
+    data_dir: str,
+    rules: Sequence[UrlRule] = URL_RULES,
+    suspect_words: Sequence[str] = SUSPECT_WORDS,
+) -> DataFrame:
+    """Allow or block every page by its URL: by the rules, or else by its likeness to blocked and suspect URLs."""
+    return filter_urls(read_corpus_table(spark, data_dir, "pages"), rules, suspect_words=suspect_words)
 
 
 def pack_sequences(spark: SparkSession, data_dir: str, tokenizer: str | None = None, capacity: int = 1024) -> DataFrame:

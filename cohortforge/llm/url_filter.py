@@ -10,6 +10,8 @@ from __future__ import annotations
 
 import string
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 from typing import NamedTuple
 
 import numpy as np
@@ -39,6 +41,10 @@ class UrlRule(NamedTuple):
     def name(self) -> str:
         return self.host + self.path
 
+    def covers(self, host: Column) -> Column:
+        """Whether ``host`` is the rule's or a subdomain of it."""
+        return F.concat(F.lit("."), host).endswith(f".{self.host}")
+
 
 def filter_urls(
     pages: DataFrame,
@@ -47,6 +53,7 @@ def filter_urls(
     order: int = 4,
     min_context_count: int = 3,
     block_above: float = 0.5,
+    suspect_words: Sequence[str] = (),
 ) -> DataFrame:
     """Judge every row: ``page_id``, ``host``, ``path``, ``rule``, ``verdict``, ``log_ratio``, ``block_probability``.
 
@@ -57,12 +64,13 @@ def filter_urls(
     example and get one verdict. URLs of any length are scored whole; other columns are ignored. Null ids stay null,
     and no rows give no rows.
 
-    The models know only what their examples show: if rules block a part of a host and allow none, the whole host
-    looks blocked. Further ``examples``, as ``url`` and ``verdict``, correct that. A URL with both verdicts counts as
-    a blocked example.
+    Some URLs that no rule fits are examples too, though their verdict is still the models'. One is a blocked example
+    if its host has one of the lower-case ``suspect_words`` as a whole word. Otherwise it is an allowed one if a rule
+    blocks only other paths of its host, whose very name would else look blocked. Further ``examples`` may be given as
+    ``url`` and ``verdict``. A URL with both verdicts counts as a blocked example.
     """
     urls = materialize(_apply_rules(pages, rules))
-    lines = urls.select("line", "verdict")
+    lines = urls.select("line", F.coalesce("verdict", _presumed_verdict(rules, suspect_words)).alias("verdict"))
     if examples is not None:
         lines = lines.union(examples.where(F.col("verdict").isin(*VERDICTS)).select(_url_parts()[-1], "verdict"))
     lines = lines.groupBy("line").agg(F.max("verdict").alias("verdict"), content_key(F.col("line")).alias("line_key"))
@@ -125,7 +133,7 @@ def _apply_rules(pages: DataFrame, rules: Sequence[UrlRule]) -> DataFrame:
     parts = pages.select("page_id", *_url_parts())
     fitting = [
         F.when(
-            F.concat(F.lit("."), "host").endswith(f".{rule.host}") & F.col("path").startswith(rule.path),
+            rule.covers(F.col("host")) & F.col("path").startswith(rule.path),
             F.struct(F.lit(rule.name).alias("rule"), F.lit(rule.verdict).alias("verdict")),
         )
         for rule in sorted(rules, key=lambda rule: -len(rule.name))
@@ -134,6 +142,14 @@ def _apply_rules(pages: DataFrame, rules: Sequence[UrlRule]) -> DataFrame:
     return parts.withColumns({"line_key": content_key(F.col("line")), "rule": best["rule"], "verdict": best["verdict"]})
 
 
+def _presumed_verdict(rules: Sequence[UrlRule], suspect_words: Sequence[str]) -> Column:
+    """What the column ``host`` suggests for a URL that no rule fits, or null."""
+    is_suspect = F.arrays_overlap(F.split("host", "[^a-z]+"), F.lit(list(suspect_words)).cast("array<string>"))
+    narrow = [rule for rule in rules if rule.verdict == BLOCK and rule.path not in ("", "/")]
+    is_partly_blocked = reduce(or_, (rule.covers(F.col("host")) for rule in narrow), F.lit(False))
+    return F.when(is_suspect, BLOCK).when(is_partly_blocked, ALLOW)
+
+
 def _grams(line: Column, order: int) -> Column:
     """Every character of ``line``, and its end, each with the ``order`` characters before it."""
     padded = F.concat(F.lit(_START * (order + 1)), line, F.lit(_END))

@@ -91,3 +91,24 @@ def test_urls_on_unlisted_hosts_are_judged_like_their_kind(spark, by_rules):
     judged = result.where("rule IS NULL").collect()
     assert_same_rows([(row.page_id, row.verdict) for row in judged], enumerate(truth))
     assert sum((row.block_probability - (row.verdict == BLOCK)) ** 2 for row in judged) / len(judged) < 0.02
+
+
+def test_blocking_one_path_teaches_against_the_path_and_not_against_its_host(spark):
+    rules = [UrlRule(BLOCK, "marketplace.example", "/casino-jackpot/"), UrlRule(ALLOW, "library.invalid", "/")]
+    sections = {
+        "marketplace.example/casino-jackpot": BLOCK,
+        "marketplace.example/garden": ALLOW,
+        "library.invalid/books": ALLOW,
+        "x.test/casino-jackpot": BLOCK,
+    }
+    urls = [(f"https://{section}/{page}", verdict) for section, verdict in sections.items() for page in range(60)]
+    result = filter_urls(pages(spark, enumerate(url for url, _ in urls)), rules)
+    assert_same_rows(result.select("page_id", "verdict"), enumerate(verdict for _, verdict in urls))
+
+
+def test_suspect_words_teach_against_spellings_that_are_not_listed(spark):
+    hosts = {"poker-jackpot.test": BLOCK, "pokerjackpot.test": BLOCK, "library.invalid": ALLOW, "library.x": ALLOW}
+    urls = [(f"https://{host}/{page}", verdict) for host, verdict in hosts.items() for page in range(60)]
+    listed = pages(spark, enumerate(url for url, _ in urls))
+    result = filter_urls(listed, [UrlRule(ALLOW, "invalid", "/")], suspect_words=["poker"])
+    assert_same_rows(result.select("page_id", "verdict"), enumerate(verdict for _, verdict in urls))
