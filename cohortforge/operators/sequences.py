@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from itertools import accumulate
 from typing import NamedTuple
 
@@ -40,7 +40,7 @@ def with_previous(
 
     strictly = [*order_by, "_copy"]
     numbered = checkpoint(rows.where(is_hot).withColumn("_copy", F.monotonically_increasing_id()))
-    ranges = _sorted_ranges(numbered, [*keys, *strictly])
+    ranges = _sorted_ranges(numbered, [*keys, *strictly], checkpoint)
     inside = _with_neighbors(ranges, value, Window.partitionBy(*keys, "_range").orderBy(*strictly)).drop("_range")
     is_edge = F.isnull("previous") | F.col("is_last")
     edges = inside.where(is_edge).withColumnRenamed("previous", "_inside")
@@ -54,9 +54,9 @@ def _with_neighbors(rows: DataFrame, value: str, in_order: WindowSpec) -> DataFr
     return rows.withColumns({"previous": F.lag(value).over(in_order), "is_last": F.lead(value).over(in_order).isNull()})
 
 
-def _sorted_ranges(rows: DataFrame, order_by: Sequence[str]) -> DataFrame:
+def _sorted_ranges(rows: DataFrame, order_by: Sequence[str], store: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Add ``_range``, which rises along ``order_by``. Its limits come from a sample, so the result is stored."""
-    return checkpoint(rows.repartitionByRange(*order_by).withColumn("_range", F.spark_partition_id()))
+    return store(rows.repartitionByRange(*order_by).withColumn("_range", F.spark_partition_id()))
 
 
 class Numbered(NamedTuple):
@@ -66,13 +66,15 @@ class Numbered(NamedTuple):
     total: int
 
 
-def number_rows(rows: DataFrame, order_by: Sequence[str], name: str) -> Numbered:
+def number_rows(
+    rows: DataFrame, order_by: Sequence[str], name: str, store: Callable[[DataFrame], DataFrame] = checkpoint
+) -> Numbered:
     """Number all ``rows`` from 1 in an order without ties, without sorting them in one task.
 
-    Sorted ranges are numbered apart and shifted by the sizes of the ranges before them.
+    Sorted ranges are kept by ``store``, numbered apart and shifted by the sizes of the ranges before them.
     """
     size = F.count("*")
-    ranges = _sorted_ranges(rows, order_by)
+    ranges = _sorted_ranges(rows, order_by, store)
     sizes = dict(ranges.groupBy("_range").agg(size).collect())
     starts = list(accumulate((sizes.get(part, 0) for part in range(max(sizes, default=0) + 1)), initial=0))
     place = size.over(Window.partitionBy("_range").orderBy(*order_by))
