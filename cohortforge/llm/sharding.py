@@ -62,7 +62,8 @@ def assign_shards(
     for shard, rows in zip(current.shards, slot_rows):
         shard_rows[shard] += rows
     placed = records.withColumn("shard", _of_slot(current.shards).cast("int"))
-    numbered = number_rows(placed, ["shard", "virtual_slot", "doc_id", "size", "text_crc32", "tie_break"], "number")
+    in_order = ["shard", "virtual_slot", "doc_id", "size", "text_crc32", "tie_break"]
+    numbered = number_rows(placed, in_order, "number", materialize)
     position = F.col("number") - F.get(_constant(list(accumulate(shard_rows, initial=1))), "shard")
     positioned = numbered.rows.withColumns({"position": position, "map_version": F.lit(current.version)})
     return positioned.drop("tie_break", "number")
