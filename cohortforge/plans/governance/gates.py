@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from cohortforge.functions.stages import STAGES
 from cohortforge.operators.checks import failed_checks, flag_repeated
-from cohortforge.operators.joins import join_lookup
+from cohortforge.operators.joins import broadcast_if_small, join_lookup
+from cohortforge.operators.rows import where_present
 from cohortforge.sources.warehouse import Warehouse
 
 
@@ -44,8 +45,14 @@ def gate_labs(labs: DataFrame, demographics: DataFrame, warehouse: Warehouse) ->
 
 
 def with_lab_reasons(labs: DataFrame, demographics: DataFrame) -> DataFrame:
-    """Add the ``reasons`` for which :func:`gate_labs` would hold a row back."""
-    flagged = join_lookup(labs, demographics.select("patient_id", F.lit(True).alias("_registered")), ["patient_id"])
+    """Add the ``reasons`` for which :func:`gate_labs` would hold a row back.
+
+    Only the distinct patient ids meet the register. The unknown ones are usually few enough to broadcast,
+    so that the lab rows are neither shuffled nor sorted, however large the register is.
+    """
+    patients = where_present(labs.select("patient_id"), "patient_id").distinct()
+    unknown = join_lookup(patients, demographics.select("patient_id"), ["patient_id"], "left_anti")
+    flagged = join_lookup(labs, broadcast_if_small(unknown.withColumn("_unknown", F.lit(True))), ["patient_id"])
     return flagged.select(*labs.columns, failed_checks(_lab_checks()).alias("reasons"))
 
 
@@ -53,7 +60,7 @@ def _lab_checks() -> dict[str, Column]:
     return {
         "null_result_id": F.isnull("result_id"),
         "null_patient_id": F.isnull("patient_id"),
-        "unknown_patient": F.isnotnull("patient_id") & F.isnull("_registered"),
+        "unknown_patient": F.col("_unknown"),
         "null_test_name": F.isnull("test_name"),
         "null_collected_at": F.isnull("collected_at"),
         "collected_after_load": F.col("collected_at") > F.col("_loaded_at"),

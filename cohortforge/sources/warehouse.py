@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cohortforge.operators.rows import literal_rows
-from cohortforge.session import run_together, shared_folder
+from cohortforge.session import changed_settings, run_together, shared_folder
 from cohortforge.sources import hadoop
 
 # The label of the rows that a table starts with, which were made elsewhere. They remain a part of their own.
@@ -36,6 +36,8 @@ _APPEND, _REPLACE, _COMPACT = "add", "all", "sum"
 _DIGITS = 8
 # A superseded part can still be read for this many further writes.
 _GRACE_WRITES = 16
+# A task sorts its remaining rows by folder as soon as it has this many files open, so two folders need three.
+_SIDE_BY_SIDE = {"spark.sql.maxConcurrentOutputFileWriters": "3"}
 
 log = logging.getLogger(__name__)
 
@@ -199,10 +201,14 @@ class Warehouse:
         return run_together(self.spark, *(partial(self.replace, name, rows) for name, rows in outputs.items()))
 
     def replace_split(self, rows: DataFrame, condition: Column, if_true: str, otherwise: str) -> list[DataFrame]:
-        """Divide ``rows`` between two tables while computing them only once, and read both."""
+        """Divide ``rows`` between two tables while computing them only once, and read both.
+
+        In any session, a task writes to both as its rows come, rather than holding them all to sort them apart.
+        """
         draft = _draft_in(self.path(if_true))
         routed = rows.withColumn("_table", F.when(condition, if_true).otherwise(otherwise))
-        routed.write.partitionBy("_table").parquet(draft)
+        with changed_settings(rows.sparkSession, _SIDE_BY_SIDE):
+            routed.write.partitionBy("_table").parquet(draft)
 
         def publish(name: str) -> DataFrame:
             folder = f"{draft}/_table={name}"

@@ -145,6 +145,22 @@ def recorded_plans(spark: SparkSession) -> Iterator[list[str]]:
         yield plans
 
 
+@contextmanager
+def recorded_stage_memory(spark: SparkSession) -> Iterator[list[int]]:
+    """Gather, for every stage run meanwhile, the bytes that its tasks held for sorting, joining and grouping."""
+    context, tag, peaks = spark.sparkContext, uuid.uuid4().hex, []
+    context.addJobTag(tag)
+    try:
+        yield peaks
+    finally:
+        context.removeJobTag(tag)
+    status = context._jsc.sc()
+    status.listenerBus().waitUntilEmpty()
+    for job in status.statusTracker().getJobIdsForTag(tag):
+        stages = context.statusTracker().getJobInfo(job).stageIds
+        peaks += [status.statusStore().lastStageAttempt(stage).peakExecutionMemory() for stage in stages]
+
+
 def assert_scalable(plans: Sequence[str]) -> None:
     """No plan compares all pairs, puts a whole window into one task or calls Python row by row."""
     assert plans

@@ -2,6 +2,7 @@
 
 import re
 from datetime import datetime
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -10,9 +11,18 @@ from pyspark.sql import functions as F
 from cohortforge.jobs import JOBS
 from cohortforge.operators.joins import broadcast_if_small, join_lookup, with_keys_of
 from cohortforge.operators.layout import cluster_by, file_ranges
+from cohortforge.plans.governance import gates
 from cohortforge.session import changed_settings, shuffle_partitions
 from cohortforge.sources.inputs import read_table
-from tests.support import add_rows, assert_matches_sql, assert_same_rows, executed_plan, recorded_plans, sample_dir
+from tests.support import (
+    add_rows,
+    assert_matches_sql,
+    assert_same_rows,
+    executed_plan,
+    recorded_plans,
+    recorded_stage_memory,
+    sample_dir,
+)
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 # Sizes at which a few thousand rows count as a skewed partition.
@@ -78,6 +88,30 @@ def test_a_small_batch_writes_few_files_however_many_partitions_the_cluster_uses
     assert len(list(Path(warehouse.root).rglob("*.parquet"))) <= 16
 
 
+def test_a_split_holds_no_rows_in_memory_even_in_a_plain_session(spark, warehouse):
+    rows, writers = spark.range(200_000, numPartitions=1), "spark.sql.maxConcurrentOutputFileWriters"
+    with changed_settings(spark, {writers: "0"}), recorded_stage_memory(spark) as peaks:
+        tables = warehouse.replace_split(rows, F.col("id") % 4 > 0, "staging.t", "quarantine.t")
+        assert spark.conf.get(writers) == "0"
+    assert [table.count() for table in tables] == [150_000, 50_000]
+    assert max(peaks) == 0
+
+
+def test_the_lab_gate_moves_only_patient_ids_however_large_the_register(spark, odd_dir):
+    with changed_settings(spark, NO_BROADCASTS), recorded_plans(spark) as plans:
+        quarantined = JOBS["gate_lab_quality"](spark, odd_dir)
+    (gate,) = [plan for plan in plans if "test_value" in plan]
+    assert "Exchange hashpartitioning" not in gate
+    assert_matches_sql(quarantined, odd_dir, "gate_lab_quality")
+
+
+def test_the_lab_gate_takes_more_unknown_patients_than_can_be_broadcast(spark, odd_dir, monkeypatch):
+    monkeypatch.setattr(gates, "broadcast_if_small", partial(broadcast_if_small, max_bytes=0))
+    with changed_settings(spark, NO_BROADCASTS), recorded_plans(spark) as plans:
+        assert_matches_sql(JOBS["gate_lab_quality"](spark, odd_dir), odd_dir, "gate_lab_quality")
+    assert not any("BroadcastExchange" in plan for plan in plans)
+
+
 def test_clustering_spreads_a_hot_value_over_files(skewed, warehouse):
     files = file_ranges(warehouse.replace("staging.t", cluster_by(skewed, ["key"], files=12)), "key")
     largest, total = files.agg(F.max("rows"), F.sum("rows")).first()
