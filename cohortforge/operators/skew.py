@@ -16,15 +16,19 @@ MIN_HOT_ROWS = 20_000
 _KEYS_TRACKED = 10_000
 
 
-def hot_key_test(rows: DataFrame, keys: Sequence[str], min_rows: int = MIN_HOT_ROWS) -> Column | None:
+def hot_key_test(
+    rows: DataFrame, keys: Sequence[str], min_rows: int = MIN_HOT_ROWS, partitions: int | None = None
+) -> Column | None:
     """A test for the rows whose key would fill more than half a shuffle partition; None if no key does.
 
     This takes one scan and a frequent-items sketch of fixed size. The counts are estimates, so the test
-    may decide how a key is processed but never what the result is.
+    may decide how a key is processed but never what the result is. Give ``partitions`` if the shuffle
+    won't have the session's number.
     """
+    partitions = partitions or shuffle_partitions(rows.sparkSession)
     key = F.xxhash64(*keys)
     leaders = F.call_function("approx_top_k", key, F.lit(_KEYS_TRACKED), F.lit(_KEYS_TRACKED))
-    limit = F.greatest(F.col("total") / (2 * shuffle_partitions(rows.sparkSession)), F.lit(min_rows))
+    limit = F.greatest(F.col("total") / (2 * partitions), F.lit(min_rows))
     sketch = rows.agg(leaders.alias("leaders"), F.count("*").alias("total"))
     hot = sketch.select(F.filter("leaders", lambda leader: leader["count"] > limit)["item"]).first()[0]
     return key.isin(hot) if hot else None

@@ -13,6 +13,7 @@ from cohortforge.functions.times import DAYS_PER_YEAR, SECONDS_PER_DAY, wall_clo
 from cohortforge.operators.outliers import clip_outliers
 from cohortforge.operators.quantiles import exact_percentiles
 from cohortforge.operators.rows import compute_once, where_present
+from cohortforge.operators.skew import hot_key_test
 from cohortforge.session import checkpoint
 
 PANEL_TESTS = ("PSA", "Hemoglobin", "Platelets", "Creatinine", "Albumin", "LDH")
@@ -21,6 +22,9 @@ PANEL_TESTS = ("PSA", "Hemoglobin", "Platelets", "Creatinine", "Albumin", "LDH")
 _PERCENTILE_ACCURACY = 500
 # Any origin gives the same slopes; a recent one keeps more digits.
 _TIME_ORIGIN = datetime(2025, 1, 1)
+_SERIES = ("patient_id", "test_name")
+# Adaptive execution sizes tasks by compressed bytes, which are a small part of what measurements take in a hash table.
+_TREND_ROWS_PER_TASK = 500_000
 
 
 def numeric_labs(labs: DataFrame, *required: str) -> DataFrame:
@@ -69,14 +73,29 @@ def usual_ranges(labs: DataFrame, deviations: float) -> DataFrame:
     return clipped.withColumnsRenamed({name: f"{name}_value" for name in ("low", "high", "mean")})
 
 
-def trends(labs: DataFrame) -> DataFrame:
-    """The least-squares slope of each patient's distinct measurements of a test, if taken on three days or more."""
-    series = ["patient_id", "test_name"]
-    measurements = numeric_labs(labs, *series, "collected_at").select(*series, "collected_at", "value").distinct()
+def trends(labs: DataFrame, rows_per_task: int = _TREND_ROWS_PER_TASK) -> DataFrame:
+    """The least-squares slope of each patient's distinct measurements of a test, if taken on three days or more.
+
+    Beyond ``rows_per_task`` rows, whole series are dealt to as many tasks as the rows call for. A series too long
+    for that loses its repeats before the shuffle and is summed in parts.
+    """
+    values = numeric_labs(labs, *_SERIES, "collected_at").select(*_SERIES, "collected_at", "value")
+    n_rows = labs.count()
+    if n_rows <= rows_per_task:
+        return _fit_lines(values)
+    tasks = max(labs.sparkSession.sparkContext.defaultParallelism, n_rows // rows_per_task + 1)
+    is_hot = hot_key_test(labs, _SERIES, partitions=tasks)
+    if is_hot is None:
+        return _fit_lines(values.repartition(tasks, *_SERIES))
+    return _fit_lines(values.where(~is_hot).repartition(tasks, *_SERIES)).union(_fit_lines(values.where(is_hot)))
+
+
+def _fit_lines(values: DataFrame) -> DataFrame:
+    measurements = values.distinct()
     elapsed = (F.col("collected_at") - wall_clock(_TIME_ORIGIN)).cast("decimal(18, 6)").cast("double")
     return (
         measurements.withColumns({"day": F.unix_date(F.to_date("collected_at")), "elapsed": elapsed})
-        .groupBy(*series)
+        .groupBy(*_SERIES)
         .agg(
             _has_three_values(F.col("day")).alias("enough_days"),
             F.count("*").alias("measurements"),

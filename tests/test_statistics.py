@@ -2,21 +2,35 @@
 
 import math
 import random
+import re
 import statistics
 from collections import Counter, defaultdict
-from datetime import date
+from datetime import date, datetime, timedelta
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from cohortforge.functions.stages import ADVANCED_STAGES
 from cohortforge.operators.survival import fit_cox
 from cohortforge.plain_sql import statement
 from cohortforge.plans.explorer.queries import ESTIMATE_SELECTIONS, approx_cohort_patients
 from cohortforge.plans.labs import queries as labs
+from cohortforge.plans.labs.statistics import trends
 from cohortforge.plans.research.queries import fit_survival_hazards
+from cohortforge.session import changed_settings
+from cohortforge.sources.inputs import read_table
 from tests import brute_force
-from tests.support import assert_same_rows, number, run_sql, sample_dir, table_rows
+from tests.support import (
+    add_rows,
+    assert_matches_sql,
+    assert_same_rows,
+    executed_plan,
+    number,
+    run_sql,
+    sample_dir,
+    table_rows,
+)
 
 
 @pytest.fixture(params=["odd", "sf0.1"])
@@ -122,3 +136,38 @@ def test_empty_tables(spark, empty_dir):
         assert job(spark, empty_dir).collect() == []
     assert [row[1:] for row in labs.profile_clustering_keys(spark, empty_dir).collect()] == [(0, 0, 0, 0.0)] * 4
     assert [row[1:] for row in fit_survival_hazards(spark, empty_dir).collect()] == [(None, 0, 0)] * 3
+
+
+def test_trends_take_more_tasks_for_more_rows_whatever_the_session_sets(spark, data_dir):
+    rows = spark.range(2_000_000).selectExpr(
+        "string(id div 100) AS patient_id",
+        "'PSA' AS test_name",
+        "string(id % 100) AS test_value",
+        "timestamp_ntz'2025-01-01' + make_dt_interval(int(id % 100)) AS collected_at",
+    )
+    rows.write.parquet(f"{data_dir}/raw_lab_results.parquet")
+    with changed_settings(spark, {"spark.sql.shuffle.partitions": "1"}):
+        found = labs.lab_trends(spark, data_dir).withColumn("task", F.spark_partition_id())
+        held = [measurements for _, measurements in found.groupBy("task").sum("measurements").collect()]
+    assert sum(held) == 2_000_000
+    assert max(held) < 550_000
+
+
+def test_dealing_out_the_series_changes_no_trend(spark, odd_dir):
+    found = trends(read_table(spark, odd_dir, "raw_lab_results"), rows_per_task=500)
+    assert_matches_sql(found, odd_dir, "lab_trends")
+    assert "REPARTITION_BY_NUM" in executed_plan(found)
+
+
+def test_a_very_long_series_is_spread_and_its_repeats_count_once(spark, data_dir):
+    def result(patient, hour, value):
+        collected_at = datetime(2025, 1, 1) + timedelta(hours=hour)
+        return {"patient_id": patient, "test_name": "PSA", "test_value": value, "collected_at": collected_at}
+
+    long_series = [result("K1", hour, str(hour % 997)) for hour in range(15_000)] * 2 + [result("K1", 0, "-0.0")]
+    short_series = [result(patient, 24 * day, f"{day}.") for patient in ("K2", "K3", None) for day in (0, 0, 1, 5)]
+    add_rows(data_dir, "raw_lab_results", [*long_series, *short_series, result("K2", 0, "-0"), result("K4", 0, "1")])
+    found = trends(read_table(spark, data_dir, "raw_lab_results"), rows_per_task=5_000)
+    assert_same_rows(found.select("patient_id", "measurements"), [("K1", 15_000), ("K2", 3), ("K3", 3)])
+    assert_matches_sql(found, data_dir, "lab_trends")
+    assert re.search(r"Exchange hashpartitioning\([^)]*collected_at", executed_plan(found))
