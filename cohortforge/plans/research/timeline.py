Shuffle whole lab panels in labs_before_each_visit

Symptom: labs_before_each_visit shuffled 239 MB for 0.04 GB of input.
Evidence: Two distinct counts and the join each moved one row per test. The labs were shuffled three times (72, 60 and 65 MB) before they met a visit, with hardly fewer rows each time.
Fix: Gather the test names of a patient's collection time, then of the day, into one row before shuffling, and take both counts from those lists. Rows are still aggregated before every shuffle, so a very common patient stays spread out. Nothing is broadcast.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 515 -> 349 s, shuffle 2.73 -> 0.93 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.13 GB, longest task 11 -> 14 s, peak JVM execution memory of a task 638 -> 159 MB; at 6 GB of input CPU 1710 -> 1061 s, shuffle 16.90 -> 5.59 GB, spill 0.00 -> 0.47 GB, read 0.79 -> 0.79 GB, longest task 18 -> 19 s, peak JVM execution memory of a task 805 -> 319 MB; with hot keys, at 1 GB of input CPU 430 -> 365 s, shuffle 2.38 -> 1.39 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.14 GB, longest task 9 -> 13 s, peak JVM execution memory of a task 604 -> 159 MB.

@@ -21,18 +21,28 @@ def labs_with_stage(labs: DataFrame, staged: DataFrame) -> DataFrame:
 
 
 def labs_before_visits(notes: DataFrame, labs: DataFrame, days: int) -> DataFrame:
-    """Per patient and note date: the distinct labs and tests collected that day and the ``days`` before."""
+    """Per patient and note date: the distinct labs and tests collected that day and the ``days`` before.
+
+    Tests are taken in panels, so those of one moment, and then of one day, are shuffled as one row with a list of
+    names. A list has each name once, however many rows the patient has.
+    """
     visit = ["patient_id", "note_date"]
     lab = ["patient_id", "test_name", "collected_at"]
     visits = where_present(notes, *visit).select(*visit).distinct()
-    daily = (
+    panels = (
         where_present(labs, *lab)
-        .groupBy("patient_id", "test_name", F.to_date("collected_at").alias("lab_date"))
-        .agg(F.count_distinct("collected_at").alias("labs"), F.max("collected_at").alias("collected_at"))
+        .groupBy("patient_id", "collected_at")
+        .agg(F.collect_set("test_name").alias("test_names"))
+    )
+    all_names = F.array_distinct(F.flatten(F.collect_set("test_names")))
+    daily = panels.groupBy("patient_id", F.to_date("collected_at").alias("lab_date")).agg(
+        F.sum(F.size("test_names")).alias("labs"),
+        all_names.alias("test_names"),
+        F.max("collected_at").alias("collected_at"),
     )
     figures = [
         F.coalesce(F.sum("labs"), F.lit(0)).alias("labs"),
-        F.count_distinct("test_name").alias("tests"),
+        F.size(all_names).cast("bigint").alias("tests"),
         F.max("collected_at").alias("last_collected_at"),
     ]
     return summarize_within_days(visits, "note_date", daily, "lab_date", ["patient_id"], figures, before=days, after=0)

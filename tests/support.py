@@ -122,6 +122,21 @@ def executed_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
 
 
+def shuffled_rows(result: DataFrame) -> list[int]:
+    """Run ``result`` and return how many rows each of its shuffles wrote."""
+
+    def written(node) -> Iterator[int]:
+        if node.nodeName().endswith("QueryStage"):
+            node = node.plan()
+        if node.nodeName() == "Exchange":
+            yield node.metrics().apply("shuffleRecordsWritten").value()
+        for place in range(node.children().size()):
+            yield from written(node.children().apply(place))
+
+    result.collect()
+    return list(written(result._jdf.queryExecution().executedPlan().executedPlan()))
+
+
 @contextmanager
 def recorded_plans(spark: SparkSession) -> Iterator[list[str]]:
     """Gather the physical plan of everything that is written, checkpointed or collected meanwhile, in any thread."""
