Count the days of patient_timeline after one shuffle

Symptom: patient_timeline shuffled 90 MB for 0.04 GB of input.
Evidence: Dropping repeats scattered each day's events by their ids (47 MB), so counting them per day took a second shuffle of 2,194,923 rows (27 MB).
Fix: Send each patient's day to one task, which drops repeats and counts in place, and let the number of tasks follow the number of events. Days too large for one task, and pathology reports, are counted beforehand and send only their counts. Nothing is broadcast.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 430 -> 370 s, shuffle 1.10 -> 0.61 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.34 GB, longest task 10 -> 5 s, peak JVM execution memory of a task 638 -> 336 MB; at 6 GB of input CPU 1411 -> 1192 s, shuffle 7.04 -> 3.65 GB, spill 0.00 -> 0.00 GB, read 1.33 -> 2.07 GB, longest task 16 -> 14 s, peak JVM execution memory of a task 805 -> 671 MB; with hot keys, at 1 GB of input CPU 374 -> 348 s, shuffle 1.04 -> 0.59 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.35 GB, longest task 7 -> 4 s, peak JVM execution memory of a task 638 -> 336 MB.

@@ -25,10 +25,18 @@ def hot_key_test(
     may decide how a key is processed but never what the result is. Give ``partitions`` if the shuffle
     won't have the session's number.
     """
+    _, is_hot = count_and_find_hot_keys(rows, keys, min_rows, partitions)
+    return is_hot
+
+
+def count_and_find_hot_keys(
+    rows: DataFrame, keys: Sequence[str], min_rows: int = MIN_HOT_ROWS, partitions: int | None = None
+) -> tuple[int, Column | None]:
+    """The number of ``rows`` and their :func:`hot_key_test`, both from the same scan."""
     partitions = partitions or shuffle_partitions(rows.sparkSession)
     key = F.xxhash64(*keys)
     leaders = F.call_function("approx_top_k", key, F.lit(_KEYS_TRACKED), F.lit(_KEYS_TRACKED))
     limit = F.greatest(F.col("total") / (2 * partitions), F.lit(min_rows))
     sketch = rows.agg(leaders.alias("leaders"), F.count("*").alias("total"))
-    hot = sketch.select(F.filter("leaders", lambda leader: leader["count"] > limit)["item"]).first()[0]
-    return key.isin(hot) if hot else None
+    total, hot = sketch.select("total", F.filter("leaders", lambda leader: leader["count"] > limit)["item"]).first()
+    return total, (key.isin(hot) if hot else None)

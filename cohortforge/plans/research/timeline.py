@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -10,7 +11,12 @@ from pyspark.sql import functions as F
 from cohortforge.functions.text import folded
 from cohortforge.operators.rows import where_present
 from cohortforge.operators.sequences import number_episodes
+from cohortforge.operators.skew import count_and_find_hot_keys
 from cohortforge.operators.temporal import join_as_of, join_nearest, summarize_within_days
+from cohortforge.session import shuffle_partitions
+
+# Once every core has a task, fewer events than this aren't worth another.
+_EVENTS_PER_TASK = 100_000
 
 
 def labs_with_stage(labs: DataFrame, staged: DataFrame) -> DataFrame:
@@ -74,10 +80,30 @@ def daily_timeline(notes: DataFrame, labs: DataFrame, reports: DataFrame, max_ga
         rows.toDF("patient_id", "event_date", "event_id").withColumn("kind", F.lit(kind))
         for kind, rows in sources.items()
     ]
-    days = (
-        where_present(reduce(DataFrame.union, tagged), "patient_id", "event_date")
+    events = where_present(reduce(DataFrame.union, tagged), "patient_id", "event_date")
+    return number_episodes(_count_per_day(events, list(sources)), ["patient_id"], "event_date", max_gap_days)
+
+
+def _count_per_day(events: DataFrame, kinds: Sequence[str]) -> DataFrame:
+    """The number of distinct event ids of each kind, per patient and day.
+
+    A patient's day goes to one task, which drops repeats and counts without another shuffle. A day too large for
+    that is counted beforehand, over many tasks, and sends only its counts. Reports always take that way, as
+    finding their large days would mean parsing them twice.
+    """
+    day = ["patient_id", "event_date"]
+    # A task holds both its rows and its days in a partial and a final aggregate, so it gets a third of the usual share.
+    max_tasks = 3 * shuffle_partitions(events.sparkSession)
+    is_report = F.col("kind") == "reports"
+    n_events, is_hot = count_and_find_hot_keys(events.where(~is_report), day, partitions=max_tasks)
+    tasks = min(max_tasks, n_events // _EVENTS_PER_TASK + events.sparkSession.sparkContext.defaultParallelism)
+    beforehand = is_report if is_hot is None else is_report | is_hot
+    counted = events.where(beforehand).groupBy(*day, "kind").agg(F.count_distinct("event_id").alias("ids"))
+    single = events.where(~beforehand).withColumn("ids", F.isnotnull("event_id").cast("bigint"))
+    return (
+        single.unionByName(counted, allowMissingColumns=True)
+        .repartition(tasks, *day)
         .distinct()
-        .groupBy("patient_id", "event_date")
-        .agg(*(F.count(F.when(F.col("kind") == kind, F.col("event_id"))).alias(kind) for kind in sources))
+        .groupBy(*day)
+        .agg(*(F.sum(F.when(F.col("kind") == kind, F.col("ids")).otherwise(0)).alias(kind) for kind in kinds))
     )
-    return number_episodes(days, ["patient_id"], "event_date", max_gap_days)

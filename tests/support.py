@@ -123,7 +123,7 @@ def executed_plan(result: DataFrame) -> str:
 
 
 def shuffled_rows(result: DataFrame) -> list[int]:
-    """Run ``result`` and return how many rows each of its shuffles wrote."""
+    """Run ``result`` and return how many rows each of its shuffles wrote, the last shuffle first."""
 
     def written(node) -> Iterator[int]:
         if node.nodeName().endswith("QueryStage"):

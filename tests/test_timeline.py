@@ -1,16 +1,26 @@
 """Relating notes, labs and reports by date: what is shuffled, and what odd rows count for. All rows are made up."""
 
+import json
 from datetime import date, datetime, timedelta
 
+import pytest
+
 from cohortforge.jobs import JOBS
+from cohortforge.operators.skew import MIN_HOT_ROWS
+from cohortforge.session import changed_settings
 from tests.support import add_rows, assert_matches_sql, assert_same_rows, shuffled_rows
 
 VISIT, NOON = date(2025, 3, 31), datetime(2025, 3, 31, 12)
+N_PATIENTS = 20
+
+
+def report(report_id, patient, day):
+    return (json.dumps({"report_id": report_id, "patient_id": patient, "collected_at": day}, default=str),)
 
 
 def add_panels(data_dir):
-    """Give 20 patients a note and ten days with a panel of ten tests. Returns the number of lab rows."""
-    patients = [f"K{number}" for number in range(20)]
+    """Give each patient a note and ten days with a panel of ten tests. Returns the number of lab rows."""
+    patients = [f"K{number}" for number in range(N_PATIENTS)]
     labs = [
         (f"{patient}-{days}-{test}", patient, f"test {test}", "1", NOON - timedelta(days=days))
         for patient in patients
@@ -46,3 +56,48 @@ def test_a_visit_counts_each_complete_lab_once(spark, data_dir):
         add_rows(data_dir, "raw_clinical_notes", [(None, *visit) for visit in visits])
     expected = [("A", VISIT, 7, 5, later), ("B", VISIT, 0, 0, None)]
     assert_same_rows(JOBS["labs_before_each_visit"](spark, data_dir), expected)
+
+
+def test_a_timeline_shuffles_each_event_and_each_day_once(spark, data_dir):
+    n_labs = add_panels(data_dir)
+    add_rows(data_dir, "raw_pathology_json", [])
+    # As on large tables, every shuffle is read by several tasks.
+    with changed_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        result = JOBS["patient_timeline"](spark, data_dir)
+        assert 0 < sum(shuffled_rows(result)) <= n_labs + N_PATIENTS + result.count()
+    assert_matches_sql(result, data_dir, "patient_timeline")
+
+
+@pytest.mark.parametrize("n_ids", [1, 2 * MIN_HOT_ROWS], ids=["one result", "many results"])
+def test_a_very_large_day_is_counted_before_it_reaches_one_task(spark, data_dir, n_ids):
+    n_labs = add_panels(data_dir)
+    ids = [None, *(f"L{number % n_ids}" for number in range(2 * MIN_HOT_ROWS))]
+    add_rows(data_dir, "raw_lab_results", [(result_id, "K1", "PSA", "1", NOON) for result_id in ids])
+    add_rows(data_dir, "raw_pathology_json", [report("L0", "K1", VISIT)])
+    result = JOBS["patient_timeline"](spark, data_dir)
+    _, by_day, *_ = shuffled_rows(result)
+    assert n_labs / 2 < by_day <= n_labs + N_PATIENTS
+    assert_matches_sql(result, data_dir, "patient_timeline")
+
+
+def test_a_day_counts_each_id_of_each_source_once(spark, data_dir):
+    next_day = VISIT + timedelta(days=1)
+    events = [
+        *((event_id, "A", VISIT) for event_id in ("X", "", None)),
+        ("X", "A", next_day),
+        (None, "B", VISIT),
+        ("Y", "A", None),
+        ("Y", None, VISIT),
+    ]
+    for time in (NOON.time(), datetime.max.time()):
+        labs = [(result, patient, None, None, day and datetime.combine(day, time)) for result, patient, day in events]
+        add_rows(data_dir, "raw_lab_results", labs)
+        add_rows(data_dir, "raw_clinical_notes", events)
+        add_rows(data_dir, "raw_pathology_json", [report(*event) for event in [*events, (None, "C", VISIT)]])
+    expected = [
+        ("A", VISIT, 2, 2, 2, None, 1),
+        ("A", next_day, 1, 1, 1, 1, 1),
+        ("B", VISIT, 0, 0, 0, None, 1),
+        ("C", VISIT, 0, 0, 0, None, 1),
+    ]
+    assert_same_rows(JOBS["patient_timeline"](spark, data_dir), expected)
